@@ -23,6 +23,11 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_BODY}"?|"|\r(?!\n))++'
 FIELD_PATTERN = rf'(?:"{_QUOTED_BODY}"?)?+[^,]*+'
 
 
+def as_text(content: Column) -> Column:
+    """A file's bytes read as UTF-8. Invalid bytes become U+FFFD, and a byte-order mark stays."""
+    return F.make_valid_utf8(content.cast("string"))
+
+
 def drop_byte_order_mark(text: Column) -> Column:
     """The text without a leading byte-order mark."""
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from giftloom.functions.csv_text import FIELD_PATTERN, unquote
+from giftloom.functions.csv_text import FIELD_PATTERN, as_text, unquote
 
 # Values that mark a list's first line as a header.
 HEADER_CELLS = ("0", "fund_id", "fund_ids")
@@ -43,8 +43,8 @@ def event_name_of(event_id: Column) -> Column:
 
 
 def split_lines(content: Column) -> Column:
-    """The lines of a list's bytes. Invalid UTF-8 becomes U+FFFD and a byte-order mark stays."""
-    return F.split(F.make_valid_utf8(content.cast("string")), r"\r\n?|\n")
+    """The lines of a list's bytes, which may end at LF, CRLF or CR."""
+    return F.split(as_text(content), r"\r\n?|\n")
 
 
 def last_filled_cell(line: Column) -> Column:

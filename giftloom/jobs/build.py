@@ -1,29 +1,20 @@
-"""Where a build reads and writes, and how far it has come."""
+"""Where a build reads and writes."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from giftloom.plans.dataset import EXPORT_TABLES, Dataset
+from giftloom.plans.dataset import EXPORT_TABLES, Dataset, stage_table_path
 from giftloom.sources.exports import Export, read_export
 from giftloom.sources.filesystem import Location, require_paths
 from giftloom.sources.json_log import write_json_log
+from giftloom.sources.progress import Progress
 from giftloom.sources.versioned import KeyedTable
 from giftloom.sources.workspace import output_folder
 
-STAGES = ("land", "manifest", "raw", "curated", "validate")
-
-PENDING, RUNNING, FINISHED = "pending", "running", "finished"
-
-
-class IncompleteStageError(RuntimeError):
-    """A stage was started and never finished, so its tables must not be used."""
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -52,20 +43,24 @@ class Build:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = output_folder(spark, folder)
+        self.progress = Progress(spark, self.folder)
         self.landed_lists = KeyedTable(spark, f"{self.folder}/landing/event_lists", ["source_file"])
         self.raw_ids = KeyedTable(
             spark, f"{self.folder}/raw_parquet/event_fund_ids", ["source_file", "line_no"]
         )
 
     def raw_path(self, table: str) -> str:
-        return f"{self.folder}/raw_parquet/{table}.parquet"
+        return stage_table_path(self.folder, "raw", table)
 
     def curated_path(self, table: str) -> str:
-        return f"{self.folder}/curated/{table}.parquet"
+        return stage_table_path(self.folder, "curated", table)
 
     def rejects_path(self, table: str) -> str:
         return f"{self.folder}/rejects/{table}.parquet"
 
+    def refusals_path(self, kind: str) -> str:
+        return self.rejects_path(f"refused_{kind}")
+
     def log_path(self, name: str) -> str:
         return f"{self.folder}/logs/{name}.json"
 
@@ -74,29 +69,3 @@ class Build:
 
     def read_log(self, name: str) -> dict:
         return json.loads(Location(self.spark, self.log_path(name)).read_text())
-
-    def status(self, stage: str) -> str:
-        """A stage's progress. A marker cut short by a crash counts as still running."""
-        marker = self._marker(stage)
-        status = marker.read_text() if marker.exists() else PENDING
-        return status if status in (PENDING, FINISHED) else RUNNING
-
-    def require_not_interrupted(self, stage: str) -> None:
-        if self.status(stage) == RUNNING:
-            raise IncompleteStageError(f"The {stage} stage of {self.folder} has not finished")
-
-    @contextmanager
-    def stage(self, name: str) -> Iterator[None]:
-        """Record a stage as running, and as finished if the block ends without an error.
-
-        Later stages were built on what this one now replaces, so they become pending again.
-        """
-        for later in STAGES[STAGES.index(name) + 1:]:
-            if self.status(later) == FINISHED:
-                self._marker(later).write_text(PENDING)
-        self._marker(name).write_text(RUNNING)
-        yield
-        self._marker(name).write_text(FINISHED)
-
-    def _marker(self, stage: str) -> Location:
-        return Location(self.spark, f"{self.folder}/progress/{stage}")

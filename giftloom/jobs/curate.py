@@ -45,7 +45,7 @@ def write_curated(
         "fundraiser_text": curated.fundraiser_texts(raw_fundraisers),
         "event_membership": event_bridge(listed_ids).orderBy(*LINK_KEY),
     }
-    with build.stage("curated"):
+    with build.progress.stage("curated"):
         counts = {"fact_donations": store("fact_donations", fact)}
         counts |= run_together(
             build.spark, {table: partial(store, table, rows) for table, rows in others.items()}
@@ -64,7 +64,7 @@ def curate(
     """Run the curated stage on the build's own raw tables, which must be complete."""
     paths = [build.raw_path("donations"), build.raw_path("fundraisers")]
     require_paths(build.spark, "raw tables", *paths, build.raw_ids.path)
-    build.require_not_interrupted("raw")
+    build.progress.require_not_interrupted("raw")
     donations, fundraisers = (read_table(build.spark, path) for path in paths)
     return write_curated(build, donations, fundraisers, build.raw_ids.read(), zone, on_progress)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,39 +23,44 @@ def landed_path(build: Build) -> Column:
     return F.concat(F.lit(f"{build.landed_lists.path}#"), "source_file")
 
 
-def land_lists(build: Build, source: str) -> None:
-    """Copy the properly named lists, byte for byte. They replace namesakes; other lists stay."""
+def land_lists(build: Build, source: str) -> DataFrame:
+    """Copy the properly named lists byte for byte, replacing namesakes. Log and return the copies."""
     version = build.landed_lists.next_version()
     delivered = read_deliveries(build.spark, source, delivery_id=version)
-    with build.stage("land"):
+    with build.progress.stage("land"):
         copied = build.landed_lists.upsert(lists_in_force(delivered), version).select(
             F.concat(F.lit(f"{source}/"), "source_file").alias("source"),
             landed_path(build).alias("target"),
             "size_bytes",
         )
         build.write_log("copy_events", copied_at=utc_now(), files=Listing(copied, ("source",)))
+    return copied
 
 
-def describe_export(kind: str, export: Export) -> DataFrame:
-    """The manifest rows of one export. Headers are recorded as found, not judged."""
-    return export.headers().select(
-        F.lit(kind).alias("kind"),
-        F.col("file_name").alias("name"),
-        export.file_path().alias("path"),
-        "size_bytes",
-        utc_iso_text(F.col("modified_time")).alias("modified_time"),
-        "header",
-    )
+def describe_exports(exports: Mapping[str, Export]) -> DataFrame:
+    """The manifest rows of the exports' files. Headers are recorded as found, not judged."""
+    described = [
+        export.headers().select(
+            F.lit(kind).alias("kind"),
+            F.col("file_name").alias("name"),
+            export.file_path().alias("path"),
+            "size_bytes",
+            utc_iso_text(F.col("modified_time")).alias("modified_time"),
+            "header",
+        )
+        for kind, export in exports.items()
+    ]
+    return reduce(DataFrame.unionByName, described)
 
 
 def record_manifest(build: Build, inputs: Inputs) -> DataFrame:
     """Log and return the name, size, time and header of every export file and landed list."""
-    described = [describe_export(*export) for export in inputs.exports(build.spark).items()]
+    described = describe_exports(inputs.exports(build.spark))
     lists = build.landed_lists.read().select(
         F.col("source_file").alias("name"), landed_path(build).alias("path"), "size_bytes"
     )
-    with build.stage("manifest"):
-        files = materialize(reduce(DataFrame.unionByName, described))
+    with build.progress.stage("manifest"):
+        files = materialize(described)
         build.write_log(
             "input_manifest",
             created_at=utc_now(),

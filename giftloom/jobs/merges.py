@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from giftloom.functions.dates import month_label
 from giftloom.jobs.build import Build
@@ -13,27 +14,30 @@ from giftloom.jobs.raw import load_export
 from giftloom.operators.changes import classify_incoming
 from giftloom.operators.skew import join_skewed
 from giftloom.plans import curated
+from giftloom.plans.checks import key_counts
 from giftloom.plans.dataset import Dataset
-from giftloom.schemas import DIMENSION_COLUMNS, TEXT_COLUMNS
+from giftloom.schemas import DIMENSION_COLUMNS, FACT_SCHEMA, TEXT_COLUMNS
 from giftloom.session import run_together
 from giftloom.sources.tables import write_table
-from giftloom.sources.versioned import AppendTable, KeyedTable
+from giftloom.sources.versioned import KeyedTable
 from giftloom.sources.workspace import materialize
 
 _IS_CHANGE = "change_type != 'unchanged'"
 
 
 class DonationStore:
-    """Donations stored once per id. Rows without an id go to a side table, one batch per load."""
+    """Donations stored once per id. Rows without an id go to a side table."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/unique_donations", ["donation_id"])
-        self.keyless = AppendTable(spark, f"{folder}/keyless_donations")
+        self.keyless = KeyedTable(
+            spark, f"{folder}/keyless_donations", StructType.fromDDL(FACT_SCHEMA).names
+        )
 
     def rebuild(self, raw: DataFrame) -> DataFrame:
         """Replace the table with the first scrape of each donation, and return it as stored."""
         version = self.table.next_version()
-        self.keyless.append(curated.keyless_donations(raw), version)
+        self.keyless.replace(self._set_aside(raw), version)
         return self.table.replace(curated.keyed_donations(raw), version)
 
     def merge(self, raw: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ class DonationStore:
         The table is written last, so a stopped merge is rerun under the same version.
         """
         version = self.table.next_version()
-        self.keyless.append(curated.keyless_donations(raw), version)
+        self.keyless.upsert(self._set_aside(raw), version)
         incoming = curated.keyed_donations(raw)
         stored = self.table.read(schema=incoming.schema)
         outcome = materialize(
@@ -51,6 +55,10 @@ class DonationStore:
         self.table.upsert(outcome.filter(_IS_CHANGE).select(incoming.columns), version)
         return outcome.select("donation_id", "change_type")
 
+    def _set_aside(self, raw: DataFrame) -> DataFrame:
+        """Rows without an id, keyed by their values and counted, so a repeated merge adds none."""
+        return key_counts(curated.keyless_donations(raw), self.keyless.key)
+
 
 class FundraiserStore:
     """The dimension and the text table, updated in step so that they hold the same keys."""

@@ -15,7 +15,7 @@ from giftloom.plans import loading
 from giftloom.plans.checks import key_counts
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import list_lines, listed_ids
-from giftloom.schemas import RAW_COLUMNS, RAW_DONATION_COLUMNS
+from giftloom.schemas import RAW_COLUMNS
 from giftloom.session import run_together
 from giftloom.sources.exports import Export
 from giftloom.sources.json_log import Listing, utc_now
@@ -46,8 +46,18 @@ def load_export(build: Build, kind: str, export: Export) -> DataFrame:
     return _store_accepted(build, kind, records, verdicts)
 
 
+def read_by_header(build: Build, kind: str, export: Export) -> DataFrame:
+    """The export's rows with their ``file_name``, bound by the names in each file's own header."""
+    columns = RAW_COLUMNS[kind]
+    layout = partial(loading.header_layout, columns=columns)
+    records = export.without_byte_order_marks().records(layout)
+    verdicts = loading.file_verdicts(records, F.col("layout.width"))
+    accepted = accepted_records(records, verdicts, build.refusals_path(kind))
+    return accepted.select("file_name", *loading.fields_by_header(columns))
+
+
 def _store_accepted(build: Build, kind: str, records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    accepted = accepted_records(records, verdicts, build.rejects_path(f"refused_{kind}"))
+    accepted = accepted_records(records, verdicts, build.refusals_path(kind))
     rows = accepted.select(*loading.fields_by_position(RAW_COLUMNS[kind]))
     return write_table(rows, build.raw_path(kind))
 
@@ -91,7 +101,7 @@ def load_raw(build: Build, inputs: Inputs) -> DataFrame:
         for kind, export in inputs.exports(build.spark).items()
     }
     loads["lists"] = partial(_load_lists_with_log, build)
-    with build.stage("raw"):
+    with build.progress.stage("raw"):
         outputs = reduce(DataFrame.unionByName, run_together(build.spark, loads).values())
         _write_log(build, outputs)
     return outputs
@@ -131,12 +141,8 @@ def read_exports_by_header(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Read donation files by their own headers, so that moved or added columns do no harm."""
-    export = Dataset(spark, data_dir).export("donations").without_byte_order_marks()
-    records = export.records(layout=partial(loading.header_layout, columns=RAW_DONATION_COLUMNS))
-    verdicts = loading.file_verdicts(records, F.col("layout.width"))
-    refusals_path = Build(spark, out_dir).rejects_path("refused_donations")
-    accepted = accepted_records(records, verdicts, refusals_path)
-    return accepted.select("file_name", *loading.fields_by_header(RAW_DONATION_COLUMNS))
+    export = Dataset(spark, data_dir).export("donations")
+    return read_by_header(Build(spark, out_dir), "donations", export)
 
 
 def export_record_quarantine(

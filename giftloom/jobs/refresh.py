@@ -8,13 +8,14 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftloom.jobs.build import FINISHED, STAGES, Build, IncompleteStageError, Inputs
+from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.curate import ProgressListener, curate
 from giftloom.jobs.landing import land_lists, record_manifest
 from giftloom.jobs.raw import load_raw
 from giftloom.jobs.validate import checks_table, validate
 from giftloom.plans.dataset import Dataset
 from giftloom.schemas import CURATED_TABLES, RAW_COLUMNS
+from giftloom.sources.progress import FINISHED, STAGES, IncompleteStageError
 from giftloom.sources.tables import read_table
 
 
@@ -44,7 +45,7 @@ def refresh(
     }
     ran = []
     for stage in STAGES:
-        if stage not in stages or (resume and build.status(stage) == FINISHED):
+        if stage not in stages or (resume and build.progress.status(stage) == FINISHED):
             continue
         actions[stage]()
         ran.append(stage)

@@ -10,7 +10,7 @@ from giftloom.plans.checks import quality_report
 from giftloom.plans.curated import cleaned_columns
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_event_id
-from giftloom.schemas import CURATED_TABLES
+from giftloom.schemas import CURATED_TABLES, REPORT_SCHEMA
 from giftloom.sources.filesystem import require_paths
 from giftloom.sources.json_log import utc_now
 from giftloom.sources.tables import read_table, small_table
@@ -20,8 +20,8 @@ def validate(build: Build) -> dict[str, int]:
     """Log and return the quality counts. Only a missing or half-built layer is an error."""
     paths = [build.curated_path(table) for table in CURATED_TABLES]
     require_paths(build.spark, "curated tables", *paths)
-    build.require_not_interrupted("curated")
-    with build.stage("validate"):
+    build.progress.require_not_interrupted("curated")
+    with build.progress.stage("validate"):
         checks = dict(quality_report(*(read_table(build.spark, path) for path in paths)).collect())
         build.write_log("validation_report", created_at=utc_now(), checks=checks)
     return checks
@@ -29,7 +29,7 @@ def validate(build: Build) -> dict[str, int]:
 
 def checks_table(spark: SparkSession, checks: dict[str, int]) -> DataFrame:
     """The counts of :func:`validate` as rows."""
-    return small_table(spark, sorted(checks.items()), "check_name string, check_value long")
+    return small_table(spark, sorted(checks.items()), REPORT_SCHEMA)
 
 
 def validation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

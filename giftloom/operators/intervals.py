@@ -12,30 +12,20 @@ from pyspark.sql import functions as F
 _BLOCK_SHIFTS = (16, 32, 48, 63)
 
 
-def missing_ranges(numbers: DataFrame, key: Sequence[str], column: str) -> DataFrame:
-    """Each key's runs of absent integers, ``gap_start`` to ``gap_end``, among non-negative ones.
+def missing_ranges(numbers: DataFrame, column: str) -> DataFrame:
+    """The runs, ``gap_start`` to ``gap_end``, that a column of non-negative integers skips.
 
     Each level finds the gaps inside its blocks and hands only the blocks' ends to the next, so no
     window holds more than 65,536 rows.
     """
-    number = F.col(column)
-    spans = numbers.select(*key, column).distinct().select(
-        *key, number.alias("low"), number.alias("high")
-    )
+    spans = numbers.select(F.col(column).alias("low")).distinct().withColumn("high", F.col("low"))
     levels = []
     for shift in _BLOCK_SHIFTS:
         spans = spans.withColumn("block", F.shiftright("low", shift))
-        previous = F.lag("high").over(Window.partitionBy(*key, "block").orderBy("low"))
-        levels.append(spans.select(*key, previous.alias("previous"), "low"))
-        spans = spans.groupBy(*key, "block").agg(
-            F.min("low").alias("low"), F.max("high").alias("high")
-        )
-    previous, low = F.col("previous"), F.col("low")
-    return (
-        reduce(DataFrame.unionByName, levels)
-        .filter(low - previous > 1)
-        .select(*key, (previous + 1).alias("gap_start"), (low - 1).alias("gap_end"))
-    )
+        previous = F.lag("high").over(Window.partitionBy("block").orderBy("low"))
+        levels.append(spans.select(previous + 1, F.col("low") - 1))
+        spans = spans.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return reduce(DataFrame.union, levels).toDF("gap_start", "gap_end").filter("gap_start <= gap_end")
 
 
 def fill_quiet_days(

@@ -10,21 +10,18 @@ from pyspark.sql import functions as F
 from giftloom.operators.sequences import Sequences
 
 
-def rank_values(
-    rows: DataFrame, key: Sequence[str], value: Column, weight: Column | None = None
-) -> DataFrame:
+def rank_values(rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
     """One row per key and distinct non-null ``value``, with its place in the group.
 
     ``copies`` counts the value's rows, ``below`` the rows with a smaller value and ``size`` all the
-    group's rows. A ``weight`` says how many rows an already aggregated row stands for.
+    group's rows.
     """
-    copies = F.count("*") if weight is None else F.sum(weight)
     counted = (
         rows.groupBy(*key, value.alias("value"))
-        .agg(copies.alias("copies"))
+        .agg(F.count("*").alias("copies"))
         .filter(F.isnotnull("value"))
     )
-    ordered = Sequences.by_range(counted, key, ["value"])
+    ordered = Sequences.of(counted, key, ["value"])
     return ordered.sums(before={"below": F.col("copies")}, overall={"size": F.col("copies")}).rows
 
 

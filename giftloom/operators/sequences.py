@@ -1,8 +1,8 @@
 """Running totals and look-backs over ordered groups of any size.
 
 A window partitioned by a key sends the whole group to one task. Here each group is first cut into
-consecutive slices. Windows run within the slices, and a table with one row per slice carries the
-totals across the cuts.
+consecutive slices. Windows run within the slices, and a table with at most two rows per partition
+carries the totals across the cuts.
 """
 
 from __future__ import annotations
@@ -47,21 +47,8 @@ class Sequences:
     sliced: DataFrame
 
     @classmethod
-    def by_block(
-        cls, rows: DataFrame, key: Sequence[str], block: Column, position: Column
-    ) -> Sequences:
-        """Cut groups at a natural unit that bounds a slice's size, such as the seconds of a day.
-
-        Rows are ordered by ``block`` and then by ``position``, which must be unique in its slice.
-        """
-        slice_id = F.struct(F.struct(*key).alias("key"), block.alias("number"))
-        return cls(rows.withColumns({_SLICE: slice_id, _POSITION: position}))
-
-    @classmethod
-    def by_range(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
-    ) -> Sequences:
-        """Cut groups wherever a range partitioning does, which suits any order and any skew.
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> Sequences:
+        """Order each key's rows and cut them wherever a range partitioning does.
 
         Rows that tie in ``order`` share a slice, so aggregate or tell apart large sets of copies
         first. The cuts come from a sample and are stored, so that every later step sees the same.
@@ -70,7 +57,8 @@ class Sequences:
         placed = ranged.withColumns(
             {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
         )
-        return cls.by_block(materialize(placed), key, F.col(_SLICE), F.col(_POSITION))
+        slice_id = F.struct(F.struct(*key).alias("key"), F.col(_SLICE).alias("number"))
+        return cls(materialize(placed).withColumn(_SLICE, slice_id))
 
     @property
     def rows(self) -> DataFrame:

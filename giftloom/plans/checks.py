@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,6 @@ from giftloom.schemas import LINK_KEY
 # What a donation needs in order to be analysed. A NaN amount does not count as missing.
 REQUIRED_DONATION_COLUMNS = ("fund_id", "amount", "created_at")
 
-DONATION_COUNTS = (
-    "fact_donations_rows", *(f"donations_missing_{name}" for name in REQUIRED_DONATION_COLUMNS)
-)
 ORPHAN_COUNT = "donation_funds_without_fundraiser"
 
 
@@ -31,11 +28,12 @@ def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count"))
 
 
-def donation_counts_by_fund(donations: DataFrame) -> DataFrame:
-    """Each ``fund_id`` of the fact table, null included, with its share of the donation counts."""
-    counts = [F.count("*"), *(F.count_if(F.isnull(name)) for name in REQUIRED_DONATION_COLUMNS)]
-    named = [count.alias(name) for count, name in zip(counts, DONATION_COUNTS, strict=True)]
-    return donations.groupBy("fund_id").agg(*named)
+def donation_counts() -> dict[str, Column]:
+    """The checks that simply count fact rows, by name. They add up over any split of the rows."""
+    missing = {
+        f"donations_missing_{name}": F.count_if(F.isnull(name)) for name in REQUIRED_DONATION_COLUMNS
+    }
+    return {"fact_donations_rows": F.count("*"), **missing}
 
 
 def without_fundraiser(funds: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -45,15 +43,19 @@ def without_fundraiser(funds: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def quality_report(
-    donations: DataFrame, dimension: DataFrame, texts: DataFrame, links: DataFrame
+    donations: DataFrame,
+    dimension: DataFrame,
+    texts: DataFrame,
+    links: DataFrame,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
-    """All eleven counts, scanning each table once and shuffling only per-key counts."""
+    """All eleven counts or ``only`` some, scanning each table once and shuffling per-key counts."""
     has_id, row_count = F.isnotnull("fund_id"), F.col("row_count")
-    funds = donation_counts_by_fund(donations).join(
-        key_counts(dimension, ["fund_id"]), "fund_id", "full"
-    )
+    counts = donation_counts()
+    funded = donations.groupBy("fund_id").agg(*(count.alias(name) for name, count in counts.items()))
+    funds = funded.join(key_counts(dimension, ["fund_id"]), "fund_id", "full")
     fund_checks = {
-        **{name: sum_or_zero(name) for name in DONATION_COUNTS},
+        **{name: sum_or_zero(name) for name in counts},
         "dim_fundraisers_rows": sum_or_zero(row_count),
         "fundraisers_missing_fund_id": sum_or_zero(F.when(~has_id, row_count)),
         "fundraiser_ids_with_duplicates": F.count_if(row_count > 1),
@@ -63,9 +65,13 @@ def quality_report(
         "event_membership_rows": sum_or_zero(row_count),
         "duplicate_event_memberships": F.count_if(row_count > 1),
     }
-    parts = [
-        count_checks(funds, fund_checks),
-        count_checks(key_counts(links, LINK_KEY), link_checks),
-        count_checks(texts, {"fundraiser_text_rows": F.count("*")}),
-    ]
+    parts = []
+    for rows, checks in (
+        (funds, fund_checks),
+        (key_counts(links, LINK_KEY), link_checks),
+        (texts, {"fundraiser_text_rows": F.count("*")}),
+    ):
+        wanted = {name: count for name, count in checks.items() if only is None or name in only}
+        if wanted:
+            parts.append(count_checks(rows, wanted))
     return reduce(DataFrame.unionByName, parts)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from giftloom.functions import cleaning
 from giftloom.functions.dates import date_in_zone
 from giftloom.operators.ranking import first_per_key
-from giftloom.schemas import DIMENSION_COLUMNS, INDEX, RAW_DONATION_COLUMNS, TEXT_COLUMNS
+from giftloom.schemas import (
+    DIMENSION_COLUMNS,
+    INDEX,
+    PAGE_COLUMNS,
+    RAW_DONATION_COLUMNS,
+    TEXT_COLUMNS,
+)
 
 # How the typed columns of both raw tables are read. Every other column is text.
 TYPED_COLUMNS: dict[str, Callable[[Column], Column]] = {
@@ -29,9 +35,14 @@ TYPED_COLUMNS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def cleaning_rule(name: str) -> Callable[[Column], Column]:
+    """The rule that applies to the named raw column."""
+    return TYPED_COLUMNS.get(name, cleaning.clean_text)
+
+
 def cleaned(name: str) -> Column:
     """The named raw column after its cleaning rule."""
-    return TYPED_COLUMNS.get(name, cleaning.clean_text)(F.col(name))
+    return cleaning_rule(name)(F.col(name))
 
 
 def cleaned_columns(names: Iterable[str]) -> list[Column]:
@@ -96,7 +107,7 @@ def fundraiser_pages(raw: DataFrame) -> DataFrame:
 
     Ties fall to the dimension's columns first, so this row always agrees with the dimension's.
     """
-    return _first_scrapes(raw, DIMENSION_COLUMNS + TEXT_COLUMNS)
+    return _first_scrapes(raw, PAGE_COLUMNS)
 
 
 def fundraiser_texts(raw: DataFrame) -> DataFrame:

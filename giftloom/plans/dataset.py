@@ -12,9 +12,16 @@ from giftloom.schemas import RAW_COLUMNS, all_strings
 from giftloom.sources.exports import Export, read_export
 from giftloom.sources.filesystem import Location
 from giftloom.sources.folders import read_deliveries
+from giftloom.sources.progress import Progress
 from giftloom.sources.tables import read_table
 
 EXPORT_TABLES = {"donations": "donation_exports", "fundraisers": "fundraiser_exports"}
+STAGE_FOLDERS = {"raw": "raw_parquet", "curated": "curated"}
+
+
+def stage_table_path(folder: str, stage: str, table: str) -> str:
+    """Where a stage of a build stores a table."""
+    return f"{folder}/{STAGE_FOLDERS[stage]}/{table}.parquet"
 
 
 class Dataset:
@@ -64,6 +71,10 @@ class Dataset:
     def donations(self) -> DataFrame:
         return self._curated("fact_donations", lambda: curated.clean_donations(self.raw_donations))
 
+    @cached_property
+    def keyed_donations(self) -> DataFrame:
+        return curated.keyed_donations(self.raw_donations)
+
     @cached_property
     def fundraisers(self) -> DataFrame:
         return self._curated(
@@ -88,13 +99,15 @@ class Dataset:
         return self._curated("event_membership", lambda: membership.event_bridge(self.listed_ids))
 
     def _raw(self, kind: str) -> DataFrame:
-        path = self._find("raw_parquet", kind) or self.path(f"raw_{kind}")
+        path = self._find("raw", kind) or self.path(f"raw_{kind}")
         return read_table(self.spark, path, all_strings(RAW_COLUMNS[kind]))
 
     def _curated(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
         path = self._find("curated", table)
         return read_table(self.spark, path) if path else derive()
 
-    def _find(self, layer: str, table: str) -> str | None:
-        path = self.path(f"{layer}/{table}")
+    def _find(self, stage: str, table: str) -> str | None:
+        """The path of a table that a build stored here, which must not be from a stopped stage."""
+        Progress(self.spark, self.folder).require_not_interrupted(stage)
+        path = stage_table_path(self.folder, stage, table)
         return path if Location(self.spark, path).exists() else None

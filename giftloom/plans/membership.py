@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.functions import id_lists
@@ -37,15 +37,15 @@ def candidate_cells(lines: DataFrame) -> DataFrame:
     return listed.select("source_file", "line_no", cell.alias("cell"))
 
 
+def data_cells(lines: DataFrame) -> DataFrame:
+    """The candidate cells of all lines but the headers."""
+    return candidate_cells(lines).filter(~id_lists.is_header(F.col("line_no"), F.col("cell")))
+
+
 def listed_ids(lines: DataFrame) -> DataFrame:
     """The ``fund_id`` of every line that has one, with its file and line number. Repeats stay."""
-    cell = F.col("cell")
-    return (
-        candidate_cells(lines)
-        .filter(~id_lists.is_header(F.col("line_no"), cell))
-        .select("source_file", "line_no", id_lists.listed_id(cell).alias("fund_id"))
-        .filter(F.col("fund_id") != "")
-    )
+    fund_id = id_lists.listed_id(F.col("cell")).alias("fund_id")
+    return data_cells(lines).select("source_file", "line_no", fund_id).filter("fund_id != ''")
 
 
 def with_event_id(rows: DataFrame) -> DataFrame:
@@ -53,13 +53,19 @@ def with_event_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("event_id", id_lists.event_id_of(F.col("source_file")))
 
 
-def event_bridge(ids: DataFrame) -> DataFrame:
-    """One row per event and fundraiser, with the files that link them.
+def sorted_sources() -> Column:
+    """Aggregate one event's ``source_file`` names. At most four names reduce to the same event."""
+    return F.sort_array(F.collect_set("source_file"))
 
-    At most four file names reduce to the same event id, which bounds the set collected per link.
-    """
-    sources = F.array_join(F.sort_array(F.collect_set("source_file")), ";")
-    links = with_event_id(ids).groupBy(*LINK_KEY).agg(sources.alias("source_files"))
+
+def joined_sources() -> Column:
+    """Aggregate one event's file names into the text that the bridge stores."""
+    return F.array_join(sorted_sources(), ";")
+
+
+def event_bridge(ids: DataFrame) -> DataFrame:
+    """One row per event and fundraiser, with the files that link them."""
+    links = with_event_id(ids).groupBy(*LINK_KEY).agg(joined_sources().alias("source_files"))
     event_name = id_lists.event_name_of(F.col("event_id"))
     return links.select("event_id", event_name.alias("event_name"), "fund_id", "source_files")
 

@@ -30,11 +30,24 @@ DIMENSION_COLUMNS = (
     "date_created", "n_donors", "progress", "goal", "tag", "organizer_city", "city", "state",
 )
 TEXT_COLUMNS = ("title", "description", "length", "url", "organizer_name")
+PAGE_COLUMNS = DIMENSION_COLUMNS + TEXT_COLUMNS
 
 LINK_KEY = ("event_id", "fund_id")
 
 CURATED_TABLES = ("fact_donations", "dim_fundraisers", "fundraiser_text", "event_membership")
 
+FACT_SCHEMA = (
+    "donation_id string, fund_id string, amount double, created_at timestamp, donation_date date, "
+    "fundraiser_date_created date, is_offline boolean, is_anonymous boolean, verified boolean, "
+    "currencycode string, profile_url string, name string, checkout_id string"
+)
+DIMENSION_SCHEMA = (
+    "fund_id string, date_created date, n_donors long, progress double, goal double, "
+    "tag string, organizer_city string, city string, state string"
+)
+BRIDGE_SCHEMA = "event_id string, event_name string, fund_id string, source_files string"
+REPORT_SCHEMA = "check_name string, check_value long"
+
 
 def all_strings(columns: Iterable[str]) -> StructType:
     """The schema of a raw table: every column is nullable text."""

@@ -90,8 +90,7 @@ def read_export(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FI
     folder = path.rpartition("/")[0] if Location(spark, path).is_file() else path.rstrip("/")
     files = read_files(spark, path)
     is_large = F.col("size_bytes") > whole_file_bytes
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    whole = files.filter(~is_large).withColumn("content", text)
+    whole = files.filter(~is_large).withColumn("content", csv_text.as_text(F.col("content")))
     large = files.filter(is_large).drop("content")
     if large.isEmpty():
         return Export(folder, whole)

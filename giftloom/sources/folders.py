@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftloom.functions.csv_text import as_text
 from giftloom.sources.filesystem import Location, require_paths
 from giftloom.sources.tables import small_table
 
@@ -44,6 +45,15 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return scanned.unionByName(empty.filter(~F.col("file_name").rlike(r"\A[._]")))
 
 
+def watch_csv_folder(spark: SparkSession, folder: str, bytes_per_batch: int = 2**36) -> DataFrame:
+    """A stream of the files that appear in a folder, as ``file_name`` and text ``content``."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = spark.readStream.load(folder, "binaryFile", schema, maxBytesPerTrigger=bytes_per_batch)
+    return files.select(
+        scanned_file_name().alias("file_name"), as_text(F.col("content")).alias("content")
+    )
+
+
 def read_deliveries(spark: SparkSession, path: str, delivery_id: int = 0) -> DataFrame:
     """Delivered ID lists as ``path``, ``delivery_id``, ``modified_time`` and ``content``.
 

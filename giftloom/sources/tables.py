@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from giftloom.sources.filesystem import require_paths
 
+Schema = StructType | str
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+
+def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """Read a Parquet table, raising ``FileNotFoundError`` if there is none."""
     require_paths(spark, "table", path)
     return spark.read.load(path, "parquet", schema)

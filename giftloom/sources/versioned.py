@@ -11,17 +11,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from giftloom.operators.changes import compare
 from giftloom.operators.ranking import first_per_key
 from giftloom.sources.filesystem import Location
-from giftloom.sources.tables import write_table
+from giftloom.sources.tables import Schema, write_table
 
 _VERSION = "_version"
 _DELETED = "_deleted"
 
 
+def _change_set_schema(schema: Schema | None) -> str | None:
+    if schema is None:
+        return None
+    columns = schema if isinstance(schema, str) else schema.toDDL()
+    return f"{columns}, {_DELETED} boolean, {_VERSION} long"
+
+
 class AppendTable:
     """A table made of all the batches appended to it."""
 
@@ -43,14 +49,14 @@ class AppendTable:
         """Store one batch and return it as stored."""
         return write_table(rows, self.folder(version))
 
-    def read(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(self, before: int | None = None, schema: Schema | None = None) -> DataFrame:
         """The rows of all batches, or of those before a version.
 
         With a ``schema``, a table without such batches is empty; otherwise that is an error.
         """
         return self.read_versions(self.versions(before), schema)
 
-    def read_versions(self, versions: Sequence[int], schema: StructType | None = None) -> DataFrame:
+    def read_versions(self, versions: Sequence[int], schema: Schema | None = None) -> DataFrame:
         if not versions and schema is None:
             raise FileNotFoundError(f"Missing table: {self.path}")
         return self.spark.read.load(list(map(self.folder, versions)), "parquet", schema)
@@ -75,7 +81,7 @@ class KeyedTable:
     def next_version(self) -> int:
         return max([-1, *self._snapshots.versions(), *self._changes.versions()]) + 1
 
-    def read(self, before: int | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(self, before: int | None = None, schema: Schema | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version.
 
         With a ``schema``, a table not written by then is empty; otherwise that is an error.
@@ -111,12 +117,11 @@ class KeyedTable:
         return snapshot, [version for version in self._changes.versions(before) if version > since]
 
     def _overlay(
-        self, snapshot: list[int], pending: list[int], schema: StructType | None = None
+        self, snapshot: list[int], pending: list[int], schema: Schema | None = None
     ) -> DataFrame:
         if not pending:
             return self._snapshots.read_versions(snapshot, schema)
-        marked = schema and StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "long")
-        changes = self._changes.read_versions(pending, marked)
+        changes = self._changes.read_versions(pending, _change_set_schema(schema))
         latest = changes
         if len(pending) > 1:
             latest = first_per_key(changes, self.key, [F.desc(_VERSION)])
