@@ -12,8 +12,8 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_YEAR = r"(?!0000)\d{4}"
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_YEAR = r"(?!0000)\d\d\d\d"
 
 # Listing every spelling of "nan" saves lower-casing long stories just to compare them.
 _ABSENT_MARKERS = ["", *map("".join, product("nN", "aA", "nN"))]
@@ -21,7 +21,7 @@ _ABSENT_MARKERS = ["", *map("".join, product("nN", "aA", "nN"))]
 
 def _has_shape(text: Column, pattern: str) -> Column:
     """Whether the whole text matches, apart from surrounding ASCII white space."""
-    return text.rlike(rf"\A\s*+(?:{pattern})\s*+\z")
+    return text.rlike(rf"\A\s*(?:{pattern})\s*\z")
 
 
 def is_absent(text: Column) -> Column:
@@ -36,12 +36,13 @@ def clean_text(text: Column) -> Column:
 
 def clean_id(text: Column) -> Column:
     """ASCII digits with leading zeros kept and an all-zero fraction dropped (``7.0`` is ``7``)."""
-    return F.when(text.rlike(r"\A\d++(?:\.0++)?\z"), F.substring_index(text, ".", 1))
+    return F.when(text.rlike(r"\A\d+(?:\.0+)?\z"), F.substring_index(text, ".", 1))
 
 
 def parse_flag(text: Column) -> Column:
-    """Exactly ``true`` or ``false``, in any case."""
-    return F.when(text.rlike(r"\A(?i:true|false)\z"), text.try_cast("boolean"))
+    """Exactly ``true`` or ``false``, in any case. The usual spellings skip the pattern."""
+    usual = F.when(text == "False", False).when(text == "True", True)
+    return usual.when(text.rlike(r"\A(?i:true|false)\z"), text.try_cast("boolean"))
 
 
 def parse_double(text: Column) -> Column:

@@ -5,7 +5,8 @@ and it rewrites line ends inside quoted fields. The loaders need all three, so t
 patterns instead. The dialect: records end at LF or CRLF; a double quote opens a quoted part only at
 the start of a field; a doubled quote inside it stands for one; backslashes mean nothing.
 
-Every repetition is possessive, so matching takes linear time and no stack, however long a field is.
+Every repeated group is possessive, so matching takes linear time and no stack, however long a field
+is. The character classes inside them are plainly greedy, which Java matches three times as fast.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from giftloom.schemas import INDEX
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_BODY}"?|"|\r(?!\n))++'
+_QUOTED_BODY = r'(?:[^"]+|"")*+'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_QUOTED_BODY}"?|"|\r(?!\n))++'
 
-FIELD_PATTERN = rf'(?:"{_QUOTED_BODY}"?)?+[^,]*+'
+FIELD_PATTERN = rf'(?>(?:"{_QUOTED_BODY}"?)?[^,]*)'
 
 
 def as_text(content: Column) -> Column:
@@ -43,12 +44,6 @@ def first_record(text: Column, skip_empty_lines: bool = False) -> Column:
     return F.regexp_extract(text, _RECORD if skip_empty_lines else rf"\A{_RECORD}", 0)
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields, still quoted. Records without quotes take a plain split."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD_PATTERN})"))
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
-
-
 def unquote(field: Column) -> Column:
     """The value that a field stands for. Text after a closing quote is kept."""
     opened = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"?', "$1")
@@ -56,9 +51,16 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), value).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """A field's value, or null if it is empty, quoted or not."""
-    return F.when(~field.isin("", '""'), unquote(field))
+def split_fields(record: Column) -> Column:
+    """The values of a record's fields. Most records have no quotes and take a plain split."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD_PATTERN})"))
+    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+
+
+def count_fields(record: Column) -> Column:
+    """The number of fields in a record, found without unquoting them."""
+    outside_quotes = F.regexp_replace(record, rf'"(?<![^,]"){_QUOTED_BODY}"?', "")
+    return F.size(F.split(F.when(record.contains('"'), outside_quotes).otherwise(record), ","))
 
 
 def ends_inside_quotes(record: Column) -> Column:
@@ -68,6 +70,5 @@ def ends_inside_quotes(record: Column) -> Column:
 
 def header_names(record: Column) -> Column:
     """The column names in a header record. Every empty name stands for the index column."""
-    names = F.transform(split_fields(record), unquote)
-    filled = F.transform(names, lambda name: F.when(name == "", INDEX).otherwise(name))
-    return F.when(record != "", filled).otherwise(F.array().cast("array<string>"))
+    names = F.transform(split_fields(record), lambda name: F.when(name == "", INDEX).otherwise(name))
+    return F.when(record != "", names).otherwise(F.array().cast("array<string>"))

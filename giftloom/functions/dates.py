@@ -16,10 +16,11 @@ def date_in_zone(instant: Column, zone: str = "UTC") -> Column:
 
 def utc_iso_text(instant: Column) -> Column:
     """An instant as ``2022-01-14T09:20:03.283900+00:00``, without the fraction if it is zero."""
+    # date_format would pass through the session's time zone, and shift the hours that it skips.
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-    text = F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
-    return F.replace(text, F.lit(".000000"), F.lit(""))
+    text = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+    padded = F.when(text.contains("."), F.rpad(text, len("2022-01-14 09:20:03.283900"), "0"))
+    return F.concat(F.translate(F.coalesce(padded, text), " ", "T"), F.lit("+00:00"))
 
 
 def month_label(date: Column) -> Column:

@@ -8,5 +8,5 @@ from pyspark.sql import functions as F
 
 def words_of(*texts: Column | str) -> Column:
     """The lower-cased runs of Unicode letters and combining marks. Null text has none."""
-    spaced = F.regexp_replace(F.concat_ws(" ", *texts), r"[^\p{L}\p{M} ]++", " ")
+    spaced = F.regexp_replace(F.concat_ws(" ", *texts), r"[^ a-z\p{L}\p{M}]+", " ")
     return F.array_remove(F.split(F.lower(spaced), " "), "")

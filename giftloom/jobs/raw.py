@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftloom.functions.csv_text import count_fields
 from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.landing import land_lists, landed_path
 from giftloom.operators.skew import join_skewed
@@ -163,7 +164,7 @@ def export_record_quarantine(
                 "file_name",
                 "record_no",
                 "reason",
-                F.size("fields").alias("field_count"),
+                count_fields(F.col("record")).alias("field_count"),
                 F.col("record").alias("raw_record"),
             )
         )

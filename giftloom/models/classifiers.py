@@ -1,8 +1,8 @@
 """Classifiers for goal success, category and event membership.
 
 Each job learns only from the rows that are not held out, saves its model, scores every row with the
-saved copy and writes the held-out quality beside it. Features are hashed, so unseen values need no
-special case and a model's size doesn't grow with the data.
+saved copy and writes the held-out quality beside it. Categories are hashed and vocabularies bounded,
+so unseen values need no special case and a model's size doesn't grow with the data.
 """
 
 from __future__ import annotations
@@ -12,21 +12,26 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, HashingTF, StringIndexer
+from pyspark.ml.feature import FeatureHasher, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.money import is_finite
 from giftloom.functions.words import words_of
-from giftloom.models.features import PAGE_FEATURES, is_held_out, with_page_features
+from giftloom.models.features import (
+    PAGE_FEATURES,
+    is_held_out,
+    telling_words,
+    with_page_features,
+    word_counter,
+)
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_in_event
 from giftloom.sources.json_log import utc_now, write_json_log
 from giftloom.sources.tables import measured
 from giftloom.sources.workspace import materialize, output_folder, publish
 
-WORD_FEATURES = 2**16
 PAGE_FEATURE_SLOTS = 2**12
 
 # The precision of the normal prior on logistic weights. Its pull fades as the data grows.
@@ -54,17 +59,18 @@ def _report(spark: SparkSession, folder: str, **quality: object) -> None:
     write_json_log(spark, f"{folder}/quality.json", {"created_at": utc_now(), **quality})
 
 
-def _word_hasher() -> HashingTF:
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
-
-
 def _with_words(texts: DataFrame, *columns: str) -> DataFrame:
     words = F.array_distinct(words_of("title", "description"))
     return texts.select("fund_id", *columns, words.alias("words"))
 
 
-def _predict_flag(examples: DataFrame, label: str, hasher: Transformer, folder: str) -> DataFrame:
-    """Each example's ``probability`` of a true label, by logistic regression; 0.5 without data."""
+def _predict_flag(
+    examples: DataFrame, label: str, featurizer: Callable[[DataFrame], Transformer], folder: str
+) -> DataFrame:
+    """Each example's ``probability`` of a true label, by logistic regression; 0.5 without data.
+
+    ``featurizer`` makes the stage that adds ``features``, given the training rows.
+    """
     examples, training, training_rows = _store_examples(
         examples.withColumn("label", F.col(label).cast("double")), "label"
     )
@@ -77,8 +83,8 @@ def _predict_flag(examples: DataFrame, label: str, hasher: Transformer, folder:
             maxIter=40,
             tol=1e-4,
         )
-        scored = _fit_and_reload([hasher, regression], training, folder).transform(examples)
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+        model = _fit_and_reload([featurizer(training), regression], training, folder)
+        scored = model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
     scores = publish(scored.select("fund_id", "held_out", label, "probability"), folder, "scores")
     _report(scores.sparkSession, folder, training_rows=training_rows, **_ranking_quality(scores, label))
     return scores
@@ -98,13 +104,16 @@ def predict_goal_success(pages: DataFrame, links: DataFrame, folder: str) -> Dat
     met_goal = (F.col("progress") >= F.col("goal")).alias("met_goal")
     known = with_page_features(pages.filter(is_finite(F.col("progress"))), links)
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=PAGE_FEATURE_SLOTS)
-    return _predict_flag(known.select("fund_id", met_goal, *features), "met_goal", hasher, folder)
+    examples = known.select("fund_id", met_goal, *features)
+    return _predict_flag(examples, "met_goal", lambda _: hasher, folder)
 
 
 def predict_listing(texts: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     """Each fundraiser's chance of being on an event list, from its words alone."""
-    examples = with_in_event(_with_words(texts), links)
-    scores = _predict_flag(examples, "in_event", _word_hasher(), folder)
+    def featurizer(training: DataFrame) -> Transformer:
+        return word_counter(telling_words(training, "in_event"))
+
+    scores = _predict_flag(with_in_event(_with_words(texts), links), "in_event", featurizer, folder)
     return scores.withColumn("suggested", ~F.col("in_event") & (F.col("probability") >= 0.5))
 
 
@@ -114,9 +123,9 @@ def predict_tags(pages: DataFrame, folder: str) -> DataFrame:
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if training_rows:
         indexer = StringIndexer(inputCol="tag", outputCol="label", handleInvalid="skip")
-        stages = [indexer, _word_hasher(), NaiveBayes(smoothing=0.05)]
-        tags, hasher, bayes = _fit_and_reload(stages, training, folder).stages
-        examples = bayes.transform(hasher.transform(examples))
+        stages = [indexer, word_counter(telling_words(training, "tag")), NaiveBayes()]
+        tags, counter, bayes = _fit_and_reload(stages, training, folder).stages
+        examples = bayes.transform(counter.transform(examples))
         predicted = F.lit(list(tags.labels))[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array("probability"))
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.functions.money import is_finite_positive
+from giftloom.operators.skew import join_skewed
 from giftloom.plans.membership import with_in_event
 
 PAGE_FEATURES = ("log_goal", "log_length", "in_event")
 
+# The most words a model may know, which bounds its size whatever the amount of text.
+VOCABULARY_SIZE = 20_000
+
 
 def with_page_features(pages: DataFrame, links: DataFrame) -> DataFrame:
     """The fundraisers with a usable goal, with the numeric ``PAGE_FEATURES`` added."""
@@ -23,3 +28,26 @@ def with_page_features(pages: DataFrame, links: DataFrame) -> DataFrame:
 def is_held_out() -> Column:
     """The fifth of fundraisers, those whose id ends in 0 or 1, that is kept for testing models."""
     return F.right("fund_id", F.lit(1)).isin("0", "1")
+
+
+def telling_words(training: DataFrame, label: str) -> list[str]:
+    """The ``words`` whose use depends on the label, strongest first, up to ``VOCABULARY_SIZE``.
+
+    A word is kept if its likelihood-ratio statistic reaches twice the number of labels (Akaike's
+    criterion). That drops the names and stock phrases that would otherwise drown the signal.
+    """
+    label_sizes = training.groupBy(label).agg(F.count("*").alias("label_size"))
+    uses = training.select(label, F.explode("words").alias("word")).groupBy("word", label).count()
+    row_count, label_count = label_sizes.agg(F.sum("label_size"), F.count("*")).first()
+
+    observed, total = F.col("count"), F.sum("count")
+    fit_by_label = F.sum(observed * F.log(observed / F.col("label_size")))
+    statistic = 2 * (fit_by_label - total * F.log(total / row_count))
+    rated = join_skewed(uses, label_sizes, [label]).groupBy("word").agg(statistic.alias("statistic"))
+    telling = rated.filter(F.col("statistic") >= 2 * label_count).orderBy(F.desc("statistic"), "word")
+    return [row.word for row in telling.limit(VOCABULARY_SIZE).collect()]
+
+
+def word_counter(vocabulary: list[str]) -> CountVectorizerModel:
+    """Turns ``words`` into ``features``. Without a vocabulary, the one feature is always zero."""
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features")

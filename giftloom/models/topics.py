@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.words import words_of
+from giftloom.models.features import VOCABULARY_SIZE, word_counter
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.tables import small_table
@@ -17,7 +18,6 @@ from giftloom.sources.workspace import materialize_and_count, output_folder, pub
 
 TOPIC_COUNT = 12
 WORDS_PER_TOPIC = 8
-VOCABULARY_SIZE = 20_000
 
 # Words in a larger share of the stories are boilerplate; those in a smaller one are mostly names.
 MAX_STORY_SHARE = 0.12
@@ -45,7 +45,7 @@ def choose_vocabulary(stories: DataFrame, story_count: int) -> list[str]:
 
 def fit_topics(stories: DataFrame, vocabulary: list[str], topic_count: int) -> PipelineModel:
     """A model that turns a story's ``words`` into its ``topics``, a vector of shares."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    counter = word_counter(vocabulary)
     trainer = LDA(
         k=topic_count,
         optimizer="online",

@@ -12,7 +12,7 @@ from giftloom.functions import csv_text
 
 
 def data_records(records: DataFrame) -> DataFrame:
-    """The records after each file's header, with their still quoted ``fields``."""
+    """The records after each file's header, with their ``fields``."""
     fields = csv_text.split_fields(F.col("record"))
     return records.filter("record_no > 0").withColumn("fields", fields)
 
@@ -20,10 +20,10 @@ def data_records(records: DataFrame) -> DataFrame:
 def defect(width: Column | int) -> Column:
     """Why a ``record`` that should have ``width`` fields is malformed; null if it is sound."""
     record = F.col("record")
-    surplus = F.sign(F.size(csv_text.split_fields(record)) - width).cast("int")
-    by_surplus = F.array(F.lit("too_few_fields"), F.lit(None), F.lit("too_many_fields"))
-    is_open = csv_text.ends_inside_quotes(record)
-    return F.when(is_open, "open_quote").otherwise(by_surplus[surplus + 1])
+    # Indexing by the sign counts the fields once, where two comparisons would count them twice.
+    surplus = F.sign(csv_text.count_fields(record) - width).cast("int")
+    by_surplus = F.lit(["too_few_fields", None, "too_many_fields"])[surplus + 1]
+    return F.when(csv_text.ends_inside_quotes(record), "open_quote").otherwise(by_surplus)
 
 
 def file_verdicts(records: DataFrame, width: Column | int) -> DataFrame:
@@ -51,12 +51,15 @@ def file_verdicts(records: DataFrame, width: Column | int) -> DataFrame:
     )
 
 
+def _field(place: Column | int) -> Column:
+    """The value at a place in ``fields``; null if it is empty or there is no such place."""
+    value = F.get("fields", place)
+    return F.when(value != "", value)
+
+
 def fields_by_position(columns: Sequence[str]) -> list[Column]:
     """Bind a record's ``fields`` to the declared columns in order."""
-    return [
-        csv_text.field_value(F.get("fields", place)).alias(name)
-        for place, name in enumerate(columns)
-    ]
+    return [_field(place).alias(name) for place, name in enumerate(columns)]
 
 
 def header_layout(header: Column, columns: Sequence[str]) -> Column:
@@ -74,7 +77,4 @@ def header_layout(header: Column, columns: Sequence[str]) -> Column:
 def fields_by_header(columns: Sequence[str]) -> list[Column]:
     """Bind a record's ``fields`` to the declared columns through its file's ``layout``."""
     places = F.col("layout.places")
-    return [
-        csv_text.field_value(F.get("fields", places[place])).alias(name)
-        for place, name in enumerate(columns)
-    ]
+    return [_field(places[place]).alias(name) for place, name in enumerate(columns)]
