@@ -11,22 +11,16 @@ from giftloom.operators.overlap import shared_member_counts
 from giftloom.operators.quantiles import rank_values
 from giftloom.operators.ranking import top_per_key
 from giftloom.operators.skew import join_skewed
+from giftloom.plans.daily import fund_days
 from giftloom.plans.dataset import Dataset
 from giftloom.schemas import LINK_KEY
 from giftloom.sources.workspace import materialize
 
 
 def daily_giving(donations: DataFrame, links: DataFrame) -> DataFrame:
-    """Every day from each event's first donation to its last, with running and weekly totals.
-
-    Donations are reduced to fundraiser days first, so the calendar bounds each join key and window.
-    """
-    fund_days = (
-        donations.groupBy("fund_id", "donation_date")
-        .agg(F.count("*").alias("gifts"), F.sum(usd_amount()).alias("usd"))
-        .dropna(subset=["donation_date"])
-    )
-    event_days = fund_days.join(links, "fund_id").groupBy("event_id", "donation_date").agg(
+    """Every day from each event's first donation to its last, with running and weekly totals."""
+    listed_days = fund_days(donations).join(links, "fund_id")
+    event_days = listed_days.groupBy("event_id", "donation_date").agg(
         F.sum("gifts").alias("donation_count"),
         F.count("*").alias("active_funds"),
         sum_or_zero("usd").alias("usd_total"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftloom.functions.dates import date_in_zone
-from giftloom.functions.money import is_finite, is_finite_positive, meets_goal
+from giftloom.functions.money import finite_amount, is_finite_positive, meets_goal
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_in_event
@@ -15,20 +15,25 @@ from giftloom.sources.workspace import materialize
 _FUND_DAY = ["fund_id", "donation_date"]
 
 
+def _totals(gifts: DataFrame, *key: str) -> DataFrame:
+    """The number of usable ``gifts`` per key, and their sums with (``net``) and without refunds."""
+    totals = gifts.groupBy(*key).agg(
+        F.count("amount").alias("gifts"),
+        F.sum("amount").alias("net"),
+        F.sum(F.greatest("amount", F.lit(0.0))).alias("gross"),
+    )
+    return totals.filter("gifts > 0")
+
+
 def _candidate_days(gifts: DataFrame, goals: DataFrame) -> DataFrame:
     """The days on which a goal may first have been met, with the totals at their start.
 
     On such a day the gifts, refunds aside, would suffice, and no earlier day closed at the goal.
     """
     goal = F.col("goal")
-    daily = gifts.groupBy(*_FUND_DAY).agg(
-        F.count("*").alias("gifts"),
-        F.sum("amount").alias("net"),
-        F.sum(F.greatest("amount", F.lit(0.0))).alias("gross"),
-    )
     by_day = Window.partitionBy("fund_id").orderBy("donation_date")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    opened = daily.join(goals, "fund_id").withColumns({
+    opened = _totals(gifts, *_FUND_DAY).join(goals, "fund_id").withColumns({
         "opening_total": F.coalesce(F.sum("net").over(earlier), F.lit(0.0)),
         "opening_gifts": F.coalesce(F.sum("gifts").over(earlier), F.lit(0)),
     })
@@ -47,13 +52,10 @@ def goal_moments(donations: DataFrame, fundraisers: DataFrame) -> DataFrame:
     second by second, so no window is longer than a day has seconds.
     """
     goals = fundraisers.filter(is_finite_positive(F.col("goal")))
-    gifts = donations.select(*_FUND_DAY, "created_at", "amount").filter(
-        F.isnotnull("created_at") & is_finite(F.col("amount"))
-    )
+    usable_amount = F.when(F.isnotnull("created_at"), finite_amount())
+    gifts = donations.select(*_FUND_DAY, "created_at", usable_amount.alias("amount"))
     days = materialize(_candidate_days(gifts, goals))
-    instants = join_skewed(gifts, days, _FUND_DAY).groupBy(*days.columns, "created_at").agg(
-        F.count("*").alias("gifts"), F.sum("amount").alias("net")
-    )
+    instants = _totals(join_skewed(gifts, days, _FUND_DAY), *days.columns, "created_at")
     so_far = Window.partitionBy(*_FUND_DAY).orderBy("created_at")
     running = instants.withColumns({
         "total": F.col("opening_total") + F.sum("net").over(so_far),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from giftloom.functions.money import finite_amount, is_finite, meets_goal, sum_or_zero, usd_amount
 from giftloom.operators.intervals import fill_quiet_days
 from giftloom.operators.sequences import Sequences
+from giftloom.plans.daily import fund_days
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_in_event
 from giftloom.sources.tables import measured
@@ -19,17 +20,15 @@ RECENT_GIFTS = 10
 def active_days(donations: DataFrame, fundraisers: DataFrame) -> DataFrame:
     """Each dated fundraiser's launch day and days with donations. Earlier gifts count at launch."""
     launch = F.col("date_created")
-    daily = (
-        donations.groupBy("fund_id", "donation_date")
-        .agg(F.count("*").alias("gifts"), F.sum(finite_amount()).alias("amount"))
-        .dropna(subset=["donation_date"])
-    )
     launched = fundraisers.filter(launch.isNotNull()).select("fund_id", launch, "goal")
-    gift_days = daily.join(launched, "fund_id")
+    gift_days = fund_days(donations).join(launched, "fund_id")
     return (
         gift_days.unionByName(launched, allowMissingColumns=True)
         .groupBy("fund_id", launch, "goal", F.greatest(launch, "donation_date").alias("panel_date"))
-        .agg(sum_or_zero("gifts").alias("donation_count"), sum_or_zero("amount").alias("amount_total"))
+        .agg(
+            sum_or_zero("gifts").alias("donation_count"),
+            sum_or_zero("face_value").alias("amount_total"),
+        )
     )
 
 
@@ -63,10 +62,8 @@ def day_panel(donations: DataFrame, fundraisers: DataFrame) -> DataFrame:
 def week_panel(donations: DataFrame, fundraisers: DataFrame, links: DataFrame) -> DataFrame:
     """Launches, gifts and dollars of event and other fundraisers, for every state in every week."""
     located = with_in_event(fundraisers.select("fund_id", "state", "date_created").dropna(), links)
-    fund_weeks = (
-        donations.groupBy("fund_id", F.trunc("donation_date", "week").alias("week_start"))
-        .agg(F.count("*").alias("donations"), F.sum(usd_amount()).alias("usd"))
-        .dropna(subset=["week_start"])
+    giving = fund_days(donations).withColumns(
+        {"week_start": F.trunc("donation_date", "week"), "donations": F.col("gifts")}
     )
     launches = located.withColumns(
         {"week_start": F.trunc("date_created", "week"), "launches": F.lit(1)}
@@ -77,7 +74,7 @@ def week_panel(donations: DataFrame, fundraisers: DataFrame, links: DataFrame) -
         for group, is_member in (("event", F.col("in_event")), ("other", ~F.col("in_event")))
     }
     activity, period = measured(
-        fund_weeks.join(located, "fund_id")
+        giving.join(located, "fund_id")
         .unionByName(launches, allowMissingColumns=True)
         .groupBy("state", "week_start")
         .agg(*(total.alias(name) for name, total in measures.items())),

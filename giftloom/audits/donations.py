@@ -84,7 +84,7 @@ def flag_amounts(donations: DataFrame, cutoff_permille: int = 999) -> DataFrame:
     """Donations whose amount is not finite, not positive, or above its currency's exact cutoff."""
     amount = F.col("amount")
     # Inside a struct, a missing currency matches itself in the join.
-    gifts = donations.filter(amount.isNotNull()).withColumn("currency", F.struct("currencycode"))
+    gifts = donations.withColumn("currency", F.struct("currencycode"))
     ranked = rank_values(gifts, ["currency"], F.when(is_finite_positive(amount), amount))
     cutoffs = materialize(permille(ranked, ["currency"], cutoff_permille, "cutoff"))
     reason = (

@@ -13,7 +13,7 @@ HEADER_CELLS = ("0", "fund_id", "fund_ids")
 # Unicode white space, no-break spaces included. U+3000 is the last such character.
 _SPACES = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
-_PADDING = f"[{_SPACES}]*+"
+_PADDING = f"(?>[{_SPACES}]*)"
 _BLANK_CELL = rf'(?:"{_PADDING}(?:"|\z))?{_PADDING}'
 
 # Walks over every cell. The group takes each one that is not blank, and so ends up with the last.
@@ -49,7 +49,11 @@ def split_lines(content: Column) -> Column:
 
 def last_filled_cell(line: Column) -> Column:
     """A line's last CSV cell that is not blank, unquoted and stripped; empty if there is none."""
-    return F.btrim(unquote(F.regexp_extract(line, _LAST_FILLED_CELL, 1)), F.lit(_SPACES))
+    # Most lines have no quotes and end in a bare number, which needs no walk over the cells.
+    last_cell = F.substring_index(line, ",", -1)
+    is_plain = ~line.contains('"') & last_cell.rlike(r"\A[0-9.]+\z")
+    found = F.btrim(unquote(F.regexp_extract(line, _LAST_FILLED_CELL, 1)), F.lit(_SPACES))
+    return F.when(is_plain, last_cell).otherwise(found)
 
 
 def is_header(line_no: Column, cell: Column) -> Column:
@@ -59,4 +63,4 @@ def is_header(line_no: Column, cell: Column) -> Column:
 
 def listed_id(cell: Column) -> Column:
     """A cell's digits, of any script, less an all-zero fraction; empty if it is not an id."""
-    return F.regexp_extract(cell, r"\A(\p{Nd}++)(?:\.0++)?\z", 1)
+    return F.regexp_extract(cell, r"\A(\p{Nd}+)(?:\.0+)?\z", 1)

@@ -49,6 +49,10 @@ class Build:
             spark, f"{self.folder}/raw_parquet/event_fund_ids", ["source_file", "line_no"]
         )
 
+    def tables(self) -> Dataset:
+        """The tables as they are stored now. Reading those of a stopped stage is an error."""
+        return Dataset(self.spark, self.folder)
+
     def raw_path(self, table: str) -> str:
         return stage_table_path(self.folder, "raw", table)
 

@@ -11,11 +11,11 @@ from giftloom.jobs.build import Build
 from giftloom.plans import curated
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import event_bridge
-from giftloom.schemas import LINK_KEY
+from giftloom.schemas import LINK_KEY, RAW_COLUMNS
 from giftloom.session import run_together
 from giftloom.sources.filesystem import require_paths
 from giftloom.sources.json_log import utc_now
-from giftloom.sources.tables import read_table, small_table, write_and_count, write_table
+from giftloom.sources.tables import small_table, write_and_count, write_table
 
 # Called with the name of each stage or table as soon as it is stored.
 ProgressListener = Callable[[str], None]
@@ -62,11 +62,11 @@ def curate(
     build: Build, zone: str = "UTC", on_progress: ProgressListener | None = None
 ) -> dict[str, int]:
     """Run the curated stage on the build's own raw tables, which must be complete."""
-    paths = [build.raw_path("donations"), build.raw_path("fundraisers")]
-    require_paths(build.spark, "raw tables", *paths, build.raw_ids.path)
-    build.progress.require_not_interrupted("raw")
-    donations, fundraisers = (read_table(build.spark, path) for path in paths)
-    return write_curated(build, donations, fundraisers, build.raw_ids.read(), zone, on_progress)
+    require_paths(build.spark, "raw tables", *map(build.raw_path, RAW_COLUMNS), build.raw_ids.path)
+    stored = build.tables()
+    return write_curated(
+        build, stored.raw_donations, stored.raw_fundraisers, build.raw_ids.read(), zone, on_progress
+    )
 
 
 def _replace(table: str, rows: DataFrame, out_dir: str | None) -> DataFrame:

@@ -16,7 +16,7 @@ from giftloom.operators.skew import join_skewed
 from giftloom.plans import curated
 from giftloom.plans.checks import key_counts
 from giftloom.plans.dataset import Dataset
-from giftloom.schemas import DIMENSION_COLUMNS, FACT_SCHEMA, TEXT_COLUMNS
+from giftloom.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA, FACT_SCHEMA, TEXT_COLUMNS, TEXT_SCHEMA
 from giftloom.session import run_together
 from giftloom.sources.tables import write_table
 from giftloom.sources.versioned import KeyedTable
@@ -25,6 +25,11 @@ from giftloom.sources.workspace import materialize
 _IS_CHANGE = "change_type != 'unchanged'"
 
 
+def _mentioned(stored: DataFrame, raw: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key an export has. With a small export, the rest is never shuffled."""
+    return stored.join(raw.select(*curated.cleaned_columns([key])).distinct(), key, "left_semi")
+
+
 class DonationStore:
     """Donations stored once per id. Rows without an id go to a side table."""
 
@@ -48,7 +53,7 @@ class DonationStore:
         version = self.table.next_version()
         self.keyless.upsert(self._set_aside(raw), version)
         incoming = curated.keyed_donations(raw)
-        stored = self.table.read(schema=incoming.schema)
+        stored = _mentioned(self.table.read(schema=FACT_SCHEMA), raw, "donation_id")
         outcome = materialize(
             classify_incoming(stored, incoming, self.table.key).drop("changed_columns")
         )
@@ -69,8 +74,8 @@ class FundraiserStore:
 
     def read(self) -> DataFrame:
         """Both tables side by side, as of the last update that reached both."""
-        dimension = self.dimension.read(before=self.texts.next_version())
-        return dimension.join(self.texts.read(), "fund_id")
+        dimension = self.dimension.read(self.texts.next_version(), DIMENSION_SCHEMA)
+        return dimension.join(self.texts.read(schema=TEXT_SCHEMA), "fund_id")
 
     def rebuild(self, raw: DataFrame) -> None:
         version = self.texts.next_version()
@@ -85,7 +90,8 @@ class FundraiserStore:
         """
         version = self.texts.next_version()
         incoming = curated.fundraiser_pages(raw)
-        outcome = materialize(classify_incoming(self.read(), incoming, ["fund_id"]))
+        stored = _mentioned(self.read(), raw, "fund_id")
+        outcome = materialize(classify_incoming(stored, incoming, ["fund_id"]))
         changed = outcome.filter(_IS_CHANGE)
         self.dimension.upsert(changed.select("fund_id", *DIMENSION_COLUMNS), version)
         self.texts.upsert(changed.select("fund_id", *TEXT_COLUMNS), version)

@@ -6,7 +6,7 @@ SELECT
     if(count(reason) > 0, 'refused', 'loaded') AS status,
     if(count(reason) > 0, 0, count(record_no)) AS row_count
 FROM export_files
-LEFT JOIN (FROM export_records WHERE record_no > 0) USING (kind, file_name)
+LEFT JOIN (FROM export_records WHERE record_no > 0 OR is_open) USING (kind, file_name)
 GROUP BY kind, file_name
 UNION ALL
 SELECT 'event_fund_ids_raw', source_file, 'loaded', count(fund_id)

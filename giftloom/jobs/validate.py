@@ -13,16 +13,16 @@ from giftloom.plans.membership import with_event_id
 from giftloom.schemas import CURATED_TABLES, REPORT_SCHEMA
 from giftloom.sources.filesystem import require_paths
 from giftloom.sources.json_log import utc_now
-from giftloom.sources.tables import read_table, small_table
+from giftloom.sources.tables import small_table
 
 
 def validate(build: Build) -> dict[str, int]:
     """Log and return the quality counts. Only a missing or half-built layer is an error."""
-    paths = [build.curated_path(table) for table in CURATED_TABLES]
-    require_paths(build.spark, "curated tables", *paths)
-    build.progress.require_not_interrupted("curated")
+    require_paths(build.spark, "curated tables", *map(build.curated_path, CURATED_TABLES))
+    stored = build.tables()
+    report = quality_report(stored.donations, stored.fundraisers, stored.texts, stored.links)
     with build.progress.stage("validate"):
-        checks = dict(quality_report(*(read_table(build.spark, path) for path in paths)).collect())
+        checks = dict(report.collect())
         build.write_log("validation_report", created_at=utc_now(), checks=checks)
     return checks
 

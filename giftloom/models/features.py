@@ -31,7 +31,7 @@ def is_held_out() -> Column:
 
 
 def telling_words(training: DataFrame, label: str) -> list[str]:
-    """The ``words`` whose use depends on the label, strongest first, up to ``VOCABULARY_SIZE``.
+    """The ``words`` whose use depends most on the label, up to ``VOCABULARY_SIZE``.
 
     A word is kept if its likelihood-ratio statistic reaches twice the number of labels (Akaike's
     criterion). That drops the names and stock phrases that would otherwise drown the signal.
@@ -45,7 +45,7 @@ def telling_words(training: DataFrame, label: str) -> list[str]:
     statistic = 2 * (fit_by_label - total * F.log(total / row_count))
     rated = join_skewed(uses, label_sizes, [label]).groupBy("word").agg(statistic.alias("statistic"))
     telling = rated.filter(F.col("statistic") >= 2 * label_count).orderBy(F.desc("statistic"), "word")
-    return [row.word for row in telling.limit(VOCABULARY_SIZE).collect()]
+    return sorted(row.word for row in telling.limit(VOCABULARY_SIZE).collect())
 
 
 def word_counter(vocabulary: list[str]) -> CountVectorizerModel:

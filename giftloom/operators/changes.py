@@ -33,10 +33,8 @@ def classify_incoming(stored: DataFrame, incoming: DataFrame, key: Sequence[str]
     """
     old, new = F.col("old"), F.col("new")
     values = [name for name in incoming.columns if name not in key]
-    # When the delivery's keys are few, this keeps the stored table out of the shuffle.
-    touched = stored.join(incoming.select(*key), list(key), "left_semi")
     change_type = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
-    return compare(touched, incoming, key, "right").select(
+    return compare(stored, incoming, key, "right").select(
         *key,
         "new.*",
         change_type.alias("change_type"),

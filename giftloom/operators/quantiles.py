@@ -17,9 +17,10 @@ def rank_values(rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame
     group's rows.
     """
     counted = (
-        rows.groupBy(*key, value.alias("value"))
-        .agg(F.count("*").alias("copies"))
-        .filter(F.isnotnull("value"))
+        rows.withColumn("value", value)
+        .groupBy(*key, "value")
+        .agg(F.count("value").alias("copies"))
+        .filter("copies > 0")
     )
     ordered = Sequences.of(counted, key, ["value"])
     return ordered.sums(before={"below": F.col("copies")}, overall={"size": F.col("copies")}).rows

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from giftloom.plans import curated, membership
-from giftloom.schemas import RAW_COLUMNS, all_strings
+from giftloom.schemas import CURATED_TABLES, LIST_LINE_SCHEMA, RAW_COLUMNS, all_strings
 from giftloom.sources.exports import Export, read_export
 from giftloom.sources.filesystem import Location
 from giftloom.sources.folders import read_deliveries
@@ -60,8 +60,7 @@ class Dataset:
 
     @cached_property
     def list_lines(self) -> DataFrame:
-        schema = "source_file string, line_no long, line string"
-        return read_table(self.spark, self.path("event_list_lines"), schema)
+        return read_table(self.spark, self.path("event_list_lines"), LIST_LINE_SCHEMA)
 
     @cached_property
     def listed_ids(self) -> DataFrame:
@@ -104,7 +103,7 @@ class Dataset:
 
     def _curated(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
         path = self._find("curated", table)
-        return read_table(self.spark, path) if path else derive()
+        return read_table(self.spark, path, CURATED_TABLES[table]) if path else derive()
 
     def _find(self, stage: str, table: str) -> str | None:
         """The path of a table that a build stored here, which must not be from a stopped stage."""

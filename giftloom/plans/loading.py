@@ -27,22 +27,27 @@ def defect(width: Column | int) -> Column:
 
 
 def file_verdicts(records: DataFrame, width: Column | int) -> DataFrame:
-    """Each file's ``status``: ``refused`` if any data record is malformed, else ``loaded``.
+    """Each file's ``status``: ``refused`` if any record is malformed, else ``loaded``.
 
-    ``row_count`` is the number of rows it gives, and ``error`` names its first malformed record.
+    ``row_count`` is the number of rows it gives, and ``error`` names its first malformed record. A
+    header may have any width, but must not end inside quotes.
     """
-    is_data = F.col("record_no") > 0
-    judged = records.withColumn("defect", F.when(is_data, defect(width)))
+    is_data, is_malformed = F.col("record_no") > 0, F.col("is_malformed")
+    is_open = csv_text.ends_inside_quotes(F.col("record"))
+    judged = records.withColumn(
+        "is_malformed", F.when(is_data, defect(width).isNotNull()).otherwise(is_open)
+    )
     files = judged.groupBy("file_name").agg(
         F.count_if(is_data).alias("records"),
-        F.min(F.when(F.isnotnull("defect"), F.col("record_no"))).alias("first_malformed"),
-        F.count("defect").alias("malformed"),
+        F.min(F.when(is_malformed, F.col("record_no"))).alias("first_malformed"),
+        F.count_if(is_malformed).alias("malformed"),
     )
     is_refused = F.col("malformed") > 0
-    error = F.format_string(
+    bad_records = F.format_string(
         "%d of %d records are malformed, the first being record %d",
         "malformed", "records", "first_malformed",
     )
+    error = F.when(F.col("first_malformed") == 0, "the header never ends").otherwise(bad_records)
     return files.select(
         "file_name",
         F.when(is_refused, "refused").otherwise("loaded").alias("status"),

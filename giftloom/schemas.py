@@ -34,7 +34,10 @@ PAGE_COLUMNS = DIMENSION_COLUMNS + TEXT_COLUMNS
 
 LINK_KEY = ("event_id", "fund_id")
 
-CURATED_TABLES = ("fact_donations", "dim_fundraisers", "fundraiser_text", "event_membership")
+# Source tables that hold delivered files, or the lines of ID lists, as rows.
+EXPORT_FILE_SCHEMA = "file_name string, modified_time timestamp, content string"
+LIST_FILE_SCHEMA = "path string, delivery_id long, modified_time timestamp, content binary"
+LIST_LINE_SCHEMA = "source_file string, line_no long, line string"
 
 FACT_SCHEMA = (
     "donation_id string, fund_id string, amount double, created_at timestamp, donation_date date, "
@@ -45,7 +48,17 @@ DIMENSION_SCHEMA = (
     "fund_id string, date_created date, n_donors long, progress double, goal double, "
     "tag string, organizer_city string, city string, state string"
 )
+TEXT_SCHEMA = (
+    "fund_id string, title string, description string, length long, url string, organizer_name string"
+)
 BRIDGE_SCHEMA = "event_id string, event_name string, fund_id string, source_files string"
+CURATED_TABLES = {
+    "fact_donations": FACT_SCHEMA,
+    "dim_fundraisers": DIMENSION_SCHEMA,
+    "fundraiser_text": TEXT_SCHEMA,
+    "event_membership": BRIDGE_SCHEMA,
+}
+
 REPORT_SCHEMA = "check_name string, check_value long"
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from giftloom.functions import csv_text
 from giftloom.operators.skew import explode_files, join_skewed
+from giftloom.schemas import EXPORT_FILE_SCHEMA
 from giftloom.sources.filesystem import Location, require_paths
 from giftloom.sources.folders import is_file_table, read_files
 from giftloom.sources.large_csv import assemble_records, scan_lines
+from giftloom.sources.tables import read_table
 
 # Real files up to this size are read whole by one task. Larger ones are read split by split.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
@@ -85,7 +87,7 @@ def read_export(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FI
     """Open a CSV file, a folder of CSV files or a ``.parquet`` table of files."""
     require_paths(spark, "export", path)
     if is_file_table(path):
-        return Export.from_table(path, spark.read.parquet(path))
+        return Export.from_table(path, read_table(spark, path, EXPORT_FILE_SCHEMA))
 
     folder = path.rpartition("/")[0] if Location(spark, path).is_file() else path.rstrip("/")
     files = read_files(spark, path)

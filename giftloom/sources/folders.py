@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.csv_text import as_text
+from giftloom.schemas import LIST_FILE_SCHEMA
 from giftloom.sources.filesystem import Location, require_paths
-from giftloom.sources.tables import small_table
+from giftloom.sources.tables import read_table, small_table
 
 LIST_NAME_GLOB = "all_*fund_ids*"
 
+# A stream works off a backlog of files in batches of at most this size.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def is_file_table(path: str) -> bool:
     """Whether a path names a Parquet table with one file per row, rather than real files."""
@@ -45,10 +49,10 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return scanned.unionByName(empty.filter(~F.col("file_name").rlike(r"\A[._]")))
 
 
-def watch_csv_folder(spark: SparkSession, folder: str, bytes_per_batch: int = 2**36) -> DataFrame:
+def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the files that appear in a folder, as ``file_name`` and text ``content``."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    files = spark.readStream.load(folder, "binaryFile", schema, maxBytesPerTrigger=bytes_per_batch)
+    files = spark.readStream.load(folder, "binaryFile", schema, maxBytesPerTrigger=BYTES_PER_BATCH)
     return files.select(
         scanned_file_name().alias("file_name"), as_text(F.col("content")).alias("content")
     )
@@ -62,7 +66,7 @@ def read_deliveries(spark: SparkSession, path: str, delivery_id: int = 0) -> Dat
     """
     require_paths(spark, "source of ID lists", path)
     if is_file_table(path):
-        return spark.read.parquet(path)
+        return read_table(spark, path, LIST_FILE_SCHEMA)
     return read_files(spark, path, LIST_NAME_GLOB).select(
         F.col("file_name").alias("path"),
         F.lit(delivery_id).cast("long").alias("delivery_id"),

@@ -11,7 +11,7 @@ from giftloom.jobs.raw import accepted_records
 from giftloom.plans import loading
 from giftloom.plans.curated import fact_columns
 from giftloom.plans.dataset import Dataset
-from giftloom.schemas import FACT_SCHEMA, RAW_DONATION_COLUMNS
+from giftloom.schemas import EXPORT_FILE_SCHEMA, FACT_SCHEMA, RAW_DONATION_COLUMNS
 from giftloom.sources.exports import Export
 from giftloom.sources.tables import read_table
 from giftloom.sources.versioned import AppendTable
@@ -41,6 +41,6 @@ def stream_export_ingest(
     folder = output_folder(spark, out_dir)
     facts = AppendTable(spark, f"{folder}/fact_donations")
     refusals = AppendTable(spark, f"{folder}/refused_donations")
-    files = read_table(spark, Dataset(spark, data_dir).path("donation_exports"))
+    files = read_table(spark, Dataset(spark, data_dir).path("donation_exports"), EXPORT_FILE_SCHEMA)
     replay(partial(ingest_exports, facts=facts, refusals=refusals), folder, files)
     return facts.read(schema=f"file_name string, {FACT_SCHEMA}")

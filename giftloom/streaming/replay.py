@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from giftloom.sources.filesystem import Location
+from giftloom.sources.folders import BYTES_PER_BATCH
 from giftloom.sources.tables import write_table
 from giftloom.sources.workspace import scratch_folder
 
@@ -26,11 +27,20 @@ STATE_SETTINGS = {
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
-    """Start a job, or resume it from its saved progress. The session's own state settings win."""
-    for name, value in STATE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return writer.start(checkpointLocation=progress_folder)
+    """Start a job, or resume it from its saved progress.
+
+    Unless the session says otherwise, state lives in RocksDB, in one partition per core. A stream
+    copies the settings when it starts, so the session is left as it was.
+    """
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        return writer.start(checkpointLocation=progress_folder)
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class _Feed:
@@ -43,8 +53,9 @@ class _Feed:
         dealt = table.withColumn("arrival", F.monotonically_increasing_id() % arrivals)
         write_table(dealt, self._staged, ["arrival"])
         Location(self._spark, inbox).make_folder()
-        reader = self._spark.readStream.schema(table.schema)
-        self.stream = reader.parquet(inbox, recursiveFileLookup=True)
+        self.stream = self._spark.readStream.load(
+            inbox, "parquet", table.schema, recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH
+        )
 
     def deliver(self, arrival: int) -> None:
         staged = Location(self._spark, f"{self._staged}/arrival={arrival}")

@@ -222,6 +222,7 @@ def _odd_export(header: Sequence[str], rows: list[dict]) -> list[dict]:
         csv_text(header, parts[8]) + '9,"cut, ""off""\r\nhere\n',
         csv_text(header, parts[9]) + '5,6,bare"quote\\' + "," * (len(header) - 3),
         csv_text(header, []),
+        ',id,"header cut short\n1,2,3\n',
         "",
         BOM,
     )

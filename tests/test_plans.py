@@ -47,11 +47,8 @@ def test_lookups_are_broadcast_only_within_the_size_threshold(spark, cluster_lik
 
 
 def test_declared_schemas_match_the_plans(data):
-    for rows, declared in (
-        (data.donations, schemas.FACT_SCHEMA),
-        (data.fundraisers, schemas.DIMENSION_SCHEMA),
-        (data.links, schemas.BRIDGE_SCHEMA),
-    ):
+    derived = (data.donations, data.fundraisers, data.texts, data.links)
+    for rows, declared in zip(derived, schemas.CURATED_TABLES.values(), strict=True):
         assert rows.schema.simpleString() == StructType.fromDDL(declared).simpleString()
 
 
