@@ -12,12 +12,24 @@ from pyspark.sql import SparkSession
 from giftloom.session import build_session
 from tests import made_up
 
+# Nothing is broadcast or coalesced under these, so joins are salted and groups are cut into slices.
+CLUSTER_LIKE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
+DATA_KINDS = ("odd", "sample", "empty")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session({
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # On tiny tables the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     })
@@ -28,23 +40,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def cluster_like(spark):
-    """A session that treats tiny tables as huge ones, and whose settings must not change results.
-
-    Nothing is broadcast or coalesced, so joins are salted and groups are cut into slices.
-    """
+def cluster_like_session(spark: SparkSession) -> SparkSession:
+    """A session that treats tiny tables as huge ones, which must not change any result."""
     session = spark.newSession()
-    for name, value in {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "7",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }.items():
+    for name, value in CLUSTER_LIKE_SETTINGS.items():
         session.conf.set(name, value)
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster_like(spark):
+    return cluster_like_session(spark)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -67,8 +75,19 @@ class Tables(NamedTuple):
     folder: str
 
 
-@pytest.fixture(params=["odd", "sample", "empty"])
-def tables(request):
-    """Each data folder in turn. The odd rows run with salted joins and sliced groups."""
-    session = "cluster_like" if request.param == "odd" else "spark"
-    return Tables(request.getfixturevalue(session), request.getfixturevalue(f"{request.param}_dir"))
+@pytest.fixture(scope="session")
+def open_tables(spark, odd_dir, sample_dir, empty_dir):
+    """Opens one kind of data in a new session. The odd rows get salted joins and sliced groups."""
+    folders = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
+
+    def open_kind(kind: str) -> Tables:
+        session = cluster_like_session(spark) if kind == "odd" else spark.newSession()
+        return Tables(session, folders[kind])
+
+    return open_kind
+
+
+@pytest.fixture(params=DATA_KINDS)
+def tables(request, open_tables):
+    """Each kind of data in turn."""
+    return open_tables(request.param)

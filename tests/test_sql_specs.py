@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from giftloom.catalog import all_queries
 from giftloom.sql_specs import has_spec
+from tests.conftest import DATA_KINDS
 from tests.helpers import assert_same_rows, run_spec
 
 QUERIES = {name: query for name, query in all_queries().items() if has_spec(name)}
-STEPS = [name for name, query in QUERIES.items() if ".steps." in query.__module__]
+
+# The jobs that are made of the single steps cover those on the other kinds of data.
+CASES = [
+    (name, kind)
+    for name, query in QUERIES.items()
+    for kind in (["odd"] if ".steps." in query.__module__ else DATA_KINDS)
+]
 
 # These columns say where a file lies, which no statement over the tables can know.
 LOCATION_COLUMNS = {
@@ -20,18 +30,23 @@ LOCATION_COLUMNS = {
 }
 
 
-def check(name, session, data_dir):
-    result = QUERIES[name](session, data_dir).drop(*LOCATION_COLUMNS.get(name, ()))
-    expected = run_spec(name, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module")
+def runs(request, open_tables):
+    """Starts the selected cases side by side, since one alone leaves most cores idle."""
+    def run(name, kind):
+        tables = open_tables(kind)
+        result = QUERIES[name](*tables).drop(*LOCATION_COLUMNS.get(name, ()))
+        return result.toArrow(), run_spec(name, tables.folder)
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["kind"]) for item in selected]
+    pool = ThreadPoolExecutor(os.cpu_count())
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STEPS])
-def test_query(name, tables):
-    check(name, *tables)
 
-
-@pytest.mark.parametrize("name", STEPS)
-def test_single_step(name, cluster_like, odd_dir):
-    check(name, cluster_like, odd_dir)
+@pytest.mark.parametrize(("name", "kind"), CASES)
+def test_query(name, kind, runs):
+    result, expected = runs.pop((name, kind)).result()
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, expected)
