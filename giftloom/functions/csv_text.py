@@ -20,6 +20,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _QUOTED_BODY = r'(?:[^"]+|"")*+'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_QUOTED_BODY}"?|"|\r(?!\n))++'
+_CLOSED_FIELD = rf'(?>(?:"{_QUOTED_BODY}"|(?!"))[^,\n]*)'
+_EMPTY_LINES = r"(?:\r?\n)*+"
 
 FIELD_PATTERN = rf'(?>(?:"{_QUOTED_BODY}"?)?[^,]*)'
 
@@ -39,6 +41,19 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def count_records(text: Column) -> Column:
+    """The number of records in a text, its header included."""
+    return F.regexp_count(text, F.lit(_RECORD))
+
+
+def is_well_formed(text: Column, width: Column) -> Column:
+    """Whether all quotes close, and each record after the first has ``width`` fields."""
+    header = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+"
+    record = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{%d}}+"
+    whole = rf"\A{_EMPTY_LINES}{header}(?:\n{_EMPTY_LINES}(?:\z|{record}))*+\z"
+    return F.regexp_like(text, F.format_string(whole, F.greatest(width - 1, F.lit(0))))
+
+
 def first_record(text: Column, skip_empty_lines: bool = False) -> Column:
     """The text's first record. An empty first line gives an empty one, unless it is skipped."""
     return F.regexp_extract(text, _RECORD if skip_empty_lines else rf"\A{_RECORD}", 0)
@@ -54,7 +69,8 @@ def unquote(field: Column) -> Column:
 def split_fields(record: Column) -> Column:
     """The values of a record's fields. Most records have no quotes and take a plain split."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD_PATTERN})"))
-    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(fields, unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def count_fields(record: Column) -> Column:
@@ -70,5 +86,6 @@ def ends_inside_quotes(record: Column) -> Column:
 
 def header_names(record: Column) -> Column:
     """The column names in a header record. Every empty name stands for the index column."""
-    names = F.transform(split_fields(record), lambda name: F.when(name == "", INDEX).otherwise(name))
+    fields = split_fields(record)
+    names = F.transform(fields, lambda name: F.when(name == "", INDEX).otherwise(name))
     return F.when(record != "", names).otherwise(F.array().cast("array<string>"))

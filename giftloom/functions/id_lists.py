@@ -42,6 +42,11 @@ def event_name_of(event_id: Column) -> Column:
     return F.replace(event_id, F.lit("_"), F.lit(" "))
 
 
+def join_names(names: Column) -> Column:
+    """An array of file names as the text that the bridge stores."""
+    return F.array_join(names, ";")
+
+
 def split_lines(content: Column) -> Column:
     """The lines of a list's bytes, which may end at LF, CRLF or CR."""
     return F.split(as_text(content), r"\r\n?|\n")

@@ -11,48 +11,56 @@ from giftloom.operators.changes import compare
 from giftloom.operators.skew import join_skewed
 from giftloom.plans import membership
 from giftloom.plans.dataset import Dataset
-from giftloom.schemas import LINK_KEY
+from giftloom.schemas import BRIDGE_SCHEMA, LINK_KEY
 from giftloom.session import run_together
 from giftloom.sources.versioned import KeyedTable
 from giftloom.sources.workspace import materialize, output_folder
 
 
-def replace_list_ids(ids: KeyedTable, lists: DataFrame, version: int) -> DataFrame:
-    """Replace the stored ids of just these lists, and return the table afterwards.
-
-    A list without ids withdraws everything that its file gave before.
-    """
-    new = membership.listed_ids(membership.list_lines(lists))
-    stored = ids.read(before=version, schema=new.schema)
-    old = join_skewed(stored, lists.select("source_file"), ["source_file"], "left_semi")
-    ids.swap(old, new, version)
-    return ids.read(before=version + 1, schema=new.schema)
+def replace_list_ids(ids: KeyedTable, lists: DataFrame) -> None:
+    """Replace the stored raw ids of just these lists. A list without ids withdraws its old ones."""
+    old = join_skewed(ids.read(), lists.select("source_file"), ["source_file"], "left_semi")
+    ids.swap(old, membership.listed_ids(membership.list_lines(lists)), ids.next_version())
 
 
 class BridgeStore:
-    """The event bridge, stored with the ids of each list so that links can be withdrawn."""
+    """The event bridge. Each link is stored with its ``sources``, so that any can be withdrawn."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.ids = KeyedTable(spark, f"{folder}/event_fund_ids", ["source_file", "line_no"])
-        self.links = KeyedTable(spark, f"{folder}/event_membership", LINK_KEY)
+        schema = f"{BRIDGE_SCHEMA}, sources array<string>"
+        self.table = KeyedTable(spark, f"{folder}/event_membership", schema, LINK_KEY)
+
+    def read(self) -> DataFrame:
+        """The present links."""
+        return self.table.read(missing_ok=True).drop("sources")
 
     def rebuild(self, listed_ids: DataFrame) -> DataFrame:
-        """Replace both tables and return the stored bridge."""
-        version = self.links.next_version()
-        stored_ids = self.ids.replace(listed_ids, version)
-        return self.links.replace(membership.event_bridge(stored_ids), version)
+        """Replace the bridge and return it as stored."""
+        links = membership.describe_links(membership.link_sources(listed_ids))
+        return self.table.replace(links, self.table.next_version()).drop("sources")
 
     def apply(self, lists: DataFrame, version: int) -> None:
-        """Let each list replace its namesake, and redo the links of the events concerned.
+        """Let each list replace its namesake, writing only the links that change.
 
-        The bridge is written last, so a stopped update is rerun under ``links.next_version()``.
+        This is a single write, so a stopped update is rerun under ``table.next_version()``.
         """
-        ids = replace_list_ids(self.ids, lists, version)
-        events = membership.with_event_id(lists).select("event_id")
-        their_ids = join_skewed(membership.with_event_id(ids), events, ["event_id"], "left_semi")
-        new = membership.event_bridge(their_ids)
-        stored = self.links.read(before=version, schema=new.schema)
-        self.links.swap(join_skewed(stored, events, ["event_id"], "left_semi"), new, version)
+        replaced = membership.with_event_id(lists).groupBy("event_id").agg(
+            membership.sorted_sources().alias("replaced")
+        )
+        stored = join_skewed(self.table.read_before(version), replaced, ["event_id"]).select(
+            *LINK_KEY,
+            F.col("sources").alias("before"),
+            F.array_except("sources", "replaced").alias("kept"),
+        )
+        listed = membership.link_sources(membership.listed_ids(membership.list_lines(lists)))
+        sources = F.concat(F.coalesce("kept", F.array()), F.coalesce("sources", F.array()))
+        changed = (
+            stored.join(listed, list(LINK_KEY), "full")
+            .withColumn("sources", F.sort_array(sources))
+            .filter(~F.col("sources").eqNullSafe(F.col("before")))
+        )
+        is_withdrawn = F.size("sources") == 0
+        self.table.upsert(membership.describe_links(changed), version, delete_if=is_withdrawn)
 
 
 def link_changes(old_links: DataFrame, new_links: DataFrame) -> DataFrame:
@@ -81,5 +89,5 @@ def refresh_event_membership(
         "links": partial(store.rebuild, data.listed_ids),
         "lists": partial(materialize, membership.lists_in_force(data.delivered_lists)),
     })
-    store.apply(loaded["lists"], store.links.next_version())
-    return link_changes(loaded["links"], store.links.read())
+    store.apply(loaded["lists"], store.table.next_version())
+    return link_changes(loaded["links"], store.read())

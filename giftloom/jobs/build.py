@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from giftloom.plans.dataset import EXPORT_TABLES, Dataset, stage_table_path
+from giftloom.schemas import LANDED_LIST_SCHEMA, LISTED_ID_SCHEMA
+from giftloom.session import run_together
 from giftloom.sources.exports import Export, read_export
 from giftloom.sources.filesystem import Location, require_paths
 from giftloom.sources.json_log import write_json_log
@@ -15,6 +19,8 @@ from giftloom.sources.progress import Progress
 from giftloom.sources.versioned import KeyedTable
 from giftloom.sources.workspace import output_folder
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -38,16 +44,33 @@ class Inputs:
 
 
 class Build:
-    """A build folder: landed lists, raw and curated tables, logs and each stage's progress."""
+    """A build folder: landed lists, raw and curated tables, logs and each stage's progress.
+
+    A stage writes its tables side by side, or one after the other if ``concurrent`` is off.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, concurrent: bool = True
+    ) -> None:
         self.spark = spark
         self.folder = output_folder(spark, folder)
         self.progress = Progress(spark, self.folder)
-        self.landed_lists = KeyedTable(spark, f"{self.folder}/landing/event_lists", ["source_file"])
+        self.landed_lists = KeyedTable(
+            spark, f"{self.folder}/landing/event_lists", LANDED_LIST_SCHEMA, ["source_file"]
+        )
         self.raw_ids = KeyedTable(
-            spark, f"{self.folder}/raw_parquet/event_fund_ids", ["source_file", "line_no"]
+            spark,
+            f"{self.folder}/raw_parquet/event_fund_ids",
+            LISTED_ID_SCHEMA,
+            ["source_file", "line_no"],
         )
+        self._concurrent = concurrent
+
+    def run(self, writes: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+        """Carry out independent writes and return their results by name."""
+        if self._concurrent:
+            return run_together(self.spark, writes)
+        return {name: write() for name, write in writes.items()}
 
     def tables(self) -> Dataset:
         """The tables as they are stored now. Reading those of a stopped stage is an error."""
@@ -59,11 +82,11 @@ class Build:
     def curated_path(self, table: str) -> str:
         return stage_table_path(self.folder, "curated", table)
 
-    def rejects_path(self, table: str) -> str:
-        return f"{self.folder}/rejects/{table}.parquet"
+    def audit_path(self, table: str) -> str:
+        return f"{self.folder}/audit/{table}.parquet"
 
-    def refusals_path(self, kind: str) -> str:
-        return self.rejects_path(f"refused_{kind}")
+    def verdicts_path(self, kind: str) -> str:
+        return self.audit_path(f"{kind}_files")
 
     def log_path(self, name: str) -> str:
         return f"{self.folder}/logs/{name}.json"

@@ -12,7 +12,6 @@ from giftloom.plans import curated
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import event_bridge
 from giftloom.schemas import LINK_KEY, RAW_COLUMNS
-from giftloom.session import run_together
 from giftloom.sources.filesystem import require_paths
 from giftloom.sources.json_log import utc_now
 from giftloom.sources.tables import small_table, write_and_count, write_table
@@ -29,27 +28,21 @@ def write_curated(
     zone: str = "UTC",
     on_progress: ProgressListener | None = None,
 ) -> dict[str, int]:
-    """Replace the four curated tables, log them and return their row counts.
-
-    The fact table dwarfs the rest and has the cluster to itself; the other three then share it.
-    """
+    """Replace the four curated tables, log them and return their row counts."""
     def store(table: str, rows: DataFrame) -> int:
         row_count = write_and_count(rows, build.curated_path(table))
         if on_progress:
             on_progress(table)
         return row_count
 
-    fact = curated.clean_donations(raw_donations, zone)
-    others = {
+    tables = {
+        "fact_donations": curated.clean_donations(raw_donations, zone),
         "dim_fundraisers": curated.fundraiser_dimension(raw_fundraisers),
         "fundraiser_text": curated.fundraiser_texts(raw_fundraisers),
         "event_membership": event_bridge(listed_ids).orderBy(*LINK_KEY),
     }
     with build.progress.stage("curated"):
-        counts = {"fact_donations": store("fact_donations", fact)}
-        counts |= run_together(
-            build.spark, {table: partial(store, table, rows) for table, rows in others.items()}
-        )
+        counts = build.run({table: partial(store, table, rows) for table, rows in tables.items()})
         outputs = {
             table: {"path": build.curated_path(table), "rows": row_count}
             for table, row_count in counts.items()

@@ -16,8 +16,7 @@ from giftloom.operators.skew import join_skewed
 from giftloom.plans import curated
 from giftloom.plans.checks import key_counts
 from giftloom.plans.dataset import Dataset
-from giftloom.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA, FACT_SCHEMA, TEXT_COLUMNS, TEXT_SCHEMA
-from giftloom.session import run_together
+from giftloom.schemas import DIMENSION_SCHEMA, FACT_SCHEMA, TEXT_SCHEMA
 from giftloom.sources.tables import write_table
 from giftloom.sources.versioned import KeyedTable
 from giftloom.sources.workspace import materialize
@@ -34,9 +33,12 @@ class DonationStore:
     """Donations stored once per id. Rows without an id go to a side table."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/unique_donations", ["donation_id"])
+        self.table = KeyedTable(spark, f"{folder}/unique_donations", FACT_SCHEMA, ["donation_id"])
         self.keyless = KeyedTable(
-            spark, f"{folder}/keyless_donations", StructType.fromDDL(FACT_SCHEMA).names
+            spark,
+            f"{folder}/keyless_donations",
+            f"{FACT_SCHEMA}, row_count long",
+            StructType.fromDDL(FACT_SCHEMA).names,
         )
 
     def rebuild(self, raw: DataFrame) -> DataFrame:
@@ -53,11 +55,11 @@ class DonationStore:
         version = self.table.next_version()
         self.keyless.upsert(self._set_aside(raw), version)
         incoming = curated.keyed_donations(raw)
-        stored = _mentioned(self.table.read(schema=FACT_SCHEMA), raw, "donation_id")
+        stored = _mentioned(self.table.read_before(version), raw, "donation_id")
         outcome = materialize(
             classify_incoming(stored, incoming, self.table.key).drop("changed_columns")
         )
-        self.table.upsert(outcome.filter(_IS_CHANGE).select(incoming.columns), version)
+        self.table.upsert(outcome.filter(_IS_CHANGE), version)
         return outcome.select("donation_id", "change_type")
 
     def _set_aside(self, raw: DataFrame) -> DataFrame:
@@ -69,15 +71,17 @@ class FundraiserStore:
     """The dimension and the text table, updated in step so that they hold the same keys."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.dimension = KeyedTable(spark, f"{folder}/dim_fundraisers", ["fund_id"])
-        self.texts = KeyedTable(spark, f"{folder}/fundraiser_text", ["fund_id"])
+        key = ["fund_id"]
+        self.dimension = KeyedTable(spark, f"{folder}/dim_fundraisers", DIMENSION_SCHEMA, key)
+        self.texts = KeyedTable(spark, f"{folder}/fundraiser_text", TEXT_SCHEMA, key)
 
     def read(self) -> DataFrame:
         """Both tables side by side, as of the last update that reached both."""
-        dimension = self.dimension.read(self.texts.next_version(), DIMENSION_SCHEMA)
-        return dimension.join(self.texts.read(schema=TEXT_SCHEMA), "fund_id")
+        version = self.texts.next_version()
+        return self.dimension.read_before(version).join(self.texts.read_before(version), "fund_id")
 
     def rebuild(self, raw: DataFrame) -> None:
+        """Replace both tables with the first scrape of each fundraiser."""
         version = self.texts.next_version()
         self.dimension.replace(curated.fundraiser_dimension(raw), version)
         self.texts.replace(curated.fundraiser_texts(raw), version)
@@ -93,8 +97,8 @@ class FundraiserStore:
         stored = _mentioned(self.read(), raw, "fund_id")
         outcome = materialize(classify_incoming(stored, incoming, ["fund_id"]))
         changed = outcome.filter(_IS_CHANGE)
-        self.dimension.upsert(changed.select("fund_id", *DIMENSION_COLUMNS), version)
-        self.texts.upsert(changed.select("fund_id", *TEXT_COLUMNS), version)
+        self.dimension.upsert(changed, version)
+        self.texts.upsert(changed, version)
         return outcome.select("fund_id", "change_type", "changed_columns")
 
 
@@ -125,11 +129,11 @@ def upsert_donations(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Merge the newer donation export into the keyed table; return it with each row's change."""
     build, data = Build(spark, out_dir), Dataset(spark, data_dir)
     store = DonationStore(spark, build.folder)
-    loaded = run_together(spark, {
+    loaded = build.run({
         "stored": partial(store.rebuild, data.raw_donations),
         "incoming": partial(load_export, build, "donations", data.export("donations")),
     })
-    outcome = store.merge(loaded["incoming"])
+    outcome = store.merge(loaded["incoming"].rows)
     return store.table.read().join(outcome, "donation_id", "left").fillna({"change_type": "kept"})
 
 
@@ -137,11 +141,11 @@ def upsert_fundraisers(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the newer fundraiser export into both of its tables, and show what changed."""
     build, data = Build(spark, out_dir), Dataset(spark, data_dir)
     store = FundraiserStore(spark, build.folder)
-    loaded = run_together(spark, {
+    loaded = build.run({
         "stored": partial(store.rebuild, data.raw_fundraisers),
         "incoming": partial(load_export, build, "fundraisers", data.export("fundraisers")),
     })
-    outcome = store.merge(loaded["incoming"])
+    outcome = store.merge(loaded["incoming"].rows)
     return store.read().join(outcome, "fund_id", "left").withColumns({
         "change_type": F.coalesce("change_type", F.lit("kept")),
         "changed_columns": F.coalesce("changed_columns", F.array()),
@@ -154,13 +158,13 @@ def backfill_donation_months(
     """Store donations by month, add the export's new gifts to their months and count the effect."""
     build, data = Build(spark, out_dir), Dataset(spark, data_dir)
     path = build.curated_path("donations_by_month")
-    loaded = run_together(spark, {
+    loaded = build.run({
         "stored": partial(write_by_month, data.donations, path),
         "incoming": partial(load_export, build, "donations", data.export("donations")),
     })
     stored = loaded["stored"]
     before = materialize(stored.groupBy("donation_month").agg(F.count("*").alias("rows_before")))
-    late = unseen_donations(curated.clean_donations(loaded["incoming"]), stored)
+    late = unseen_donations(curated.clean_donations(loaded["incoming"].rows), stored)
     after = write_by_month(late, path, mode="append").groupBy("donation_month").count()
     return after.join(before, "donation_month", "left").fillna({"rows_before": 0}).select(
         "donation_month",

@@ -4,70 +4,75 @@ from __future__ import annotations
 
 import logging
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftloom.functions.csv_text import count_fields
 from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.landing import land_lists, landed_path
-from giftloom.operators.skew import join_skewed
-from giftloom.plans import loading
-from giftloom.plans.checks import key_counts
+from giftloom.operators.skew import LARGE_FILE_BYTES
 from giftloom.plans.dataset import Dataset
+from giftloom.plans.loading import ExportReader
 from giftloom.plans.membership import list_lines, listed_ids
 from giftloom.schemas import RAW_COLUMNS
-from giftloom.session import run_together
 from giftloom.sources.exports import Export
+from giftloom.sources.filesystem import require_paths
 from giftloom.sources.json_log import Listing, utc_now
 from giftloom.sources.tables import measured, write_table
-from giftloom.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def accepted_records(records: DataFrame, verdicts: DataFrame, refusals_path: str) -> DataFrame:
-    """Store the error of each refused file, and return the data records of the other files."""
-    errors = verdicts.filter("status = 'refused'").select("file_name", "error")
-    errors, observation = measured(errors, files=F.count("*"), example=F.min("file_name"))
-    refused = write_table(errors, refusals_path)
-    if observation.get["files"]:
+class Screened(NamedTuple):
+    """The stored verdict on each file of an export, and the rows of the files that passed."""
+
+    verdicts: DataFrame
+    rows: DataFrame
+
+
+def screen_export(reader: ExportReader, verdicts_path: str) -> Screened:
+    """Judge every file and store the verdicts. Refused files are also logged as an error."""
+    refused_name = F.when(F.col("status") == "refused", F.col("file_name"))
+    verdicts, found = measured(
+        reader.verdicts(),
+        refused=F.count(refused_name),
+        example=F.min(refused_name),
+        large_files=F.count_if(F.col("size_bytes") > LARGE_FILE_BYTES),
+    )
+    verdicts = write_table(verdicts, verdicts_path)
+    if found.get["refused"]:
         logger.error(
-            "Refused %(files)d damaged file(s), such as %(example)r; each is listed in %(path)s",
-            {**observation.get, "path": refusals_path},
+            "Refused %(refused)d damaged file(s), such as %(example)r; each is listed in %(path)s",
+            {**found.get, "path": verdicts_path},
         )
-        records = join_skewed(records, refused.select("file_name"), ["file_name"], "left_anti")
-    return loading.data_records(records)
+    return Screened(verdicts, reader.rows(verdicts, spread=found.get["large_files"] > 0))
 
 
-def load_export(build: Build, kind: str, export: Export) -> DataFrame:
-    """Replace a raw table with the export's rows, bound by position, and return it as stored."""
-    records = export.records()
-    verdicts = loading.file_verdicts(records, len(RAW_COLUMNS[kind]))
-    return _store_accepted(build, kind, records, verdicts)
+def load_export(build: Build, kind: str, export: Export) -> Screened:
+    """Replace a raw table with the export's rows, bound by position, and return them as stored."""
+    columns = RAW_COLUMNS[kind]
+    verdicts, rows = screen_export(ExportReader(export, columns), build.verdicts_path(kind))
+    return Screened(verdicts, write_table(rows.select(*columns), build.raw_path(kind)))
 
 
-def read_by_header(build: Build, kind: str, export: Export) -> DataFrame:
-    """The export's rows with their ``file_name``, bound by the names in each file's own header."""
-    columns = RAW_COLUMNS[kind]
-    layout = partial(loading.header_layout, columns=columns)
-    records = export.without_byte_order_marks().records(layout)
-    verdicts = loading.file_verdicts(records, F.col("layout.width"))
-    accepted = accepted_records(records, verdicts, build.refusals_path(kind))
-    return accepted.select("file_name", *loading.fields_by_header(columns))
+def load_exports(build: Build, inputs: Inputs) -> dict[str, DataFrame]:
+    """Replace the raw tables of both exports and return them by kind."""
+    loads = {
+        kind: partial(load_export, build, kind, export)
+        for kind, export in inputs.exports(build.spark).items()
+    }
+    return {kind: loaded.rows for kind, loaded in build.run(loads).items()}
 
 
-def _store_accepted(build: Build, kind: str, records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    accepted = accepted_records(records, verdicts, build.refusals_path(kind))
-    rows = accepted.select(*loading.fields_by_position(RAW_COLUMNS[kind]))
-    return write_table(rows, build.raw_path(kind))
+def read_by_header(build: Build, kind: str, export: Export) -> DataFrame:
+    """The export's rows with their ``file_name``, bound by the names in each file's own header."""
+    reader = ExportReader(export, RAW_COLUMNS[kind], by_header=True)
+    return screen_export(reader, build.verdicts_path(kind)).rows.drop("record_no")
 
 
 def _load_export_with_log(build: Build, kind: str, export: Export) -> DataFrame:
-    records = export.records()
-    verdicts = materialize(loading.file_verdicts(records, len(RAW_COLUMNS[kind])))
-    _store_accepted(build, kind, records, verdicts)
-    return verdicts.select(
+    return load_export(build, kind, export).verdicts.select(
         F.lit(kind).alias("table"),
         F.col("file_name").alias("name"),
         export.file_path().alias("source"),
@@ -80,13 +85,14 @@ def _load_export_with_log(build: Build, kind: str, export: Export) -> DataFrame:
 def _load_lists_with_log(build: Build) -> DataFrame:
     lists = build.landed_lists.read()
     ids = build.raw_ids.replace(listed_ids(list_lines(lists)), build.raw_ids.next_version())
-    return lists.join(key_counts(ids, ["source_file"]), "source_file", "left").select(
+    mentions = ids.unionByName(lists.select("source_file"), allowMissingColumns=True)
+    return mentions.groupBy("source_file").agg(F.count("line_no").alias("rows")).select(
         F.lit("event_fund_ids_raw").alias("table"),
         F.col("source_file").alias("name"),
         landed_path(build).alias("source"),
         F.lit(build.raw_ids.path).alias("target"),
         F.lit("loaded").alias("status"),
-        F.coalesce("row_count", F.lit(0)).alias("rows"),
+        "rows",
     )
 
 
@@ -101,9 +107,10 @@ def load_raw(build: Build, inputs: Inputs) -> DataFrame:
         kind: partial(_load_export_with_log, build, kind, export)
         for kind, export in inputs.exports(build.spark).items()
     }
+    require_paths(build.spark, "landed lists", build.landed_lists.path)
     loads["lists"] = partial(_load_lists_with_log, build)
     with build.progress.stage("raw"):
-        outputs = reduce(DataFrame.unionByName, run_together(build.spark, loads).values())
+        outputs = reduce(DataFrame.unionByName, build.run(loads).values())
         _write_log(build, outputs)
     return outputs
 
@@ -111,7 +118,7 @@ def load_raw(build: Build, inputs: Inputs) -> DataFrame:
 def load_raw_donations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the donation export as text. A damaged file is refused whole and reported."""
     export = Dataset(spark, data_dir).export("donations")
-    return load_export(Build(spark, out_dir), "donations", export)
+    return load_export(Build(spark, out_dir), "donations", export).rows
 
 
 def load_raw_fundraisers(
@@ -119,7 +126,7 @@ def load_raw_fundraisers(
 ) -> DataFrame:
     """Load the fundraiser export, multi-line stories intact. Damaged files are refused whole."""
     export = Dataset(spark, data_dir).export("fundraisers")
-    return load_export(Build(spark, out_dir), "fundraisers", export)
+    return load_export(Build(spark, out_dir), "fundraisers", export).rows
 
 
 def raw_event_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,25 +156,13 @@ def read_exports_by_header(
 def export_record_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Salvage damaged exports: load every sound record, and store and return the malformed ones."""
+    """Salvage damaged exports: load each sound record, and store and return the malformed ones."""
     build = Build(spark, out_dir)
     writes, malformed = {}, []
     for kind, export in Inputs.of(Dataset(spark, data_dir)).exports(spark).items():
-        columns = RAW_COLUMNS[kind]
-        records = loading.data_records(export.records())
-        judged = records.withColumn("reason", loading.defect(len(columns)))
-        sound = judged.filter(F.isnull("reason")).select(*loading.fields_by_position(columns))
-        writes[kind] = partial(write_table, sound, build.raw_path(kind))
-        malformed.append(
-            judged.filter(F.isnotnull("reason")).select(
-                F.lit(kind).alias("kind"),
-                "file_name",
-                "record_no",
-                "reason",
-                count_fields(F.col("record")).alias("field_count"),
-                F.col("record").alias("raw_record"),
-            )
-        )
+        reader = ExportReader(export, RAW_COLUMNS[kind])
+        writes[kind] = partial(write_table, reader.salvaged_rows(), build.raw_path(kind))
+        malformed.append(reader.malformed_records().select(F.lit(kind).alias("kind"), "*"))
     quarantine = reduce(DataFrame.unionByName, malformed)
-    writes["quarantine"] = partial(write_table, quarantine, build.rejects_path("malformed_records"))
-    return run_together(spark, writes)["quarantine"]
+    writes["quarantine"] = partial(write_table, quarantine, build.audit_path("malformed_records"))
+    return build.run(writes)["quarantine"]

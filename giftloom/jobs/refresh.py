@@ -61,12 +61,13 @@ def logged_checks(build: Build) -> DataFrame:
 
 def build_summary(build: Build) -> DataFrame:
     """The quality counts of a finished build, and the size of each table as stored."""
-    spark = build.spark
-    tables = {
-        **{("raw", kind): read_table(spark, build.raw_path(kind)) for kind in RAW_COLUMNS},
-        ("raw", "event_fund_ids"): build.raw_ids.read(),
-        **{("curated", name): read_table(spark, build.curated_path(name)) for name in CURATED_TABLES},
+    paths = {
+        **{("raw", kind): build.raw_path(kind) for kind in RAW_COLUMNS},
+        **{("curated", table): build.curated_path(table) for table in CURATED_TABLES},
     }
+    # Every table has this column, and naming it saves a job for finding each schema.
+    tables = {item: read_table(build.spark, path, "fund_id string") for item, path in paths.items()}
+    tables["raw", "event_fund_ids"] = build.raw_ids.read()
     summary = logged_checks(build).select(F.lit("validate"), "check_name", "check_value")
     for (stage, item), rows in tables.items():
         summary = summary.union(rows.select(F.lit(stage), F.lit(item), F.count("*")))
@@ -90,10 +91,11 @@ def _stop_after_fact_table(step: str) -> None:
 
 
 def resume_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rehearse recovery: stop a refresh inside the curated stage, resume it and count the result."""
+    """Rehearse recovery: stop a refresh in the curated stage, resume it and count the result."""
     build, inputs = Build(spark, out_dir), Inputs.of(Dataset(spark, data_dir))
+    refresh(build, inputs, STAGES[: STAGES.index("curated")])
     with suppress(_PlannedStop):
-        refresh(build, inputs, on_progress=_stop_after_fact_table)
+        curate(Build(spark, build.folder, concurrent=False), on_progress=_stop_after_fact_table)
     with suppress(FileNotFoundError, IncompleteStageError):
         validate(build)
         raise AssertionError("Validation accepted a half-built curated layer")

@@ -49,16 +49,24 @@ def join_skewed(
 
 
 def explode_files(
-    files: DataFrame, keep: Sequence[str], items: Column, large_bytes: int = LARGE_FILE_BYTES
+    files: DataFrame,
+    name: str,
+    items: Column,
+    spread: bool = True,
+    large_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
-    """Turn files held in a ``content`` column into rows of ``position`` and ``item``.
+    """Replace each file's ``content`` by rows of ``position`` and ``item``, or one of nulls.
 
-    The ``keep`` columns, which identify the file, come along. Items of ordinary files stay in the
-    task that read them. Those of large files are dealt out in chunks, so that the work after the
-    split is shared. A file without items gives one row of nulls.
+    Items of ordinary files stay in the task that read them. With ``spread``, those of files with a
+    large ``size_bytes`` are dealt out in chunks, so that the work after the split is shared.
     """
-    columns = [*keep, F.posexplode_outer(items).alias("position", "item")]
-    is_large = F.octet_length("content") > large_bytes
+    def explode(chosen: DataFrame) -> DataFrame:
+        rows = chosen.select("*", F.posexplode_outer(items).alias("position", "item"))
+        return rows.drop("content").withColumn("position", F.col("position").cast("long"))
+
+    if not spread:
+        return explode(files)
+    is_large = F.col("size_bytes") > large_bytes
     chunk = F.floor(F.col("position") / ITEMS_PER_CHUNK)
-    dealt_out = files.filter(is_large).select(*columns).repartition(*keep, chunk)
-    return files.filter(~is_large).select(*columns).unionByName(dealt_out)
+    dealt_out = explode(files.filter(is_large)).repartition(name, chunk)
+    return explode(files.filter(~is_large)).unionByName(dealt_out)

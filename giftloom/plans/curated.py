@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ def cleaning_rule(name: str) -> Callable[[Column], Column]:
     return TYPED_COLUMNS.get(name, cleaning.clean_text)
 
 
+@cache
 def cleaned(name: str) -> Column:
     """The named raw column after its cleaning rule."""
     return cleaning_rule(name)(F.col(name))
@@ -50,17 +52,18 @@ def cleaned_columns(names: Iterable[str]) -> list[Column]:
     return [cleaned(name).alias(name) for name in names]
 
 
-def fact_columns(zone: str = "UTC") -> list[Column]:
+@cache
+def fact_columns(zone: str = "UTC") -> tuple[Column, ...]:
     """The columns of the fact table, with ``donation_date`` taken in the given time zone."""
     created_at = cleaned("created_at")
-    return [
+    return (
         *cleaned_columns(["donation_id", "fund_id", "amount"]),
         created_at.alias("created_at"),
         date_in_zone(created_at, zone).alias("donation_date"),
         cleaned("date_created").alias("fundraiser_date_created"),
         *cleaned_columns(["is_offline", "is_anonymous", "verified"]),
         *cleaned_columns(["currencycode", "profile_url", "name", "checkout_id"]),
-    ]
+    )
 
 
 def clean_donations(raw: DataFrame, zone: str = "UTC") -> DataFrame:

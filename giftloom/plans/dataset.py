@@ -42,17 +42,22 @@ class Dataset:
         """The CSV export of ``donations`` or ``fundraisers`` that waits to be loaded."""
         return read_export(self.spark, self.path(EXPORT_TABLES[kind]))
 
+    def raw(self, kind: str) -> DataFrame:
+        """The loaded, all-string table of ``donations`` or ``fundraisers``."""
+        path = self._find("raw", kind) or self.path(f"raw_{kind}")
+        return read_table(self.spark, path, all_strings(RAW_COLUMNS[kind]))
+
     @cached_property
     def delivered_lists(self) -> DataFrame:
         return read_deliveries(self.spark, self.path("event_list_files"))
 
     @cached_property
     def raw_donations(self) -> DataFrame:
-        return self._raw("donations")
+        return self.raw("donations")
 
     @cached_property
     def raw_fundraisers(self) -> DataFrame:
-        return self._raw("fundraisers")
+        return self.raw("fundraisers")
 
     @property
     def raw_tables(self) -> dict[str, DataFrame]:
@@ -97,10 +102,6 @@ class Dataset:
     def links(self) -> DataFrame:
         return self._curated("event_membership", lambda: membership.event_bridge(self.listed_ids))
 
-    def _raw(self, kind: str) -> DataFrame:
-        path = self._find("raw", kind) or self.path(f"raw_{kind}")
-        return read_table(self.spark, path, all_strings(RAW_COLUMNS[kind]))
-
     def _curated(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
         path = self._find("curated", table)
         return read_table(self.spark, path, CURATED_TABLES[table]) if path else derive()

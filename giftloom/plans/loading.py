@@ -1,23 +1,88 @@
-"""From the records of a CSV export to all-string raw rows, and to a verdict on each file."""
+"""From a CSV export to all-string raw rows, and to a verdict on each of its files.
+
+A file with a malformed record is refused whole. A file that one task reads is screened in that task
+with a single pattern, so loading needs neither a join nor a shuffle however many files are damaged.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.functions import csv_text
-
-
-def data_records(records: DataFrame) -> DataFrame:
+from giftloom.operators.skew import join_skewed
+from giftloom.sources.exports import Export
+
+VERDICT_SCHEMA = (
+    "file_name string, size_bytes long, was_split boolean, status string, row_count long, "
+    "error string"
+)
+
+
+class ExportReader:
+    """Binds an export's fields to the declared columns, by position or by each file's header."""
+
+    def __init__(self, export: Export, columns: Sequence[str], by_header: bool = False) -> None:
+        if by_header:
+            layout = partial(header_layout, columns=columns)
+            self._export = export.without_byte_order_marks().with_layout(layout)
+            self._width, self._fields = F.col("layout.width"), _fields_by_header(columns)
+        else:
+            self._export = export
+            self._width, self._fields = F.lit(len(columns)), _fields_by_position(columns)
+        self._is_sound = csv_text.is_well_formed(F.col("content"), self._width)
+
+    def verdicts(self) -> DataFrame:
+        """Each file's ``size_bytes``, ``status`` (``loaded`` or ``refused``) and ``row_count``.
+
+        ``error`` names a refused file's first malformed record, and ``was_split`` says whether it
+        was too large for one task. Sound files that one task reads are counted, not taken apart.
+        """
+        content, is_sound = F.col("content"), F.col("is_sound")
+        screened = self._export.files.withColumn("is_sound", self._is_sound).withColumns({
+            "sound_records": F.when(is_sound, csv_text.count_records(content) - 1),
+            "content": F.when(~is_sound, content),
+        })
+        return _judge_files(self._export.with_files(screened).records(spread=False), self._width)
+
+    def rows(self, verdicts: DataFrame, spread: bool = True) -> DataFrame:
+        """The rows of the files that are not refused, each with ``file_name`` and ``record_no``."""
+        export = self._export
+        refused = verdicts.filter("status = 'refused' AND was_split").select("file_name")
+        sound = export.with_files(export.files.filter(self._is_sound)).with_split_records(
+            lambda records: join_skewed(records, refused, ["file_name"], "left_anti")
+        )
+        return _data_records(sound.records(spread)).select("file_name", "record_no", *self._fields)
+
+    def salvaged_rows(self) -> DataFrame:
+        """The rows of all well-formed records, even in files that are damaged elsewhere."""
+        records = _data_records(self._export.records())
+        return records.filter(_defect(self._width).isNull()).select(*self._fields)
+
+    def malformed_records(self) -> DataFrame:
+        """The data records that cannot be salvaged, with their exact text and the ``reason``."""
+        damaged = self._export.with_files(self._export.files.filter(~self._is_sound))
+        described = _data_records(damaged.records(spread=False)).select(
+            "file_name",
+            "record_no",
+            _defect(self._width).alias("reason"),
+            csv_text.count_fields(F.col("record")).alias("field_count"),
+            F.col("record").alias("raw_record"),
+        )
+        return described.dropna(subset=["reason"])
+
+
+def _data_records(records: DataFrame) -> DataFrame:
     """The records after each file's header, with their ``fields``."""
     fields = csv_text.split_fields(F.col("record"))
     return records.filter("record_no > 0").withColumn("fields", fields)
 
 
-def defect(width: Column | int) -> Column:
+def _defect(width: Column | int) -> Column:
     """Why a ``record`` that should have ``width`` fields is malformed; null if it is sound."""
     record = F.col("record")
     # Indexing by the sign counts the fields once, where two comparisons would count them twice.
@@ -26,21 +91,17 @@ def defect(width: Column | int) -> Column:
     return F.when(csv_text.ends_inside_quotes(record), "open_quote").otherwise(by_surplus)
 
 
-def file_verdicts(records: DataFrame, width: Column | int) -> DataFrame:
-    """Each file's ``status``: ``refused`` if any record is malformed, else ``loaded``.
-
-    ``row_count`` is the number of rows it gives, and ``error`` names its first malformed record. A
-    header may have any width, but must not end inside quotes.
-    """
-    is_data, is_malformed = F.col("record_no") > 0, F.col("is_malformed")
+def _judge_files(records: DataFrame, width: Column) -> DataFrame:
+    # A header may have any width, but must not end inside quotes.
     is_open = csv_text.ends_inside_quotes(F.col("record"))
-    judged = records.withColumn(
-        "is_malformed", F.when(is_data, defect(width).isNotNull()).otherwise(is_open)
-    )
+    is_malformed = F.when(F.col("record_no") > 0, _defect(width).isNotNull()).otherwise(is_open)
+    judged = records.withColumn("malformed_no", F.when(is_malformed, F.col("record_no")))
     files = judged.groupBy("file_name").agg(
-        F.count_if(is_data).alias("records"),
-        F.min(F.when(is_malformed, F.col("record_no"))).alias("first_malformed"),
-        F.count_if(is_malformed).alias("malformed"),
+        F.max("size_bytes").alias("size_bytes"),
+        (F.count("is_sound") == 0).alias("was_split"),
+        F.max(F.greatest("sound_records", "record_no", F.lit(0))).alias("records"),
+        F.min("malformed_no").alias("first_malformed"),
+        F.count("malformed_no").alias("malformed"),
     )
     is_refused = F.col("malformed") > 0
     bad_records = F.format_string(
@@ -50,6 +111,8 @@ def file_verdicts(records: DataFrame, width: Column | int) -> DataFrame:
     error = F.when(F.col("first_malformed") == 0, "the header never ends").otherwise(bad_records)
     return files.select(
         "file_name",
+        "size_bytes",
+        "was_split",
         F.when(is_refused, "refused").otherwise("loaded").alias("status"),
         F.when(is_refused, 0).otherwise(F.col("records")).alias("row_count"),
         F.when(is_refused, error).alias("error"),
@@ -62,7 +125,7 @@ def _field(place: Column | int) -> Column:
     return F.when(value != "", value)
 
 
-def fields_by_position(columns: Sequence[str]) -> list[Column]:
+def _fields_by_position(columns: Sequence[str]) -> list[Column]:
     """Bind a record's ``fields`` to the declared columns in order."""
     return [_field(place).alias(name) for place, name in enumerate(columns)]
 
@@ -79,7 +142,6 @@ def header_layout(header: Column, columns: Sequence[str]) -> Column:
     return F.struct(F.size(header).alias("width"), places.alias("places"))
 
 
-def fields_by_header(columns: Sequence[str]) -> list[Column]:
-    """Bind a record's ``fields`` to the declared columns through its file's ``layout``."""
+def _fields_by_header(columns: Sequence[str]) -> list[Column]:
     places = F.col("layout.places")
     return [_field(places[place]).alias(name) for place, name in enumerate(columns)]

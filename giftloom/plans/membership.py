@@ -24,9 +24,9 @@ def lists_in_force(delivered: DataFrame) -> DataFrame:
 
 
 def list_lines(lists: DataFrame) -> DataFrame:
-    """The numbered lines of lists held as bytes."""
-    lines = explode_files(lists, ["source_file"], id_lists.split_lines(F.col("content")))
-    line_no = F.col("position").cast("long") + 1
+    """The numbered lines of lists given by ``source_file``, ``size_bytes`` and ``content``."""
+    lines = explode_files(lists, "source_file", id_lists.split_lines(F.col("content")))
+    line_no = F.col("position") + 1
     return lines.select("source_file", line_no.alias("line_no"), F.col("item").alias("line"))
 
 
@@ -58,16 +58,25 @@ def sorted_sources() -> Column:
     return F.sort_array(F.collect_set("source_file"))
 
 
-def joined_sources() -> Column:
-    """Aggregate one event's file names into the text that the bridge stores."""
-    return F.array_join(sorted_sources(), ";")
+def link_sources(ids: DataFrame) -> DataFrame:
+    """One row per event and fundraiser, with the sorted array of the ``sources`` that link them."""
+    return with_event_id(ids).groupBy(*LINK_KEY).agg(sorted_sources().alias("sources"))
+
+
+def describe_links(links: DataFrame) -> DataFrame:
+    """Give links the bridge's ``event_name`` and ``source_files``, beside their ``sources``."""
+    return links.select(
+        "event_id",
+        id_lists.event_name_of(F.col("event_id")).alias("event_name"),
+        "fund_id",
+        id_lists.join_names(F.col("sources")).alias("source_files"),
+        "sources",
+    )
 
 
 def event_bridge(ids: DataFrame) -> DataFrame:
     """One row per event and fundraiser, with the files that link them."""
-    links = with_event_id(ids).groupBy(*LINK_KEY).agg(joined_sources().alias("source_files"))
-    event_name = id_lists.event_name_of(F.col("event_id"))
-    return links.select("event_id", event_name.alias("event_name"), "fund_id", "source_files")
+    return describe_links(link_sources(ids)).drop("sources")
 
 
 def per_event(rows: DataFrame, links: DataFrame) -> DataFrame:

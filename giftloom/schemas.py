@@ -39,6 +39,12 @@ EXPORT_FILE_SCHEMA = "file_name string, modified_time timestamp, content string"
 LIST_FILE_SCHEMA = "path string, delivery_id long, modified_time timestamp, content binary"
 LIST_LINE_SCHEMA = "source_file string, line_no long, line string"
 
+# The landed ID lists of a build, and the ids found in them.
+LANDED_LIST_SCHEMA = (
+    "source_file string, delivery_id long, modified_time timestamp, size_bytes long, content binary"
+)
+LISTED_ID_SCHEMA = "source_file string, line_no long, fund_id string"
+
 FACT_SCHEMA = (
     "donation_id string, fund_id string, amount double, created_at timestamp, donation_date date, "
     "fundraiser_date_created date, is_offline boolean, is_anonymous boolean, verified boolean, "
@@ -49,7 +55,8 @@ DIMENSION_SCHEMA = (
     "tag string, organizer_city string, city string, state string"
 )
 TEXT_SCHEMA = (
-    "fund_id string, title string, description string, length long, url string, organizer_name string"
+    "fund_id string, title string, description string, length long, url string, "
+    "organizer_name string"
 )
 BRIDGE_SCHEMA = "event_id string, event_name string, fund_id string, source_files string"
 CURATED_TABLES = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +14,28 @@ from giftloom.operators.skew import explode_files, join_skewed
 from giftloom.schemas import EXPORT_FILE_SCHEMA
 from giftloom.sources.filesystem import Location, require_paths
 from giftloom.sources.folders import is_file_table, read_files
-from giftloom.sources.large_csv import assemble_records, scan_lines
+from giftloom.sources.large_csv import SplitFiles
 from giftloom.sources.tables import read_table
 
 # Real files up to this size are read whole by one task. Larger ones are read split by split.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Export:
     """The files of one export.
 
     ``files`` has each one's ``file_name``, ``size_bytes``, ``modified_time`` and text ``content``.
-    The content is null for a file that is too large for a row, and ``large_lines`` scans those.
+    The content is null for a file that is too large for a row. ``split_files`` reads those, and
+    ``split_steps`` are applied to their records.
     """
 
     folder: str
     files: DataFrame
-    large_lines: DataFrame | None = None
+    split_files: SplitFiles | None = None
+    split_steps: tuple[Step, ...] = ()
 
     @classmethod
     def from_table(cls, folder: str, table: DataFrame) -> Export:
@@ -41,46 +46,55 @@ class Export:
         """Where the file named in ``file_name`` was found."""
         return F.concat(F.lit(f"{self.folder}/"), "file_name")
 
+    def with_files(self, files: DataFrame) -> Export:
+        """The same export with its table of files filtered or extended."""
+        return replace(self, files=files)
+
+    def with_split_records(self, step: Step) -> Export:
+        """The same export with the records of its split files, if any, filtered or extended."""
+        return replace(self, split_steps=(*self.split_steps, step))
+
     def without_byte_order_marks(self) -> Export:
         """The same export with a leading byte-order mark dropped from each file."""
         content = csv_text.drop_byte_order_mark(F.col("content"))
-        return replace(self, files=self.files.withColumn("content", content))
+        return self.with_files(self.files.withColumn("content", content))
+
+    def with_layout(self, layout: Callable[[Column], Column]) -> Export:
+        """Give each record a ``layout``, derived once per file from the names in its header."""
+        def add_layout(rows: DataFrame, header: Column) -> DataFrame:
+            named = rows.withColumn("layout", csv_text.header_names(header))
+            return named.withColumn("layout", layout(F.col("layout")))
+
+        def join_layouts(records: DataFrame) -> DataFrame:
+            layouts = add_layout(records.filter("record_no = 0"), F.col("record"))
+            return join_skewed(records, layouts.select("file_name", "layout"), ["file_name"])
+
+        header = csv_text.first_record(F.col("content"), skip_empty_lines=True)
+        return self.with_files(add_layout(self.files, header)).with_split_records(join_layouts)
 
     def headers(self) -> DataFrame:
         """Each file's name, size and time, with the names on its first line as ``header``."""
         files, first = self.files, csv_text.first_record(F.col("content"))
-        if self.large_lines is not None:
-            opening = assemble_records(self.large_lines.filter("split_start = 0"))
-            files = files.join(opening.filter("on_first_line"), "file_name", "left")
+        if self.split_files:
+            files = files.join(self.split_files.opening_records(), "file_name", "left")
             first = F.coalesce(first, "record")
         header = csv_text.header_names(first)
         return files.select("file_name", "size_bytes", "modified_time", header.alias("header"))
 
-    def records(self, layout: Callable[[Column], Column] | None = None) -> DataFrame:
+    def records(self, spread: bool = True) -> DataFrame:
         """Each file's ``record`` texts by ``record_no``, the header being number 0.
 
-        A file without records has one row in which both are null. ``layout`` derives a column of
-        that name from a file's header names, once per file.
+        A file without records has one row in which both are null. Without ``spread``, the records
+        of a file that is read whole all stay in the task that read it.
         """
-        content = F.col("content")
-        files, keep = self.files, ["file_name"]
-        if layout:
-            header = csv_text.header_names(csv_text.first_record(content, skip_empty_lines=True))
-            files = files.withColumn("header", header).withColumn("layout", layout(F.col("header")))
-            keep.append("layout")
-        records = explode_files(files, keep, csv_text.split_records(content)).select(
-            *keep, F.col("position").cast("long").alias("record_no"), F.col("item").alias("record")
+        items = csv_text.split_records(F.col("content"))
+        records = explode_files(self.files, "file_name", items, spread).withColumnsRenamed(
+            {"position": "record_no", "item": "record"}
         )
-        if self.large_lines is None:
+        if not self.split_files:
             return records
-
-        large = assemble_records(self.large_lines).drop("on_first_line")
-        if layout:
-            layouts = large.filter("record_no = 0").select(
-                "file_name", layout(csv_text.header_names(F.col("record"))).alias("layout")
-            )
-            large = join_skewed(large, layouts, ["file_name"])
-        return records.unionByName(large)
+        split_records = reduce(DataFrame.transform, self.split_steps, self.split_files.records)
+        return records.unionByName(split_records, allowMissingColumns=True)
 
 
 def read_export(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Export:
@@ -97,4 +111,4 @@ def read_export(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FI
     if large.isEmpty():
         return Export(folder, whole)
     every_file = whole.unionByName(large, allowMissingColumns=True)
-    return Export(folder, every_file, scan_lines(spark, path, whole_file_bytes))
+    return Export(folder, every_file, SplitFiles(spark, path, whole_file_bytes))

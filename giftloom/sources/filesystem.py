@@ -2,22 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import closing
-from math import inf
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """One file of a listing."""
-
-    path: str
-    size_bytes: int
-    modified_millis: int
-
-
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -35,13 +24,17 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def files(self, pattern: str, max_bytes: float = inf) -> Iterator[Entry]:
-        """This file, or the files below this folder that match a glob pattern, up to a size."""
-        wanted = self._path if self.is_file() else self._path.suffix(f"/{pattern}")
-        for status in self._fs.globStatus(wanted) or ():
-            if status.getLen() <= max_bytes and status.isFile():
-                path = status.getPath().toString()
-                yield Entry(path, status.getLen(), status.getModificationTime())
+    def paths(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        return [status.getPath().toString() for status in self._glob(f"/{pattern}")]
+
+    def empty_files(self, pattern: str) -> list[tuple[str, int]]:
+        """The name and time, in epoch milliseconds, of this file or of matching ones, if empty."""
+        return [
+            (status.getPath().getName(), status.getModificationTime())
+            for status in self._glob("" if self.is_file() else f"/{pattern}")
+            if status.getLen() == 0 and status.isFile()
+        ]
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
@@ -55,11 +48,11 @@ class Location:
         """A byte stream that becomes this file's content."""
         return closing(self._fs.create(self._path, True))
 
-    def copy_into(self, stream, skip_bytes: int = 0) -> None:
-        """Append this file's bytes to a stream from :meth:`open_for_writing`, buffer by buffer."""
+    def copy_into(self, stream, skip_bytes: int = 0) -> int:
+        """Append this file to a stream from :meth:`open_for_writing`; return the bytes copied."""
         with closing(self._fs.open(self._path)) as source:
-            source.seek(skip_bytes)
-            source.transferTo(stream)
+            source.readNBytes(skip_bytes)
+            return source.transferTo(stream)
 
     def move_to(self, target: str) -> None:
         if not self._fs.rename(self._path, self._hadoop_path(target)):
@@ -72,6 +65,9 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def _glob(self, suffix: str):
+        return self._fs.globStatus(self._path.suffix(suffix)) or ()
+
     def _hadoop_path(self, path: str):
         return getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
 

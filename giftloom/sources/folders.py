@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from giftloom.functions.csv_text import as_text
 from giftloom.schemas import LIST_FILE_SCHEMA
 from giftloom.sources.filesystem import Location, require_paths
-from giftloom.sources.tables import read_table, small_table
+from giftloom.sources.tables import Schema, read_table, small_table
 
 LIST_NAME_GLOB = "all_*fund_ids*"
 
@@ -27,7 +27,7 @@ def scanned_file_name() -> Column:
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """``file_name``, ``size_bytes``, ``modified_time`` and ``content`` of a file or a folder's files.
+    """``file_name``, ``size_bytes``, ``modified_time`` and ``content`` of the files at a path.
 
     Subfolders and hidden files are left out. Bytes are read only if ``content`` is used. Spark's
     scans skip empty files, so those are added from the listing.
@@ -38,8 +38,7 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
         F.col("modificationTime").alias("modified_time"),
         "content",
     )
-    entries = Location(spark, path).files(pattern, max_bytes=0)
-    listed = [(entry.path.rpartition("/")[2], entry.modified_millis) for entry in entries]
+    listed = Location(spark, path).empty_files(pattern)
     empty = small_table(spark, listed, "file_name string, millis long").select(
         "file_name",
         F.lit(0).alias("size_bytes"),
@@ -58,6 +57,13 @@ def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def watch_parquet_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    """A stream of the rows of the Parquet files that appear in a folder or below it."""
+    return spark.readStream.load(
+        folder, "parquet", schema, recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH
+    )
+
+
 def read_deliveries(spark: SparkSession, path: str, delivery_id: int = 0) -> DataFrame:
     """Delivered ID lists as ``path``, ``delivery_id``, ``modified_time`` and ``content``.
 

@@ -11,6 +11,7 @@ from textwrap import indent
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftloom.operators.skew import fits_broadcast
 from giftloom.sources.filesystem import Location
 from giftloom.sources.workspace import scratch_folder
 
@@ -27,9 +28,10 @@ class Listing:
         spark = self.rows.sparkSession
         folder = f"{scratch_folder(spark)}/entries"
         entry = F.to_json(F.struct(*sorted(self.rows.columns)))
-        self.rows.orderBy(*self.order_by).select(F.concat(F.lit(",   "), entry)).write.text(folder)
-        parts = Location(spark, folder).files("part-*")
-        paths = [part.path for part in parts if part.size_bytes]
+        # A listing known to be small is sorted in place, which spares a sample and a shuffle.
+        rows = self.rows.coalesce(1) if fits_broadcast(self.rows) else self.rows
+        rows.orderBy(*self.order_by).select(F.concat(F.lit(",   "), entry)).write.text(folder)
+        paths = Location(spark, folder).paths("part-*")
         return [Location(spark, path) for path in sorted(paths, key=_part_number)]
 
 
@@ -59,6 +61,7 @@ def write_json_log(spark: SparkSession, path: str, document: Mapping[str, object
 
 def _write_array(stream, parts: list[Location]) -> None:
     stream.write(b"[\n ")
-    for position, part in enumerate(parts):
-        part.copy_into(stream, skip_bytes=0 if position else len(","))
+    copied = 0
+    for part in parts:
+        copied += part.copy_into(stream, skip_bytes=0 if copied else len(","))
     stream.write(b"  ]")

@@ -11,27 +11,42 @@ outside, and ``stays``, whether it does when it starts inside.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from giftloom.functions.csv_text import ends_inside_quotes
+from giftloom.functions.csv_text import as_text, ends_inside_quotes
 from giftloom.sources.folders import scanned_file_name
 from giftloom.sources.workspace import materialize
 
 _SPLIT = ["file_name", "split_start"]
 
 
-def scan_lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
-    """The lines of the files above a size, with their split and their order within it."""
-    lines = spark.read.text(path, lineSep="\n").filter(F.col("_metadata.file_size") > larger_than)
-    return lines.select(
-        scanned_file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+class SplitFiles:
+    """The CSV files at a path that exceed a size."""
+
+    def __init__(self, spark: SparkSession, path: str, larger_than: int) -> None:
+        lines = spark.read.text(path, lineSep="\n")
+        self.lines = lines.filter(F.col("_metadata.file_size") > larger_than).select(
+            scanned_file_name().alias("file_name"),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line"),
+        )
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Each file's ``record`` texts by ``record_no``. The files are scanned only once."""
+        return _assemble_records(self.lines).drop("on_first_line")
 
+    def opening_records(self) -> DataFrame:
+        """The ``record`` that starts on each file's first line, read from its first split alone."""
+        opening = _assemble_records(self.lines.filter("split_start = 0"))
+        return opening.filter("on_first_line").select("file_name", "record")
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+
+def _assemble_records(lines: DataFrame) -> DataFrame:
     """Join scanned lines into rows of ``file_name``, ``record_no`` (from 0) and ``record``.
 
     ``on_first_line`` says whether a record starts on its file's very first line.
@@ -39,9 +54,13 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     numbered = materialize(_number_both_ways(lines))
     placed = numbered.join(materialize(_settle_splits(numbered)), _SPLIT)
 
-    start, line = F.col("starts_inside"), F.col("line")
+    start, line = F.col("starts_inside"), as_text(F.col("line"))
     begun = F.when(start, F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
-    text = F.when(_ends_inside(start), line).otherwise(F.regexp_replace(line, r"\r\z", ""))
+    text = (
+        F.when(F.col("line_no") == F.col("unterminated_line_no"), line)
+        .when(_ends_inside(start), F.concat(line, F.lit("\n")))
+        .otherwise(F.regexp_replace(line, r"\r\z", ""))
+    )
     parts = placed.filter(_starts_inside(start) | _begins_record(start)).select(
         "file_name",
         (F.col("begun_before") + begun - 1).alias("record_no"),
@@ -53,14 +72,14 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         "file_name", "record_no", F.col("part.text").alias("record"), "on_first_line"
     )
     rejoined = parts.filter("is_partial").groupBy("file_name", "record_no").agg(
-        F.array_join(F.sort_array(F.collect_list("part"))["text"], "\n").alias("record"),
+        F.array_join(F.sort_array(F.collect_list("part"))["text"], "").alias("record"),
         F.bool_or("on_first_line").alias("on_first_line"),
     )
     return single.unionByName(rejoined)
 
 
 def _number_both_ways(lines: DataFrame) -> DataFrame:
-    """Count the records begun up to each line, for a split that starts outside and inside quotes."""
+    """Count the records begun up to each line, whether its split starts inside quotes or not."""
     line = F.col("line")
     in_split = Window.partitionBy(*_SPLIT).orderBy("scan_order")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
@@ -77,20 +96,31 @@ def _number_both_ways(lines: DataFrame) -> DataFrame:
 
 
 def _settle_splits(numbered: DataFrame) -> DataFrame:
-    """For each split, whether it really starts inside quotes and how many records precede it."""
+    """For each split, whether it really starts inside quotes and how many records precede it.
+
+    ``unterminated_line_no`` is set in the split that holds a last line without a line feed.
+    """
     splits = numbered.groupBy(*_SPLIT).agg(
         F.max_by(_ends_inside(F.lit(False)), "line_no").alias("opens"),
         F.max_by(_ends_inside(F.lit(True)), "line_no").alias("stays"),
         F.max("begun_if_outside").alias("begun_if_outside"),
         F.max("begun_if_inside").alias("begun_if_inside"),
+        F.max("line_no").alias("last_line_no"),
+        F.max("file_bytes").alias("file_bytes"),
+        F.sum(F.octet_length("line") + 1).alias("line_bytes"),
     )
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     starts_inside = _starts_inside(F.lit(False))
     begun = F.when(starts_inside, F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
+    # Counting a line feed for every line overshoots by one if the last has none. The scan hides a
+    # byte-order mark, which takes three bytes off that.
+    overshoot = F.sum("line_bytes").over(in_file) - F.col("file_bytes")
+    is_unterminated = F.lead("split_start").over(in_file).isNull() & overshoot.isin(1, 1 - 3)
     return _track_quotes(splits, in_file).select(
         *_SPLIT,
         starts_inside.alias("starts_inside"),
         (F.sum(begun).over(in_file) - begun).alias("begun_before"),
+        F.when(is_unterminated, F.col("last_line_no")).alias("unterminated_line_no"),
     )
 
 

@@ -9,57 +9,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from giftloom.operators.changes import compare
 from giftloom.operators.ranking import first_per_key
 from giftloom.sources.filesystem import Location
-from giftloom.sources.tables import Schema, write_table
+from giftloom.sources.tables import small_table, write_table
 
 _VERSION = "_version"
 _DELETED = "_deleted"
 
 
-def _change_set_schema(schema: Schema | None) -> str | None:
-    if schema is None:
-        return None
-    columns = schema if isinstance(schema, str) else schema.toDDL()
-    return f"{columns}, {_DELETED} boolean, {_VERSION} long"
-
-
 class AppendTable:
-    """A table made of all the batches appended to it."""
+    """A table made of all the batches appended to it. It starts out empty."""
 
-    def __init__(self, spark: SparkSession, path: str, prefix: str = "batch") -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, schema: str, prefix: str = "batch") -> None:
         self.path = path
+        self.columns = StructType.fromDDL(schema).names
+        self._spark = spark
+        self._schema = schema
         self._prefix = prefix
+        self._location = Location(spark, path)
 
     def folder(self, version: int) -> str:
         return f"{self.path}/{self._prefix}-{version:08d}"
 
     def versions(self, before: int | None = None) -> list[int]:
         """The completely written versions, oldest first."""
-        markers = Location(self.spark, self.path).files(f"{self._prefix}-*/_SUCCESS")
-        found = (int(marker.path.split("/")[-2].rpartition("-")[2]) for marker in markers)
+        markers = self._location.paths(f"{self._prefix}-*/_SUCCESS")
+        found = (int(marker.split("/")[-2].rpartition("-")[2]) for marker in markers)
         return sorted(version for version in found if before is None or version < before)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store one batch and return it as stored."""
-        return write_table(rows, self.folder(version))
+        """Store the declared columns of one batch, and return it as stored."""
+        return write_table(rows.select(self.columns), self.folder(version))
 
-    def read(self, before: int | None = None, schema: Schema | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a version.
-
-        With a ``schema``, a table without such batches is empty; otherwise that is an error.
-        """
-        return self.read_versions(self.versions(before), schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a version."""
+        return self.read_versions(self.versions(before))
 
-    def read_versions(self, versions: Sequence[int], schema: Schema | None = None) -> DataFrame:
-        if not versions and schema is None:
-            raise FileNotFoundError(f"Missing table: {self.path}")
-        return self.spark.read.load(list(map(self.folder, versions)), "parquet", schema)
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        if not versions:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.load(list(map(self.folder, versions)), "parquet", self._schema)
 
 
 class KeyedTable:
@@ -70,64 +64,70 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        compact_after: int = 16,
     ) -> None:
         self.path = path
         self.key = list(key)
         self._compact_after = compact_after
-        self._snapshots = AppendTable(spark, path, "snapshot")
-        self._changes = AppendTable(spark, path, "changes")
+        self._snapshots = AppendTable(spark, path, schema, "snapshot")
+        change_schema = f"{schema}, {_DELETED} boolean, {_VERSION} long"
+        self._changes = AppendTable(spark, path, change_schema, "changes")
 
     def next_version(self) -> int:
         return max([-1, *self._snapshots.versions(), *self._changes.versions()]) + 1
 
-    def read(self, before: int | None = None, schema: Schema | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version.
+    def read(self, missing_ok: bool = False) -> DataFrame:
+        """The current rows. A table that was never written is an error, or empty if that is OK."""
+        snapshot, pending = self._live_versions()
+        if not (snapshot or pending or missing_ok):
+            raise FileNotFoundError(f"Missing table: {self.path}")
+        return self._overlay(snapshot, pending)
 
-        With a ``schema``, a table not written by then is empty; otherwise that is an error.
-        """
-        return self._overlay(*self._live_versions(before), schema)
+    def read_before(self, version: int) -> DataFrame:
+        """The rows that a version starts from, even if an attempt to write it has been made."""
+        return self._overlay(*self._live_versions(before=version))
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         return self._snapshots.append(rows, version)
 
-    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Insert these rows, each replacing any row with its key, and return them as stored."""
-        return self._commit(rows.withColumn(_DELETED, F.lit(False)), version).select(rows.columns)
-
-    def swap(self, old: DataFrame, new: DataFrame, version: int) -> None:
-        """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
-        differences = compare(old, new, self.key).filter(~F.col("old").eqNullSafe(F.col("new")))
-        changes = differences.select(*self.key, "new.*", F.isnull("new").alias(_DELETED))
-        self._commit(changes.select(*new.columns, _DELETED), version)
+    def upsert(self, rows: DataFrame, version: int, delete_if: Column | bool = False) -> DataFrame:
+        """Insert these rows, each replacing any row with its key, and return them as stored.
 
-    def _commit(self, changes: DataFrame, version: int) -> DataFrame:
-        stamped = changes.withColumn(_VERSION, F.lit(version).cast("long"))
-        stored = self._changes.append(stamped, version)
+        A row that meets ``delete_if`` removes its key instead.
+        """
+        marks = {_DELETED: F.lit(delete_if), _VERSION: F.lit(version).cast("long")}
+        stored = self._changes.append(rows.withColumns(marks), version)
         snapshot, earlier = self._live_versions(before=version)
         if len(earlier) + 1 >= self._compact_after:
             self._snapshots.append(self._overlay(snapshot, [*earlier, version]), version)
-        return stored
+        return stored.drop(*marks)
+
+    def swap(self, old: DataFrame, new: DataFrame, version: int) -> None:
+        """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
+        differences = compare(old, new, self.key).filter(~F.col("old").eqNullSafe(F.col("new")))
+        self.upsert(differences.select("*", "new.*"), version, delete_if=F.isnull("new"))
 
-    def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the change sets after it."""
         snapshot = self._snapshots.versions(before)[-1:]
         since = max(snapshot, default=-1)
         return snapshot, [version for version in self._changes.versions(before) if version > since]
 
-    def _overlay(
-        self, snapshot: list[int], pending: list[int], schema: Schema | None = None
-    ) -> DataFrame:
+    def _overlay(self, snapshot: list[int], pending: list[int]) -> DataFrame:
         if not pending:
-            return self._snapshots.read_versions(snapshot, schema)
-        changes = self._changes.read_versions(pending, _change_set_schema(schema))
-        latest = changes
+            return self._snapshots.read_versions(snapshot)
+        latest = changes = self._changes.read_versions(pending)
         if len(pending) > 1:
             latest = first_per_key(changes, self.key, [F.desc(_VERSION)])
         current = latest.filter(~F.col(_DELETED)).drop(_DELETED, _VERSION)
         if not snapshot:
             return current
-        base = self._snapshots.read_versions(snapshot, current.schema)
+        base = self._snapshots.read_versions(snapshot)
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         return base.join(changes, same_key, "left_anti").unionByName(current)

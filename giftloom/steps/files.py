@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +11,20 @@ from giftloom.functions.dates import utc_iso_text
 from giftloom.jobs.bridge import replace_list_ids
 from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.landing import describe_exports, land_lists
-from giftloom.jobs.raw import accepted_records, load_export, read_by_header
-from giftloom.plans import loading
+from giftloom.jobs.raw import load_exports, read_by_header, screen_export
 from giftloom.plans.checks import key_counts
 from giftloom.plans.dataset import Dataset
+from giftloom.plans.loading import ExportReader
 from giftloom.plans.membership import lists_in_force
 from giftloom.schemas import RAW_DONATION_COLUMNS
-from giftloom.session import run_together
 from giftloom.sources.json_log import Listing, utc_now
 from giftloom.sources.workspace import materialize, publish
 
 
 def csv_scan_declared(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The donation records that a load would accept, each with its file and record number."""
-    records = Dataset(spark, data_dir).export("donations").records()
-    verdicts = loading.file_verdicts(records, len(RAW_DONATION_COLUMNS))
-    accepted = accepted_records(records, verdicts, Build(spark, out_dir).refusals_path("donations"))
-    return accepted.select("file_name", "record_no", *loading.fields_by_position(RAW_DONATION_COLUMNS))
+    reader = ExportReader(Dataset(spark, data_dir).export("donations"), RAW_DONATION_COLUMNS)
+    return screen_export(reader, Build(spark, out_dir).verdicts_path("donations")).rows
 
 
 def csv_scan_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,11 +63,10 @@ def file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load both exports, leaving the lists alone, and count the stored rows."""
-    build, exports = Build(spark, out_dir), Inputs.of(Dataset(spark, data_dir)).exports(spark)
-    loads = {kind: partial(load_export, build, kind, export) for kind, export in exports.items()}
+    stored = load_exports(Build(spark, out_dir), Inputs.of(Dataset(spark, data_dir)))
     counts = [
-        stored.select(F.lit(kind).alias("table_name"), F.count("*").alias("row_count"))
-        for kind, stored in run_together(spark, loads).items()
+        rows.select(F.lit(kind).alias("table_name"), F.count("*").alias("row_count"))
+        for kind, rows in stored.items()
     ]
     return reduce(DataFrame.unionByName, counts)
 
@@ -91,7 +87,8 @@ def parquet_sink_per_source(
     """Store the loaded lists' ids, then replace those of the lists that were delivered again."""
     data, ids = Dataset(spark, data_dir), Build(spark, out_dir).raw_ids
     ids.replace(data.listed_ids, ids.next_version())
-    return replace_list_ids(ids, lists_in_force(data.delivered_lists), ids.next_version())
+    replace_list_ids(ids, lists_in_force(data.delivered_lists))
+    return ids.read()
 
 
 def audit_json_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

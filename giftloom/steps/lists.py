@@ -31,7 +31,7 @@ def event_display_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_sorted_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists that merge into each event."""
-    sources = membership.joined_sources().alias("source_files")
+    sources = id_lists.join_names(membership.sorted_sources()).alias("source_files")
     return event_id_from_name(spark, data_dir).groupBy("event_id").agg(sources)
 
 
@@ -59,7 +59,8 @@ def id_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of an id, in a loaded or a delivered list."""
     loaded = valid_id_filter(spark, data_dir).withColumn("origin", F.lit("loaded"))
-    return loaded.unionByName(id_list_scan(spark, data_dir).withColumn("origin", F.lit("delivered")))
+    delivered = id_list_scan(spark, data_dir).withColumn("origin", F.lit("delivered"))
+    return loaded.unionByName(delivered)
 
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,8 @@ def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provenance_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files behind each link as an array, which is safe even if a name holds a semicolon."""
-    ids = membership.with_event_id(Dataset(spark, data_dir).listed_ids)
-    return ids.groupBy(*LINK_KEY).agg(membership.sorted_sources().alias("source_files"))
+    links = membership.link_sources(Dataset(spark, data_dir).listed_ids)
+    return links.withColumnRenamed("sources", "source_files")
 
 
 def membership_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,7 @@ in every batch. Here a batch is merged into the stored bursts of just the fundra
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,56 +18,75 @@ from giftloom.sources.workspace import output_folder
 from giftloom.streaming.replay import replay
 
 BURST_GAP_SECONDS = 30 * 60
-BURST_KEY = ("fund_id", "started_at")
 BURST_SCHEMA = (
-    "fund_id string, started_at timestamp, ended_at timestamp, donation_count long, usd_total double"
+    "fund_id string, started_at timestamp, ended_at timestamp, donation_count long, "
+    "usd_total double"
 )
+INPUT_COLUMNS = ("fund_id", "created_at", "amount", "currencycode")
 
 
-def _fuse(bursts: DataFrame, group: Column) -> DataFrame:
-    return bursts.withColumn("group", group).groupBy("fund_id", "group").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("donation_count").alias("donation_count"),
-        sum_or_zero("usd_total").alias("usd_total"),
-    ).drop("group")
-
-
-def burst_pieces(donations: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+def burst_pieces(donations: DataFrame, gap_seconds: int) -> DataFrame:
     """Pre-aggregate donations into time cells one gap long, since a cell never holds two bursts.
 
     However many gifts a fundraiser gets, the calendar then bounds its number of rows.
     """
-    singles = donations.filter(F.isnotnull("fund_id") & F.isnotnull("created_at")).select(
-        "fund_id",
-        F.col("created_at").alias("started_at"),
-        F.col("created_at").alias("ended_at"),
-        F.lit(1).alias("donation_count"),
-        usd_amount().alias("usd_total"),
+    instant = F.when(F.isnotnull("fund_id"), F.col("created_at"))
+    cell = F.floor(F.unix_seconds(instant) / gap_seconds).alias("cell")
+    pieces = donations.groupBy("fund_id", cell).agg(
+        F.min(instant).alias("started_at"),
+        F.max(instant).alias("ended_at"),
+        F.count(instant).alias("donation_count"),
+        sum_or_zero(usd_amount()).alias("usd_total"),
+    )
+    return pieces.filter("donation_count > 0").drop("cell")
+
+
+def burst_changes(stored: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """The bursts that new pieces create or extend, and the stored ones that they absorb.
+
+    The first part of a changed burst takes the totals of the whole. Later parts that had been
+    stored are marked ``is_absorbed``.
+    """
+    parts = stored.withColumn("is_new", F.lit(False)).unionByName(
+        pieces.withColumn("is_new", F.lit(True))
+    )
+    in_order = Window.partitionBy("fund_id").orderBy("started_at", "is_new")
+    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.unix_seconds("started_at") - F.unix_seconds(reach) <= gap_seconds
+    burst = Window.partitionBy("fund_id", "burst_no")
+    return (
+        parts.withColumn("is_absorbed", continues.eqNullSafe(True))
+        .withColumn("burst_no", F.count_if(~F.col("is_absorbed")).over(in_order))
+        .withColumns({
+            "ended_at": F.max("ended_at").over(burst),
+            "donation_count": F.sum("donation_count").over(burst),
+            "usd_total": F.sum("usd_total").over(burst),
+            "is_changed": F.max("is_new").over(burst),
+        })
+        .filter("is_changed AND NOT (is_new AND is_absorbed)")
     )
-    return _fuse(singles, F.floor(F.unix_seconds("started_at") / gap_seconds))
 
 
-def merge_bursts(pieces: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Fuse each fundraiser's pieces that overlap or lie at most one gap apart."""
-    in_order = Window.partitionBy("fund_id").orderBy("started_at")
-    reach = F.max(F.unix_seconds("ended_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = pieces.withColumn("after_gap", F.unix_seconds("started_at") - reach > gap_seconds)
-    return _fuse(flagged, F.count_if("after_gap").over(in_order))
+class BurstTracker:
+    """The stored bursts: runs of a fundraiser's gifts that lie at most ``gap_seconds`` apart."""
 
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_seconds: int = BURST_GAP_SECONDS
+    ) -> None:
+        key = ["fund_id", "started_at"]
+        self.table = KeyedTable(spark, f"{folder}/donation_bursts", BURST_SCHEMA, key)
+        self._gap_seconds = gap_seconds
 
-def track_bursts(
-    raw: DataFrame, bursts: KeyedTable, gap_seconds: int = BURST_GAP_SECONDS
-) -> DataStreamWriter:
-    """Keep the stored bursts right after each batch. A late gift may join two of them."""
-    def merge(donations: DataFrame, batch_id: int) -> None:
-        stored = bursts.read(before=batch_id, schema=BURST_SCHEMA)
-        touched = stored.join(donations.select("fund_id").distinct(), "fund_id", "left_semi")
-        pieces = touched.unionByName(burst_pieces(donations, gap_seconds))
-        bursts.swap(touched, merge_bursts(pieces, gap_seconds), batch_id)
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
+        """Keep the stored bursts right after each batch. A late gift may join two of them."""
+        return raw.select(*cleaned_columns(INPUT_COLUMNS)).writeStream.foreachBatch(self._merge)
 
-    gifts = raw.select(*cleaned_columns(["fund_id", "created_at", "amount", "currencycode"]))
-    return gifts.writeStream.foreachBatch(merge)
+    def _merge(self, donations: DataFrame, batch_id: int) -> None:
+        funds = donations.select("fund_id").distinct()
+        touched = self.table.read_before(batch_id).join(funds, "fund_id", "left_semi")
+        pieces = burst_pieces(donations, self._gap_seconds)
+        changes = burst_changes(touched, pieces, self._gap_seconds)
+        self.table.upsert(changes, batch_id, delete_if=F.col("is_absorbed"))
 
 
 def stream_donation_bursts(
@@ -77,6 +94,6 @@ def stream_donation_bursts(
 ) -> DataFrame:
     """Replay the donations into bursts of activity, such as follow a share or an update."""
     folder = output_folder(spark, out_dir)
-    bursts = KeyedTable(spark, f"{folder}/donation_bursts", BURST_KEY)
-    replay(partial(track_bursts, bursts=bursts), folder, Dataset(spark, data_dir).raw_donations)
-    return bursts.read(schema=BURST_SCHEMA)
+    tracker = BurstTracker(spark, folder)
+    replay(tracker.follow, folder, Dataset(spark, data_dir).raw_donations.select(*INPUT_COLUMNS))
+    return tracker.table.read(missing_ok=True)

@@ -5,20 +5,20 @@ Scraped gifts come months late, so neither job has a watermark and no row is dro
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from giftloom.functions.dates import date_in_zone
 from giftloom.functions.money import finite_amount, sum_or_zero
-from giftloom.plans.curated import clean_donations
+from giftloom.plans.curated import clean_donations, cleaned_columns
 from giftloom.plans.dataset import Dataset
 from giftloom.schemas import FACT_SCHEMA
 from giftloom.sources.versioned import AppendTable, KeyedTable
 from giftloom.sources.workspace import output_folder
 from giftloom.streaming.replay import replay
 
+DAILY_INPUT_COLUMNS = ("fund_id", "created_at", "amount", "currencycode")
 DAILY_KEY = ("fund_id", "donation_date", "currencycode")
 DAILY_SCHEMA = (
     "fund_id string, donation_date date, currencycode string, "
@@ -26,33 +26,50 @@ DAILY_SCHEMA = (
 )
 
 
-def append_new_donations(raw: DataFrame, distinct: AppendTable) -> DataStreamWriter:
-    """Append each cleaned donation in the batch that first brings it, and never again.
+class DistinctDonations:
+    """A table that holds each different cleaned donation once."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = AppendTable(spark, f"{folder}/distinct_donations", FACT_SCHEMA)
+
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
+        """Append each cleaned donation in the batch that first brings it, and never again.
 
-    Streaming ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an
-    aggregation merges copies before the shuffle. In a stream the current time is the batch's own
-    logged time, so a row is new exactly when its first and last sightings agree, also on a retry.
-    """
-    donations = clean_donations(raw)
-    new = (
-        donations.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*donations.columns)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .filter("is_new")
-        .drop("is_new")
-    )
-    return new.writeStream.outputMode("update").foreachBatch(distinct.append)
+        Streaming ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an
+        aggregation merges copies before the shuffle. In a stream the current time is the batch's
+        own logged time, so a row is new exactly when its first and last sightings agree, also on a
+        retry.
+        """
+        new = (
+            clean_donations(raw)
+            .withColumn("seen_at", F.current_timestamp())
+            .groupBy(*self.table.columns)
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            .filter("is_new")
+        )
+        return new.writeStream.outputMode("update").foreachBatch(self.table.append)
 
 
-def track_daily_totals(raw: DataFrame, totals: KeyedTable) -> DataStreamWriter:
-    """Upsert the totals of each fundraiser, day and currency that a batch touches."""
-    dated = clean_donations(raw).filter(F.isnotnull("fund_id") & F.isnotnull("donation_date"))
-    daily = dated.groupBy(*DAILY_KEY).agg(
-        F.count("*").alias("donation_count"),
-        sum_or_zero(finite_amount()).alias("amount_total"),
-        F.max(finite_amount()).alias("largest_amount"),
-    )
-    return daily.writeStream.outputMode("update").foreachBatch(totals.upsert)
+class DailyTotals:
+    """A table of the gifts and money of each fundraiser, day and currency."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = KeyedTable(spark, f"{folder}/daily_fund_totals", DAILY_SCHEMA, DAILY_KEY)
+
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
+        """Upsert the totals that each batch touches, however long ago their day was."""
+        daily = (
+            raw.select(*cleaned_columns(DAILY_INPUT_COLUMNS))
+            .withColumn("donation_date", date_in_zone(F.col("created_at")))
+            .dropna(subset=["fund_id", "donation_date"])
+            .groupBy(*DAILY_KEY)
+            .agg(
+                F.count("*").alias("donation_count"),
+                sum_or_zero(finite_amount()).alias("amount_total"),
+                F.max(finite_amount()).alias("largest_amount"),
+            )
+        )
+        return daily.writeStream.outputMode("update").foreachBatch(self.table.upsert)
 
 
 def stream_distinct_donations(
@@ -60,18 +77,16 @@ def stream_distinct_donations(
 ) -> DataFrame:
     """Replay the donations and pass each on once, however often and late it is sent again."""
     folder = output_folder(spark, out_dir)
-    distinct = AppendTable(spark, f"{folder}/distinct_donations")
-    raw = Dataset(spark, data_dir).raw_donations
-    replay(partial(append_new_donations, distinct=distinct), folder, raw)
-    return distinct.read(schema=FACT_SCHEMA)
+    distinct = DistinctDonations(spark, folder)
+    replay(distinct.follow, folder, Dataset(spark, data_dir).raw_donations)
+    return distinct.table.read()
 
 
 def stream_daily_fund_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the donations into daily totals per fundraiser, correcting past days for late gifts."""
-    folder = output_folder(spark, out_dir)
-    totals = KeyedTable(spark, f"{folder}/daily_fund_totals", DAILY_KEY)
-    raw = Dataset(spark, data_dir).raw_donations
-    replay(partial(track_daily_totals, totals=totals), folder, raw)
-    return totals.read(schema=DAILY_SCHEMA)
+    """Replay the donations into daily totals per fundraiser, correcting days for late gifts."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
+    totals = DailyTotals(spark, folder)
+    replay(totals.follow, folder, data.raw_donations.select(*DAILY_INPUT_COLUMNS))
+    return totals.table.read(missing_ok=True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,51 +10,68 @@ from giftloom.jobs.bridge import BridgeStore
 from giftloom.plans.curated import cleaned_columns, fundraiser_scrapes
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import lists_in_force
-from giftloom.schemas import BRIDGE_SCHEMA, DIMENSION_COLUMNS, DIMENSION_SCHEMA
+from giftloom.schemas import DIMENSION_COLUMNS, DIMENSION_SCHEMA, LANDED_LIST_SCHEMA
 from giftloom.sources.versioned import KeyedTable
 from giftloom.sources.workspace import output_folder
 from giftloom.streaming.replay import replay
 
 
-def track_first_scrapes(raw: DataFrame, dimension: KeyedTable) -> DataStreamWriter:
-    """Upsert each fundraiser's first scrape by export order, in whatever order scrapes arrive.
-
-    The winning raw row is a running minimum. Structs compare nulls first, so each value follows a
-    flag that sends its null to the back.
-    """
-    ranked = [
-        field
-        for name in ("source_index", *DIMENSION_COLUMNS)
-        for field in (F.isnull(name).alias(f"lacks_{name}"), F.col(name))
-    ]
-    winners = fundraiser_scrapes(raw).groupBy("fund_id").agg(F.min(F.struct(*ranked)).alias("first"))
-    rows = winners.select("fund_id", "first.*").select("fund_id", *cleaned_columns(DIMENSION_COLUMNS))
-    return rows.writeStream.outputMode("update").foreachBatch(dimension.upsert)
-
-
-def track_lists(delivered: DataFrame, landed: KeyedTable, bridge: BridgeStore) -> DataStreamWriter:
-    """Land each arriving list that is newer than its landed namesake, and update the bridge."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = lists_in_force(batch)
-        current = landed.read(before=batch_id, schema=arrived.schema)
-        is_outdated = (arrived.source_file == current.source_file) & (
-            arrived.delivery_id <= current.delivery_id
+class LiveDimension:
+    """The fundraiser dimension, equal after each batch to a rebuild from all scrapes so far."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = KeyedTable(spark, f"{folder}/dim_fundraisers", DIMENSION_SCHEMA, ["fund_id"])
+
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
+        """Upsert each fundraiser's first scrape by export order, in whatever order scrapes arrive.
+
+        The winning raw row is a running minimum. Structs compare nulls first, so each value follows
+        a flag that sends its null to the back.
+        """
+        ranked = F.struct(*(
+            field
+            for name in ("source_index", *DIMENSION_COLUMNS)
+            for field in (F.isnull(name).alias(f"lacks_{name}"), F.col(name))
+        ))
+        winners = (
+            fundraiser_scrapes(raw)
+            .groupBy("fund_id")
+            .agg(F.min(ranked).alias("first"))
+            .select("fund_id", "first.*")
+            .select("fund_id", *cleaned_columns(DIMENSION_COLUMNS))
         )
-        newer = landed.upsert(arrived.join(current, is_outdated, "left_anti"), batch_id)
-        bridge.apply(newer, batch_id)
+        return winners.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+
+
+class LiveBridge:
+    """The event bridge, with the version of each ID list that is in force."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.lists = KeyedTable(spark, f"{folder}/event_lists", LANDED_LIST_SCHEMA, ["source_file"])
+        self.bridge = BridgeStore(spark, folder)
+
+    def follow(self, delivered: DataFrame) -> DataStreamWriter:
+        """Land each arriving list that is newer than its landed namesake, and update the bridge."""
+        return delivered.writeStream.foreachBatch(self._apply_batch)
 
-    return delivered.writeStream.foreachBatch(apply)
+    def _apply_batch(self, delivered: DataFrame, batch_id: int) -> None:
+        arrived, landed = lists_in_force(delivered), self.lists.read_before(batch_id)
+        is_outdated = [
+            arrived["source_file"] == landed["source_file"],
+            arrived["delivery_id"] <= landed["delivery_id"],
+        ]
+        newer = self.lists.upsert(arrived.join(landed, is_outdated, "left_anti"), batch_id)
+        self.bridge.apply(newer, batch_id)
 
 
 def stream_dim_fundraisers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the scraped pages out of order; the stored dimension ends up equal to the batch one."""
+    """Replay the scraped pages out of order; the stored dimension ends up like the batch one."""
     folder = output_folder(spark, out_dir)
-    dimension = KeyedTable(spark, f"{folder}/dim_fundraisers", ["fund_id"])
-    raw = Dataset(spark, data_dir).raw_fundraisers
-    replay(partial(track_first_scrapes, dimension=dimension), folder, raw)
-    return dimension.read(schema=DIMENSION_SCHEMA)
+    dimension = LiveDimension(spark, folder)
+    replay(dimension.follow, folder, Dataset(spark, data_dir).raw_fundraisers)
+    return dimension.table.read(missing_ok=True)
 
 
 def stream_event_membership(
@@ -64,8 +79,6 @@ def stream_event_membership(
 ) -> DataFrame:
     """Replay the delivered lists out of order, adding and withdrawing links as versions arrive."""
     folder = output_folder(spark, out_dir)
-    landed = KeyedTable(spark, f"{folder}/event_lists", ["source_file"])
-    bridge = BridgeStore(spark, folder)
-    delivered = Dataset(spark, data_dir).delivered_lists
-    replay(partial(track_lists, landed=landed, bridge=bridge), folder, delivered)
-    return bridge.links.read(schema=BRIDGE_SCHEMA)
+    live = LiveBridge(spark, folder)
+    replay(live.follow, folder, Dataset(spark, data_dir).delivered_lists)
+    return live.bridge.read()

@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from giftloom.jobs.raw import accepted_records
-from giftloom.plans import loading
+from giftloom.jobs.raw import screen_export
 from giftloom.plans.curated import fact_columns
 from giftloom.plans.dataset import Dataset
-from giftloom.schemas import EXPORT_FILE_SCHEMA, FACT_SCHEMA, RAW_DONATION_COLUMNS
+from giftloom.plans.loading import VERDICT_SCHEMA, ExportReader
+from giftloom.schemas import FACT_SCHEMA, RAW_DONATION_COLUMNS
 from giftloom.sources.exports import Export
-from giftloom.sources.tables import read_table
 from giftloom.sources.versioned import AppendTable
 from giftloom.sources.workspace import output_folder
 from giftloom.streaming.replay import replay
 
 
-def ingest_exports(files: DataFrame, facts: AppendTable, refusals: AppendTable) -> DataStreamWriter:
-    """Append the cleaned records of a stream of files, given as ``file_name`` and ``content``.
+class ExportIngest:
+    """A fact table that grows file by file, and the verdict on every file that has arrived."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = f"file_name string, {FACT_SCHEMA}"
+        self.facts = AppendTable(spark, f"{folder}/fact_donations", schema)
+        self.verdicts = AppendTable(spark, f"{folder}/donations_files", VERDICT_SCHEMA)
+
+    def follow(self, files: DataFrame) -> DataStreamWriter:
+        """Append the cleaned records of a stream of files, given as ``file_name`` and ``content``.
 
-    A damaged file is refused whole and listed in ``refusals``; it doesn't stop the stream.
-    """
-    def load(batch: DataFrame, batch_id: int) -> None:
-        records = Export.from_table(facts.path, batch).records()
-        verdicts = loading.file_verdicts(records, len(RAW_DONATION_COLUMNS))
-        accepted = accepted_records(records, verdicts, refusals.folder(batch_id))
-        raw = accepted.select("file_name", *loading.fields_by_position(RAW_DONATION_COLUMNS))
-        facts.append(raw.select("file_name", *fact_columns()), batch_id)
+        A damaged file is refused whole and reported; it doesn't stop the stream.
+        """
+        return files.writeStream.foreachBatch(self._load_batch)
 
-    return files.writeStream.foreachBatch(load)
+    def _load_batch(self, files: DataFrame, batch_id: int) -> None:
+        reader = ExportReader(Export.from_table(self.facts.path, files), RAW_DONATION_COLUMNS)
+        raw = screen_export(reader, self.verdicts.folder(batch_id)).rows
+        self.facts.append(raw.select("file_name", *fact_columns()), batch_id)
 
 
 def stream_export_ingest(
@@ -39,8 +42,7 @@ def stream_export_ingest(
 ) -> DataFrame:
     """Replay the donation export file by file, loading each exactly once across a restart."""
     folder = output_folder(spark, out_dir)
-    facts = AppendTable(spark, f"{folder}/fact_donations")
-    refusals = AppendTable(spark, f"{folder}/refused_donations")
-    files = read_table(spark, Dataset(spark, data_dir).path("donation_exports"), EXPORT_FILE_SCHEMA)
-    replay(partial(ingest_exports, facts=facts, refusals=refusals), folder, files)
-    return facts.read(schema=f"file_name string, {FACT_SCHEMA}")
+    ingest = ExportIngest(spark, folder)
+    files = Dataset(spark, data_dir).export("donations").files
+    replay(ingest.follow, folder, files.select("file_name", "content"))
+    return ingest.facts.read()

@@ -14,8 +14,9 @@ from giftloom.sources.workspace import output_folder
 from giftloom.streaming.replay import replay
 
 DONATION_COLUMNS = ("donation_id", "fund_id", "amount", "created_at")
-LEDGER_SCHEMA = "donation_id string, fund_id string, amount double, created_at timestamp, status string"
-FUND_SCHEMA = "fund_id string"
+LEDGER_SCHEMA = (
+    "donation_id string, fund_id string, amount double, created_at timestamp, status string"
+)
 
 
 class DonationMatcher:
@@ -27,27 +28,27 @@ class DonationMatcher:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.funds = AppendTable(spark, f"{folder}/scraped_funds")
-        self.ledger = AppendTable(spark, f"{folder}/donation_ledger")
+        self.funds = AppendTable(spark, f"{folder}/scraped_funds", "fund_id string")
+        self.ledger = AppendTable(spark, f"{folder}/donation_ledger", LEDGER_SCHEMA)
 
-    def match(self, raw_donations: DataFrame, raw_fundraisers: DataFrame) -> DataStreamWriter:
+    def follow(self, raw_donations: DataFrame, raw_fundraisers: DataFrame) -> DataStreamWriter:
         """Release each donation once, in the first batch by which its fundraiser has arrived."""
         donations = raw_donations.select(*cleaned_columns(DONATION_COLUMNS))
-        scrapes = raw_fundraisers.select(*cleaned_columns(["fund_id"]), F.lit(True).alias("is_scrape"))
+        is_scrape = F.lit(True).alias("is_scrape")
+        scrapes = raw_fundraisers.select(*cleaned_columns(["fund_id"]), is_scrape)
         arrivals = donations.unionByName(scrapes, allowMissingColumns=True)
         return arrivals.writeStream.foreachBatch(self._match_batch)
 
     def statuses(self) -> DataFrame:
         """Every donation so far, once, with its present ``status``."""
-        settled = self.ledger.read(schema=LEDGER_SCHEMA).filter("status != 'waiting'")
-        known = self.funds.read(schema=FUND_SCHEMA)
-        return settled.unionByName(join_skewed(self._held(), known, ["fund_id"], "left_anti"))
+        waiting = join_skewed(self._held(), self.funds.read(), ["fund_id"], "left_anti")
+        return self.ledger.read().filter("status != 'waiting'").unionByName(waiting)
 
     def _held(self, before: int | None = None) -> DataFrame:
-        return self.ledger.read(before, LEDGER_SCHEMA).filter("status = 'waiting'")
+        return self.ledger.read(before).filter("status = 'waiting'")
 
     def _match_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        earlier_funds = self.funds.read(before=batch_id, schema=FUND_SCHEMA)
+        earlier_funds = self.funds.read(before=batch_id)
         scraped = arrivals.filter("is_scrape").select("fund_id").distinct().dropna()
         new_funds = self.funds.append(scraped.join(earlier_funds, "fund_id", "left_anti"), batch_id)
 
@@ -69,5 +70,6 @@ def stream_donation_matching(
     """Replay donations and fundraisers side by side, and say which donations are still waiting."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
     matcher = DonationMatcher(spark, folder)
-    replay(matcher.match, folder, data.raw_donations, data.raw_fundraisers)
+    donations = data.raw_donations.select(*DONATION_COLUMNS)
+    replay(matcher.follow, folder, donations, data.raw_fundraisers.select("fund_id"))
     return matcher.statuses()

@@ -23,28 +23,30 @@ class QualityMonitor:
     def __init__(self, folder: str, dimension: DataFrame) -> None:
         self._spark = dimension.sparkSession
         self._dimension = dimension
-        self._orphans = AppendTable(self._spark, f"{folder}/orphan_funds")
-        self._reports = KeyedTable(self._spark, f"{folder}/quality_counts", ["check_name"])
+        self._orphans = AppendTable(self._spark, f"{folder}/orphan_funds", "fund_id string")
+        self._reports = KeyedTable(
+            self._spark, f"{folder}/quality_counts", REPORT_SCHEMA, ["check_name"]
+        )
 
     def report(self) -> DataFrame:
         """The counts so far, all 0 before the first batch."""
         names = (*checks.donation_counts(), checks.ORPHAN_COUNT)
         zeros = small_table(self._spark, [(name, 0) for name in names], REPORT_SCHEMA)
-        return _add_reports(zeros, self._reports.read(schema=REPORT_SCHEMA))
+        return _add_reports(zeros, self._reports.read(missing_ok=True))
 
-    def watch(self, raw: DataFrame) -> DataStreamWriter:
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
         """Store the report anew after each batch of raw donations. No count stops the stream."""
         checked = raw.select(*cleaned_columns(checks.REQUIRED_DONATION_COLUMNS))
         return checked.writeStream.foreachBatch(self._count_batch)
 
     def _count_batch(self, donations: DataFrame, batch_id: int) -> None:
-        unknown = checks.without_fundraiser(donations.select("fund_id").distinct(), self._dimension)
-        counted = self._orphans.read(before=batch_id, schema=unknown.schema)
-        orphans = self._orphans.append(unknown.join(counted, "fund_id", "left_anti"), batch_id)
+        accounted_for = self._dimension.select("fund_id").union(self._orphans.read(before=batch_id))
+        unknown = checks.without_fundraiser(donations.select("fund_id").distinct(), accounted_for)
+        orphans = self._orphans.append(unknown, batch_id)
         increments = checks.count_checks(donations, checks.donation_counts()).unionByName(
             checks.count_checks(orphans, {checks.ORPHAN_COUNT: F.count("*")})
         )
-        so_far = self._reports.read(before=batch_id, schema=REPORT_SCHEMA)
+        so_far = self._reports.read_before(batch_id)
         self._reports.replace(_add_reports(so_far, increments), batch_id)
 
 
@@ -59,5 +61,5 @@ def stream_quality_counts(
     """Replay the donations against the fixed dimension and return the final quality counts."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
     monitor = QualityMonitor(folder, materialize(data.fundraisers.select("fund_id")))
-    replay(monitor.watch, folder, data.raw_donations)
+    replay(monitor.follow, folder, data.raw_donations.select(*checks.REQUIRED_DONATION_COLUMNS))
     return monitor.report()

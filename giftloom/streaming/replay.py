@@ -1,8 +1,8 @@
 """Starting the streaming jobs, and replaying stored tables through them.
 
-Each job turns one or two streams into a ``DataStreamWriter``. In production, pass it a live source
-and :func:`start` it. A replay feeds it history instead, which builds its tables and state for the
-first time and rehearses recovery on the way.
+Each job's ``follow`` method turns one or two streams into a ``DataStreamWriter``. In production,
+pass it a live source and :func:`start` it. A replay feeds it history instead, which builds its
+tables and state for the first time and rehearses recovery on the way.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from giftloom.sources.filesystem import Location
-from giftloom.sources.folders import BYTES_PER_BATCH
+from giftloom.sources.folders import watch_parquet_folder
 from giftloom.sources.tables import write_table
 from giftloom.sources.workspace import scratch_folder
 
@@ -23,6 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -32,7 +33,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress_folder: str) -
     Unless the session says otherwise, state lives in RocksDB, in one partition per core. A stream
     copies the settings when it starts, so the session is left as it was.
     """
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
@@ -53,9 +55,7 @@ class _Feed:
         dealt = table.withColumn("arrival", F.monotonically_increasing_id() % arrivals)
         write_table(dealt, self._staged, ["arrival"])
         Location(self._spark, inbox).make_folder()
-        self.stream = self._spark.readStream.load(
-            inbox, "parquet", table.schema, recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH
-        )
+        self.stream = watch_parquet_folder(self._spark, inbox, table.schema)
 
     def deliver(self, arrival: int) -> None:
         staged = Location(self._spark, f"{self._staged}/arrival={arrival}")

@@ -13,7 +13,7 @@ from giftloom.functions.csv_text import split_records
 from giftloom.jobs.build import Build
 from giftloom.jobs.raw import export_record_quarantine, load_export, read_by_header
 from giftloom.operators.skew import ITEMS_PER_CHUNK, explode_files
-from giftloom.plans.loading import header_layout
+from giftloom.plans.loading import ExportReader, header_layout
 from giftloom.schemas import DONATION_HEADER, RAW_DONATION_COLUMNS
 from giftloom.sources.exports import read_export
 from giftloom.sources.tables import small_table
@@ -58,7 +58,7 @@ def test_any_value_survives_a_trip_through_csv(spark, tmp_path):
         empty="",
     )
     loaded = load_export(Build(spark, str(tmp_path)), "donations", read_export(spark, folder))
-    assert_same_rows(loaded, as_loaded(plain + quoted))
+    assert_same_rows(loaded.rows, as_loaded(plain + quoted))
 
 
 def test_damaged_files_are_refused_whole_and_reported(spark, tmp_path, caplog):
@@ -67,11 +67,12 @@ def test_damaged_files_are_refused_whole_and_reported(spark, tmp_path, caplog):
     data_dir = write_tables(tmp_path / "data", donation_exports=contents)
     build = Build(spark, str(tmp_path / "build"))
 
-    loaded = load_export(build, "donations", read_export(spark, f"{data_dir}/donation_exports.parquet"))
+    export = read_export(spark, f"{data_dir}/donation_exports.parquet")
 
-    assert loaded.count() == 1
+    assert load_export(build, "donations", export).rows.count() == 1
     error = "1 of 2 records are malformed, the first being record 2"
-    refusals = spark.read.parquet(build.refusals_path("donations"))
+    verdicts = spark.read.parquet(build.verdicts_path("donations"))
+    refusals = verdicts.filter("status = 'refused'").select("file_name", "error")
     assert_same_rows(refusals, [("part 1.csv", error), ("part 2.csv", error)])
     assert "Refused 2 damaged file(s)" in caplog.text
 
@@ -113,16 +114,39 @@ def test_reading_split_by_split_gives_the_same_records(tiny_splits, tmp_path):
     whole, split = read_export(tiny_splits, folder), read_export(tiny_splits, folder, 100)
     layout = partial(header_layout, columns=["b", "amount"])
 
-    assert whole.large_lines is None
-    assert split.large_lines.select("split_start").distinct().count() > 10
-    assert_same_rows(split.records(layout), whole.records(layout))
+    def records(export):
+        columns = ["file_name", "layout", "record_no", "record"]
+        return export.with_layout(layout).records().select(columns).dropna()
+
+    assert whole.split_files is None
+    assert split.split_files.lines.select("split_start").distinct().count() > 10
+    assert_same_rows(records(split), records(whole))
     assert_same_rows(split.headers(), whole.headers())
     assert whole.headers().count() == 5
 
 
+@pytest.mark.parametrize("by_header", [False, True], ids=["by_position", "by_header"])
+def test_screening_whole_files_agrees_with_judging_each_record(by_header, spark, tmp_path):
+    random = Random(4)
+    pieces = ["a,b\n"] * 4 + ['"x\n,",""\r\n', "\n", "\r\n", '"', '""', ",", "c"]
+    contents = {f"f{n}": "".join(random.choices(pieces, k=n % 9)) for n in range(300)}
+    folder = write_files(tmp_path / "export", **contents)
+    whole, split = (
+        ExportReader(read_export(spark, folder, limit), ["a", "b"], by_header)
+        for limit in (10**6, 0)
+    )
+
+    verdicts = whole.verdicts()
+    assert 50 < verdicts.filter("status = 'refused'").count() < 250
+    assert_same_rows(verdicts.drop("was_split"), split.verdicts().drop("was_split"))
+    assert_same_rows(whole.rows(verdicts), split.rows(split.verdicts()))
+    assert_same_rows(whole.malformed_records(), split.malformed_records())
+
+
 def test_a_large_file_in_a_table_is_dealt_out(cluster_like):
     count = 20 * ITEMS_PER_CHUNK
     files = small_table(cluster_like, [("big", "x\n" * count)], "file_name string, content string")
-    records = explode_files(files, ["file_name"], split_records(F.col("content")), large_bytes=100)
+    files = files.withColumn("size_bytes", F.length("content"))
+    records = explode_files(files, "file_name", split_records(F.col("content")), large_bytes=100)
     sizes = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == count and max(sizes) < count / 2

@@ -17,7 +17,7 @@ from tests.helpers import assert_same_rows
 from tests.made_up import write_tables
 
 
-def crash(*_):
+def crash(*_, **__):
     raise InterruptedError
 
 
@@ -25,7 +25,7 @@ def test_keyed_table_overlays_and_compacts(spark, tmp_path):
     def rows(*pairs):
         return small_table(spark, pairs, "name string, size int")
 
-    table = KeyedTable(spark, str(tmp_path), ["name"], compact_after=3)
+    table = KeyedTable(spark, str(tmp_path), "name string, size int", ["name"], compact_after=3)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows(("a", 1), ("b", 1), (None, 1)), 0)
@@ -37,14 +37,14 @@ def test_keyed_table_overlays_and_compacts(spark, tmp_path):
     table.upsert(rows(("a", 4)), 3)
     assert all("snapshot-00000003" in path for path in table.read().inputFiles())
     assert_same_rows(table.read(), [("a", 4), (None, 2), ("c", 3)])
-    assert_same_rows(table.read(before=2), [("a", 2), (None, 2), ("b", 1)])
+    assert_same_rows(table.read_before(2), [("a", 2), (None, 2), ("b", 1)])
 
 
 def test_a_half_written_version_is_invisible(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.replace(spark.range(2), 0)
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "snapshot-00000001"))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(5).write.options(**unmarked).parquet(str(tmp_path / "snapshot-00000001"))
     assert table.read().count() == 2 and table.next_version() == 1
 
 
@@ -84,20 +84,23 @@ def test_fundraiser_tables_agree_after_a_stopped_merge(spark, tmp_path, monkeypa
 
 def test_a_stopped_bridge_update_can_be_rerun_and_repeated(spark, tmp_path, monkeypatch):
     def lists(*pairs):
-        return small_table(spark, pairs, "source_file string, content binary")
+        rows = [(name, len(content), content) for name, content in pairs]
+        return small_table(spark, rows, "source_file string, size_bytes long, content binary")
 
     store = BridgeStore(spark, str(tmp_path))
-    first = lists(("all_A_fund_ids", b"1\n2"), ("all_A_fund_ids.csv", b"2"), ("all_B_fund_ids", b"3"))
+    first = lists(
+        ("all_A_fund_ids", b"1\n2"), ("all_A_fund_ids.csv", b"2"), ("all_B_fund_ids", b"3")
+    )
     store.rebuild(listed_ids(list_lines(first)))
     later = lists(("all_A_fund_ids", b""), ("all_C_fund_ids", b"4"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store.links, "swap", crash)
-        store.apply(later, store.links.next_version())
+        patch.setattr(store.table, "upsert", crash)
+        store.apply(later, store.table.next_version())
 
     for _ in range(2):
-        store.apply(later, store.links.next_version())
+        store.apply(later, store.table.next_version())
         assert_same_rows(
-            store.links.read().select("fund_id", "source_files"),
+            store.read().select("fund_id", "source_files"),
             [("2", "all_A_fund_ids.csv"), ("3", "all_B_fund_ids"), ("4", "all_C_fund_ids")],
         )
 

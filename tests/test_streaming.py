@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 
-from giftloom.jobs.bridge import BridgeStore
 from giftloom.schemas import DONATION_HEADER, INDEX
 from giftloom.sources.folders import watch_csv_folder
 from giftloom.sources.tables import small_table
-from giftloom.sources.versioned import AppendTable, KeyedTable
-from giftloom.streaming import bursts, donations, fundraisers, ingest
+from giftloom.streaming.bursts import BurstTracker
+from giftloom.streaming.donations import DailyTotals, DistinctDonations, stream_daily_fund_totals
+from giftloom.streaming.fundraisers import LiveBridge, LiveDimension
+from giftloom.streaming.ingest import ExportIngest
 from giftloom.streaming.matching import DonationMatcher
 from giftloom.streaming.quality import QualityMonitor
 from giftloom.streaming.replay import start
@@ -26,7 +27,7 @@ from tests.made_up import TABLE_SCHEMAS, csv_text, list_file
 
 
 class Rig:
-    """Runs a job batch by batch. Each batch first fails after all its writes, and is then retried."""
+    """Runs a job batch by batch. Each first fails after all its writes, and is then retried."""
 
     def __init__(self, spark, folder, job, *tables):
         self.spark, self.folder, self.job, self.tables = spark, folder, job, tables
@@ -39,7 +40,8 @@ class Rig:
             name = f"{len(list(inbox.iterdir()))}.parquet"
             pq.write_table(pa.Table.from_pylist(rows, TABLE_SCHEMAS[table]), inbox / name)
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(DataStreamWriter, "foreachBatch", self._failing(DataStreamWriter.foreachBatch))
+            failing = self._failing(DataStreamWriter.foreachBatch)
+            patch.setattr(DataStreamWriter, "foreachBatch", failing)
             with pytest.raises(StreamingQueryException, match="lost before the commit"):
                 self._run()
         self._run()
@@ -67,8 +69,8 @@ def gift(time="10:00:00", **values):
 
 
 def test_a_late_gift_joins_two_bursts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "out"), bursts.BURST_KEY)
-    rig = Rig(spark, tmp_path, partial(bursts.track_bursts, bursts=table), "raw_donations")
+    job = BurstTracker(spark, str(tmp_path / "out"))
+    rig, table = Rig(spark, tmp_path, job.follow, "raw_donations"), job.table
 
     rig.feed(raw_donations=[gift("10:00:00", amount="1"), gift("11:00:00"), gift("11:30:01")])
     assert table.read().count() == 3
@@ -80,18 +82,19 @@ def test_a_late_gift_joins_two_bursts(spark, tmp_path):
 
 
 def test_copies_are_recognized_across_batches_and_spellings(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "out"))
-    rig = Rig(spark, tmp_path, partial(donations.append_new_donations, distinct=table), "raw_donations")
+    job = DistinctDonations(spark, str(tmp_path / "out"))
+    rig, table = Rig(spark, tmp_path, job.follow, "raw_donations"), job.table
 
     rig.feed(raw_donations=[gift(amount="nan"), gift(amount="0"), gift(amount="0"), {}])
-    rig.feed(raw_donations=[gift(amount="NaN", fund_id="7.0"), gift(amount="-0.0"), {}, gift(amount="1")])
+    copies = [gift(amount="NaN", fund_id="7.0"), gift(amount="-0.0"), {}]
+    rig.feed(raw_donations=[*copies, gift(amount="1")])
 
     assert [table.read_versions([batch]).count() for batch in table.versions()] == [3, 1]
 
 
 def test_a_retried_batch_is_not_added_to_the_totals_twice(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "out"), donations.DAILY_KEY)
-    rig = Rig(spark, tmp_path, partial(donations.track_daily_totals, totals=table), "raw_donations")
+    job = DailyTotals(spark, str(tmp_path / "out"))
+    rig, table = Rig(spark, tmp_path, job.follow, "raw_donations"), job.table
 
     rig.feed(raw_donations=[gift(amount="5", currencycode=None)])
     rig.feed(raw_donations=[gift(amount="-2", currencycode="nan")])
@@ -103,9 +106,8 @@ def test_only_an_earlier_scrape_replaces_the_stored_one(spark, tmp_path):
     def scrape(fund_id, index):
         return {"fund_id": fund_id, INDEX: index, "tag": f"row {index}"}
 
-    table = KeyedTable(spark, str(tmp_path / "out"), ["fund_id"])
-    job = partial(fundraisers.track_first_scrapes, dimension=table)
-    rig = Rig(spark, tmp_path, job, "raw_fundraisers")
+    job = LiveDimension(spark, str(tmp_path / "out"))
+    rig, table = Rig(spark, tmp_path, job.follow, "raw_fundraisers"), job.table
 
     rig.feed(raw_fundraisers=[scrape("1", "10"), scrape("2", "10")])
     rig.feed(raw_fundraisers=[scrape("1.0", "9"), scrape("2", "11"), scrape("2", "x")])
@@ -114,21 +116,20 @@ def test_only_an_earlier_scrape_replaces_the_stored_one(spark, tmp_path):
 
 
 def test_the_highest_delivery_of_a_list_stays_in_force(spark, tmp_path):
-    landed = KeyedTable(spark, str(tmp_path / "landed"), ["source_file"])
-    bridge = BridgeStore(spark, str(tmp_path / "out"))
-    job = partial(fundraisers.track_lists, landed=landed, bridge=bridge)
-    rig = Rig(spark, tmp_path, job, "event_list_files")
+    job = LiveBridge(spark, str(tmp_path / "out"))
+    rig = Rig(spark, tmp_path, job.follow, "event_list_files")
+    list_a, list_b = partial(list_file, "all_A_fund_ids"), partial(list_file, "all_B_fund_ids")
 
-    rig.feed(event_list_files=[list_file("all_A_fund_ids", 2, b"1"), list_file("all_B_fund_ids", 2, b"2")])
-    assert bridge.links.read().count() == 2
-    rig.feed(event_list_files=[list_file("all_A_fund_ids", 1, b"9"), list_file("all_B_fund_ids", 3, b"")])
+    rig.feed(event_list_files=[list_a(2, b"1"), list_b(2, b"2")])
+    assert job.bridge.read().count() == 2
+    rig.feed(event_list_files=[list_a(1, b"9"), list_b(3, b"")])
 
-    assert_same_rows(bridge.links.read(), [("A", "A", "1", "all_A_fund_ids")])
+    assert_same_rows(job.bridge.read(), [("A", "A", "1", "all_A_fund_ids")])
 
 
 def test_donations_wait_for_their_fundraiser_and_are_released_once(spark, tmp_path):
     matcher = DonationMatcher(spark, str(tmp_path / "out"))
-    rig = Rig(spark, tmp_path, matcher.match, "raw_donations", "raw_fundraisers")
+    rig = Rig(spark, tmp_path, matcher.follow, "raw_donations", "raw_fundraisers")
 
     def statuses():
         return sorted(row.status for row in matcher.statuses().collect())
@@ -142,7 +143,7 @@ def test_donations_wait_for_their_fundraiser_and_are_released_once(spark, tmp_pa
 
 def test_an_orphan_fund_counts_once_over_the_whole_stream(spark, tmp_path):
     monitor = QualityMonitor(str(tmp_path / "out"), small_table(spark, [["7"]], "fund_id string"))
-    rig = Rig(spark, tmp_path, monitor.watch, "raw_donations")
+    rig = Rig(spark, tmp_path, monitor.follow, "raw_donations")
 
     rig.feed(raw_donations=[gift(amount="nan"), gift(fund_id="8")])
     rig.feed(raw_donations=[gift(fund_id="8.0"), {}])
@@ -157,21 +158,24 @@ def test_an_orphan_fund_counts_once_over_the_whole_stream(spark, tmp_path):
 
 
 def test_real_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
-    facts, refusals = (AppendTable(spark, str(tmp_path / name)) for name in ("facts", "refusals"))
+    job = ExportIngest(spark, str(tmp_path / "out"))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     sound = csv_text(DONATION_HEADER, [gift(amount="5")])
 
     for name, content in (("first day.csv", sound), ("cut short.csv", sound + "1,2")):
         (inbox / name).write_text(content)
-        writer = ingest.ingest_exports(watch_csv_folder(spark, str(inbox)), facts, refusals)
-        start(spark, writer.trigger(availableNow=True), str(tmp_path / "progress")).awaitTermination()
+        writer = job.follow(watch_csv_folder(spark, str(inbox))).trigger(availableNow=True)
+        start(spark, writer, str(tmp_path / "progress")).awaitTermination()
 
-    assert_same_rows(facts.read().select("file_name", "amount"), [("first day.csv", 5.0)])
-    assert_same_rows(refusals.read().select("file_name"), [("cut short.csv",)])
+    assert_same_rows(job.facts.read().select("file_name", "amount"), [("first day.csv", 5.0)])
+    assert_same_rows(
+        job.verdicts.read().select("file_name", "status", "row_count"),
+        [("first day.csv", "loaded", 1), ("cut short.csv", "refused", 0)],
+    )
 
 
 def test_a_folder_cannot_be_replayed_into_twice(spark, odd_dir, tmp_path):
     (tmp_path / "stream_progress").mkdir()
     with pytest.raises(FileExistsError):
-        donations.stream_daily_fund_totals(spark, odd_dir, str(tmp_path))
+        stream_daily_fund_totals(spark, odd_dir, str(tmp_path))
