@@ -41,10 +41,10 @@ def nearest_controls(fundraisers: DataFrame, links: DataFrame) -> DataFrame:
         F.datediff(nearest["date_created"], launch).alias("day_gap"),
     )
     matched = join_skewed(funds.filter("in_event"), matches, cell, "left")
-    return matched.select("fund_id", "control_fund_id", "day_gap")
+    return matched.select("fund_id", *STRATUM, "control_fund_id", "day_gap")
 
 
 def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each event fundraiser with the most comparable ordinary one."""
     data = Dataset(spark, data_dir)
-    return nearest_controls(data.fundraisers, data.links)
+    return nearest_controls(data.fundraisers, data.links).drop(*STRATUM)

@@ -1,21 +1,17 @@
-"""Donors over time, and an extract in which they cannot be identified."""
+"""Donors with a profile: what each has given, and whether they come back."""
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftloom.functions.dates import month_number
+from giftloom.functions.money import sum_or_zero, usd_amount
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
-from giftloom.plans.membership import event_funds
-from giftloom.sources.tables import small_table
-from giftloom.sources.workspace import publish
-
-SECRET_VARIABLE = "GIFTLOOM_EXTRACT_SECRET"
+from giftloom.plans.membership import event_funds, per_event
+from giftloom.schemas import LINK_KEY
+from giftloom.sources.workspace import materialize, publish
 
 
 def cohort_retention(donations: DataFrame, links: DataFrame) -> DataFrame:
@@ -48,29 +44,30 @@ def cohort_retention(donations: DataFrame, links: DataFrame) -> DataFrame:
     return sized.withColumn("retention", F.col("active_donors") / F.col("cohort_size"))
 
 
-def keyed_hash(spark: SparkSession, text: Column, secret: str) -> Column:
-    """The HMAC-SHA-256 of a text, in hex.
-
-    The key enters as data rather than as a literal, which keeps it out of plans and event logs.
-    """
-    if not secret:
-        raise ValueError(f"Pseudonyms need a secret: pass one or set {SECRET_VARIABLE}")
-    key, block_size = secret.encode(), hashlib.sha256().block_size
-    if len(key) > block_size:
-        key = hashlib.sha256(key).digest()
-    pads = [bytes(byte ^ mask for byte in key.ljust(block_size, b"\0")) for mask in (0x36, 0x5C)]
-    inner, outer = (small_table(spark, [[pad]], "pad binary").scalar() for pad in pads)
-    digest = F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))
-    return F.sha2(F.concat(outer, digest), 256)
-
-
-def pseudonymize(donations: DataFrame, secret: str) -> DataFrame:
-    """Donations without identifying columns. Only gifts known to be open get a ``donor_key``."""
-    pseudonym = keyed_hash(donations.sparkSession, F.col("profile_url"), secret)
-    return donations.select(
-        "donation_id", "fund_id", "amount", "currencycode", "donation_date", "is_anonymous",
-        F.when(~F.col("is_anonymous"), pseudonym).alias("donor_key"),
+def summarize_donors(keyed_donations: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per donor profile, with its gifts, fundraisers, events and dollars."""
+    donor_funds = materialize(
+        keyed_donations.dropna(subset=["profile_url"]).groupBy("profile_url", "fund_id").agg(
+            F.count("*").alias("gifts"),
+            F.sum(usd_amount()).alias("usd"),
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+        )
     )
+    links = materialize(links.select(*LINK_KEY))
+    flagged = join_skewed(donor_funds, event_funds(links), ["fund_id"], "left")
+    totals = flagged.groupBy("profile_url").agg(
+        F.sum("gifts").alias("donation_count"),
+        F.count("fund_id").alias("fund_count"),
+        sum_or_zero("usd").alias("usd_total"),
+        F.min("first_at").alias("first_donation_at"),
+        F.max("last_at").alias("last_donation_at"),
+        sum_or_zero(F.when(F.col("in_event"), F.col("gifts"))).alias("event_donation_count"),
+    )
+    events = per_event(donor_funds, links).groupBy("profile_url").agg(
+        F.count_distinct("event_id").alias("event_count")
+    )
+    return totals.join(events, "profile_url", "left").fillna({"event_count": 0})
 
 
 def donor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +76,7 @@ def donor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(data.donations, data.links)
 
 
-def shareable_donation_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, secret: str | None = None
-) -> DataFrame:
-    """Store donations for other researchers, without names, profiles or checkout ids.
-
-    The secret behind the pseudonyms comes from ``GIFTLOOM_EXTRACT_SECRET`` unless it is passed.
-    """
-    secret = secret or os.environ.get(SECRET_VARIABLE, "")
-    extract = pseudonymize(Dataset(spark, data_dir).keyed_donations, secret)
-    return publish(extract, out_dir, "shareable_donation_extract")
+def donor_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the cross-section of donors, to tell one-off givers from those who follow disasters."""
+    data = Dataset(spark, data_dir)
+    return publish(summarize_donors(data.keyed_donations, data.links), out_dir, "donor_mart")

@@ -1,9 +1,8 @@
-"""Audits of the donations: missing values, orphans, repeated keys, time zones and odd amounts."""
+"""Audits of the donations: orphans, repeated keys and payments, time zones and odd amounts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,32 +10,18 @@ from pyspark.sql import functions as F
 from giftloom.functions.dates import date_in_zone
 from giftloom.functions.money import is_finite, is_finite_positive
 from giftloom.operators.quantiles import permille, rank_values
+from giftloom.operators.ranking import first_per_key
 from giftloom.operators.skew import join_skewed
-from giftloom.plans.checks import REQUIRED_DONATION_COLUMNS, without_fundraiser
-from giftloom.plans.curated import cleaned
+from giftloom.plans.checks import key_counts, without_fundraiser
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_in_event
-from giftloom.schemas import INDEX
-from giftloom.session import run_together
-from giftloom.sources.workspace import materialize, output_folder, publish
+from giftloom.sources.workspace import materialize
 
 COMPARED_ZONES = ("UTC", "America/New_York", "America/Chicago", "America/Los_Angeles")
 
 
-def repair_queue(raw: DataFrame) -> DataFrame:
-    """The raw values of the donations that cleaning leaves without a fundraiser, amount or time."""
-    missing = {f"missing_{name}": cleaned(name).isNull() for name in REQUIRED_DONATION_COLUMNS}
-    flagged = raw.select(
-        F.col(INDEX).alias("raw_index"),
-        cleaned("donation_id").alias("donation_id"),
-        *(F.col(name).alias(f"raw_{name}") for name in REQUIRED_DONATION_COLUMNS),
-        *(flag.alias(name) for name, flag in missing.items()),
-    )
-    return flagged.filter(F.greatest(*missing))
-
-
 def unscraped_funds(donations: DataFrame, fundraisers: DataFrame, links: DataFrame) -> DataFrame:
-    """The funded ids that the dimension lacks, with their activity and whether an event lists them."""
+    """The funded ids that the dimension lacks, their activity and whether an event lists them."""
     activity = donations.groupBy("fund_id").agg(
         F.count("*").alias("donation_count"),
         F.min("donation_date").alias("first_donation_date"),
@@ -62,6 +47,30 @@ def repeated_keys(
     )
 
 
+def double_submits(keyed_donations: DataFrame) -> DataFrame:
+    """The donations that repeat an earlier one's checkout, fundraiser and amount.
+
+    A checkout id of zero is a placeholder that unrelated gifts share, so it links nothing.
+    """
+    payment = ["checkout_id", "fund_id", "amount"]
+    columns = ["donation_id", *payment, "currencycode"]
+    gifts = (
+        materialize(keyed_donations.select(*columns, "created_at"))
+        .dropna(subset=["fund_id", "created_at"])
+        .filter(F.col("checkout_id").rlike("[^0.]") & is_finite(F.col("amount")))
+    )
+    payments = gifts.groupBy(*payment).agg(
+        F.min(F.struct("created_at", "donation_id")).alias("original"), F.count("*").alias("copies")
+    )
+    repeats = join_skewed(gifts, materialize(payments.filter("copies > 1")), payment)
+    delay = F.unix_seconds("created_at") - F.unix_seconds("original.created_at")
+    return repeats.filter("donation_id != original.donation_id").select(
+        *columns,
+        F.col("original.donation_id").alias("original_donation_id"),
+        delay.alias("seconds_later"),
+    )
+
+
 def daily_counts_by_zone(donations: DataFrame, zones: Sequence[str] = COMPARED_ZONES) -> DataFrame:
     """Donations per local date in each zone, and how many of them have another date in UTC."""
     instant = F.col("created_at")
@@ -99,20 +108,6 @@ def flag_amounts(donations: DataFrame, cutoff_permille: int = 999) -> DataFrame:
     )
 
 
-def incomplete_donations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Store complete and incomplete donations apart, and return the incomplete ones for repair."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
-    is_complete = F.least(*map(F.isnotnull, REQUIRED_DONATION_COLUMNS))
-    tables = {
-        "incomplete_donations": repair_queue(data.raw_donations),
-        "complete_donations": data.donations.filter(is_complete),
-    }
-    writes = {name: partial(publish, rows, folder, name) for name, rows in tables.items()}
-    return run_together(spark, writes)["incomplete_donations"]
-
-
 def orphan_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fundraisers that have donations but no page, as a work list for the scraper."""
     data = Dataset(spark, data_dir)
@@ -124,6 +119,11 @@ def duplicate_donation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(Dataset(spark, data_dir).donations)
 
 
+def double_submitted_donations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find payments recorded twice under different ids, which deduplication by id cannot see."""
+    return double_submits(Dataset(spark, data_dir).keyed_donations)
+
+
 def donation_dates_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far daily counts depend on the time zone in which donations are dated."""
     return daily_counts_by_zone(Dataset(spark, data_dir).donations)

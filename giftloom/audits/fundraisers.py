@@ -18,20 +18,25 @@ from giftloom.schemas import DIMENSION_COLUMNS, INDEX, PAGE_COLUMNS
 TRACKED_COLUMNS = ("n_donors", "progress", "goal")
 
 
+def _distinguishable_scrapes(raw: DataFrame) -> DataFrame:
+    """The scrapes with a ``row_id``, which lets even identical copies be split over tasks.
+
+    The ids are given in the scan, before any shuffle, so a retried task gives the same ones.
+    """
+    return fundraiser_scrapes(raw).withColumn("row_id", F.monotonically_increasing_id())
+
+
 def _in_scrape_order(scrapes: DataFrame, columns: tuple[str, ...]) -> Sequences:
-    """Each fundraiser's rows in winning order. Row ids let even identical copies be split up."""
-    rows = scrapes.select(
-        "fund_id", "source_index", *columns, F.monotonically_increasing_id().alias("row_id")
-    )
+    rows = scrapes.select("fund_id", "source_index", *columns, "row_id")
     return Sequences.of(rows, ["fund_id"], [*scrape_order(columns), "row_id"])
 
 
 def dropped_scrapes(raw: DataFrame) -> DataFrame:
     """The raw rows that curation drops, and the columns in which each differs from the row kept."""
-    scrapes = fundraiser_scrapes(raw)
-    repeated = key_counts(scrapes, ["fund_id"]).filter("row_count > 1")
-    rivals = join_skewed(scrapes, repeated, ["fund_id"], "left_semi")
-    numbered = _in_scrape_order(rivals, PAGE_COLUMNS).sums(before={"earlier": F.lit(1)}).rows.select(
+    repeated = key_counts(fundraiser_scrapes(raw), ["fund_id"]).filter("row_count > 1")
+    rivals = join_skewed(_distinguishable_scrapes(raw), repeated, ["fund_id"], "left_semi")
+    ordered = _in_scrape_order(rivals, PAGE_COLUMNS).sums(before={"earlier": F.lit(1)})
+    numbered = ordered.rows.select(
         "fund_id",
         "source_index",
         (F.col("earlier") + 1).alias("copy_no"),
@@ -59,7 +64,7 @@ def page_versions(raw: DataFrame) -> DataFrame:
     figures = F.struct(*cleaned_columns(TRACKED_COLUMNS))
     starts_version = F.col("is_new").cast("long")
     scrapes = (
-        _in_scrape_order(fundraiser_scrapes(raw), DIMENSION_COLUMNS)
+        _in_scrape_order(_distinguishable_scrapes(raw), DIMENSION_COLUMNS)
         .look_back(1, lambda window: {"is_new": ~figures.eqNullSafe(F.lag(figures).over(window))})
         .sums(
             before={"earlier_versions": starts_version},

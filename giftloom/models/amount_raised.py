@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from giftloom.functions.money import usd_amount
-from giftloom.models.features import PAGE_FEATURES, with_page_features
-from giftloom.operators.least_squares import ordinary_least_squares
+from giftloom.models.features import PAGE_FEATURES, log_raised, with_page_features
+from giftloom.operators.least_squares import COEFFICIENT_SCHEMA, ordinary_least_squares
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.tables import small_table
 from giftloom.sources.workspace import materialize
 
-COEFFICIENT_SCHEMA = "term string, estimate double, std_error double, observations long"
-
 
 def regress_amount_raised(donations: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
     """Regress the log of dollars raised on the log goal, the log story length and being listed."""
-    raised = donations.groupBy("fund_id").agg(F.sum(usd_amount()).alias("usd_total"))
-    log_raised = F.log1p(F.greatest("usd_total", F.lit(0.0))).alias("log_raised")
-    sample = with_page_features(pages, links).join(raised, "fund_id", "left")
-    design = materialize(sample.select(log_raised, *PAGE_FEATURES))
+    sample = with_page_features(pages, links).join(log_raised(donations), "fund_id", "left")
+    design = materialize(sample.select("log_raised", *PAGE_FEATURES).fillna({"log_raised": 0}))
     coefficients = ordinary_least_squares(design, "log_raised", PAGE_FEATURES)
     return small_table(donations.sparkSession, coefficients, COEFFICIENT_SCHEMA)
 

@@ -1,4 +1,4 @@
-"""What the models may know about a fundraiser before any money comes in."""
+"""The features, outcomes and vocabularies that the models share."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftloom.functions.money import is_finite_positive
+from giftloom.functions.money import is_finite_positive, usd_amount
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.membership import with_in_event
 
@@ -25,6 +25,12 @@ def with_page_features(pages: DataFrame, links: DataFrame) -> DataFrame:
     return with_in_event(described, links).withColumn("in_event", F.col("in_event").cast("double"))
 
 
+def log_raised(donations: DataFrame) -> DataFrame:
+    """Each funded id's ``log_raised``: ln(1 + dollars), a negative total counting as none."""
+    total = F.greatest(F.sum(usd_amount()), F.lit(0.0))
+    return donations.groupBy("fund_id").agg(F.log1p(total).alias("log_raised"))
+
+
 def is_held_out() -> Column:
     """The fifth of fundraisers, those whose id ends in 0 or 1, that is kept for testing models."""
     return F.right("fund_id", F.lit(1)).isin("0", "1")

@@ -1,7 +1,7 @@
 """Whether giving slows once a goal is met, with fixed effects for each fundraiser and each age.
 
-Fundraiser effects are swept out by subtracting each fundraiser's means. The few age effects are then
-solved for directly, from one row of sums per age, so nothing is iterated and no dummy is built.
+Fundraiser effects are swept out by subtracting each fundraiser's means. The few age effects are
+then solved for directly, from one row of sums per age, so nothing is iterated and no dummy built.
 """
 
 from __future__ import annotations
@@ -12,18 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftloom.analysis.panels import day_panel
+from giftloom.operators.least_squares import clustered_slope
 from giftloom.plans.dataset import Dataset
-from giftloom.sources.tables import small_table
 from giftloom.sources.workspace import materialize
 
 # All days from this age on share one effect.
 LAST_AGE = 30
 
-# The regressor counts as fully explained if the effects leave less than this share of its variation.
-UNEXPLAINED_TOLERANCE = 1e-10
-
-RESULT_SCHEMA = "term string, estimate double, std_error double, observations long, fund_count long"
-
 
 def _fund_sum(value: Column) -> Column:
     return F.sum(value).over(Window.partitionBy("fund_id"))
@@ -63,9 +58,8 @@ def _sums_by_age(cells: DataFrame) -> pd.DataFrame:
         F.sum(days * days_at_age / fund_days).alias("with_itself"),
         F.sum(days * F.col("x")).alias("x"),
         F.sum(days * F.col("y")).alias("y"),
-        F.sum(days * F.col("x") ** 2).alias("xx"),
     )
-    return pd.DataFrame(sorted(sums.collect()), columns=sums.columns)
+    return pd.DataFrame(sorted(sums.collect()), columns=sums.columns, dtype=float)
 
 
 def _age_effects(sums: pd.DataFrame) -> np.ndarray:
@@ -82,33 +76,23 @@ def _age_effects(sums: pd.DataFrame) -> np.ndarray:
     return effects.T
 
 
-def _slope(cells: DataFrame, sums: pd.DataFrame) -> tuple[float | None, float | None]:
-    """The coefficient and its standard error clustered by fundraiser, if the data identify them."""
-    variation = sums["xx"].sum()
-    if not variation:
-        return None, None
-    purged = cells.withColumns({
-        name: F.col(name) - _demeaned(F.lit(effects.tolist())[F.col("age")])
-        for name, effects in zip("xy", _age_effects(sums), strict=True)
-    })
-    funds = purged.groupBy("fund_id").agg(
-        F.expr("sum(days * x * x)").alias("xx"), F.expr("sum(days * x * y)").alias("xy")
-    )
-    xx, xy = funds.agg(F.sum("xx"), F.sum("xy")).first()
-    if xx <= UNEXPLAINED_TOLERANCE * variation:
-        return None, None
-    slope = xy / xx
-    squared_scores = funds.agg(F.sum((F.col("xy") - slope * F.col("xx")) ** 2)).first()[0]
-    return slope, squared_scores**0.5 / xx
-
-
 def goal_met_effect(panel: DataFrame) -> DataFrame:
     """Regress the log of daily gifts on having met the goal, over a fundraiser-by-day panel."""
     cells = materialize(_cells(panel))
-    sums = _sums_by_age(cells)
-    observations, fund_count = int(sums["days"].sum()), int(sums["days"].head(1).sum())
-    row = ("goal_met_before", *_slope(cells, sums), observations, fund_count)
-    return small_table(panel.sparkSession, [row], RESULT_SCHEMA)
+    fitted = [
+        _demeaned(F.lit(effects.tolist()).cast("array<double>")[F.col("age")])
+        for effects in _age_effects(_sums_by_age(cells))
+    ]
+    purged = cells.withColumns(
+        {f"{name}_left": F.col(name) - fit for name, fit in zip("xy", fitted, strict=True)}
+    )
+    funds = purged.groupBy("fund_id").agg(
+        F.sum("days").alias("observations"),
+        F.expr("sum(days * x * x)").alias("variation"),
+        F.expr("sum(days * x_left * x_left)").alias("xx"),
+        F.expr("sum(days * x_left * y_left)").alias("xy"),
+    )
+    return clustered_slope(funds, "goal_met_before", "fund_count")
 
 
 def panel_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from giftloom.functions.money import sum_or_zero
+from giftloom.sources.tables import measured, small_table
+from giftloom.sources.workspace import materialize
+
+COEFFICIENT_SCHEMA = "term string, estimate double, std_error double, observations long"
+
+# A regressor counts as fully explained if effects leave less than this share of its variation.
+UNEXPLAINED_TOLERANCE = 1e-10
+
 # A relative spread or an eigenvalue of the correlation matrix below this is rounding noise.
 COLLINEARITY_TOLERANCE = 1e-11
 
@@ -60,6 +69,25 @@ def ordinary_least_squares(
     ]
 
 
+def clustered_slope(clusters: DataFrame, term: str, cluster_count: str) -> DataFrame:
+    """One row with a single regressor's coefficient and its cluster-robust standard error.
+
+    Each row of ``clusters`` has its ``observations``, the sums of products ``xx`` and ``xy`` once
+    any fixed effects are removed, and the regressor's ``variation`` before that. The numbers are
+    null if the effects explain the regressor fully. There is no small-sample correction.
+    """
+    sums = {name: sum_or_zero(name) for name in ("observations", "variation", "xx", "xy")}
+    clusters, observation = measured(clusters, clusters=F.count("*"), **sums)
+    stored, total = materialize(clusters), observation.get
+    slope = std_error = None
+    if total["xx"] > UNEXPLAINED_TOLERANCE * total["variation"]:
+        slope = total["xy"] / total["xx"]
+        squared_scores = stored.agg(F.sum((F.col("xy") - slope * F.col("xx")) ** 2)).first()[0]
+        std_error = squared_scores**0.5 / total["xx"]
+    row = (term, slope, std_error, total["observations"], total["clusters"])
+    return small_table(stored.sparkSession, [row], f"{COEFFICIENT_SCHEMA}, {cluster_count} long")
+
+
 def _sum_of_products(left: str, right: str) -> Column:
     return F.sum(F.col(left) * F.col(right))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,6 +41,18 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
+class _Running(NamedTuple):
+    """An aggregate over a frame, and how its value from other slices joins that within a slice."""
+
+    aggregate: Callable[[Column], Column]
+    value: Column
+    frame: Callable[[WindowSpec], WindowSpec]
+    combine: Callable[[Column, Column], Column]
+
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        return self.aggregate(value).over(self.frame(window))
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows in ordered groups, cut into slices. Each method adds columns; ``rows`` ends a chain."""
@@ -68,25 +81,15 @@ class Sequences:
         self, before: Mapping[str, Column], overall: Mapping[str, Column] | None = None
     ) -> Sequences:
         """Add sums over the group's earlier rows, 0 for its first, and over the whole group."""
-        values = {**before, **(overall or {})}
-        frames = {name: _earlier if name in before else _whole for name in values}
+        overall = overall or {}
+        return self._accumulate({
+            **{name: _Running(F.sum, value, _earlier, _add) for name, value in before.items()},
+            **{name: _Running(F.sum, value, _whole, F.coalesce) for name, value in overall.items()},
+        })
 
-        per_slice = self.sliced.groupBy(_SLICE).agg(
-            *(F.sum(value).alias(name) for name, value in values.items())
-        )
-        across = _across_slices()
-        carried = [F.sum(name).over(frames[name](across)).alias(name) for name in values]
-        is_cut = F.count("*").over(_whole(across)) > 1
-        carries = per_slice.select(_SLICE, F.when(is_cut, F.struct(*carried)).alias("_carry"))
-
-        within = _within_slice()
-        local = {name: F.sum(value).over(frames[name](within)) for name, value in values.items()}
-        final = {
-            name: (_add if name in before else F.coalesce)(F.col("_carry")[name], F.col(name))
-            for name in values
-        }
-        joined = self.sliced.withColumns(local).join(carries.dropna(), _SLICE, "left")
-        return Sequences(joined.withColumns(final).drop("_carry"))
+    def max_before(self, name: str, value: Column) -> Sequences:
+        """Add the greatest value among the group's earlier rows, null for its first."""
+        return self._accumulate({name: _Running(F.max, value, _earlier, F.greatest)})
 
     def look_back(
         self, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -112,3 +115,20 @@ class Sequences:
         padded = self.sliced.unionByName(lent, allowMissingColumns=True)
         computed = padded.withColumns(dict(columns(_within_slice())))
         return Sequences(computed.filter(F.isnull("_lent")).drop("_lent"))
+
+    def _accumulate(self, totals: Mapping[str, _Running]) -> Sequences:
+        per_slice = self.sliced.groupBy(_SLICE).agg(
+            *(total.aggregate(total.value).alias(name) for name, total in totals.items())
+        )
+        across, within = _across_slices(), _within_slice()
+        carried = [total.over(F.col(name), across).alias(name) for name, total in totals.items()]
+        is_cut = F.count("*").over(_whole(across)) > 1
+        carries = per_slice.select(_SLICE, F.when(is_cut, F.struct(*carried)).alias("_carry"))
+
+        local = {name: total.over(total.value, within) for name, total in totals.items()}
+        final = {
+            name: total.combine(F.col("_carry")[name], F.col(name))
+            for name, total in totals.items()
+        }
+        joined = self.sliced.withColumns(local).join(carries.dropna(), _SLICE, "left")
+        return Sequences(joined.withColumns(final).drop("_carry"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Hashable, Iterable, Sequence
 
 import numpy as np
+import pandas as pd
 
 
 def components(edges: Iterable[tuple[Hashable, Hashable]]) -> list[frozenset]:
@@ -37,3 +38,12 @@ def area_under_roc(labels: Sequence[bool], scores: Sequence[float]) -> float:
 
 def residuals(design: np.ndarray, values: np.ndarray) -> np.ndarray:
     return values - design @ np.linalg.lstsq(design, values)[0]
+
+
+def within_slope(x: pd.Series, y: pd.Series, effects: Sequence[pd.Series]) -> tuple:
+    """A slope beside dummies, its error clustered by the first effect, the rows and clusters."""
+    design = np.hstack([pd.get_dummies(effect) for effect in effects]).astype(float)
+    x, y = (residuals(design, values.to_numpy(float)) for values in (x, y))
+    slope = x @ y / (x @ x)
+    scores = pd.Series(x * (y - slope * x)).groupby(effects[0].to_numpy()).sum()
+    return float(slope), float(np.sqrt(scores @ scores) / (x @ x)), len(x), len(scores)

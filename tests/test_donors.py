@@ -7,7 +7,7 @@ import hmac
 import pytest
 from pyspark.sql import functions as F
 
-from giftloom.analysis.donors import SECRET_VARIABLE, pseudonymize, shareable_donation_extract
+from giftloom.analysis.sharing import SECRET_VARIABLE, pseudonymize, shareable_donation_extract
 from giftloom.functions.names import name_key, name_parts
 from giftloom.models.identity import donor_identity_resolution, resolve_donors
 from giftloom.plans.dataset import Dataset

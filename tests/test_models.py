@@ -15,11 +15,12 @@ from giftloom.models.amount_raised import amount_raised_regression
 from giftloom.models.features import is_held_out
 from giftloom.models.fixed_effects import goal_met_effect, panel_fixed_effects
 from giftloom.models.giving_curves import giving_curve_clusters
+from giftloom.models.spillovers import crowding_out_regression, peer_effect_regression
 from giftloom.models.topics import description_topics, event_topic_mix
 from giftloom.operators.least_squares import ordinary_least_squares
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.tables import small_table
-from tests.brute_force import area_under_roc, residuals
+from tests.brute_force import area_under_roc, residuals, within_slope
 from tests.helpers import as_tuples, assert_same_rows, run_spec
 from tests.made_up import write_tables
 
@@ -58,15 +59,32 @@ def test_unidentified_regressions_give_nulls(count, second, spark):
 
 def test_fixed_effects_equal_a_regression_on_dummies(cluster_like, odd_dir):
     panel = run_spec("fundraiser_day_panel", odd_dir).to_pandas().dropna(subset="goal_met_before")
-    dummies = [pd.get_dummies(panel.fund_id), pd.get_dummies(panel.day_no.clip(upper=30))]
-    design = np.hstack(dummies).astype(float)
-    x = residuals(design, panel.goal_met_before.to_numpy(float))
-    y = residuals(design, np.log1p(panel.donation_count.to_numpy()))
-    slope = x @ y / (x @ x)
-    scores = pd.Series(x * (y - slope * x)).groupby(panel.fund_id.to_numpy()).sum()
-    error = np.sqrt(scores @ scores) / (x @ x)
-    expected = ("goal_met_before", float(slope), float(error), len(panel), len(scores))
-    assert_same_rows(panel_fixed_effects(cluster_like, odd_dir), [expected])
+    effects = [panel.fund_id, panel.day_no.clip(upper=30)]
+    fit = within_slope(panel.goal_met_before, np.log1p(panel.donation_count), effects)
+    assert_same_rows(panel_fixed_effects(cluster_like, odd_dir), [("goal_met_before", *fit)])
+
+
+def test_crowding_out_equals_a_regression_on_dummies(cluster_like, odd_dir):
+    panel = run_spec("state_week_panel", odd_dir).to_pandas()
+    x, y = np.log1p(panel.event_donations), np.log1p(panel.other_donations)
+    expected = ("log_event_donations", *within_slope(x, y, [panel.state, panel.week_start]))
+    assert_same_rows(crowding_out_regression(cluster_like, odd_dir), [expected])
+
+
+def test_peer_effect_equals_a_regression_on_dummies(cluster_like, odd_dir):
+    select = """
+        SELECT *, concat(fund_id, ' ', currencycode) AS sequence
+        FROM result WHERE gift_no > 10 AND amount > 0 AND mean_previous_10 > 0
+    """
+    panel = run_spec("prior_giving_panel", odd_dir, select).to_pandas()
+    x, y = np.log(panel.mean_previous_10), np.log(panel.amount)
+    expected = ("log_mean_previous_10", *within_slope(x, y, [panel.fund_id, panel.sequence]))
+    assert_same_rows(peer_effect_regression(cluster_like, odd_dir), [expected])
+
+
+@pytest.mark.parametrize("query", [crowding_out_regression, peer_effect_regression])
+def test_spillovers_on_empty_tables(query, spark, empty_dir):
+    assert as_tuples(query(spark, empty_dir).drop("term")) == [(None, None, 0, 0)]
 
 
 @pytest.mark.parametrize(("lengths", "met_from"), [([], 0), ([1, 1], 0), ([9, 40], 99), ([9, 40, 3], 4)])

@@ -64,13 +64,15 @@ def test_sliced_sequences_equal_plain_windows(row_count, skewed):
 
     rows, value = skewed.filter(F.col("id") < row_count), F.col("value")
     sliced = Sequences.of(rows, ["key"], ["id"]).look_back(6, recent)
-    sliced = sliced.sums(before={"before": value}, overall={"overall": value}).rows
+    sliced = sliced.sums(before={"before": value}, overall={"overall": value})
+    sliced = sliced.max_before("peak", value).rows
 
     group = Window.partitionBy("key")
     plain = rows.withColumns({
         **recent(group.orderBy("id")),
         "before": F.sum(value).over(group.orderBy("id")) - value,
         "overall": F.sum(value).over(group),
+        "peak": F.max(value).over(group.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)),
     })
     assert_same_rows(sliced, plain)
 
