@@ -63,8 +63,7 @@ def rejected_shapes(raw: DataFrame) -> DataFrame:
 
 def index_gaps(raw: DataFrame) -> DataFrame:
     """The runs of row numbers that are missing between a table's smallest and largest."""
-    indexes = raw.select(cleaned(INDEX).alias("index")).filter("index >= 0")
-    gaps = missing_ranges(indexes, "index")
+    gaps = missing_ranges(raw.select(cleaned(INDEX).alias("index")), "index")
     return gaps.withColumn("missing_rows", F.expr("gap_end - gap_start + 1"))
 
 

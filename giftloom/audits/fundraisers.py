@@ -106,17 +106,23 @@ def reconcile(fundraisers: DataFrame, keyed_donations: DataFrame) -> DataFrame:
 
 
 def launch_conflicts(fundraisers: DataFrame, donations: DataFrame) -> DataFrame:
-    """Fundraisers with donations that carry another launch date or precede the launch."""
-    launch, gifts = F.col("date_created"), F.col("row_count")
+    """Fundraisers with donations that carry another launch date or precede the launch.
+
+    Gifts are counted by each of their two dates in turn, so the calendar bounds what is joined.
+    """
+    launch, gifts = F.col("date_created"), F.col("gifts")
     launches = fundraisers.select("fund_id", launch).dropna()
-    daily = key_counts(donations, ["fund_id", "donation_date", "fundraiser_date_created"])
+    dates = ["donation_date", "fundraiser_date_created"]
+    daily = donations.groupingSets([["fund_id", date] for date in dates], "fund_id", *dates).agg(
+        F.count("*").alias("gifts"), F.grouping("donation_date").alias("is_by_launch")
+    )
     mismatched = F.when(F.col("fundraiser_date_created") != launch, gifts).otherwise(0)
     early = F.when(F.col("donation_date") < launch, gifts).otherwise(0)
     return (
         daily.join(launches, "fund_id")
         .groupBy("fund_id", launch)
         .agg(
-            F.sum(gifts).alias("donation_count"),
+            F.sum(gifts * F.col("is_by_launch")).alias("donation_count"),
             F.sum(mismatched).alias("inherited_mismatches"),
             F.sum(early).alias("early_donations"),
             F.min("donation_date").alias("first_donation_date"),

@@ -38,7 +38,7 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     """For each list, its lines by class and the number of different ids that they give."""
     cell, fund_id, line_class = F.col("cell"), F.col("fund_id"), F.col("line_class")
     classify = (
-        F.when(cell == "", "blank_lines")
+        F.when(cell.isNull() | (cell == ""), "blank_lines")
         .when(id_lists.is_header(F.col("line_no"), cell), "header_lines")
         .when(fund_id == cell, "plain_ids")
         .when(fund_id != "", "repaired_ids")

@@ -5,27 +5,47 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Integers are compared within blocks of 2**16, the blocks within blocks of 2**16, and so on.
-_BLOCK_SHIFTS = (16, 32, 48, 63)
+# Runs are compared within blocks of 2**21 integers, the blocks within blocks of 2**21, and so on.
+_BLOCK_SHIFTS = (21, 42, 63)
+
+
+def _present_runs(numbers: DataFrame, column: str) -> DataFrame:
+    """Runs, ``low`` to ``high``, that cover the non-negative integers present.
+
+    Each 64 neighbours are packed into one word of bits before the shuffle, which shrinks a dense
+    column about as much.
+    """
+    number, bits = F.col(column), F.col("bits")
+    words = numbers.groupBy(number.bitwiseAND(-64).alias("base")).agg(
+        F.expr(f"bit_or(IF(`{column}` >= 0, shiftleft(1L, int(`{column}` & 63)), 0))").alias("bits")
+    )
+
+    def bits_without(neighbour: Column) -> Column:
+        edges = bits.bitwiseAND(F.bitwise_not(neighbour))
+        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(edges, bit) == 1)
+
+    starts, ends = bits_without(F.shiftleft(bits, 1)), bits_without(F.shiftrightunsigned(bits, 1))
+    runs = words.select("base", F.inline(F.arrays_zip(starts, ends)).alias("start", "end"))
+    return runs.selectExpr("base + start AS low", "base + end AS high")
 
 
 def missing_ranges(numbers: DataFrame, column: str) -> DataFrame:
-    """The runs, ``gap_start`` to ``gap_end``, that a column of non-negative integers skips.
+    """The runs, ``gap_start`` to ``gap_end``, that a column's non-negative integers skip.
 
-    Each level finds the gaps inside its blocks and hands only the blocks' ends to the next, so no
-    window holds more than 65,536 rows.
+    Each level finds the gaps inside its blocks and hands only the blocks' ends to the next, so the
+    block size bounds every window.
     """
-    spans = numbers.select(F.col(column).alias("low")).distinct().withColumn("high", F.col("low"))
-    levels = []
+    spans, levels = _present_runs(numbers, column), []
     for shift in _BLOCK_SHIFTS:
-        spans = spans.withColumn("block", F.shiftright("low", shift))
+        spans = spans.withColumn("block", F.shiftright("low", shift)).repartition("block")
         previous = F.lag("high").over(Window.partitionBy("block").orderBy("low"))
         levels.append(spans.select(previous + 1, F.col("low") - 1))
         spans = spans.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return reduce(DataFrame.union, levels).toDF("gap_start", "gap_end").filter("gap_start <= gap_end")
+    gaps = reduce(DataFrame.union, levels).toDF("gap_start", "gap_end")
+    return gaps.filter("gap_start <= gap_end")
 
 
 def fill_quiet_days(

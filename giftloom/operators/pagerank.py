@@ -12,14 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.operators.skew import join_skewed
 from giftloom.sources.tables import measured
 from giftloom.sources.workspace import materialize
 
-EDGES_PER_SALT = 100_000
+EDGES_PER_SALT = 20_000
 EDGES_PER_PARTITION = 1_000_000
 MAX_PASSES = 200
 
@@ -50,12 +50,18 @@ def bipartite_pagerank(
     if graph.get["shared_edges"]:
         coupled = items.filter("shared_edges > 0")
         shared = join_skewed(weighted.dropna(), coupled.select("item", "item_degree"), ["item"])
-        partitions = ceil(graph.get["shared_edges"] / EDGES_PER_PARTITION)
+        partitions = _partition_count(edges.sparkSession, graph.get["shared_edges"])
         scores = scores.union(_solve(coupled, materialize(shared), partitions, damping, tolerance))
     named = scores.toDF(item, "degree", "score")
     return named.withColumn("score", F.col("score") / (graph.get["nodes"] or 1))
 
 
+def _partition_count(spark: SparkSession, edge_count: int) -> int:
+    """Enough partitions to bound their size, and to use every core once there is work for it."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(edge_count / EDGES_PER_SALT))
+    return max(busy_cores, ceil(edge_count / EDGES_PER_PARTITION))
+
+
 def _with_equations(items: DataFrame, damping: float) -> DataFrame:
     """Add the terms of ``score = base + gain * inflow``, for scores that average 1."""
     own_edges = 1 - F.col("shared_edges") / F.col("item_degree")
@@ -86,7 +92,8 @@ def _solve(
             at_items = _send(at_members, by_member, "member", "item")
             inflows = at_items.select("item", score.alias("inflow"))
             residual = base + gain * F.col("inflow") - score
-            state, check = measured(state.join(inflows, "item"), worst=F.max(F.abs(residual) / base))
+            worst = F.max(F.abs(residual) / base)
+            state, check = measured(state.join(inflows, "item"), worst=worst)
             step = momentum * F.col("step") + rate * residual
             state = materialize(state.withColumn("step", step).drop("inflow"))
             if check.get["worst"] <= tolerance:

@@ -1,32 +1,28 @@
 """Running totals and look-backs over ordered groups of any size.
 
-A window partitioned by a key sends the whole group to one task. Here each group is first cut into
-consecutive slices. Windows run within the slices, and a table with at most two rows per partition
-carries the totals across the cuts.
+A window partitioned by a key sends the whole group to one task. Here the sorted table is first cut
+into slices of about equal size. Windows run within the slices, and a table with at most two rows
+per slice carries the totals of the few groups that straddle a cut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from giftloom.operators.ranking import top_per_key
+from giftloom.sources.tables import measured
 from giftloom.sources.workspace import materialize
 
-# A struct of the group's key and the slice's number. Structs match in a join even with null keys.
 _SLICE = "_slice"
 _POSITION = "_position"
 
-
-def _within_slice() -> WindowSpec:
-    return Window.partitionBy(_SLICE).orderBy(_POSITION)
-
-
-def _across_slices() -> WindowSpec:
-    return Window.partitionBy(f"{_SLICE}.key").orderBy(f"{_SLICE}.number")
+# monotonically_increasing_id starts each partition at a multiple of this.
+_IDS_PER_PARTITION = 2**33
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -41,6 +37,10 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
+def _group_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(F.struct(*key))
+
+
 class _Running(NamedTuple):
     """An aggregate over a frame, and how its value from other slices joins that within a slice."""
 
@@ -55,9 +55,16 @@ class _Running(NamedTuple):
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in ordered groups, cut into slices. Each method adds columns; ``rows`` ends a chain."""
+    """Rows in ordered groups, cut into slices. Each method adds columns; ``rows`` ends a chain.
+
+    ``cut_groups`` has the hash of the group with which each slice after the first begins.
+    """
 
     sliced: DataFrame
+    key: Sequence[str]
+    slice_count: int
+    cut_groups: Sequence[int]
+    is_distributed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> Sequences:
@@ -67,11 +74,14 @@ class Sequences:
         first. The cuts come from a sample and are stored, so that every later step sees the same.
         """
         ranged = rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
-        placed = ranged.withColumns(
-            {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+        places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+        follows_cut = (F.col(_SLICE) > 0) & (F.col(_POSITION) % _IDS_PER_PARTITION == 0)
+        placed, cuts = measured(
+            ranged.withColumns(places),
+            slice_count=F.coalesce(F.max(_SLICE), F.lit(0)) + 1,
+            cut_groups=F.collect_list(F.when(follows_cut, _group_hash(key))),
         )
-        slice_id = F.struct(F.struct(*key).alias("key"), F.col(_SLICE).alias("number"))
-        return cls(materialize(placed).withColumn(_SLICE, slice_id))
+        return cls(materialize(placed), key, **cuts.get)
 
     @property
     def rows(self) -> DataFrame:
@@ -96,39 +106,54 @@ class Sequences:
     ) -> Sequences:
         """Add window expressions that read at most ``depth`` preceding rows.
 
-        The last rows of each slice are lent to the slices after it while the window runs.
+        While the window runs, a group's last rows before a cut are lent to as many following slices
+        as could need them.
         """
-        following = F.collect_list(_SLICE).over(_across_slices().rowsBetween(1, depth))
-        lenders = (
-            self.sliced.select(_SLICE).distinct()
-            .withColumn("_borrowers", following)
-            .filter(F.size("_borrowers") > 0)
-        )
-        from_end = F.row_number().over(Window.partitionBy(_SLICE).orderBy(F.desc(_POSITION)))
-        lent = (
-            self.sliced.join(lenders, _SLICE)
-            .withColumn("_lent", from_end)
-            .filter(F.col("_lent") <= depth)
-            .withColumn(_SLICE, F.explode("_borrowers"))
-            .drop("_borrowers")
-        )
-        padded = self.sliced.unionByName(lent, allowMissingColumns=True)
-        computed = padded.withColumns(dict(columns(_within_slice())))
-        return Sequences(computed.filter(F.isnull("_lent")).drop("_lent"))
+        rows = self.sliced.withColumn("_lent", F.lit(None).cast("int"))
+        if self.cut_groups:
+            empty_slices = self.slice_count - 1 - len(self.cut_groups)
+            borrowers = F.sequence(F.col(_SLICE) + 1, F.col(_SLICE) + depth + empty_slices)
+            piece = [*self.key, _SLICE]
+            tails = top_per_key(self._cut_rows(), piece, [F.desc(_POSITION)], depth, "_lent")
+            lent = tails.withColumn(_SLICE, F.explode(borrowers))
+            rows = rows.unionByName(lent.filter(F.col(_SLICE) < self.slice_count))
+        computed = self._distribute(rows).withColumns(dict(columns(self._within_slice())))
+        return self._continue_with(computed.filter(F.isnull("_lent")).drop("_lent"))
 
     def _accumulate(self, totals: Mapping[str, _Running]) -> Sequences:
-        per_slice = self.sliced.groupBy(_SLICE).agg(
+        rows = self.sliced if self.is_distributed else self._distribute(self.sliced)
+        rows = rows.withColumns(
+            {name: total.over(total.value, self._within_slice()) for name, total in totals.items()}
+        )
+        if not self.cut_groups:
+            return self._continue_with(rows)
+        # Structs match in a join even where the key is null.
+        is_own_piece = F.struct(*self.key, _SLICE) == F.col("_piece")
+        joined = rows.join(F.broadcast(self._carries(totals)), is_own_piece, "left").withColumns({
+            name: total.combine(F.col("_carry")[name], F.col(name))
+            for name, total in totals.items()
+        })
+        return self._continue_with(joined.drop("_piece", "_carry"))
+
+    def _carries(self, totals: Mapping[str, _Running]) -> DataFrame:
+        """What each piece of a cut group gets from the others. A slice has two pieces at most."""
+        pieces = self._cut_rows().groupBy(*self.key, _SLICE).agg(
             *(total.aggregate(total.value).alias(name) for name, total in totals.items())
         )
-        across, within = _across_slices(), _within_slice()
+        across = Window.partitionBy(F.struct(*self.key)).orderBy(_SLICE)
         carried = [total.over(F.col(name), across).alias(name) for name, total in totals.items()]
-        is_cut = F.count("*").over(_whole(across)) > 1
-        carries = per_slice.select(_SLICE, F.when(is_cut, F.struct(*carried)).alias("_carry"))
+        piece = F.struct(*self.key, _SLICE)
+        return pieces.select(piece.alias("_piece"), F.struct(*carried).alias("_carry"))
 
-        local = {name: total.over(total.value, within) for name, total in totals.items()}
-        final = {
-            name: total.combine(F.col("_carry")[name], F.col(name))
-            for name, total in totals.items()
-        }
-        joined = self.sliced.withColumns(local).join(carries.dropna(), _SLICE, "left")
-        return Sequences(joined.withColumns(final).drop("_carry"))
+    def _cut_rows(self) -> DataFrame:
+        return self.sliced.filter(_group_hash(self.key).isin(*set(self.cut_groups)))
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """Give each slice a task of its own. Hashing would pile several onto some tasks."""
+        return rows.repartitionById(self.slice_count, _SLICE)
+
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.key, _SLICE).orderBy(_POSITION)
+
+    def _continue_with(self, rows: DataFrame) -> Sequences:
+        return replace(self, sliced=rows, is_distributed=True)

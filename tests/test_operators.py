@@ -82,6 +82,12 @@ def test_no_slice_holds_a_hot_group(skewed):
     assert slices.agg(F.max("count")).first()[0] < ROWS / 4
 
 
+@pytest.mark.parametrize("key", [["key"], []], ids=["hot_groups", "one_group"])
+def test_each_slice_is_summed_by_a_task_of_its_own(key, skewed):
+    summed = Sequences.of(skewed, key, ["id"]).sums(before={"before": F.col("value")}).rows
+    assert largest_task(summed.filter("before >= 0")) < ROWS / 4
+
+
 def test_order_statistics_are_exact(skewed):
     ranked = rank_values(skewed, ["key"], F.col("value"))
     by_key = skewed.groupBy("key")
@@ -91,8 +97,11 @@ def test_order_statistics_are_exact(skewed):
 
 
 def test_gaps_within_and_between_blocks(cluster_like):
-    numbers = [0, 1, 5, 2**16 - 1, 2**16, 2**17 + 1, 2**32 - 1, 2**32, 2**50, 2**63 - 1]
-    table = small_table(cluster_like, [[number] for number in numbers * 2], "number long")
+    edges = [2**power + step for power in (6, 16, 21, 32, 42) for step in (-1, 0)]
+    dense = [*range(100, 300), *Random(0).sample(range(400, 900), 350)]
+    numbers = sorted([0, 1, 5, *edges, *dense, 2**17 + 1, 2**50, 2**63 - 1])
+    rows = [[number] for number in (*numbers, *numbers, -1, -70, None)]
+    table = small_table(cluster_like, rows, "number long")
     gaps = [(low + 1, high - 1) for low, high in pairwise(numbers) if high - low > 1]
     assert_same_rows(missing_ranges(table, "number"), gaps)
 
