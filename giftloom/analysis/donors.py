@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftloom.functions.dates import month_number
@@ -40,7 +40,8 @@ def cohort_retention(donations: DataFrame, links: DataFrame) -> DataFrame:
         F.count("*").alias("active_donors")
     )
     # The whole cohort is active in its first month.
-    sized = active.withColumn("cohort_size", F.max("active_donors").over(Window.partitionBy(*cohort)))
+    cohort_size = F.max("active_donors").over(Window.partitionBy(*cohort))
+    sized = active.withColumn("cohort_size", cohort_size)
     return sized.withColumn("retention", F.col("active_donors") / F.col("cohort_size"))
 
 

@@ -24,11 +24,13 @@ QUANTILE_ACCURACY = 10_000
 
 def donor_sketches(donations: DataFrame, links: DataFrame) -> DataFrame:
     """Each event and month's number of donations with a profile, and a sketch of their donors."""
-    gifts = donations.select("fund_id", "profile_url", "donation_date").dropna()
+    gifts = per_event(donations.dropna(subset=["profile_url"]), links)
     month = month_label(F.col("donation_date")).alias("donation_month")
-    return per_event(gifts, links).groupBy("event_id", month).agg(
-        F.count("*").alias("donation_count"), distinct_sketch(F.col("profile_url")).alias("donors")
+    months = gifts.groupBy("event_id", month).agg(
+        F.count("donation_date").alias("donation_count"),
+        distinct_sketch(F.col("profile_url")).alias("donors"),
     )
+    return months.filter("donation_count > 0")
 
 
 def estimate_donors(sketches: DataFrame) -> DataFrame:
@@ -63,11 +65,11 @@ def heavy_funds(donations: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch that tracks ``20 / share`` items miscounts by less than a quarter of the
     share, so cutting at three quarters of it keeps both promises.
     """
-    reported, tracked = ceil(2 / share), ceil(20 / share)
-    gifts = donations.select("fund_id", "donation_date").dropna()
+    leaders = f"approx_top_k(fund_id, {ceil(2 / share)}, {ceil(20 / share)})"
+    gifts = donations.withColumn("fund_id", F.when(F.isnotnull("donation_date"), F.col("fund_id")))
     months = gifts.groupBy(F.trunc("donation_date", "month").alias("donation_month")).agg(
-        F.count("*").alias("month_donations"),
-        F.expr(f"approx_top_k(fund_id, {reported}, {tracked})").alias("leaders"),
+        F.count("fund_id").alias("month_donations"),
+        F.expr(f"{leaders} FILTER (WHERE fund_id IS NOT NULL)").alias("leaders"),
     )
     return (
         months.select("donation_month", "month_donations", F.inline("leaders"))
@@ -81,8 +83,10 @@ def heavy_funds(donations: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_event_donors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store monthly donor sketches per event, which combine into any longer period, and read them."""
+def approx_event_donors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Estimate each event's donors from stored monthly sketches, which combine into any period."""
     data = Dataset(spark, data_dir)
     stored = publish(donor_sketches(data.donations, data.links), out_dir, "event_donor_sketches")
     return estimate_donors(stored)

@@ -101,7 +101,7 @@ def event_daily_giving(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_fundraisers_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten fundraisers that raised most for each event."""
     data = Dataset(spark, data_dir)
-    return leading_fundraisers(data.donations, data.texts, data.links)
+    return leading_fundraisers(data.donations, data.titles, data.links)
 
 
 def event_giving_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def count_keywords(
         .select(
             "fund_id",
             F.size("words").cast("long").alias("word_count"),
-            *(F.size(_among("hits", theme)).cast("long").alias(name) for name, theme in themes.items()),
+            *(F.size(_among("hits", themes[name])).cast("long").alias(name) for name in themes),
         )
     )
 

@@ -62,7 +62,8 @@ def summarize_events(donations: DataFrame, fundraisers: DataFrame, links: DataFr
     """One row per event. A donation counts in every event of its fundraiser."""
     links = materialize(links.drop("source_files"))
     launches = fundraisers.select("fund_id", "date_created")
-    events = join_skewed(links, launches, ["fund_id"], "left").groupBy("event_id", "event_name").agg(
+    members = join_skewed(links, launches, ["fund_id"], "left")
+    events = members.groupBy("event_id", "event_name").agg(
         F.count("*").alias("fund_count"), F.min("date_created").alias("first_launch")
     )
     gifts = per_event(donations, links)

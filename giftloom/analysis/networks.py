@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftloom.operators.components import group_by_shared
+from giftloom.operators.components import connected_components, star_edges
 from giftloom.operators.pagerank import bipartite_pagerank
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
@@ -14,9 +14,10 @@ from giftloom.sources.workspace import materialize
 
 
 def _describe_groups(
-    items: DataFrame, item: str, groups: DataFrame, **measures: Column
+    items: DataFrame, item: str, edges: DataFrame, **measures: Column
 ) -> DataFrame:
-    """Give each item the measures of its group. An item in no group forms one by itself."""
+    """Give each item the measures of its connected group. One without edges is a group alone."""
+    groups = connected_components(edges).withColumnRenamed("node", item)
     members = materialize(
         items.join(groups, item, "left").withColumn("component", F.coalesce("component", item))
     )
@@ -29,20 +30,18 @@ def _describe_groups(
 def _networks(memberships: DataFrame, item: str, shared: str) -> DataFrame:
     """Each item with its network's smallest item, number of items and number of shared values.
 
-    A value lies in just one network, so it is counted once, at its smallest item.
+    A value has one edge fewer than it has distinct memberships, so the difference counts it once.
     """
     memberships = materialize(memberships)
-    linked = memberships.dropna()
-    owned = linked.groupBy(shared).agg(F.min(item).alias(item)).withColumn("owned", F.lit(1))
+    edges = materialize(star_edges(memberships.dropna(), item, shared).groupBy("a", "b").count())
     items = (
-        memberships.select(item, F.lit(0).alias("owned"))
-        .unionByName(owned.drop(shared))
+        memberships.select(item, F.isnotnull(shared).cast("long").alias("values"))
+        .union(edges.select("b", -F.col("count")))
         .groupBy(item)
-        .agg(F.sum("owned").alias("owned"))
+        .agg(F.sum("values").alias("values"))
     )
-    groups = group_by_shared(linked, item, shared)
     return _describe_groups(
-        items, item, groups, smallest=F.min(item), size=F.count("*"), values=F.sum("owned")
+        items, item, edges, smallest=F.min(item), size=F.count("*"), value_count=F.sum("values")
     )
 
 
@@ -72,7 +71,7 @@ def group_listings(pages: DataFrame) -> DataFrame:
     return _describe_groups(
         listings.drop("marks"),
         "fund_id",
-        group_by_shared(memberships, "fund_id", "mark"),
+        star_edges(memberships, "fund_id", "mark"),
         original_fund_id=F.min(seniority)["fund_id"],
         listing_count=F.count("*"),
     )

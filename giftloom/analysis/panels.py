@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from giftloom.functions.money import finite_amount, is_finite, meets_goal, sum_or_zero, usd_amount
+from giftloom.functions.money import is_finite, meets_goal, sum_or_zero
 from giftloom.operators.intervals import fill_quiet_days
 from giftloom.operators.sequences import Sequences
 from giftloom.plans.daily import fund_days
@@ -101,7 +101,8 @@ def _recent_gifts(window: WindowSpec) -> dict[str, Column]:
 def prior_giving(keyed_donations: DataFrame) -> DataFrame:
     """Each usable donation with what came before it for the same fundraiser and currency."""
     columns = ["donation_id", "fund_id", "currencycode", "created_at", "amount"]
-    gifts = keyed_donations.select(*columns).filter(
+    # Stored first, or sampling for the cuts would repeat the deduplication and the cleaning.
+    gifts = materialize(keyed_donations.select(*columns)).filter(
         F.isnotnull("fund_id") & F.isnotnull("created_at") & is_finite(F.col("amount"))
     )
     sequences = (

@@ -8,5 +8,5 @@ SELECT
 FROM fact_donations
 LEFT JOIN dim_fundraisers USING (fund_id)
 LEFT JOIN (
-    SELECT fund_id, list(event_id ORDER BY event_id) AS events FROM event_membership GROUP BY fund_id
+    SELECT fund_id, list(event_id ORDER BY event_id) AS events FROM event_membership GROUP BY ALL
 ) USING (fund_id)

@@ -1,14 +1,18 @@
 -- The ten words most over-represented in each event's stories.
 -- uses: fundraiser_text, event_membership
 WITH stories AS (
-    SELECT fund_id, description, count(*) OVER () AS n FROM fundraiser_text WHERE description IS NOT NULL
+    SELECT fund_id, description, count(*) OVER () AS n
+    FROM fundraiser_text
+    WHERE description IS NOT NULL
 ),
 words AS (
     SELECT *, count(*) OVER (PARTITION BY word) AS all_funds
     FROM (
         -- A capital sigma at the end of a word has a lower case of its own.
         SELECT DISTINCT fund_id, lower(regexp_replace(run, '(.)Σ$', '\1ς')) AS word
-        FROM (SELECT fund_id, unnest(regexp_extract_all(description, '[\pL\pM]+')) AS run FROM stories)
+        FROM (
+            SELECT fund_id, unnest(regexp_extract_all(description, '[\pL\pM]+')) AS run FROM stories
+        )
     )
 ),
 members AS (

@@ -2,4 +2,4 @@
 -- uses: fundraiser_pages, event_membership
 SELECT * EXCLUDE (events), coalesce(events, 0) AS event_count, events IS NOT NULL AS in_event
 FROM fundraiser_pages
-LEFT JOIN (SELECT fund_id, count(*) AS events FROM event_membership GROUP BY fund_id) USING (fund_id)
+LEFT JOIN (SELECT fund_id, count(*) AS events FROM event_membership GROUP BY ALL) USING (fund_id)

@@ -4,7 +4,8 @@ WITH located AS (
     FROM funds WHERE state IS NOT NULL AND date_created IS NOT NULL
 ),
 activity AS (
-    SELECT state, in_event, date_trunc('week', date_created) AS monday, true AS is_launch, NULL AS usd
+    SELECT
+        state, in_event, date_trunc('week', date_created) AS monday, true AS is_launch, NULL AS usd
     FROM located
     UNION ALL
     SELECT state, in_event, date_trunc('week', donation_date), false, usd

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from giftloom.functions.dates import date_in_zone
 from giftloom.functions.money import is_finite, is_finite_positive
 from giftloom.operators.quantiles import permille, rank_values
-from giftloom.operators.ranking import first_per_key
 from giftloom.operators.skew import join_skewed
-from giftloom.plans.checks import key_counts, without_fundraiser
+from giftloom.plans.checks import without_fundraiser
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_in_event
 from giftloom.sources.workspace import materialize

@@ -89,7 +89,8 @@ def reconcile(fundraisers: DataFrame, keyed_donations: DataFrame) -> DataFrame:
         F.count("*").alias("donation_count"), F.sum(finite_amount()).alias("amount_total")
     )
     progress = F.col("progress")
-    amount_matches = F.when(is_finite(progress), F.abs(progress - F.col("amount_total")) <= HALF_CENT)
+    difference = F.abs(progress - F.col("amount_total"))
+    amount_matches = F.when(is_finite(progress), difference <= HALF_CENT)
     return (
         fundraisers.join(scraped, "fund_id", "left")
         .fillna(0, ["donation_count", "amount_total"])

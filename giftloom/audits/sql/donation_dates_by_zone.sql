@@ -8,6 +8,7 @@ SELECT
         AS shifted_count
 FROM
     fact_donations,
-    unnest(['UTC', 'America/New_York', 'America/Chicago', 'America/Los_Angeles']) AS zones (time_zone)
+    unnest(['UTC', 'America/New_York', 'America/Chicago', 'America/Los_Angeles'])
+        AS zones (time_zone)
 WHERE created_at IS NOT NULL
 GROUP BY time_zone, local_date

@@ -3,7 +3,8 @@
 WITH declared (kind, names) AS (
     VALUES
         ('donations', [
-            '__index_0', 'donation_id', 'amount', 'is_offline', 'is_anonymous', 'created_at', 'name',
+            '__index_0',
+            'donation_id', 'amount', 'is_offline', 'is_anonymous', 'created_at', 'name',
             'profile_url', 'verified', 'currencycode', 'fund_id', 'checkout_id', 'date_created'
         ]),
         ('fundraisers', [

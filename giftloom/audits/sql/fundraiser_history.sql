@@ -3,7 +3,8 @@
 WITH runs AS (
     SELECT
         *,
-        copy_no - row_number() OVER (PARTITION BY fund_id, n_donors, progress, goal ORDER BY copy_no)
+        copy_no
+        - row_number() OVER (PARTITION BY fund_id, n_donors, progress, goal ORDER BY copy_no)
             AS run
     FROM typed_fundraisers
     WHERE fund_id IS NOT NULL

@@ -15,6 +15,7 @@ WITH judged AS (
 SELECT
     *,
     CASE WHEN outcome NOT IN ('nested', 'ignored') THEN
-        path.regexp_replace('\.csv$', '').regexp_replace('^all_', '').regexp_replace('_fund_ids$', '')
+        path.regexp_replace('\.csv$', '').regexp_replace('^all_', '')
+            .regexp_replace('_fund_ids$', '')
     END AS event_id
 FROM judged

@@ -29,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", help="turn the delivered files into curated tables")
     build.set_defaults(run=_build)
     build.add_argument("--donations", required=True, help="CSV file, folder or .parquet file table")
-    build.add_argument("--fundraisers", required=True, help="CSV file, folder or .parquet file table")
+    build.add_argument("--fundraisers", required=True, help="like --donations")
     build.add_argument("--lists", required=True, help="folder of ID lists or .parquet file table")
     build.add_argument("--out", required=True, help="the build folder")
     build.add_argument("--stage", choices=STAGES, action="append", help="run only these stages")
@@ -60,7 +60,8 @@ def _build(arguments: argparse.Namespace) -> None:
 def _query(arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
     writes = "out_dir" in inspect.signature(query).parameters
-    result = query(build_session(), arguments.data, **({"out_dir": arguments.out} if writes else {}))
+    options = {"out_dir": arguments.out} if writes else {}
+    result = query(build_session(), arguments.data, **options)
     if arguments.out:
         result = publish(result, arguments.out, "result")
     result.show(truncate=40)

@@ -22,6 +22,7 @@ _PLAIN_LETTERS = {
     if (named := re.match(r"LATIN \w+ LETTER (\w) WITH", unicodedata.name(letter, "")))
 }
 
+_ALREADY_PLAIN = r"\A[A-Za-z]+ [A-Za-z]+\z"
 _NICKNAME = r'"[^"]*+"|\([^)]*+\)'
 _APOSTROPHE_OR_ACCENT = r"['’\p{InCombiningDiacriticalMarks}]"
 _AFTER_FIRST_PERSON = r"(?is)\A(\s*+\S++(?: ++\S++)+?) *+(?:[\r\n&]|(?<= )and ).*"
@@ -37,7 +38,8 @@ def name_parts(name: Column) -> Column:
     plain = F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     bare = F.regexp_replace(plain, f"{_NICKNAME}|{_APOSTROPHE_OR_ACCENT}", "")
     person = F.regexp_replace(bare, _AFTER_FIRST_PERSON, "$1")
-    words = words_of(F.regexp_replace(person, _SURNAME_FIRST, "$2 $1"))
+    reduced = words_of(F.regexp_replace(person, _SURNAME_FIRST, "$2 $1"))
+    words = F.when(name.rlike(_ALREADY_PLAIN), F.split(F.lower(name), " ")).otherwise(reduced)
     return F.filter(words, lambda word: ~word.isin(*NON_NAME_WORDS))
 
 

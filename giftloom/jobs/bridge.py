@@ -17,12 +17,6 @@ from giftloom.sources.versioned import KeyedTable
 from giftloom.sources.workspace import materialize, output_folder
 
 
-def replace_list_ids(ids: KeyedTable, lists: DataFrame) -> None:
-    """Replace the stored raw ids of just these lists. A list without ids withdraws its old ones."""
-    old = join_skewed(ids.read(), lists.select("source_file"), ["source_file"], "left_semi")
-    ids.swap(old, membership.listed_ids(membership.list_lines(lists)), ids.next_version())
-
-
 class BridgeStore:
     """The event bridge. Each link is stored with its ``sources``, so that any can be withdrawn."""
 

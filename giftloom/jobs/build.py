@@ -9,8 +9,8 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from giftloom.plans.dataset import EXPORT_TABLES, Dataset, stage_table_path
-from giftloom.schemas import LANDED_LIST_SCHEMA, LISTED_ID_SCHEMA
+from giftloom.plans.dataset import EXPORT_TABLES, Dataset, raw_id_table, stage_table_path
+from giftloom.schemas import LANDED_LIST_SCHEMA
 from giftloom.session import run_together
 from giftloom.sources.exports import Export, read_export
 from giftloom.sources.filesystem import Location, require_paths
@@ -58,12 +58,7 @@ class Build:
         self.landed_lists = KeyedTable(
             spark, f"{self.folder}/landing/event_lists", LANDED_LIST_SCHEMA, ["source_file"]
         )
-        self.raw_ids = KeyedTable(
-            spark,
-            f"{self.folder}/raw_parquet/event_fund_ids",
-            LISTED_ID_SCHEMA,
-            ["source_file", "line_no"],
-        )
+        self.raw_ids = raw_id_table(spark, self.folder)
         self._concurrent = concurrent
 
     def run(self, writes: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -24,7 +24,7 @@ def landed_path(build: Build) -> Column:
 
 
 def land_lists(build: Build, source: str) -> DataFrame:
-    """Copy the properly named lists byte for byte, replacing namesakes. Log and return the copies."""
+    """Copy properly named lists byte for byte, replacing namesakes. Log and return the copies."""
     version = build.landed_lists.next_version()
     delivered = read_deliveries(build.spark, source, delivery_id=version)
     with build.progress.stage("land"):

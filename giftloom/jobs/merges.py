@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from giftloom.functions.dates import month_label
 from giftloom.jobs.build import Build
 from giftloom.jobs.raw import load_export
-from giftloom.operators.changes import classify_incoming
+from giftloom.operators.changes import classify_incoming, without_keys
 from giftloom.operators.skew import join_skewed
 from giftloom.plans import curated
 from giftloom.plans.checks import key_counts
@@ -48,7 +48,7 @@ class DonationStore:
         return self.table.replace(curated.keyed_donations(raw), version)
 
     def merge(self, raw: DataFrame) -> DataFrame:
-        """Insert or replace the donations of a newer export, and return each id's ``change_type``.
+        """Insert or replace the donations of a newer export; return each with its ``change_type``.
 
         The table is written last, so a stopped merge is rerun under the same version.
         """
@@ -60,7 +60,7 @@ class DonationStore:
             classify_incoming(stored, incoming, self.table.key).drop("changed_columns")
         )
         self.table.upsert(outcome.filter(_IS_CHANGE), version)
-        return outcome.select("donation_id", "change_type")
+        return outcome
 
     def _set_aside(self, raw: DataFrame) -> DataFrame:
         """Rows without an id, keyed by their values and counted, so a repeated merge adds none."""
@@ -134,7 +134,8 @@ def upsert_donations(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "incoming": partial(load_export, build, "donations", data.export("donations")),
     })
     outcome = store.merge(loaded["incoming"].rows)
-    return store.table.read().join(outcome, "donation_id", "left").fillna({"change_type": "kept"})
+    kept = without_keys(store.table.read(), outcome, store.table.key)
+    return kept.withColumn("change_type", F.lit("kept")).unionByName(outcome)
 
 
 def upsert_fundraisers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

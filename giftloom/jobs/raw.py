@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.landing import land_lists, landed_path
-from giftloom.operators.skew import LARGE_FILE_BYTES
+from giftloom.operators.skew import LARGE_FILE_BYTES, join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.loading import ExportReader
 from giftloom.plans.membership import list_lines, listed_ids
@@ -71,6 +71,16 @@ def read_by_header(build: Build, kind: str, export: Export) -> DataFrame:
     return screen_export(reader, build.verdicts_path(kind)).rows.drop("record_no")
 
 
+def replace_list_ids(build: Build, lists: DataFrame) -> None:
+    """Replace the stored ids of just these lists, leaving the files of all others untouched.
+
+    A list without ids withdraws its old ones.
+    """
+    ids = build.raw_ids
+    old = join_skewed(ids.read(), lists.select("source_file"), ["source_file"], "left_semi")
+    ids.swap(old, listed_ids(list_lines(lists)), ids.next_version())
+
+
 def _load_export_with_log(build: Build, kind: str, export: Export) -> DataFrame:
     return load_export(build, kind, export).verdicts.select(
         F.lit(kind).alias("table"),
@@ -130,7 +140,10 @@ def load_raw_fundraisers(
 
 
 def raw_event_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the ID lists and store every id found in them, with the list it came from."""
+    """Land the ID lists and store every id found in them, with the list it came from.
+
+    The table is keyed by list and line, so :func:`replace_list_ids` can later replace any one list.
+    """
     build = Build(spark, out_dir)
     land_lists(build, Inputs.of(Dataset(spark, data_dir)).lists)
     _write_log(build, _load_lists_with_log(build))

@@ -6,7 +6,8 @@ WITH headed AS (
         fields.list_transform(lambda value: nullif(value, '')) AS field,
         list_transform(
             first_value(fields) OVER (PARTITION BY file_name ORDER BY record_no),
-            lambda name: if(name = '', '__index_0', if(strlen(name) = length(name), lower(name), name))
+            lambda name:
+                if(name = '', '__index_0', if(strlen(name) = length(name), lower(name), name))
         ) AS header
     FROM unmarked_records
     WHERE kind = 'donations'

@@ -4,7 +4,8 @@ WITH split AS (
     SELECT
         raw,
         regexp_extract(raw.created_at, :instant_shape, ['day', 'time', 'sign', 'hh', 'mm']) AS part,
-        try_cast(part['hh'] AS INT) * 60 + coalesce(try_cast(part['mm'] AS INT), 0) AS offset_minutes,
+        try_cast(part['hh'] AS INT) * 60 + coalesce(try_cast(part['mm'] AS INT), 0)
+            AS offset_minutes,
         CASE WHEN offset_minutes <= 18 * 60 THEN
             try_strptime(part['day'] || ' ' || part['time'], '%Y-%m-%d %H:%M:%S')
             - to_minutes(if(part['sign'] = '-', -offset_minutes, offset_minutes))

@@ -1,3 +1,4 @@
 -- The quality counts over rows that are cleaned but not yet reduced.
--- uses: validation_report(fundraiser_pages = typed_fundraisers, event_membership = listed_ids) AS unreduced
+-- uses: validation_report(fundraiser_pages = typed_fundraisers,
+-- uses:     event_membership = listed_ids) AS unreduced
 SELECT * FROM unreduced

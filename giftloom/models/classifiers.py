@@ -1,20 +1,20 @@
 """Classifiers for goal success, category and event membership.
 
 Each job learns only from the rows that are not held out, saves its model, scores every row with the
-saved copy and writes the held-out quality beside it. Categories are hashed and vocabularies bounded,
-so unseen values need no special case and a model's size doesn't grow with the data.
+saved copy and writes the held-out quality beside it. Categories are hashed and vocabularies
+bounded, so unseen values need no special case and a model's size doesn't grow with the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, StringIndexer
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.money import is_finite
@@ -38,21 +38,29 @@ PAGE_FEATURE_SLOTS = 2**12
 WEIGHT_PENALTY = 5.0
 
 
-def _store_examples(examples: DataFrame, label: str) -> tuple[DataFrame, DataFrame, int]:
-    """The stored examples with ``held_out`` added, the training rows among them and their number."""
-    is_training = ~F.col("held_out") & F.isnotnull(label)
+def _is_training(label: str) -> Column:
+    return ~F.col("held_out") & F.isnotnull(label)
+
+
+def _store_examples(examples: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """The stored examples with ``held_out`` added, and the number of training rows among them."""
     examples, counts = measured(
-        examples.withColumn("held_out", is_held_out()), training=F.count_if(is_training)
+        examples.withColumn("held_out", is_held_out()), training=F.count_if(_is_training(label))
     )
-    stored = materialize(examples)
-    return stored, stored.filter(is_training), counts.get["training"]
+    return materialize(examples), counts.get["training"]
+
 
+def _store_features(examples: DataFrame, featurizer: Transformer, label: str) -> DataFrame:
+    """Compute the ``features`` once, since training and scoring read them several times."""
+    featurized = featurizer.transform(examples)
+    return materialize(featurized.select("fund_id", "held_out", label, "features"))
 
-def _fit_and_reload(
-    stages: Sequence[Estimator | Transformer], training: DataFrame, folder: str
-) -> PipelineModel:
-    Pipeline(stages=list(stages)).fit(training).write().overwrite().save(f"{folder}/model")
-    return PipelineModel.load(f"{folder}/model")
+
+def _save_and_score(stages: Sequence[Transformer], features: DataFrame, folder: str) -> DataFrame:
+    """Save a featurizer and the stages after it as one model, then score with the saved stages."""
+    PipelineModel(list(stages)).write().overwrite().save(f"{folder}/model")
+    saved = PipelineModel.load(f"{folder}/model")
+    return PipelineModel(saved.stages[1:]).transform(features)
 
 
 def _report(spark: SparkSession, folder: str, **quality: object) -> None:
@@ -65,17 +73,17 @@ def _with_words(texts: DataFrame, *columns: str) -> DataFrame:
 
 
 def _predict_flag(
-    examples: DataFrame, label: str, featurizer: Callable[[DataFrame], Transformer], folder: str
+    examples: DataFrame, label: str, fit_featurizer: Callable[[DataFrame], Transformer], folder: str
 ) -> DataFrame:
     """Each example's ``probability`` of a true label, by logistic regression; 0.5 without data.
 
-    ``featurizer`` makes the stage that adds ``features``, given the training rows.
+    ``fit_featurizer`` makes the stage that adds ``features``, given the training rows.
     """
-    examples, training, training_rows = _store_examples(
-        examples.withColumn("label", F.col(label).cast("double")), "label"
-    )
-    scored = examples.withColumn("probability", F.lit(0.5))
+    examples, training_rows = _store_examples(examples, label)
+    probability = F.lit(0.5)
     if training_rows:
+        featurizer = fit_featurizer(examples.filter(_is_training(label)))
+        features = _store_features(examples, featurizer, label)
         regression = LogisticRegression(
             family="binomial",
             regParam=WEIGHT_PENALTY / training_rows,
@@ -83,10 +91,15 @@ def _predict_flag(
             maxIter=40,
             tol=1e-4,
         )
-        model = _fit_and_reload([featurizer(training), regression], training, folder)
-        scored = model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
-    scores = publish(scored.select("fund_id", "held_out", label, "probability"), folder, "scores")
-    _report(scores.sparkSession, folder, training_rows=training_rows, **_ranking_quality(scores, label))
+        training = features.filter(_is_training(label))
+        fitted = regression.fit(training.withColumn("label", F.col(label).cast("double")))
+        examples = _save_and_score([featurizer, fitted], features, folder)
+        probability = vector_to_array("probability")[1]
+
+    scored = examples.select("fund_id", "held_out", label, probability.alias("probability"))
+    scores = publish(scored, folder, "scores")
+    quality = _ranking_quality(scores, label)
+    _report(scores.sparkSession, folder, training_rows=training_rows, **quality)
     return scores
 
 
@@ -110,24 +123,27 @@ def predict_goal_success(pages: DataFrame, links: DataFrame, folder: str) -> Dat
 
 def predict_listing(texts: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     """Each fundraiser's chance of being on an event list, from its words alone."""
-    def featurizer(training: DataFrame) -> Transformer:
+    def fit_featurizer(training: DataFrame) -> Transformer:
         return word_counter(telling_words(training, "in_event"))
 
-    scores = _predict_flag(with_in_event(_with_words(texts), links), "in_event", featurizer, folder)
+    examples = with_in_event(_with_words(texts), links)
+    scores = _predict_flag(examples, "in_event", fit_featurizer, folder)
     return scores.withColumn("suggested", ~F.col("in_event") & (F.col("probability") >= 0.5))
 
 
 def predict_tags(pages: DataFrame, folder: str) -> DataFrame:
     """Each fundraiser's likeliest tag, from its words alone. Naive Bayes trains in one pass."""
-    examples, training, training_rows = _store_examples(_with_words(pages, "tag"), "tag")
+    examples, training_rows = _store_examples(_with_words(pages, "tag"), "tag")
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if training_rows:
-        indexer = StringIndexer(inputCol="tag", outputCol="label", handleInvalid="skip")
-        stages = [indexer, word_counter(telling_words(training, "tag")), NaiveBayes()]
-        tags, counter, bayes = _fit_and_reload(stages, training, folder).stages
-        examples = bayes.transform(counter.transform(examples))
-        predicted = F.lit(list(tags.labels))[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array("probability"))
+        counter = word_counter(telling_words(examples.filter(_is_training("tag")), "tag"))
+        features = _store_features(examples, counter, "tag")
+        training = features.filter(_is_training("tag"))
+        indexer = StringIndexer(inputCol="tag", outputCol="label").fit(training)
+        bayes = NaiveBayes().fit(indexer.transform(training))
+        namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+        examples = _save_and_score([counter, bayes, namer], features, folder)
+        predicted, confidence = F.col("predicted"), F.array_max(vector_to_array("probability"))
 
     is_right = F.when(F.col("held_out"), (F.col("tag") == F.col("predicted_tag")).cast("double"))
     scores, quality = measured(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from giftloom.functions.money import is_finite_positive, usd_amount
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.membership import with_in_event
+from giftloom.sources.workspace import materialize
 
 PAGE_FEATURES = ("log_goal", "log_length", "in_event")
 
@@ -42,15 +43,16 @@ def telling_words(training: DataFrame, label: str) -> list[str]:
     A word is kept if its likelihood-ratio statistic reaches twice the number of labels (Akaike's
     criterion). That drops the names and stock phrases that would otherwise drown the signal.
     """
-    label_sizes = training.groupBy(label).agg(F.count("*").alias("label_size"))
+    label_sizes = materialize(training.groupBy(label).agg(F.count("*").alias("label_size")))
     uses = training.select(label, F.explode("words").alias("word")).groupBy("word", label).count()
     row_count, label_count = label_sizes.agg(F.sum("label_size"), F.count("*")).first()
 
     observed, total = F.col("count"), F.sum("count")
     fit_by_label = F.sum(observed * F.log(observed / F.col("label_size")))
     statistic = 2 * (fit_by_label - total * F.log(total / row_count))
-    rated = join_skewed(uses, label_sizes, [label]).groupBy("word").agg(statistic.alias("statistic"))
-    telling = rated.filter(F.col("statistic") >= 2 * label_count).orderBy(F.desc("statistic"), "word")
+    sized = join_skewed(uses, label_sizes, [label])
+    rated = sized.groupBy("word").agg(statistic.alias("rating"))
+    telling = rated.filter(F.col("rating") >= 2 * label_count).orderBy(F.desc("rating"), "word")
     return sorted(row.word for row in telling.limit(VOCABULARY_SIZE).collect())
 
 

@@ -96,6 +96,6 @@ def goal_met_effect(panel: DataFrame) -> DataFrame:
 
 
 def panel_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the effect of a met goal, comparing each fundraiser with itself and its age peers."""
+    """Estimate the effect of a met goal, comparing a fundraiser with itself and its age peers."""
     data = Dataset(spark, data_dir)
     return goal_met_effect(day_panel(data.donations, data.fundraisers))

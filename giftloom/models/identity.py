@@ -85,7 +85,7 @@ def resolve_donors(donations: DataFrame, fundraisers: DataFrame) -> DataFrame:
 def donor_identity_resolution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a donor id for each distinct donation, to study repeat giving beyond profile holders."""
+    """Store a donor id for each distinct donation, to study repeat giving beyond profiles."""
     data = Dataset(spark, data_dir)
     identities = resolve_donors(data.keyed_donations, data.fundraisers)
     return publish(identities, out_dir, "donor_identities")

@@ -27,12 +27,15 @@ MIN_STORY_SHARE = 0.002
 TRAINING_STEPS = 20
 TRAINING_EPOCHS = 2
 
-MIX_SCHEMA = "event_id string, topic_no int, top_words array<string>, story_count long, share double"
+MIX_SCHEMA = (
+    "event_id string, topic_no int, top_words array<string>, story_count long, share double"
+)
 
 
 def choose_vocabulary(stories: DataFrame, story_count: int) -> list[str]:
     """The most widespread ``words`` that are neither stop words, boilerplate nor one-offs."""
-    spread = stories.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    uses = stories.select(F.explode(F.array_distinct("words")).alias("word"))
+    spread = uses.groupBy("word").count()
     fewest = max(2, MIN_STORY_SHARE * story_count)
     useful = spread.filter(
         F.col("count").between(fewest, max(fewest, MAX_STORY_SHARE * story_count))

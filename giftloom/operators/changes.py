@@ -19,6 +19,13 @@ def compare(old: DataFrame, new: DataFrame, key: Sequence[str], how: str = "full
     return before.join(new.select(*key, values.alias("new")), list(key), how)
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, which may hold nulls, is not among those of ``others``."""
+    taken = others.select(*(F.col(name).alias(f"_taken_{name}") for name in key))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_taken_{name}")) for name in key]
+    return rows.join(taken, same_key, "left_anti")
+
+
 def differing_fields(left: Column, right: Column, names: Iterable[str]) -> Column:
     """The names, in alphabetical order, of the fields in which two structs differ."""
     marks = [F.when(~left[name].eqNullSafe(right[name]), name) for name in sorted(names)]
@@ -33,7 +40,9 @@ def classify_incoming(stored: DataFrame, incoming: DataFrame, key: Sequence[str]
     """
     old, new = F.col("old"), F.col("new")
     values = [name for name in incoming.columns if name not in key]
-    change_type = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
+    change_type = (
+        F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
+    )
     return compare(stored, incoming, key, "right").select(
         *key,
         "new.*",

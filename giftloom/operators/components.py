@@ -16,25 +16,19 @@ from giftloom.sources.workspace import materialize, materialize_and_count
 REMNANT_EDGES = 200_000
 
 
-def group_by_shared(
-    memberships: DataFrame, item: str, shared: str, remnant_edges: int = REMNANT_EDGES
-) -> DataFrame:
-    """Group the items that are connected by chains of equal ``shared`` values.
+def star_edges(memberships: DataFrame, item: str, shared: str) -> DataFrame:
+    """An edge from each ``shared`` value's smallest item, ``a``, to each of its others, ``b``.
 
-    The result has ``item`` and ``component``, one of the group's own items. Items that share
-    nothing are left out. ``memberships`` is read more than once, so it should be cheap to read.
-
-    The items of one value are tied to the smallest among them rather than to each other, so the
-    graph has no more edges than there are memberships.
+    These connect the same items as all pairs would, with no more edges than there are memberships.
+    ``memberships`` is read more than once, so it should be cheap to read.
     """
     hubs = (
         memberships.groupBy(shared)
-        .agg(F.min(item).alias("a"), F.max(item).alias("largest"))
-        .filter("a < largest")
-        .drop("largest")
+        .agg(F.min(item).alias("a"), F.count("*").alias("items"))
+        .filter("items > 1")
     )
     edges = join_skewed(memberships, hubs, [shared]).select("a", F.col(item).alias("b"))
-    return connected_components(edges, remnant_edges).withColumnRenamed("node", item)
+    return edges.filter("a != b")
 
 
 def connected_components(edges: DataFrame, remnant_edges: int = REMNANT_EDGES) -> DataFrame:

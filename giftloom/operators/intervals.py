@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Runs are compared within blocks of 2**21 integers, the blocks within blocks of 2**21, and so on.
@@ -18,18 +18,17 @@ def _present_runs(numbers: DataFrame, column: str) -> DataFrame:
     Each 64 neighbours are packed into one word of bits before the shuffle, which shrinks a dense
     column about as much.
     """
-    number, bits = F.col(column), F.col("bits")
-    words = numbers.groupBy(number.bitwiseAND(-64).alias("base")).agg(
-        F.expr(f"bit_or(IF(`{column}` >= 0, shiftleft(1L, int(`{column}` & 63)), 0))").alias("bits")
+    words = numbers.select(F.col(column).alias("n")).groupBy(F.expr("n & -64").alias("base")).agg(
+        F.expr("bit_or(IF(n >= 0, shiftleft(1L, int(n & 63)), 0))").alias("bits")
     )
-
-    def bits_without(neighbour: Column) -> Column:
-        edges = bits.bitwiseAND(F.bitwise_not(neighbour))
-        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(edges, bit) == 1)
-
-    starts, ends = bits_without(F.shiftleft(bits, 1)), bits_without(F.shiftrightunsigned(bits, 1))
-    runs = words.select("base", F.inline(F.arrays_zip(starts, ends)).alias("start", "end"))
-    return runs.selectExpr("base + start AS low", "base + end AS high")
+    starts = (
+        words.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .filter("getbit(bits & ~shiftleft(bits, 1), start) = 1")
+        .selectExpr("base + start AS low", "shiftrightunsigned(bits, start) AS rest")
+    )
+    # Adding 1 clears exactly the run's own bits. It overflows only for a run of 63.
+    length = F.expr("coalesce(bit_count(rest & ~try_add(rest, 1)), 63)")
+    return starts.select("low", (F.col("low") + (length - 1)).alias("high"))
 
 
 def missing_ranges(numbers: DataFrame, column: str) -> DataFrame:

@@ -125,15 +125,14 @@ class Sequences:
         rows = rows.withColumns(
             {name: total.over(total.value, self._within_slice()) for name, total in totals.items()}
         )
-        if not self.cut_groups:
-            return self._continue_with(rows)
-        # Structs match in a join even where the key is null.
-        is_own_piece = F.struct(*self.key, _SLICE) == F.col("_piece")
-        joined = rows.join(F.broadcast(self._carries(totals)), is_own_piece, "left").withColumns({
-            name: total.combine(F.col("_carry")[name], F.col(name))
-            for name, total in totals.items()
-        })
-        return self._continue_with(joined.drop("_piece", "_carry"))
+        carried = dict.fromkeys(totals, F.lit(None))
+        if self.cut_groups:
+            # Structs match in a join even where the key is null.
+            is_own_piece = F.struct(*self.key, _SLICE) == F.col("_piece")
+            rows = rows.join(F.broadcast(self._carries(totals)), is_own_piece, "left")
+            carried = {name: F.col("_carry")[name] for name in totals}
+        final = {name: total.combine(carried[name], F.col(name)) for name, total in totals.items()}
+        return self._continue_with(rows.withColumns(final).drop("_piece", "_carry"))
 
     def _carries(self, totals: Mapping[str, _Running]) -> DataFrame:
         """What each piece of a cut group gets from the others. A slice has two pieces at most."""

@@ -31,7 +31,8 @@ def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def donation_counts() -> dict[str, Column]:
     """The checks that simply count fact rows, by name. They add up over any split of the rows."""
     missing = {
-        f"donations_missing_{name}": F.count_if(F.isnull(name)) for name in REQUIRED_DONATION_COLUMNS
+        f"donations_missing_{name}": F.count_if(F.isnull(name))
+        for name in REQUIRED_DONATION_COLUMNS
     }
     return {"fact_donations_rows": F.count("*"), **missing}
 
@@ -49,28 +50,33 @@ def quality_report(
     links: DataFrame,
     only: Collection[str] | None = None,
 ) -> DataFrame:
-    """All eleven counts or ``only`` some, scanning each table once and shuffling per-key counts."""
+    """All eleven counts or ``only`` some. No table is scanned twice, nor any that isn't needed."""
     has_id, row_count = F.isnotnull("fund_id"), F.col("row_count")
-    counts = donation_counts()
-    funded = donations.groupBy("fund_id").agg(*(count.alias(name) for name, count in counts.items()))
-    funds = funded.join(key_counts(dimension, ["fund_id"]), "fund_id", "full")
-    fund_checks = {
-        **{name: sum_or_zero(name) for name in counts},
+    fund_keys, counts = key_counts(dimension, ["fund_id"]), donation_counts()
+    dimension_checks = {
         "dim_fundraisers_rows": sum_or_zero(row_count),
         "fundraisers_missing_fund_id": sum_or_zero(F.when(~has_id, row_count)),
         "fundraiser_ids_with_duplicates": F.count_if(row_count > 1),
-        ORPHAN_COUNT: F.count_if(has_id & row_count.isNull()),
     }
     link_checks = {
         "event_membership_rows": sum_or_zero(row_count),
         "duplicate_event_memberships": F.count_if(row_count > 1),
     }
-    parts = []
-    for rows, checks in (
-        (funds, fund_checks),
+    passes = [
         (key_counts(links, LINK_KEY), link_checks),
         (texts, {"fundraiser_text_rows": F.count("*")}),
-    ):
+    ]
+    if only is None or ORPHAN_COUNT in only:
+        # Finding orphans takes per-fund counts of both tables, which add up to their other checks.
+        funded = donations.groupBy("fund_id").agg(*(counts[name].alias(name) for name in counts))
+        fund_checks = {name: sum_or_zero(name) for name in counts} | dimension_checks
+        fund_checks[ORPHAN_COUNT] = F.count_if(has_id & row_count.isNull())
+        passes.append((funded.join(fund_keys, "fund_id", "full"), fund_checks))
+    else:
+        passes += [(donations, counts), (fund_keys, dimension_checks)]
+
+    parts = []
+    for rows, checks in passes:
         wanted = {name: count for name, count in checks.items() if only is None or name in only}
         if wanted:
             parts.append(count_checks(rows, wanted))

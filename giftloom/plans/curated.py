@@ -105,6 +105,11 @@ def fundraiser_dimension(raw: DataFrame) -> DataFrame:
     return _first_scrapes(raw, DIMENSION_COLUMNS)
 
 
+def fundraiser_titles(raw: DataFrame) -> DataFrame:
+    """The text table's titles. Later columns break only ties that leave the title the same."""
+    return _first_scrapes(raw, (*DIMENSION_COLUMNS, "title")).select("fund_id", "title")
+
+
 def fundraiser_pages(raw: DataFrame) -> DataFrame:
     """The dimension and text columns of each fundraiser's first scrape.
 

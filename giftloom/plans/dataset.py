@@ -8,12 +8,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from giftloom.plans import curated, membership
-from giftloom.schemas import CURATED_TABLES, LIST_LINE_SCHEMA, RAW_COLUMNS, all_strings
+from giftloom.schemas import (
+    CURATED_TABLES,
+    LIST_LINE_SCHEMA,
+    LISTED_ID_SCHEMA,
+    RAW_COLUMNS,
+    all_strings,
+)
 from giftloom.sources.exports import Export, read_export
 from giftloom.sources.filesystem import Location
 from giftloom.sources.folders import read_deliveries
 from giftloom.sources.progress import Progress
 from giftloom.sources.tables import read_table
+from giftloom.sources.versioned import KeyedTable
 
 EXPORT_TABLES = {"donations": "donation_exports", "fundraisers": "fundraiser_exports"}
 STAGE_FOLDERS = {"raw": "raw_parquet", "curated": "curated"}
@@ -24,6 +31,12 @@ def stage_table_path(folder: str, stage: str, table: str) -> str:
     return f"{folder}/{STAGE_FOLDERS[stage]}/{table}.parquet"
 
 
+def raw_id_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table in which a build's raw stage stores the id on each line of each list."""
+    path = f"{folder}/{STAGE_FOLDERS['raw']}/event_fund_ids"
+    return KeyedTable(spark, path, LISTED_ID_SCHEMA, ["source_file", "line_no"])
+
+
 class Dataset:
     """Lazy access to a folder of ``<table>.parquet`` tables, or to the folder of a finished build.
 
@@ -69,28 +82,43 @@ class Dataset:
 
     @cached_property
     def listed_ids(self) -> DataFrame:
+        """The id on each line of each list, repeats included."""
+        stored = raw_id_table(self.spark, self.folder)
+        if self._is_stored("raw", stored.path):
+            return stored.read()
         return membership.listed_ids(self.list_lines)
 
     @cached_property
     def donations(self) -> DataFrame:
+        """The fact table: every scraped donation, cleaned."""
         return self._curated("fact_donations", lambda: curated.clean_donations(self.raw_donations))
 
     @cached_property
     def keyed_donations(self) -> DataFrame:
+        """The first scrape of each donation id."""
         return curated.keyed_donations(self.raw_donations)
 
     @cached_property
     def fundraisers(self) -> DataFrame:
+        """The dimension: the analytic columns of each fundraiser."""
         return self._curated(
             "dim_fundraisers", lambda: curated.fundraiser_dimension(self.raw_fundraisers)
         )
 
     @cached_property
     def texts(self) -> DataFrame:
+        """The long and sensitive columns of each fundraiser."""
         return self._curated(
             "fundraiser_text", lambda: curated.fundraiser_texts(self.raw_fundraisers)
         )
 
+    @cached_property
+    def titles(self) -> DataFrame:
+        """Each fundraiser's title, found without reading any description."""
+        if self._find("curated", "fundraiser_text"):
+            return self.texts.select("fund_id", "title")
+        return curated.fundraiser_titles(self.raw_fundraisers)
+
     @cached_property
     def pages(self) -> DataFrame:
         """The dimension and the text table side by side."""
@@ -100,6 +128,7 @@ class Dataset:
 
     @cached_property
     def links(self) -> DataFrame:
+        """The bridge between events and fundraisers."""
         return self._curated("event_membership", lambda: membership.event_bridge(self.listed_ids))
 
     def _curated(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
@@ -107,7 +136,10 @@ class Dataset:
         return read_table(self.spark, path, CURATED_TABLES[table]) if path else derive()
 
     def _find(self, stage: str, table: str) -> str | None:
-        """The path of a table that a build stored here, which must not be from a stopped stage."""
-        Progress(self.spark, self.folder).require_not_interrupted(stage)
         path = stage_table_path(self.folder, stage, table)
-        return path if Location(self.spark, path).exists() else None
+        return path if self._is_stored(stage, path) else None
+
+    def _is_stored(self, stage: str, path: str) -> bool:
+        """Whether a build stored a table here. It is an error if its stage stopped midway."""
+        Progress(self.spark, self.folder).require_not_interrupted(stage)
+        return Location(self.spark, path).exists()

@@ -12,8 +12,12 @@ from giftloom.sources.tables import Schema, read_table, small_table
 
 LIST_NAME_GLOB = "all_*fund_ids*"
 
-# A stream works off a backlog of files in batches of at most this size.
-BYTES_PER_BATCH = 256 * 1024**3
+WATCH_OPTIONS = {
+    # A backlog of files is worked off in batches of at most this size.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # Copied files keep their old times, and by default Spark silently skips those a week behind.
+    "maxFileAge": "36500d",
+}
 
 
 def is_file_table(path: str) -> bool:
@@ -51,7 +55,7 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the files that appear in a folder, as ``file_name`` and text ``content``."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    files = spark.readStream.load(folder, "binaryFile", schema, maxBytesPerTrigger=BYTES_PER_BATCH)
+    files = spark.readStream.load(folder, "binaryFile", schema, **WATCH_OPTIONS)
     return files.select(
         scanned_file_name().alias("file_name"), as_text(F.col("content")).alias("content")
     )
@@ -60,7 +64,7 @@ def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def watch_parquet_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """A stream of the rows of the Parquet files that appear in a folder or below it."""
     return spark.readStream.load(
-        folder, "parquet", schema, recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH
+        folder, "parquet", schema, recursiveFileLookup=True, **WATCH_OPTIONS
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from giftloom.operators.changes import compare
+from giftloom.operators.changes import compare, without_keys
 from giftloom.operators.ranking import first_per_key
 from giftloom.sources.filesystem import Location
 from giftloom.sources.tables import small_table, write_table
@@ -129,5 +129,4 @@ class KeyedTable:
         if not snapshot:
             return current
         base = self._snapshots.read_versions(snapshot)
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
-        return base.join(changes, same_key, "left_anti").unionByName(current)
+        return without_keys(base, changes, self.key).unionByName(current)

@@ -1 +1 @@
-"""Single steps of the build as queries of their own, for tracing where a file, row or value went."""
+"""Single steps of the build as queries, for tracing where a file, row or value went."""

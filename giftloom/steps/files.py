@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.dates import utc_iso_text
-from giftloom.jobs.bridge import replace_list_ids
 from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.landing import describe_exports, land_lists
-from giftloom.jobs.raw import load_exports, read_by_header, screen_export
+from giftloom.jobs.raw import load_exports, read_by_header, replace_list_ids, screen_export
 from giftloom.plans.checks import key_counts
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.loading import ExportReader
@@ -85,10 +84,10 @@ def parquet_sink_per_source(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the loaded lists' ids, then replace those of the lists that were delivered again."""
-    data, ids = Dataset(spark, data_dir), Build(spark, out_dir).raw_ids
-    ids.replace(data.listed_ids, ids.next_version())
-    replace_list_ids(ids, lists_in_force(data.delivered_lists))
-    return ids.read()
+    build, data = Build(spark, out_dir), Dataset(spark, data_dir)
+    build.raw_ids.replace(data.listed_ids, build.raw_ids.next_version())
+    replace_list_ids(build, lists_in_force(data.delivered_lists))
+    return build.raw_ids.read()
 
 
 def audit_json_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

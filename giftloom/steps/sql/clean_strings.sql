@@ -18,9 +18,11 @@ FROM (
     UNION ALL
     SELECT 'raw_fundraisers', 'description', raw.description, description FROM typed_fundraisers
     UNION ALL
-    SELECT 'raw_fundraisers', 'organizer_name', raw.organizer_name, organizer_name FROM typed_fundraisers
+    SELECT 'raw_fundraisers', 'organizer_name', raw.organizer_name, organizer_name
+    FROM typed_fundraisers
     UNION ALL
-    SELECT 'raw_fundraisers', 'organizer_city', raw.organizer_city, organizer_city FROM typed_fundraisers
+    SELECT 'raw_fundraisers', 'organizer_city', raw.organizer_city, organizer_city
+    FROM typed_fundraisers
     UNION ALL
     SELECT 'raw_fundraisers', 'url', raw.url, url FROM typed_fundraisers
     UNION ALL

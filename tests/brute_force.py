@@ -11,11 +11,13 @@ import pandas as pd
 def components(edges: Iterable[tuple[Hashable, Hashable]]) -> list[frozenset]:
     group_of: dict[Hashable, set] = {}
     for left, right in edges:
-        smaller, larger = sorted((group_of.setdefault(end, {end}) for end in (left, right)), key=len)
+        groups = [group_of.setdefault(end, {end}) for end in (left, right)]
+        smaller, larger = sorted(groups, key=len)
         if smaller is not larger:
             larger |= smaller
             group_of |= dict.fromkeys(smaller, larger)
-    return [frozenset(group) for group in {id(group): group for group in group_of.values()}.values()]
+    different = {id(group): group for group in group_of.values()}
+    return [frozenset(group) for group in different.values()]
 
 
 def pagerank(edges: Iterable[tuple[Hashable, Hashable]], damping: float = 0.85) -> dict:
@@ -27,7 +29,8 @@ def pagerank(edges: Iterable[tuple[Hashable, Hashable]], damping: float = 0.85)
     sources, targets = np.concatenate([ends, ends[:, ::-1]]).T
     degrees, scores = np.bincount(sources), np.zeros(len(number))
     for _ in range(250):
-        scores = (1 - damping) / len(number) + damping * np.bincount(targets, (scores / degrees)[sources])
+        inflow = np.bincount(targets, (scores / degrees)[sources])
+        scores = (1 - damping) / len(number) + damping * inflow
     return {node: scores[index] for (side, node), index in number.items() if side == 0}
 
 

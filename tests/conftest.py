@@ -20,6 +20,9 @@ CLUSTER_LIKE_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
 
+# On tiny tables the optimizing compiler costs more time than it saves.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 DATA_KINDS = ("odd", "sample", "empty")
 
 
@@ -28,8 +31,7 @@ def spark(tmp_path_factory):
     session = build_session({
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # On tiny tables the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     })

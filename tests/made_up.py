@@ -60,7 +60,9 @@ _ODD_VALUES = {
         "2019-02-30T10:00:00-05:00", "2019-09-01T23:30:00.5-05:00", " 2019-09-05T10:00:00+18:00 ",
         "2019-09-05T10:00:00+18:01", "2019-08-01T00:00:00+00:00",
     ],
-    "date_created": ["2019/09/01", "2019-9-4", "09/01/2019", "2019-09", "2019-02-30", "2019-9-1T23:"],
+    "date_created": [
+        "2019/09/01", "2019-9-4", "09/01/2019", "2019-09", "2019-02-30", "2019-9-1T23:",
+    ],
     "is_offline": ["TRUE", "1", "yes", " true"],
     "is_anonymous": ["fAlSe", "0", "true "],
     "name": ['Doe, "Jo"', "Jo Doe\r\nand family", "Nan", "null", "Jo 💛", "back\\slash"],
@@ -74,7 +76,8 @@ _WORDS = (
     "church uninsured storm-damage"
 ).split()
 _ODD_LINES = [
-    "", " , ", "0", "fund_id", "0.0", "4,11,,", "12,x", '1,"2,2"', '3,"13"', '"14', '"1"5', '"",16,""',
+    "", " , ", "0", "fund_id", "0.0", "4,11,,", "12,x",
+    '1,"2,2"', '3,"13"', '"14', '"1"5', '"",16,""',
     f"{NBSP}17{NBSP}", "\t18.00 ", f"{BOM}19", "١٢", "0020", "21.5", 'a"b,22', '"a,""b",23', "-3",
 ]
 _LIST_NAMES = [
@@ -175,7 +178,7 @@ def _donation(random: Random, ids: int = 1100) -> dict:
         "amount": random.choice(["5", "10.10", "25.0", "100", f"{random.uniform(1, 300):.2f}"]),
         "is_offline": random.choice(["True", "False"]),
         "is_anonymous": random.choice(["True", "False", "False"]),
-        "created_at": f"{datetime(2019, 9, 1) + timedelta(minutes=minutes):%Y-%m-%dT%H:%M:%S}-05:00",
+        "created_at": f"{(datetime(2019, 9, 1) + timedelta(minutes=minutes)).isoformat()}-05:00",
         "name": random.choice(["Jo Doe", "Sam Roe", "Anonymous"]),
         "profile_url": random.choice([None, f"https://example.org/u/{random.randrange(700)}"]),
         "verified": "True",
@@ -234,4 +237,5 @@ def _list_lines(random: Random) -> list[str]:
 
 
 def _list_bytes(random: Random) -> bytes:
-    return random.choice(["\n", "\r\n", "\r"]).join(_list_lines(random)).encode() + b"\n3\xff1\n\xe2,32"
+    text = random.choice(["\n", "\r\n", "\r"]).join(_list_lines(random))
+    return text.encode() + b"\n3\xff1\n\xe2,32"

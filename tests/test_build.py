@@ -17,7 +17,7 @@ from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.curate import curate, curated_layer, event_membership, fact_donations
 from giftloom.jobs.landing import land_lists
 from giftloom.jobs.refresh import refresh
-from giftloom.jobs.validate import validate
+from giftloom.jobs.validate import validate, validation_before_dedup
 from giftloom.plans.checks import quality_report
 from giftloom.plans.dataset import Dataset
 from giftloom.schemas import CURATED_TABLES, DONATION_HEADER, FUNDRAISER_HEADER
@@ -77,7 +77,7 @@ def inputs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def built(spark, inputs, tmp_path_factory):
-    """A build that has been refreshed twice, so that every test also shows that nothing piles up."""
+    """A build that has been refreshed twice, so every test also shows that nothing piles up."""
     build = Build(spark, str(tmp_path_factory.mktemp("build")))
     assert refresh(build, inputs) == refresh(build, inputs) == list(STAGES)
     return build
@@ -86,7 +86,10 @@ def built(spark, inputs, tmp_path_factory):
 def test_curated_tables(spark, built):
     data = Dataset(spark, built.folder)
     assert_same_rows(
-        data.donations.select(*data.donations.columns[:6], "is_anonymous", "name").drop("donation_date"),
+        data.donations.select(
+            "donation_id", "fund_id", "amount", "created_at", "fundraiser_date_created",
+            "is_anonymous", "name",
+        ),
         [
             ("d1", "100", 25.5, datetime(2019, 9, 2, 4, 30), date(2019, 8, 30), True, "Donor A"),
             ("d2", "9", None, datetime(2019, 9, 2, 8), date(2019, 8, 31), None, None),
@@ -99,12 +102,14 @@ def test_curated_tables(spark, built):
         ("100", date(2019, 8, 30), 12, 250.5, 1000.0, None, "Town A", "Town A", "FL"),
         ("9", date(2019, 8, 31), 3, None, 500.0, "Emergency", None, "Town B", "TX"),
     ])
+    story = 'line one, "quoted"\nline two'
     assert_same_rows(data.texts, [
-        ("100", "Roof repair", 'line one, "quoted"\nline two', 27, "https://example.org/a", "Org A"),
+        ("100", "Roof repair", story, 27, "https://example.org/a", "Org A"),
         ("9", "Food bank", None, None, "https://example.org/b", "Org B"),
     ])
+    both_lists = "all_River_Flood_fund_ids;all_River_Flood_fund_ids.csv"
     assert_same_rows(data.links, [
-        ("River_Flood", "River Flood", "100", "all_River_Flood_fund_ids;all_River_Flood_fund_ids.csv"),
+        ("River_Flood", "River Flood", "100", both_lists),
         ("River_Flood", "River Flood", "9", "all_River_Flood_fund_ids.csv"),
         ("Storm", "Storm", "100", "all_Storm_fund_ids"),
         ("Storm", "Storm", "555", "all_Storm_fund_ids"),
@@ -112,11 +117,13 @@ def test_curated_tables(spark, built):
 
 
 def test_logs(built, inputs):
-    logs = {path.stem: json.loads(path.read_text()) for path in Path(built.folder).glob("logs/*.json")}
+    paths = Path(built.folder).glob("logs/*.json")
+    logs = {path.stem: json.loads(path.read_text()) for path in paths}
     landed = sorted(list(LISTS)[:4])
 
     assert len(logs) == 5
-    assert all(log.get("created_at", log.get("copied_at")).endswith("+00:00") for log in logs.values())
+    for log in logs.values():
+        assert log.get("created_at", log.get("copied_at")).endswith("+00:00")
     assert [(entry["source"], entry["size_bytes"]) for entry in logs["copy_events"]["files"]] == [
         (f"{inputs.lists}/{name}", len(LISTS[name])) for name in landed
     ]
@@ -136,12 +143,21 @@ def test_tables_are_zstd_parquet_with_utc_times(built):
     parts = [pq.ParquetFile(path) for path in Path(built.folder).rglob("part-*.parquet")]
     groups = [part.metadata.row_group(0) for part in parts if part.metadata.num_rows]
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
-    assert pq.read_table(built.curated_path("fact_donations")).schema.field("created_at").type.tz == "UTC"
+    donations = pq.read_table(built.curated_path("fact_donations"))
+    assert donations.schema.field("created_at").type.tz == "UTC"
 
 
 def test_queries_run_on_a_build_folder(spark, built):
     mart = fundraiser_mart(spark, built.folder).select("fund_id", "event_count", "usd_total")
     assert_same_rows(mart, [("100", 2, 25.5), ("9", 1, 0.0)])
+    assert dict(validation_before_dedup(spark, built.folder).collect()) == CHECKS | {
+        "dim_fundraisers_rows": 5,
+        "fundraiser_text_rows": 5,
+        "event_membership_rows": 6,
+        "duplicate_event_memberships": 1,
+        "fundraisers_missing_fund_id": 1,
+        "fundraiser_ids_with_duplicates": 2,
+    }
 
 
 def test_checks_notice_broken_tables(spark, built):
@@ -149,7 +165,8 @@ def test_checks_notice_broken_tables(spark, built):
     link = data.links.filter("fund_id = '9'")
     keyless = small_table(spark, [[None], [None]], "fund_id string")
     dimension = data.fundraisers.unionByName(keyless, allowMissingColumns=True)
-    report = quality_report(data.donations, dimension, data.texts, data.links.union(link).union(link))
+    links = data.links.union(link).union(link)
+    report = quality_report(data.donations, dimension, data.texts, links)
     assert dict(report.collect()) == CHECKS | {
         "dim_fundraisers_rows": 4,
         "event_membership_rows": 6,
@@ -187,7 +204,8 @@ def test_later_deliveries_replace_namesakes_and_keep_the_rest(spark, inputs, tmp
     build = Build(spark, str(tmp_path / "build"))
     land_lists(build, inputs.lists)
     land_lists(build, str(tmp_path / "later"))
-    expected = {name: LISTS[name].encode() for name in list(LISTS)[:4]} | {"all_Storm_fund_ids": b"\xff7"}
+    expected = {name: LISTS[name].encode() for name in list(LISTS)[:4]}
+    expected["all_Storm_fund_ids"] = b"\xff7"
     assert_same_rows(build.landed_lists.read().select("source_file", "content"), expected.items())
 
 
@@ -211,7 +229,8 @@ def test_missing_inputs_stop_the_run_before_anything_is_written(spark, inputs, t
 def test_links_are_stored_in_key_order(cluster_like, odd_dir, tmp_path):
     event_membership(cluster_like, odd_dir, str(tmp_path))
     parts = sorted(tmp_path.rglob("part-*.parquet"))
-    keys = [key for part in parts for key in as_tuples(pq.read_table(part, columns=["event_id", "fund_id"]))]
+    stored = [pq.read_table(part, columns=["event_id", "fund_id"]) for part in parts]
+    keys = [key for part in stored for key in as_tuples(part)]
     assert len(parts) > 1 and keys == sorted(keys)
 
 

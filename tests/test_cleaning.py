@@ -77,7 +77,8 @@ def test_rule_accepts_and_rejects(rule, session):
 
 
 def test_nan_amounts_stay_nan(session):
-    assert all(map(isnan, evaluate(session, cleaning.parse_double, ["nan", "NaN", " NAN ", "-nan"])))
+    spellings = ["nan", "NaN", " NAN ", "-nan"]
+    assert all(map(isnan, evaluate(session, cleaning.parse_double, spellings)))
 
 
 @pytest.mark.parametrize(
@@ -90,12 +91,15 @@ def test_nan_amounts_stay_nan(session):
 )
 def test_dates_follow_the_chosen_zone_not_the_session(zone, days, session):
     texts = ["2019-09-01T23:30:00-05:00", "1969-12-31T23:59:59+00"]
-    assert evaluate(session, lambda text: date_in_zone(cleaning.parse_instant(text), zone), texts) == days
+    dated = evaluate(session, lambda text: date_in_zone(cleaning.parse_instant(text), zone), texts)
+    assert dated == days
 
 
 def test_iso_text_is_utc_even_while_the_session_zone_changes_its_clocks(session):
     texts = [
-        "2022-01-14T09:20:03.283900+00:00", "2021-11-07T06:30:00+00:00", "2021-03-14T02:30:00+00:00",
+        "2022-01-14T09:20:03.283900+00:00",
+        "2021-11-07T06:30:00+00:00",
+        "2021-03-14T02:30:00+00:00",
     ]
     assert evaluate(session, lambda text: utc_iso_text(F.to_timestamp(text)), texts) == texts
 

@@ -69,7 +69,7 @@ def test_hidden_profiles_are_found_again(spark, sample_dir):
 
 
 def test_every_distinct_donation_gets_one_identity(tables):
-    expected = run_spec("unique_donations", tables.folder, "SELECT donation_id, fund_id FROM result")
+    expected = run_spec("unique_donations", tables.folder).select(["donation_id", "fund_id"])
     assert_same_rows(donor_identity_resolution(*tables).select("donation_id", "fund_id"), expected)
 
 

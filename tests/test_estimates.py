@@ -68,7 +68,8 @@ def assert_heavy_fund_bounds(reported_rows, exact_rows):
     for month, fund_id, total, count in as_tuples(exact_rows):
         if (month, fund_id) in reported:
             assert count >= 0.005 * total
-            assert reported.pop((month, fund_id)) == (total, pytest.approx(count, abs=0.005 * total))
+            estimate = pytest.approx(count, abs=0.005 * total)
+            assert reported.pop((month, fund_id)) == (total, estimate)
         else:
             assert count < 0.01 * total
     assert not reported
@@ -87,7 +88,7 @@ def test_heavy_funds(tables):
 
 def test_heavy_funds_among_far_more_funds_than_the_sketch_tracks(spark):
     total = 200_000
-    fund = "CASE WHEN id < 2000 THEN 'a' WHEN id < 2999 THEN 'b' WHEN id % 3 = 0 THEN 'c' ELSE string(id) END"
-    donations = spark.range(total).selectExpr("DATE '2019-09-01' AS donation_date", f"{fund} AS fund_id")
+    fund = "IF(id < 2000, 'a', IF(id < 2999, 'b', IF(id % 3 = 0, 'c', string(id)))) AS fund_id"
+    donations = spark.range(total).selectExpr("DATE '2019-09-01' AS donation_date", fund)
     exact = donations.groupBy("donation_date", "fund_id", F.lit(total).alias("total")).count()
     assert_heavy_fund_bounds(estimates.heavy_funds(donations), exact)

@@ -14,17 +14,26 @@ from giftloom.jobs.build import Build
 from giftloom.jobs.raw import export_record_quarantine, load_export, read_by_header
 from giftloom.operators.skew import ITEMS_PER_CHUNK, explode_files
 from giftloom.plans.loading import ExportReader, header_layout
-from giftloom.schemas import DONATION_HEADER, RAW_DONATION_COLUMNS
+from giftloom.schemas import (
+    DONATION_HEADER,
+    FUNDRAISER_HEADER,
+    RAW_DONATION_COLUMNS,
+    RAW_FUNDRAISER_COLUMNS,
+)
 from giftloom.sources.exports import read_export
 from giftloom.sources.tables import small_table
+from giftloom.steps.files import csv_scan_header
 from tests.helpers import assert_same_rows
-from tests.made_up import csv_text, export_files, write_tables
+from tests.made_up import csv_text, export_files, odd_tables, write_tables
 
 
 def awkward_rows(random: Random, count: int) -> list[dict]:
     pieces = ['"', '""', ",", "\n", "\r\n", "\\", " ", "nan", "é💛", "x"]
     return [
-        {name: "".join(random.choices(pieces, k=random.randrange(4))) for name in RAW_DONATION_COLUMNS}
+        {
+            name: "".join(random.choices(pieces, k=random.randrange(4)))
+            for name in RAW_DONATION_COLUMNS
+        }
         for _ in range(count)
     ]
 
@@ -79,7 +88,8 @@ def test_damaged_files_are_refused_whole_and_reported(spark, tmp_path, caplog):
 
 def test_salvage_loads_or_quarantines_each_record(spark, tmp_path):
     sound = csv_text(DONATION_HEADER, [{"donation_id": "1"}, {"name": "two\nlines"}])
-    data_dir = write_tables(tmp_path / "data", donation_exports=export_files(sound + '\n1,2\r\n3,"4\n'))
+    files = export_files(sound + '\n1,2\r\n3,"4\n')
+    data_dir = write_tables(tmp_path / "data", donation_exports=files)
 
     quarantine = export_record_quarantine(spark, data_dir, str(tmp_path))
 
@@ -100,6 +110,14 @@ def test_columns_are_found_by_header_in_any_order(whole_file_bytes, tiny_splits,
     assert_same_rows(loaded, [["moved +%20é.csv", *row] for row in as_loaded(rows)])
 
 
+def test_fundraisers_survive_a_trip_through_reordered_columns(cluster_like, tmp_path):
+    pages = odd_tables()["raw_fundraisers"]
+    text = csv_text(FUNDRAISER_HEADER[::-1], pages)
+    data_dir = write_tables(tmp_path, fundraiser_exports=export_files(text, text + "1,2", ""))
+    expected = [[page[name] or None for name in RAW_FUNDRAISER_COLUMNS] for page in pages]
+    assert_same_rows(csv_scan_header(cluster_like, data_dir).drop("file_name"), expected)
+
+
 def test_reading_split_by_split_gives_the_same_records(tiny_splits, tmp_path):
     random = Random(3)
     noise = "".join(random.choices(['"', '""', ",", "\n", "\r\n", "ab"], k=1500))

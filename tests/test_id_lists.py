@@ -31,7 +31,8 @@ def test_landing_is_stricter_about_names_than_reading(spark):
     neither = ["A_fund_ids.csv", "notes.txt", "All_A_fund_ids"]
     names = both + loose_only + neither
     assert evaluate(spark, id_lists.is_landable, names) == [name in both for name in names]
-    assert evaluate(spark, id_lists.looks_like_list, names) == [name not in neither for name in names]
+    loosely_named = [name not in neither for name in names]
+    assert evaluate(spark, id_lists.looks_like_list, names) == loosely_named
 
 
 def test_ids_of_ragged_lists(spark):
@@ -53,6 +54,7 @@ def test_ids_of_ragged_lists(spark):
     }
     contents = {f"all_{number}_fund_ids": content for number, content in enumerate(expected)}
     lists = small_table(spark, list(contents.items()), "source_file string, content binary")
+    lists = lists.selectExpr("*", "octet_length(content) AS size_bytes")
     found = {content: [] for content in expected}
     for source_file, _, fund_id in sorted(listed_ids(list_lines(lists)).collect()):
         found[contents[source_file]].append(fund_id)

@@ -57,9 +57,12 @@ def test_merging_donations_twice_changes_nothing(spark, tmp_path):
     store.rebuild(raw("old", ("1", "5"), ("2", "nan"), ("3", "5"), ("nan", "1")))
     newer = raw("new", ("1", None), ("2", "NaN"), ("4", "6"), ("", "2"))
 
-    assert dict(store.merge(newer).collect()) == {"1": "updated", "2": "unchanged", "4": "inserted"}
+    def merge():
+        return dict(store.merge(newer).select("donation_id", "change_type").collect())
+
+    assert merge() == {"1": "updated", "2": "unchanged", "4": "inserted"}
     merged = store.table.read().toArrow()
-    assert set(dict(store.merge(newer).collect()).values()) == {"unchanged"}
+    assert set(merge().values()) == {"unchanged"}
     assert_same_rows(store.table.read(), merged)
     assert_same_rows(store.keyless.read().select("amount"), [(1.0,), (2.0,)])
 
@@ -77,7 +80,8 @@ def test_fundraiser_tables_agree_after_a_stopped_merge(spark, tmp_path, monkeypa
         store.merge(newer)
     assert_same_rows(store.read().select("fund_id", "tag", "title"), [("1", "old", "old")])
 
-    assert_same_rows(store.merge(newer), [("1", "updated", ["tag", "title"]), ("2", "inserted", [])])
+    changes = [("1", "updated", ["tag", "title"]), ("2", "inserted", [])]
+    assert_same_rows(store.merge(newer), changes)
     assert_same_rows(store.dimension.read().select("fund_id", "tag"), [("1", "new"), ("2", "new")])
     assert_same_rows(store.texts.read().select("fund_id", "title"), [("1", "new"), ("2", "new")])
 
@@ -114,7 +118,9 @@ def test_backfill_touches_only_the_months_that_gain_rows(spark, tmp_path):
     path = str(tmp_path / "by_month")
     stored = write_by_month(donations("old", ("1", "2019-08-01"), ("2", "2019-09-01")), path)
     files_before = set(stored.inputFiles())
-    late = donations("new", ("1", "2019-10-01"), ("3", "2019-09-02"), ("3", "never"), ("", "2019-08-02"))
+    late = donations(
+        "new", ("1", "2019-10-01"), ("3", "2019-09-02"), ("3", "never"), ("", "2019-08-02")
+    )
 
     stored = write_by_month(unseen_donations(late, stored), path, mode="append")
 

@@ -39,7 +39,8 @@ def test_amount_raised_regression(cluster_like, odd_dir):
         FROM result JOIN fundraiser_text USING (fund_id)
         WHERE isfinite(goal) AND goal > 0
     """
-    sample = np.array(as_tuples(run_spec("fundraiser_mart", odd_dir, select, also=["fundraiser_text"])))
+    rows = run_spec("fundraiser_mart", odd_dir, select, also=["fundraiser_text"])
+    sample = np.array(as_tuples(rows))
     outcome, design, count = sample[:, 0], sample[:, 1:], len(sample)
     solver = np.linalg.pinv(design)
     errors = np.sqrt(solver**2 @ residuals(design, outcome) ** 2 * count / (count - 4))
@@ -53,8 +54,9 @@ def test_amount_raised_regression(cluster_like, odd_dir):
     [(0, "id * id"), (3, "id * id"), (50, "ln(1000.0)"), (50, "0"), (50, "0.1 * id + 7")],
 )
 def test_unidentified_regressions_give_nulls(count, second, spark):
-    rows = spark.range(count).selectExpr("sin(id) AS y", "double(id) AS a", f"double({second}) AS b")
-    assert {row[1:] for row in ordinary_least_squares(rows, "y", ["a", "b"])} == {(None, None, count)}
+    rows = spark.range(count).selectExpr("sin(id) y", "double(id) a", f"double({second}) b")
+    coefficients = ordinary_least_squares(rows, "y", ["a", "b"])
+    assert {row[1:] for row in coefficients} == {(None, None, count)}
 
 
 def test_fixed_effects_equal_a_regression_on_dummies(cluster_like, odd_dir):
@@ -87,7 +89,9 @@ def test_spillovers_on_empty_tables(query, spark, empty_dir):
     assert as_tuples(query(spark, empty_dir).drop("term")) == [(None, None, 0, 0)]
 
 
-@pytest.mark.parametrize(("lengths", "met_from"), [([], 0), ([1, 1], 0), ([9, 40], 99), ([9, 40, 3], 4)])
+@pytest.mark.parametrize(
+    ("lengths", "met_from"), [([], 0), ([1, 1], 0), ([9, 40], 99), ([9, 40, 3], 4)]
+)
 def test_a_regressor_that_the_effects_explain_has_no_estimate(lengths, met_from, spark):
     rows = [
         (str(fund), day, (day * 7 + fund) % 5, day >= met_from)
@@ -161,13 +165,17 @@ def test_learned_models_on_odd_rows(query, cluster_like, odd_dir):
 
 def test_giving_curves(spark, sample_dir, tmp_path):
     select = """
-        SELECT fund_id, len(list_filter([1, 3, 7, 14, 30], lambda start: start <= day_no)) AS period,
+        SELECT
+            fund_id,
+            len(list_filter([1, 3, 7, 14, 30], lambda start: start <= day_no)) AS period,
             donation_count
         FROM result WHERE donation_count > 0
     """
     days = run_spec("fundraiser_day_panel", sample_dir, select).to_pandas()
-    exact = pd.crosstab(days.fund_id, days.period, days.donation_count, aggfunc="sum", normalize="index")
-    curves = giving_curve_clusters(spark, sample_dir, str(tmp_path)).toPandas().sort_values("fund_id")
+    exact = pd.crosstab(
+        days.fund_id, days.period, days.donation_count, aggfunc="sum", normalize="index"
+    )
+    curves = giving_curve_clusters(spark, sample_dir, str(tmp_path)).orderBy("fund_id").toPandas()
     points, numbers = np.stack(curves.shares), curves.cluster_no.to_numpy()
     assert list(curves.fund_id) == list(exact.index) and np.allclose(points, exact)
 
@@ -179,9 +187,9 @@ def test_giving_curves(spark, sample_dir, tmp_path):
 
 
 def test_topics_recover_planted_themes(spark, tmp_path):
-    random, themes = Random(0), "abcdef"
+    random, themes, endings = Random(0), "abcdef", "klmnopqrstuvwxyz"
     stories = [
-        (f"{theme}{number}", " ".join(theme * 3 + end for end in random.choices("klmnopqrstuvwxyz", k=12)))
+        (f"{theme}{number}", " ".join(theme * 3 + end for end in random.choices(endings, k=12)))
         for theme in themes
         for number in range(120)
     ]

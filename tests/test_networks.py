@@ -42,13 +42,15 @@ def test_donor_networks(tables):
 
 
 def test_relisted_fundraisers(tables):
-    pages = {page["fund_id"]: page for page in run_spec("fundraiser_pages", tables.folder).to_pylist()}
+    rows = run_spec("fundraiser_pages", tables.folder).to_pylist()
+    pages = {page["fund_id"]: page for page in rows}
+    seniority = {fund: (page["date_created"] or date.max, fund) for fund, page in pages.items()}
     marks = []
     for fund_id, page in pages.items():
         byline = (page["organizer_name"], page["title"])
         marks += [(fund_id, page["url"]), (fund_id, None if None in byline else byline)]
     expected = [
-        (fund_id, min(funds, key=lambda fund: (pages[fund]["date_created"] or date.max, fund)), len(funds))
+        (fund_id, min(funds, key=seniority.get), len(funds))
         for funds, _ in groups_of(marks)
         for fund_id in funds
     ]
@@ -56,7 +58,9 @@ def test_relisted_fundraisers(tables):
 
 
 def test_centrality(tables):
-    select = "SELECT DISTINCT fund_id, profile_url FROM result WHERE fund_id || profile_url IS NOT NULL"
+    select = """
+        SELECT DISTINCT fund_id, profile_url FROM result WHERE fund_id || profile_url IS NOT NULL
+    """
     edges = as_tuples(run_spec("fact_donations", tables.folder, select))
     rows = networks.fundraiser_centrality(*tables).collect()
     assert {row.fund_id: row.donor_count for row in rows} == Counter(fund for fund, _ in edges)

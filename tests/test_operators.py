@@ -25,12 +25,16 @@ from tests.helpers import assert_same_rows
 ROWS = 6000
 
 
-@pytest.fixture
-def skewed(cluster_like):
+def skewed_rows(session):
     """A third of the rows share key 0, and another third have no key."""
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END")
     value = F.expr("CAST(pmod(xxhash64(id), 997) AS DOUBLE)")
-    return cluster_like.range(ROWS, numPartitions=32).select("id", key.alias("key"), value.alias("value"))
+    return session.range(ROWS, numPartitions=32).withColumns({"key": key, "value": value})
+
+
+@pytest.fixture
+def skewed(cluster_like):
+    return skewed_rows(cluster_like)
 
 
 def largest_task(rows) -> int:
@@ -39,7 +43,7 @@ def largest_task(rows) -> int:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(how, skewed, cluster_like):
-    lookup = cluster_like.range(600).select((F.col("id") % 300).alias("key"), F.col("id").alias("extra"))
+    lookup = cluster_like.range(600).selectExpr("id % 300 AS key", "id AS extra")
     assert_same_rows(join_skewed(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
@@ -54,16 +58,22 @@ def test_joins_that_keep_unmatched_lookup_rows_cannot_be_salted(skewed):
         join_skewed(skewed, skewed, ["key"], "full")
 
 
-@pytest.mark.parametrize("row_count", [ROWS, 25], ids=["long_slices", "slices_shorter_than_depth"])
-def test_sliced_sequences_equal_plain_windows(row_count, skewed):
+@pytest.mark.parametrize(
+    ("session", "row_count"),
+    [("cluster_like", ROWS), ("cluster_like", 25), ("spark", ROWS)],
+    ids=["long_slices", "slices_shorter_than_depth", "one_slice"],
+)
+def test_sliced_sequences_equal_plain_windows(session, row_count, request):
     def recent(window):
         return {
             "previous": F.lag("value").over(window),
             "recent": F.avg("value").over(window.rowsBetween(-6, -1)),
         }
 
-    rows, value = skewed.filter(F.col("id") < row_count), F.col("value")
+    rows = skewed_rows(request.getfixturevalue(session)).filter(F.col("id") < row_count)
+    value = F.col("value")
     sliced = Sequences.of(rows, ["key"], ["id"]).look_back(6, recent)
+    assert (sliced.slice_count == 1) == (session == "spark")
     sliced = sliced.sums(before={"before": value}, overall={"overall": value})
     sliced = sliced.max_before("peak", value).rows
 
@@ -98,7 +108,7 @@ def test_order_statistics_are_exact(skewed):
 
 def test_gaps_within_and_between_blocks(cluster_like):
     edges = [2**power + step for power in (6, 16, 21, 32, 42) for step in (-1, 0)]
-    dense = [*range(100, 300), *Random(0).sample(range(400, 900), 350)]
+    dense = [*range(100, 319), *range(1025, 1088), *Random(0).sample(range(400, 900), 350)]
     numbers = sorted([0, 1, 5, *edges, *dense, 2**17 + 1, 2**50, 2**63 - 1])
     rows = [[number] for number in (*numbers, *numbers, -1, -70, None)]
     table = small_table(cluster_like, rows, "number long")
@@ -108,7 +118,7 @@ def test_gaps_within_and_between_blocks(cluster_like):
 
 def test_overlaps_with_a_member_of_very_many_sets(cluster_like):
     random = Random(0)
-    sets_of = {member: sorted(random.sample(range(6), random.randint(1, 3))) for member in range(200)}
+    sets_of = {n: sorted(random.sample(range(6), random.randint(1, 3))) for n in range(200)}
     sets_of[-1] = list(range(2 * SETS_PER_STRIPE + 2))
     links = [(number, member) for member, numbers in sets_of.items() for number in numbers]
     expected = Counter(pair for numbers in sets_of.values() for pair in combinations(numbers, 2))
@@ -144,13 +154,13 @@ def test_pagerank_with_salted_hubs_and_a_long_chain(cluster_like, monkeypatch):
         (999, 9999),
     ]
     table = small_table(cluster_like, edges, "item int, member int")
-    scores = {row.item: row.score for row in pagerank.bipartite_pagerank(table, "item", "member").collect()}
+    scores = dict(pagerank.bipartite_pagerank(table, "item", "member").drop("degree").collect())
     assert scores == pytest.approx(brute_force.pagerank(edges), rel=5e-4)
 
 
 @pytest.mark.parametrize("different", [1, 5, 6, 30])
 def test_every_cluster_is_used(different, spark):
-    points = [[[0.0, 0.0]]] * 5000 + [[[number / 1000, float(number > 2)]] for number in range(different)]
+    points = [[[0.0, 0.0]]] * 5000 + [[[n / 1000, float(n > 2)]] for n in range(different)]
     rows = small_table(spark, points, "point array<double>")
     numbers = rows.select(nearest_centre(F.col("point"), fit_centres(rows, "point", 5))).distinct()
     assert sorted(row[0] for row in numbers.collect()) == list(range(min(different, 5)))

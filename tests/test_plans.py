@@ -12,6 +12,7 @@ from giftloom import schemas
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.checks import quality_report
 from giftloom.plans.dataset import Dataset
+from giftloom.plans.loading import ExportReader
 from giftloom.sources.workspace import materialize, shared_folder
 from tests.helpers import physical_plan
 
@@ -38,12 +39,29 @@ def test_validation_reads_three_columns_of_the_donations_once(data):
     assert scans == ["amount:string,created_at:string,fund_id:string"]
 
 
+def test_a_single_donation_check_reads_one_column_and_joins_nothing(data):
+    tables = (data.donations, data.fundraisers, data.texts, data.links)
+    plan = physical_plan(quality_report(*tables, only=["donations_missing_amount"]))
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["amount:string"]
+
+
+def test_titles_are_found_without_reading_descriptions(data):
+    assert "description" not in physical_plan(data.titles)
+
+
+def test_loading_an_export_takes_one_scan_and_no_shuffle(data):
+    reader = ExportReader(data.export("donations"), schemas.RAW_DONATION_COLUMNS)
+    plan = physical_plan(reader.rows(reader.verdicts(), spread=False))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_lookups_are_broadcast_only_within_the_size_threshold(spark, cluster_like, sample_dir):
     plans = [
         physical_plan(join_skewed(tables.donations, tables.fundraisers, ["fund_id"], "left"))
         for tables in (Dataset(spark, sample_dir), Dataset(cluster_like, sample_dir))
     ]
-    assert [("Broadcast" in plan, "_salt" in plan) for plan in plans] == [(True, False), (False, True)]
+    strategies = [("Broadcast" in plan, "_salt" in plan) for plan in plans]
+    assert strategies == [(True, False), (False, True)]
 
 
 def test_declared_schemas_match_the_plans(data):

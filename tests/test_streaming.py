@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from functools import partial
 
@@ -175,6 +176,21 @@ def test_real_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
     )
 
 
+def test_a_file_that_arrives_with_an_old_time_is_still_ingested(spark, tmp_path):
+    job = ExportIngest(spark, str(tmp_path / "out"))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    for year in (2022, 2018):
+        path, moment = inbox / f"{year}.csv", datetime(year, 1, 1).timestamp()
+        path.write_text(csv_text(DONATION_HEADER, [gift()]))
+        os.utime(path, (moment, moment))
+        writer = job.follow(watch_csv_folder(spark, str(inbox))).trigger(availableNow=True)
+        start(spark, writer, str(tmp_path / "progress")).awaitTermination()
+
+    assert_same_rows(job.facts.read().select("file_name"), [("2018.csv",), ("2022.csv",)])
+
+
 def test_a_folder_cannot_be_replayed_into_twice(spark, odd_dir, tmp_path):
     (tmp_path / "stream_progress").mkdir()
     with pytest.raises(FileExistsError):
