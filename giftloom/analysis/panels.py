@@ -14,6 +14,7 @@ from giftloom.plans.membership import with_in_event
 from giftloom.sources.tables import measured
 from giftloom.sources.workspace import materialize, publish
 
+GIFT_COLUMNS = ("donation_id", "fund_id", "currencycode", "created_at", "amount")
 RECENT_GIFTS = 10
 
 
@@ -98,20 +99,24 @@ def _recent_gifts(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def prior_giving(keyed_donations: DataFrame) -> DataFrame:
-    """Each usable donation with what came before it for the same fundraiser and currency."""
-    columns = ["donation_id", "fund_id", "currencycode", "created_at", "amount"]
+def gift_sequences(keyed_donations: DataFrame) -> Sequences:
+    """The donations with a fundraiser, time and finite amount, in order per fund and currency."""
     # Stored first, or sampling for the cuts would repeat the deduplication and the cleaning.
-    gifts = materialize(keyed_donations.select(*columns)).filter(
+    gifts = materialize(keyed_donations.select(*GIFT_COLUMNS)).filter(
         F.isnotnull("fund_id") & F.isnotnull("created_at") & is_finite(F.col("amount"))
     )
+    return Sequences.of(gifts, ["fund_id", "currencycode"], ["created_at", "donation_id"])
+
+
+def prior_giving(keyed_donations: DataFrame) -> DataFrame:
+    """Each usable donation with what came before it for the same fundraiser and currency."""
     sequences = (
-        Sequences.of(gifts, ["fund_id", "currencycode"], ["created_at", "donation_id"])
+        gift_sequences(keyed_donations)
         .look_back(RECENT_GIFTS, _recent_gifts)
         .sums(before={"gifts_before": F.lit(1), "raised_before": F.col("amount")})
     )
     return sequences.rows.select(
-        *columns,
+        *GIFT_COLUMNS,
         (F.col("gifts_before") + 1).alias("gift_no"),
         "previous_amount", "seconds_since_previous", "mean_previous_10", "raised_before",
     )

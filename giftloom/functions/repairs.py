@@ -1,4 +1,4 @@
-"""Respelling rejected text so that the cleaning rules accept it, where that takes no guess.
+"""Bringing odd spellings into the usual form, where that takes no guess.
 
 A time without an offset, or an id that lost digits to an exponent, is left as it is.
 """
@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What pages show in place of a state.
+NO_STATE = ("", "N/A", "NONE")
+
 
 def respell_id(text: Column) -> Column:
     """Drop surrounding white space and a bare final point."""
@@ -29,3 +32,9 @@ def respell_amount(text: Column) -> Column:
 def respell_instant(text: Column) -> Column:
     """Drop a fraction of a second, and write ``Z`` as an offset."""
     return F.regexp_replace(F.regexp_replace(text, r"(:\d\d?)\.\d+", "$1"), r"Z\s*\z", "+00")
+
+
+def state_code(state: Column) -> Column:
+    """A state in capitals and without padding; null for a placeholder."""
+    code = F.upper(F.trim(state))
+    return F.when(~code.isin(*NO_STATE), code)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.names import name_key, name_parts
+from giftloom.functions.repairs import state_code
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.workspace import materialize, materialize_and_count, publish
@@ -58,7 +59,7 @@ def resolve_donors(donations: DataFrame, fundraisers: DataFrame) -> DataFrame:
             "fund_id",
             profile,
             name_key(F.col("parts")).alias("name_key"),
-            F.coalesce(F.upper(F.trim("state")), "fund_id", "donation_id").alias("place"),
+            F.coalesce(state_code(F.col("state")), "fund_id", "donation_id").alias("place"),
         )
     )
 

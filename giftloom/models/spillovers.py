@@ -5,10 +5,11 @@ Both are associations within fixed effects, with clustered standard errors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from giftloom.analysis.panels import RECENT_GIFTS, prior_giving, week_panel
+from giftloom.analysis.panels import gift_sequences, week_panel
+from giftloom.functions.repairs import state_code
 from giftloom.operators.least_squares import clustered_slope
 from giftloom.plans.dataset import Dataset
 
@@ -16,12 +17,16 @@ from giftloom.plans.dataset import Dataset
 def crowding_out(panel: DataFrame) -> DataFrame:
     """Regress the log of other gifts on the log of event gifts, within states and weeks.
 
-    The panel is balanced, so subtracting the state means and then the week means removes both sets
-    of effects exactly. The calendar bounds a state's rows, and no week has more than another.
+    The spellings of a state are merged first, or each would pose as a nearly idle state. The panel
+    is balanced, so subtracting the state means and then the week means removes both sets of effects
+    exactly. The calendar bounds a state's rows, and no week has more than another.
     """
+    merged = panel.groupBy(state_code(F.col("state")).alias("state"), "week_start").agg(
+        *(F.sum(name).alias(name) for name in ("event_donations", "other_donations"))
+    )
     variables = {"x": F.log1p("event_donations"), "y": F.log1p("other_donations")}
     state = Window.partitionBy("state")
-    within = panel.withColumns(
+    within = merged.dropna().withColumns(
         {name: value - F.avg(value).over(state) for name, value in variables.items()}
     )
     weeks = within.groupBy("week_start").agg(F.avg("x").alias("week_x"), F.avg("y").alias("week_y"))
@@ -35,25 +40,27 @@ def crowding_out(panel: DataFrame) -> DataFrame:
     return clustered_slope(states, "log_event_donations", "state_count")
 
 
-def peer_effect(panel: DataFrame) -> DataFrame:
-    """Regress a gift's log amount on the log mean of the ten before, within fund and currency.
+def _log_steps(window: WindowSpec) -> dict[str, Column]:
+    now, previous, before = (F.lag(F.log("amount"), back).over(window) for back in range(3))
+    return {"step": now - previous, "previous_step": previous - before}
+
+
+def peer_effect(keyed_donations: DataFrame) -> DataFrame:
+    """The elasticity of a gift to the one before it, within a fundraiser and currency.
 
-    Centred moments remove the effects inside the aggregation, so no gift is shuffled again. As with
-    any lagged outcome under fixed effects, short sequences pull the estimate down.
+    Subtracting each fundraiser's mean would bias this downwards, as most have few gifts. Steps
+    between gifts remove its level without that bias (Han and Phillips, "GMM Estimation for Dynamic
+    Panels with Fixed Effects and Strong Instruments at Unity", Econometric Theory, 2010).
     """
-    x, y, count = F.log("mean_previous_10"), F.log("amount"), F.count("*")
-    usable = panel.filter((F.col("gift_no") > RECENT_GIFTS) & x.isNotNull() & y.isNotNull())
-    moments = {
-        "observations": count,
-        "variation": F.sum(x * x),
-        "xx": count * F.var_pop(x),
-        "xy": count * F.covar_pop(x, y),
-    }
-    sequences = usable.groupBy("fund_id", "currencycode").agg(
-        *(moment.alias(name) for name, moment in moments.items())
+    steps = gift_sequences(keyed_donations).look_back(2, _log_steps).rows
+    x, y = F.col("previous_step"), 2 * F.col("step") + F.col("previous_step")
+    funds = steps.filter(y.isNotNull()).groupBy("fund_id").agg(
+        F.count("*").alias("observations"),
+        F.sum(F.log("amount") ** 2).alias("variation"),
+        F.sum(x * x).alias("xx"),
+        F.sum(x * y).alias("xy"),
     )
-    funds = sequences.groupBy("fund_id").agg(*(F.sum(name).alias(name) for name in moments))
-    return clustered_slope(funds, "log_mean_previous_10", "fund_count")
+    return clustered_slope(funds, "log_previous_amount", "fund_count")
 
 
 def crowding_out_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +70,5 @@ def crowding_out_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far a gift's size follows the gifts shown just before it."""
-    return peer_effect(prior_giving(Dataset(spark, data_dir).keyed_donations))
+    """Estimate how far a gift's size follows the gift shown just before it."""
+    return peer_effect(Dataset(spark, data_dir).keyed_donations)

@@ -43,10 +43,16 @@ def residuals(design: np.ndarray, values: np.ndarray) -> np.ndarray:
     return values - design @ np.linalg.lstsq(design, values)[0]
 
 
+def clustered_fit(x: Sequence[float], y: Sequence[float], clusters: Sequence) -> tuple:
+    """A slope through the origin, its clustered error, and the numbers of rows and clusters."""
+    x, y = np.array(x), np.array(y)
+    slope = x @ y / (x @ x)
+    scores = pd.Series(x * (y - slope * x)).groupby(np.array(clusters)).sum()
+    return float(slope), float(np.sqrt(scores @ scores) / (x @ x)), len(x), len(scores)
+
+
 def within_slope(x: pd.Series, y: pd.Series, effects: Sequence[pd.Series]) -> tuple:
-    """A slope beside dummies, its error clustered by the first effect, the rows and clusters."""
+    """The same beside a dummy for each value of each effect, clustered by the first effect."""
     design = np.hstack([pd.get_dummies(effect) for effect in effects]).astype(float)
     x, y = (residuals(design, values.to_numpy(float)) for values in (x, y))
-    slope = x @ y / (x @ x)
-    scores = pd.Series(x * (y - slope * x)).groupby(effects[0].to_numpy()).sum()
-    return float(slope), float(np.sqrt(scores @ scores) / (x @ x)), len(x), len(scores)
+    return clustered_fit(x, y, effects[0])

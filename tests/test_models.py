@@ -15,12 +15,12 @@ from giftloom.models.amount_raised import amount_raised_regression
 from giftloom.models.features import is_held_out
 from giftloom.models.fixed_effects import goal_met_effect, panel_fixed_effects
 from giftloom.models.giving_curves import giving_curve_clusters
-from giftloom.models.spillovers import crowding_out_regression, peer_effect_regression
+from giftloom.models.spillovers import crowding_out_regression, peer_effect, peer_effect_regression
 from giftloom.models.topics import description_topics, event_topic_mix
 from giftloom.operators.least_squares import ordinary_least_squares
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.tables import small_table
-from tests.brute_force import area_under_roc, residuals, within_slope
+from tests.brute_force import area_under_roc, clustered_fit, residuals, within_slope
 from tests.helpers import as_tuples, assert_same_rows, run_spec
 from tests.made_up import write_tables
 
@@ -66,24 +66,47 @@ def test_fixed_effects_equal_a_regression_on_dummies(cluster_like, odd_dir):
     assert_same_rows(panel_fixed_effects(cluster_like, odd_dir), [("goal_met_before", *fit)])
 
 
-def test_crowding_out_equals_a_regression_on_dummies(cluster_like, odd_dir):
-    panel = run_spec("state_week_panel", odd_dir).to_pandas()
+@pytest.mark.parametrize("kind", ["odd", "sample"])
+def test_crowding_out_equals_a_regression_on_dummies(kind, open_tables):
+    tables = open_tables(kind)
+    select = """
+        SELECT upper(trim(state)) AS state, week_start, sum(COLUMNS('_donations$'))::INT
+        FROM result WHERE state NOT IN ('N/A', 'None') GROUP BY 1, 2
+    """
+    panel = run_spec("state_week_panel", tables.folder, select).to_pandas()
     x, y = np.log1p(panel.event_donations), np.log1p(panel.other_donations)
     expected = ("log_event_donations", *within_slope(x, y, [panel.state, panel.week_start]))
-    assert_same_rows(crowding_out_regression(cluster_like, odd_dir), [expected])
+    assert_same_rows(crowding_out_regression(*tables), [expected])
 
 
-def test_peer_effect_equals_a_regression_on_dummies(cluster_like, odd_dir):
+def test_peer_effect_equals_a_regression_on_steps(cluster_like, odd_dir):
     select = """
-        SELECT *, concat(fund_id, ' ', currencycode) AS sequence
-        FROM result WHERE gift_no > 10 AND amount > 0 AND mean_previous_10 > 0
+        SELECT
+            fund_id,
+            lag(size) OVER gifts - lag(size, 2) OVER gifts AS x,
+            2 * size - lag(size) OVER gifts - lag(size, 2) OVER gifts AS y
+        FROM (SELECT *, CASE WHEN amount > 0 THEN ln(amount) END AS size FROM result)
+        WINDOW gifts AS (PARTITION BY fund_id, currencycode ORDER BY gift_no)
     """
-    panel = run_spec("prior_giving_panel", odd_dir, select).to_pandas()
-    x, y = np.log(panel.mean_previous_10), np.log(panel.amount)
-    expected = ("log_mean_previous_10", *within_slope(x, y, [panel.fund_id, panel.sequence]))
+    steps = run_spec("prior_giving_panel", odd_dir, select).to_pandas().dropna()
+    expected = ("log_previous_amount", *clustered_fit(steps.x, steps.y, steps.fund_id))
     assert_same_rows(peer_effect_regression(cluster_like, odd_dir), [expected])
 
 
+@pytest.mark.parametrize("planted", [0.0, 0.4])
+def test_a_planted_peer_effect_is_recovered_from_short_sequences(planted, spark):
+    random, gifts = Random(0), []
+    for fund in range(3000):
+        level, deviation = random.gauss(3, 1), random.gauss(0, 1)
+        for second in range(5):
+            deviation = planted * deviation + random.gauss(0, (1 - planted**2) ** 0.5)
+            gifts.append((f"{fund}-{second}", str(fund), "USD", second, np.exp(level + deviation)))
+    schema = "donation_id string, fund_id string, currencycode string, second long, amount double"
+    donations = small_table(spark, gifts, schema)
+    fit = peer_effect(donations.withColumn("created_at", F.timestamp_seconds("second"))).first()
+    assert fit.std_error < 0.03 and fit.estimate == pytest.approx(planted, abs=3 * fit.std_error)
+
+
 @pytest.mark.parametrize("query", [crowding_out_regression, peer_effect_regression])
 def test_spillovers_on_empty_tables(query, spark, empty_dir):
     assert as_tuples(query(spark, empty_dir).drop("term")) == [(None, None, 0, 0)]
