@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from giftloom.functions.dates import month_number
 from giftloom.functions.money import sum_or_zero, usd_amount
+from giftloom.operators.filters import having_values
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import event_funds, per_event
@@ -20,9 +21,7 @@ def cohort_retention(donations: DataFrame, links: DataFrame) -> DataFrame:
     Cohorts are split by whether an event fundraiser got a gift on the donor's first day. Donors are
     reduced to one row per month first, so the calendar bounds every window.
     """
-    gifts = donations.select("profile_url", "donation_date", "fund_id").dropna(
-        subset=["profile_url", "donation_date"]
-    )
+    gifts = having_values(donations.dropna(subset=["profile_url"]), "donation_date")
     # One number that orders gifts by date and, within a date, puts event gifts (even) first.
     entry = F.unix_date("donation_date") * 2 + F.isnull("in_event").cast("int")
     donor_months = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from giftloom.functions.dates import month_label
 from giftloom.functions.money import is_finite
 from giftloom.functions.sketches import distinct_sketch
+from giftloom.operators.filters import filter_computed, having_values
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import per_event
@@ -46,7 +47,7 @@ def gift_size_quantiles(
     donations: DataFrame, fundraisers: DataFrame, percents: Sequence[int] = REPORTED_PERCENTS
 ) -> DataFrame:
     """Percentiles of the finite amounts for each tag and currency."""
-    gifts = donations.filter(is_finite(F.col("amount")))
+    gifts = filter_computed(donations, is_finite(F.col("amount")))
     tagged = join_skewed(gifts, fundraisers.select("fund_id", "tag"), ["fund_id"], "left")
     fractions = [percent / 100 for percent in percents]
     groups = tagged.groupBy("tag", "currencycode").agg(
@@ -66,10 +67,10 @@ def heavy_funds(donations: DataFrame, share: float = 0.01) -> DataFrame:
     share, so cutting at three quarters of it keeps both promises.
     """
     leaders = f"approx_top_k(fund_id, {ceil(2 / share)}, {ceil(20 / share)})"
-    gifts = donations.withColumn("fund_id", F.when(F.isnotnull("donation_date"), F.col("fund_id")))
+    gifts = having_values(donations, "fund_id", "donation_date")
     months = gifts.groupBy(F.trunc("donation_date", "month").alias("donation_month")).agg(
-        F.count("fund_id").alias("month_donations"),
-        F.expr(f"{leaders} FILTER (WHERE fund_id IS NOT NULL)").alias("leaders"),
+        F.count("*").alias("month_donations"),
+        F.expr(leaders).alias("leaders"),
     )
     return (
         months.select("donation_month", "month_donations", F.inline("leaders"))

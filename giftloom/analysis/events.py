@@ -19,7 +19,7 @@ from giftloom.sources.workspace import materialize
 
 def daily_giving(donations: DataFrame, links: DataFrame) -> DataFrame:
     """Every day from each event's first donation to its last, with running and weekly totals."""
-    listed_days = fund_days(donations).join(links, "fund_id")
+    listed_days = join_skewed(links, fund_days(donations), ["fund_id"])
     event_days = listed_days.groupBy("event_id", "donation_date").agg(
         F.sum("gifts").alias("donation_count"),
         F.count("*").alias("active_funds"),

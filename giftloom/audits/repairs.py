@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.repairs import respell_amount, respell_id, respell_instant
+from giftloom.operators.filters import having_values
 from giftloom.plans.checks import REQUIRED_DONATION_COLUMNS
 from giftloom.plans.curated import cleaned
 from giftloom.plans.dataset import Dataset
@@ -55,10 +56,9 @@ def incomplete_donations(
 ) -> DataFrame:
     """Store complete and incomplete donations apart, and return the incomplete ones for repair."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir)
-    is_complete = F.least(*map(F.isnotnull, REQUIRED_DONATION_COLUMNS))
     tables = {
         "incomplete_donations": repair_queue(data.raw_donations),
-        "complete_donations": data.donations.filter(is_complete),
+        "complete_donations": having_values(data.donations, *REQUIRED_DONATION_COLUMNS),
     }
     writes = {name: partial(publish, rows, folder, name) for name, rows in tables.items()}
     return run_together(spark, writes)["incomplete_donations"]

@@ -47,14 +47,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _build(arguments: argparse.Namespace) -> None:
-    refresh(
-        Build(build_session(), arguments.out),
-        Inputs(arguments.donations, arguments.fundraisers, arguments.lists),
-        arguments.stage or STAGES,
-        resume=arguments.resume,
-        zone=arguments.zone,
-        on_progress=lambda step: logger.info("Finished %s", step),
-    )
+    build = Build(build_session(), arguments.out)
+    try:
+        refresh(
+            build,
+            Inputs(arguments.donations, arguments.fundraisers, arguments.lists),
+            arguments.stage or STAGES,
+            resume=arguments.resume,
+            zone=arguments.zone,
+            on_progress=lambda step: logger.info("Finished %s", step),
+        )
+    finally:
+        statuses = (f"{stage} {build.progress.status(stage)}" for stage in STAGES)
+        logger.info("Stages of %s: %s", build.folder, ", ".join(statuses))
 
 
 def _query(arguments: argparse.Namespace) -> None:

@@ -93,9 +93,9 @@ def _stop_after_fact_table(step: str) -> None:
 def resume_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rehearse recovery: stop a refresh in the curated stage, resume it and count the result."""
     build, inputs = Build(spark, out_dir), Inputs.of(Dataset(spark, data_dir))
-    refresh(build, inputs, STAGES[: STAGES.index("curated")])
+    table_by_table = Build(spark, build.folder, concurrent=False)
     with suppress(_PlannedStop):
-        curate(Build(spark, build.folder, concurrent=False), on_progress=_stop_after_fact_table)
+        refresh(table_by_table, inputs, on_progress=_stop_after_fact_table)
     with suppress(FileNotFoundError, IncompleteStageError):
         validate(build)
         raise AssertionError("Validation accepted a half-built curated layer")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.functions.money import finite_amount, usd_amount
+from giftloom.operators.filters import having_values
 
 
 def fund_days(donations: DataFrame) -> DataFrame:
@@ -14,10 +15,8 @@ def fund_days(donations: DataFrame) -> DataFrame:
     However many gifts a fundraiser gets, the calendar bounds its rows here, so they can be joined
     and windowed by ``fund_id`` without salting.
     """
-    days = donations.groupBy("fund_id", "donation_date").agg(
-        F.count("donation_date").alias("gifts"),
+    return having_values(donations, "donation_date").groupBy("fund_id", "donation_date").agg(
+        F.count("*").alias("gifts"),
         F.sum(finite_amount()).alias("face_value"),
         F.sum(usd_amount()).alias("usd"),
     )
-    # A filter on the date itself would be pushed below the cleaning and parse every time twice.
-    return days.filter("gifts > 0")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.functions import id_lists
+from giftloom.operators.filters import filter_computed
 from giftloom.operators.ranking import first_per_key
 from giftloom.operators.skew import explode_files, join_skewed
 from giftloom.schemas import LINK_KEY
@@ -38,14 +39,17 @@ def candidate_cells(lines: DataFrame) -> DataFrame:
 
 
 def data_cells(lines: DataFrame) -> DataFrame:
-    """The candidate cells of all lines but the headers."""
-    return candidate_cells(lines).filter(~id_lists.is_header(F.col("line_no"), F.col("cell")))
+    """The candidate cells of all lines that are neither blank nor a header."""
+    cell = F.col("cell")
+    is_data = (cell != "") & ~id_lists.is_header(F.col("line_no"), cell)
+    return filter_computed(candidate_cells(lines), is_data)
 
 
 def listed_ids(lines: DataFrame) -> DataFrame:
     """The ``fund_id`` of every line that has one, with its file and line number. Repeats stay."""
-    fund_id = id_lists.listed_id(F.col("cell")).alias("fund_id")
-    return data_cells(lines).select("source_file", "line_no", fund_id).filter("fund_id != ''")
+    # Generating the id, or none, keeps a later join's null check from repeating all the patterns.
+    found = F.array_remove(F.array(id_lists.listed_id(F.col("cell"))), "")
+    return data_cells(lines).select("source_file", "line_no", F.explode(found).alias("fund_id"))
 
 
 def with_event_id(rows: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def last_nonblank_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that are left once headers and blank lines are dropped."""
-    return membership.data_cells(Dataset(spark, data_dir).list_lines).filter("cell != ''")
+    return membership.data_cells(Dataset(spark, data_dir).list_lines)
 
 
 def valid_id_filter(spark: SparkSession, data_dir: str) -> DataFrame:

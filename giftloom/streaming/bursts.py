@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from giftloom.functions.money import sum_or_zero, usd_amount
+from giftloom.operators.filters import having_values
 from giftloom.plans.curated import cleaned_columns
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.versioned import KeyedTable
@@ -30,15 +31,14 @@ def burst_pieces(donations: DataFrame, gap_seconds: int) -> DataFrame:
 
     However many gifts a fundraiser gets, the calendar then bounds its number of rows.
     """
-    instant = F.when(F.isnotnull("fund_id"), F.col("created_at"))
-    cell = F.floor(F.unix_seconds(instant) / gap_seconds).alias("cell")
-    pieces = donations.groupBy("fund_id", cell).agg(
-        F.min(instant).alias("started_at"),
-        F.max(instant).alias("ended_at"),
-        F.count(instant).alias("donation_count"),
+    cell = F.floor(F.unix_seconds("created_at") / gap_seconds).alias("cell")
+    pieces = having_values(donations, "fund_id", "created_at").groupBy("fund_id", cell).agg(
+        F.min("created_at").alias("started_at"),
+        F.max("created_at").alias("ended_at"),
+        F.count("*").alias("donation_count"),
         sum_or_zero(usd_amount()).alias("usd_total"),
     )
-    return pieces.filter("donation_count > 0").drop("cell")
+    return pieces.drop("cell")
 
 
 def burst_changes(stored: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from giftloom.functions.dates import date_in_zone
 from giftloom.functions.money import finite_amount, sum_or_zero
+from giftloom.operators.filters import having_values
 from giftloom.plans.curated import clean_donations, cleaned_columns
 from giftloom.plans.dataset import Dataset
 from giftloom.schemas import FACT_SCHEMA
@@ -58,16 +59,12 @@ class DailyTotals:
 
     def follow(self, raw: DataFrame) -> DataStreamWriter:
         """Upsert the totals that each batch touches, however long ago their day was."""
-        daily = (
-            raw.select(*cleaned_columns(DAILY_INPUT_COLUMNS))
-            .withColumn("donation_date", date_in_zone(F.col("created_at")))
-            .dropna(subset=["fund_id", "donation_date"])
-            .groupBy(*DAILY_KEY)
-            .agg(
-                F.count("*").alias("donation_count"),
-                sum_or_zero(finite_amount()).alias("amount_total"),
-                F.max(finite_amount()).alias("largest_amount"),
-            )
+        gifts = raw.select(*cleaned_columns(DAILY_INPUT_COLUMNS))
+        dated = gifts.withColumn("donation_date", date_in_zone(F.col("created_at")))
+        daily = having_values(dated, "fund_id", "donation_date").groupBy(*DAILY_KEY).agg(
+            F.count("*").alias("donation_count"),
+            sum_or_zero(finite_amount()).alias("amount_total"),
+            F.max(finite_amount()).alias("largest_amount"),
         )
         return daily.writeStream.outputMode("update").foreachBatch(self.table.upsert)
 

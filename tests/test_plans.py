@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from giftloom import schemas
+from giftloom.analysis.events import daily_giving
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.checks import quality_report
 from giftloom.plans.dataset import Dataset
@@ -45,6 +46,12 @@ def test_a_single_donation_check_reads_one_column_and_joins_nothing(data):
     assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["amount:string"]
 
 
+def test_times_and_list_lines_are_parsed_once_despite_filters_and_joins(data):
+    plan = physical_plan(daily_giving(data.donations, data.links))
+    filters = re.findall(r"- Filter .*", plan)
+    assert filters and not any(re.search(r"\b(created_at|line)#", line) for line in filters)
+
+
 def test_titles_are_found_without_reading_descriptions(data):
     assert "description" not in physical_plan(data.titles)
 
