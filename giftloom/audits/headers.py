@@ -16,7 +16,7 @@ from giftloom.sources.exports import Export
 def header_differences(export: Export, declared: Sequence[str]) -> DataFrame:
     """One row per file and position at which its header is not the declared one, and how."""
     expected, found = F.col("expected_name"), F.col("found_name")
-    headers = export.without_byte_order_marks().headers().select(
+    headers = export.headers(keep_byte_order_mark=False).select(
         "file_name",
         F.lit(list(declared)).alias("expected_name"),
         F.col("header").alias("found_name"),

@@ -60,10 +60,14 @@ def first_record(text: Column, skip_empty_lines: bool = False) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The value that a field stands for. Text after a closing quote is kept."""
-    opened = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"?', "$1")
-    value = F.replace(opened, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), value).otherwise(field)
+    """The value that a field stands for. Text after a closing quote is kept as it is."""
+    quoted_part = rf'\A"({_QUOTED_BODY})"?'
+    unescaped = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(~field.contains('""'), F.regexp_replace(field, quoted_part, "$1"))
+        .otherwise(F.concat(unescaped, F.regexp_replace(field, quoted_part, "")))
+    )
 
 
 def split_fields(record: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 from functools import reduce
 
@@ -29,7 +30,7 @@ def land_lists(build: Build, source: str) -> DataFrame:
     delivered = read_deliveries(build.spark, source, delivery_id=version)
     with build.progress.stage("land"):
         copied = build.landed_lists.upsert(lists_in_force(delivered), version).select(
-            F.concat(F.lit(f"{source}/"), "source_file").alias("source"),
+            F.concat(F.lit(posixpath.join(source, "")), "source_file").alias("source"),
             landed_path(build).alias("target"),
             "size_bytes",
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -18,7 +19,7 @@ from giftloom.sources.large_csv import SplitFiles
 from giftloom.sources.tables import read_table
 
 # Real files up to this size are read whole by one task. Larger ones are read split by split.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -44,7 +45,7 @@ class Export:
 
     def file_path(self) -> Column:
         """Where the file named in ``file_name`` was found."""
-        return F.concat(F.lit(f"{self.folder}/"), "file_name")
+        return F.concat(F.lit(posixpath.join(self.folder, "")), "file_name")
 
     def with_files(self, files: DataFrame) -> Export:
         """The same export with its table of files filtered or extended."""
@@ -72,12 +73,17 @@ class Export:
         header = csv_text.first_record(F.col("content"), skip_empty_lines=True)
         return self.with_files(add_layout(self.files, header)).with_split_records(join_layouts)
 
-    def headers(self) -> DataFrame:
+    def headers(self, keep_byte_order_mark: bool = True) -> DataFrame:
         """Each file's name, size and time, with the names on its first line as ``header``."""
-        files, first = self.files, csv_text.first_record(F.col("content"))
+        def first_record(text: Column) -> Column:
+            bare = text if keep_byte_order_mark else csv_text.drop_byte_order_mark(text)
+            return csv_text.first_record(bare)
+
+        files = self.files.withColumn("first", first_record(F.col("content")))
+        first = F.col("first")
         if self.split_files:
             files = files.join(self.split_files.opening_records(), "file_name", "left")
-            first = F.coalesce(first, "record")
+            first = F.coalesce(first, first_record(F.col("record")))
         header = csv_text.header_names(first)
         return files.select("file_name", "size_bytes", "modified_time", header.alias("header"))
 
@@ -103,7 +109,7 @@ def read_export(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FI
     if is_file_table(path):
         return Export.from_table(path, read_table(spark, path, EXPORT_FILE_SCHEMA))
 
-    folder = path.rpartition("/")[0] if Location(spark, path).is_file() else path.rstrip("/")
+    folder = posixpath.dirname(path) if Location(spark, path).is_file() else path
     files = read_files(spark, path)
     is_large = F.col("size_bytes") > whole_file_bytes
     whole = files.filter(~is_large).withColumn("content", csv_text.as_text(F.col("content")))

@@ -36,6 +36,10 @@ class Location:
             if status.getLen() == 0 and status.isFile()
         ]
 
+    def read_head(self, size_bytes: int) -> bytes:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(size_bytes))
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

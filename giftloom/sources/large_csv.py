@@ -11,15 +11,21 @@ outside, and ``stays``, whether it does when it starts inside.
 
 from __future__ import annotations
 
+import posixpath
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from giftloom.functions.csv_text import as_text, ends_inside_quotes
+from giftloom.sources.filesystem import Location
 from giftloom.sources.folders import scanned_file_name
+from giftloom.sources.tables import small_table
 from giftloom.sources.workspace import materialize
 
+MAX_PEEKED_FILES = 2000
+PEEK_BYTES = 4096
+
 _SPLIT = ["file_name", "split_start"]
 
 
@@ -27,12 +33,15 @@ class SplitFiles:
     """The CSV files at a path that exceed a size."""
 
     def __init__(self, spark: SparkSession, path: str, larger_than: int) -> None:
-        lines = spark.read.text(path, lineSep="\n")
-        self.lines = lines.filter(F.col("_metadata.file_size") > larger_than).select(
+        is_large = F.col("_metadata.file_size") > larger_than
+        self._spark = spark
+        self._paths = spark.read.load(path, "binaryFile").filter(is_large).select("path")
+        self.lines = spark.read.text(path, lineSep="\n").filter(is_large).select(
             scanned_file_name().alias("file_name"),
             F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
+            F.octet_length("value").alias("line_bytes"),
+            as_text(F.col("value")).alias("line"),
         )
 
     @cached_property
@@ -41,10 +50,34 @@ class SplitFiles:
         return _assemble_records(self.lines).drop("on_first_line")
 
     def opening_records(self) -> DataFrame:
-        """The ``record`` that starts on each file's first line, read from its first split alone."""
+        """The ``record`` that starts on each file's first line.
+
+        A scan cannot stop after the first line, so a few files are peeked into instead.
+        """
+        peeked = self._peek_at_first_lines()
+        if peeked is not None and peeked.filter(ends_inside_quotes(F.col("record"))).isEmpty():
+            return peeked
         opening = _assemble_records(self.lines.filter("split_start = 0"))
         return opening.filter("on_first_line").select("file_name", "record")
 
+    def _peek_at_first_lines(self) -> DataFrame | None:
+        """Each file's first line, unless there are too many files or one such line is too long."""
+        files = self._paths.take(MAX_PEEKED_FILES + 1)
+        if len(files) > MAX_PEEKED_FILES:
+            return None
+        rows = []
+        for (path,) in files:
+            line, line_feed, _ = Location(self._spark, path).read_head(PEEK_BYTES).partition(b"\n")
+            if not line_feed:
+                return None
+            rows.append((posixpath.basename(path), line.removesuffix(b"\r")))
+        lines = small_table(self._spark, rows, "file_name string, record binary")
+        return lines.withColumn("record", as_text(F.col("record")))
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
 
 def _assemble_records(lines: DataFrame) -> DataFrame:
     """Join scanned lines into rows of ``file_name``, ``record_no`` (from 0) and ``record``.
@@ -54,12 +87,12 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
     numbered = materialize(_number_both_ways(lines))
     placed = numbered.join(materialize(_settle_splits(numbered)), _SPLIT)
 
-    start, line = F.col("starts_inside"), as_text(F.col("line"))
+    start, line = F.col("starts_inside"), F.col("line")
     begun = F.when(start, F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
     text = (
         F.when(F.col("line_no") == F.col("unterminated_line_no"), line)
         .when(_ends_inside(start), F.concat(line, F.lit("\n")))
-        .otherwise(F.regexp_replace(line, r"\r\z", ""))
+        .otherwise(_without_line_end(line))
     )
     parts = placed.filter(_starts_inside(start) | _begins_record(start)).select(
         "file_name",
@@ -75,24 +108,27 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list("part"))["text"], "").alias("record"),
         F.bool_or("on_first_line").alias("on_first_line"),
     )
-    return single.unionByName(rejoined)
+    return single.unionByName(materialize(rejoined))
 
 
 def _number_both_ways(lines: DataFrame) -> DataFrame:
     """Count the records begun up to each line, whether its split starts inside quotes or not."""
     line = F.col("line")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("scan_order")
+    in_split = Window.partitionBy(*_SPLIT, "task").orderBy("scan_order")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
     flagged = lines.withColumns({
+        "task": F.spark_partition_id(),
         "scan_order": F.monotonically_increasing_id(),
         "opens": ends_inside_quotes(line),
         "stays": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
     })
-    return _track_quotes(flagged, in_split).withColumns({
+    # Each scanning task hands all its lines to one task, which keeps the work as even as the scan.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _track_quotes(flagged.repartitionById(partitions, "task"), in_split).withColumns({
         "line_no": F.row_number().over(in_split),
         "begun_if_outside": F.count_if(_begins_record(F.lit(False))).over(so_far),
         "begun_if_inside": F.count_if(_begins_record(F.lit(True))).over(so_far),
-    }).drop("scan_order")
+    }).drop("task", "scan_order")
 
 
 def _settle_splits(numbered: DataFrame) -> DataFrame:
@@ -107,7 +143,7 @@ def _settle_splits(numbered: DataFrame) -> DataFrame:
         F.max("begun_if_inside").alias("begun_if_inside"),
         F.max("line_no").alias("last_line_no"),
         F.max("file_bytes").alias("file_bytes"),
-        F.sum(F.octet_length("line") + 1).alias("line_bytes"),
+        F.sum(F.col("line_bytes") + 1).alias("line_bytes"),
     )
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     starts_inside = _starts_inside(F.lit(False))

@@ -26,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder a job writes to: the caller's choice, or else a new one in the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/giftloom-output-{uuid4().hex}"
+    if out_dir:
+        return str(out_dir).rstrip("/")
+    return f"{shared_folder(spark)}/giftloom-output-{uuid4().hex}"
 
 
 def publish(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:

@@ -17,14 +17,15 @@ from giftloom.plans.loading import ExportReader, header_layout
 from giftloom.schemas import (
     DONATION_HEADER,
     FUNDRAISER_HEADER,
+    INDEX,
     RAW_DONATION_COLUMNS,
     RAW_FUNDRAISER_COLUMNS,
 )
-from giftloom.sources.exports import read_export
+from giftloom.sources.exports import Export, read_export
 from giftloom.sources.tables import small_table
 from giftloom.steps.files import csv_scan_header
 from tests.helpers import assert_same_rows
-from tests.made_up import csv_text, export_files, odd_tables, write_tables
+from tests.made_up import BOM, csv_text, export_files, odd_tables, write_tables
 
 
 def awkward_rows(random: Random, count: int) -> list[dict]:
@@ -143,6 +144,25 @@ def test_reading_split_by_split_gives_the_same_records(tiny_splits, tmp_path):
     assert whole.headers().count() == 5
 
 
+def test_headers_of_split_files_are_read_without_a_scan(spark, tmp_path):
+    export = read_export(spark, write_files(tmp_path / "export", marked=f'{BOM}"a",b\r\n1,2'), 0)
+    export.split_files.lines = None
+    assert export.headers().first().header == [f'{BOM}"a"', "b"]
+    assert export.headers(keep_byte_order_mark=False).first().header == ["a", "b"]
+
+
+def test_a_split_file_may_have_a_line_break_in_its_header(tiny_splits, tmp_path):
+    folder = write_files(tmp_path / "export", broken=',"two\r\nlines"\r\n1,2\r\n', plain="a,b\r\n")
+    headers = read_export(tiny_splits, folder, 0).headers().select("header")
+    assert_same_rows(headers, [([INDEX, "two\r\nlines"],), (["a", "b"],)])
+
+
+@pytest.mark.parametrize(("folder", "path"), [("", "a"), ("in", "in/a"), ("/in/", "/in/a")])
+def test_file_paths_follow_the_path_given(folder, path, spark):
+    export = Export(folder, small_table(spark, [["a"]], "file_name string"))
+    assert export.files.select(export.file_path()).first()[0] == path
+
+
 @pytest.mark.parametrize("by_header", [False, True], ids=["by_position", "by_header"])
 def test_screening_whole_files_agrees_with_judging_each_record(by_header, spark, tmp_path):
     random = Random(4)
