@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +46,8 @@ def choose_vocabulary(stories: DataFrame, story_count: int) -> list[str]:
     return [row.word for row in commonest.collect()]
 
 
-def fit_topics(stories: DataFrame, vocabulary: list[str], topic_count: int) -> PipelineModel:
-    """A model that turns a story's ``words`` into its ``topics``, a vector of shares."""
-    counter = word_counter(vocabulary)
+def fit_topics(counted: DataFrame, topic_count: int) -> LDAModel:
+    """A model that turns a story's word counts into its ``topics``, a vector of shares."""
     trainer = LDA(
         k=topic_count,
         optimizer="online",
@@ -59,13 +58,11 @@ def fit_topics(stories: DataFrame, vocabulary: list[str], topic_count: int) -> P
         topicDistributionCol="topics",
         seed=0,
     )
-    return PipelineModel([counter, trainer.fit(counter.transform(stories))])
+    return trainer.fit(counted)
 
 
-def top_words(model: PipelineModel) -> list[list[str]]:
+def top_words(topics: LDAModel, vocabulary: list[str]) -> list[list[str]]:
     """Each topic's weightiest words, in topic order."""
-    counter, topics = model.stages
-    vocabulary = counter.vocabulary
     described = sorted(topics.describeTopics(WORDS_PER_TOPIC).collect())
     return [[vocabulary[index] for index in topic.termIndices] for topic in described]
 
@@ -84,10 +81,12 @@ def event_topic_mix(
     vocabulary = choose_vocabulary(stories, story_count)
     if not vocabulary:
         return small_table(texts.sparkSession, [], MIX_SCHEMA)
-    model = fit_topics(stories, vocabulary, topic_count)
-    model.write().overwrite().save(f"{folder}/model")
+    counter = word_counter(vocabulary)
+    counted = materialize(counter.transform(stories).drop("words"))
+    topics = fit_topics(counted, topic_count)
+    PipelineModel([counter, topics]).write().overwrite().save(f"{folder}/model")
 
-    scored = model.transform(stories).select("fund_id", vector_to_array("topics").alias("shares"))
+    scored = topics.transform(counted).select("fund_id", vector_to_array("topics").alias("shares"))
     themed = publish(scored, folder, "fundraiser_topics").filter(F.array_max("shares") > 0)
     mix = (
         join_skewed(links, themed, ["fund_id"])
@@ -95,7 +94,7 @@ def event_topic_mix(
         .groupBy("event_id", "topic_no")
         .agg(F.count("*").alias("story_count"), F.avg("share").alias("share"))
     )
-    words = F.lit(top_words(model))[F.col("topic_no")].alias("top_words")
+    words = F.lit(top_words(topics, vocabulary))[F.col("topic_no")].alias("top_words")
     return mix.select("event_id", "topic_no", words, "story_count", "share")
 
 

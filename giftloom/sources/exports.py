@@ -14,13 +14,10 @@ from giftloom.functions import csv_text
 from giftloom.operators.skew import explode_files, join_skewed
 from giftloom.schemas import EXPORT_FILE_SCHEMA
 from giftloom.sources.filesystem import Location, require_paths
-from giftloom.sources.folders import is_file_table, read_files
+from giftloom.sources.folders import WHOLE_FILE_BYTES, is_file_table, read_files
 from giftloom.sources.large_csv import SplitFiles
 from giftloom.sources.tables import read_table
 
-# Real files up to this size are read whole by one task. Larger ones are read split by split.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -43,6 +40,17 @@ class Export:
         """An export held as rows of ``file_name``, ``modified_time`` and ``content``."""
         return cls(folder, table.withColumn("size_bytes", F.octet_length("content").cast("long")))
 
+    @classmethod
+    def from_batch(cls, files: DataFrame) -> Export:
+        """The files in one batch of a stream: rows of a file table, or from a watched folder."""
+        if "split_path" not in files.columns:
+            return cls.from_table("", files)
+        glob_escaped = F.regexp_replace("split_path", r"[\\*?\[\]{}]", r"\\$0").alias("path")
+        # The bytes that a batch may hold bound the number of large files in it.
+        paths = [path for (path,) in files.select(glob_escaped).dropna().collect()]
+        split_files = SplitFiles(files.sparkSession, paths) if paths else None
+        return cls("", files.drop("split_path"), split_files)
+
     def file_path(self) -> Column:
         """Where the file named in ``file_name`` was found."""
         return F.concat(F.lit(posixpath.join(self.folder, "")), "file_name")

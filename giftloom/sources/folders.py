@@ -12,6 +12,9 @@ from giftloom.sources.tables import Schema, read_table, small_table
 
 LIST_NAME_GLOB = "all_*fund_ids*"
 
+# Real CSV files up to this size are read whole by one task. Larger ones are read split by split.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 WATCH_OPTIONS = {
     # A backlog of files is worked off in batches of at most this size.
     "maxBytesPerTrigger": 256 * 1024**3,
@@ -52,13 +55,23 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return scanned.unionByName(empty.filter(~F.col("file_name").rlike(r"\A[._]")))
 
 
-def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the files that appear in a folder, as ``file_name`` and text ``content``."""
+def watch_csv_folder(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """A stream of the files that appear in a folder, by ``file_name`` and ``size_bytes``.
+
+    A file comes with its text ``content``, or with a ``split_path`` if it is too large for that.
+    """
     schema = "path string, modificationTime timestamp, length long, content binary"
-    files = spark.readStream.load(folder, "binaryFile", schema, **WATCH_OPTIONS)
-    return files.select(
-        scanned_file_name().alias("file_name"), as_text(F.col("content")).alias("content")
+    files = spark.readStream.load(folder, "binaryFile", schema, **WATCH_OPTIONS).select(
+        scanned_file_name().alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        as_text(F.col("content")).alias("content"),
+        F.col("path").alias("split_path"),
     )
+    is_large = F.col("size_bytes") > whole_file_bytes
+    whole = files.filter(~is_large).drop("split_path")
+    return whole.unionByName(files.filter(is_large).drop("content"), allowMissingColumns=True)
 
 
 def watch_parquet_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:

@@ -30,9 +30,9 @@ _SPLIT = ["file_name", "split_start"]
 
 
 class SplitFiles:
-    """The CSV files at a path that exceed a size."""
+    """The CSV files at one or more paths that exceed a size."""
 
-    def __init__(self, spark: SparkSession, path: str, larger_than: int) -> None:
+    def __init__(self, spark: SparkSession, path: str | list[str], larger_than: int = 0) -> None:
         is_large = F.col("_metadata.file_size") > larger_than
         self._spark = spark
         self._paths = spark.read.load(path, "binaryFile").filter(is_large).select("path")

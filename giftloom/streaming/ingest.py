@@ -32,7 +32,7 @@ class ExportIngest:
         return files.writeStream.foreachBatch(self._load_batch)
 
     def _load_batch(self, files: DataFrame, batch_id: int) -> None:
-        reader = ExportReader(Export.from_table(self.facts.path, files), RAW_DONATION_COLUMNS)
+        reader = ExportReader(Export.from_batch(files), RAW_DONATION_COLUMNS)
         raw = screen_export(reader, self.verdicts.folder(batch_id)).rows
         self.facts.append(raw.select("file_name", *fact_columns()), batch_id)
 

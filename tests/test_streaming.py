@@ -158,21 +158,23 @@ def test_an_orphan_fund_counts_once_over_the_whole_stream(spark, tmp_path):
     }
 
 
-def test_real_csv_files_are_ingested_as_they_arrive(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "split"])
+def test_real_csv_files_are_ingested_as_they_arrive(whole_file_bytes, spark, tmp_path):
     job = ExportIngest(spark, str(tmp_path / "out"))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     sound = csv_text(DONATION_HEADER, [gift(amount="5")])
 
-    for name, content in (("first day.csv", sound), ("cut short.csv", sound + "1,2")):
+    for name, content in (("first day [1].csv", sound), ("cut short.csv", sound + "1,2")):
         (inbox / name).write_text(content)
-        writer = job.follow(watch_csv_folder(spark, str(inbox))).trigger(availableNow=True)
+        files = watch_csv_folder(spark, str(inbox), whole_file_bytes)
+        writer = job.follow(files).trigger(availableNow=True)
         start(spark, writer, str(tmp_path / "progress")).awaitTermination()
 
-    assert_same_rows(job.facts.read().select("file_name", "amount"), [("first day.csv", 5.0)])
+    assert_same_rows(job.facts.read().select("file_name", "amount"), [("first day [1].csv", 5.0)])
     assert_same_rows(
         job.verdicts.read().select("file_name", "status", "row_count"),
-        [("first day.csv", "loaded", 1), ("cut short.csv", "refused", 0)],
+        [("first day [1].csv", "loaded", 1), ("cut short.csv", "refused", 0)],
     )
 
 
