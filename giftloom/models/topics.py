@@ -14,7 +14,7 @@ from giftloom.models.features import VOCABULARY_SIZE, word_counter
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.tables import small_table
-from giftloom.sources.workspace import materialize_and_count, output_folder, publish
+from giftloom.sources.workspace import materialize, materialize_and_count, output_folder, publish
 
 TOPIC_COUNT = 12
 WORDS_PER_TOPIC = 8
