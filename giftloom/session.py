@@ -1,9 +1,12 @@
-"""Spark session defaults, and running independent Spark jobs side by side."""
+"""Spark session defaults, temporary settings, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_SETTINGS_LOCK = Lock()
+_HOLDERS: Counter[tuple[str, str]] = Counter()
+_CALLERS_VALUES: dict[tuple[str, str], str | None] = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on any of them."""
@@ -30,6 +37,28 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("giftloom").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def held_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting at a value. The last thread to let go restores the caller's own."""
+    key = spark._jsparkSession.sessionUUID(), name
+    with _SETTINGS_LOCK:
+        if not _HOLDERS[key]:
+            _CALLERS_VALUES[key] = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+        _HOLDERS[key] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            _HOLDERS[key] -= 1
+            if not _HOLDERS[key]:
+                del _HOLDERS[key]
+                if (previous := _CALLERS_VALUES.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, previous)
+
+
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

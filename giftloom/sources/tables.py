@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from giftloom.session import held_setting
 from giftloom.sources.filesystem import require_paths
 
 Schema = StructType | str
@@ -33,8 +34,8 @@ def write_table(
     """Store rows as ZSTD Parquet and return the stored table."""
     spark = rows.sparkSession
     # Other tools read Spark's default INT96 times without a zone. There is no per-write option.
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows.write.parquet(path, mode, partitionBy=list(partition_by) or None, compression="zstd")
+    with held_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        rows.write.parquet(path, mode, partitionBy=list(partition_by) or None, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,9 +8,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftloom.session import held_setting
 from giftloom.sources.filesystem import Location
 from giftloom.sources.tables import measured, write_table
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -47,9 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared scratch table, which outlives any executor.
 
     This cuts lineage as ``checkpoint()`` does, but later plans can still prune columns, and they
-    know the table's real size when they choose a join.
+    know the table's real size when they choose a join. Nothing needs the shuffles behind the table
+    afterwards, so Spark is told to release them.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    with held_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
