@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.operators.skew import join_skewed
 from giftloom.sources.workspace import materialize, materialize_and_count
 
-# Contraction stops once this few edges are left; a single task then joins them up in memory.
-REMNANT_EDGES = 200_000
-
 
 def star_edges(memberships: DataFrame, item: str, shared: str) -> DataFrame:
     """An edge from each ``shared`` value's smallest item, ``a``, to each of its others, ``b``.
@@ -31,7 +24,7 @@ def star_edges(memberships: DataFrame, item: str, shared: str) -> DataFrame:
     return edges.filter("a != b")
 
 
-def connected_components(edges: DataFrame, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``a``-``b`` with a node of its ``component``.
 
     In each pass every node joins the neighbour with the lowest of freshly hashed priorities. That
@@ -40,15 +33,16 @@ def connected_components(edges: DataFrame, remnant_edges: int = REMNANT_EDGES) -
     """
     passes: list[DataFrame] = []
     edges, edge_count = materialize_and_count(_simplify(edges))
-    while edge_count > remnant_edges:
-        leaders = materialize(_elect_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
+    while edge_count:
+        elected = materialize(_elect_leaders(edges, seed=len(passes)))
+        passes.append(elected.drop("count"))
         for end in ("a", "b"):
-            joined = join_skewed(edges, leaders.withColumnRenamed("node", end), [end])
+            leaders = elected.withColumnRenamed("node", end)
+            joined = join_skewed(edges, leaders.drop("count"), [end], key_counts=leaders)
             edges = joined.withColumn(end, F.col("leader")).drop("leader")
         edges, edge_count = materialize_and_count(_simplify(edges))
 
-    labels = _label_remnant(edges)
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         later = materialize(labels.withColumnRenamed("node", "leader"))
         labels = join_skewed(leaders, later, ["leader"], "left").select(
@@ -63,6 +57,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader`` and the ``count`` of its edges."""
     candidates = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
         for end in ("a", "b")
@@ -70,25 +65,6 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(*candidates).alias("offer")
     )
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
-
-
-def _label_remnant(edges: DataFrame) -> DataFrame:
-    # Defined here so that it travels with the task and executors need not import this package.
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = [batch.to_numpy() for batch in batches]
-        if not pairs:
-            return
-        codes, nodes = pd.factorize(np.concatenate(pairs).ravel())
-        ends = codes.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")
+    return offers.groupBy("node").agg(
+        F.min("offer")["node"].alias("leader"), F.count("*").alias("count")
+    )

@@ -22,7 +22,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left (outer, semi, anti) equi-join in which a few keys may dominate ``rows``.
 
@@ -30,6 +34,8 @@ def join_skewed(
     all. Otherwise one pass over the keys finds the hot ones, null included; their rows are salted
     and only their lookup rows are replicated. Adaptive execution cannot be relied on here, because
     it doesn't split a join whose lookup comes straight from an aggregation on the same key.
+
+    ``key_counts`` saves that pass, if a table of the keys and their ``count`` in ``rows`` is at hand.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
@@ -40,7 +46,11 @@ def join_skewed(
     salts = min(max(partitions, MIN_SALTS), MAX_SALTS)
     key_hash = F.xxhash64(*on)
     # At most `salts` hashes come back. A false positive only costs some needless replicas.
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]
+    if key_counts is None:
+        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]
+    else:
+        commonest = key_counts.select(key_hash, "count").orderBy(F.desc("count")).take(salts)
+        hot_hashes = [key for key, _ in commonest]
     salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
     # The input partition separates even identical rows and, unlike rand(), survives a task retry.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)

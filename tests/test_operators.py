@@ -126,8 +126,7 @@ def test_overlaps_with_a_member_of_very_many_sets(cluster_like):
     assert_same_rows(counts, [(*pair, shared) for pair, shared in expected.items()])
 
 
-@pytest.mark.parametrize("remnant_edges", [0, 40, 10**6])
-def test_components_of_a_long_chain_a_hub_and_noise(remnant_edges, spark):
+def test_components_of_a_long_chain_a_hub_and_noise(spark):
     random = Random(0)
     edges = [
         *pairwise(range(400)),
@@ -135,7 +134,7 @@ def test_components_of_a_long_chain_a_hub_and_noise(remnant_edges, spark):
         *(random.sample(range(2000, 2300), 2) for _ in range(150)),
     ]
     groups = defaultdict(set)
-    labels = connected_components(small_table(spark, edges, "a long, b long"), remnant_edges)
+    labels = connected_components(small_table(spark, edges, "a long, b long"))
     for node, component in labels.collect():
         groups[component].add(node)
     assert all(component in nodes for component, nodes in groups.items())
