@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftloom.llm.tasks import ROW_BYTES
+from giftloom.sources.workspace import materialize
 
 _TIERS_PER_HALVING = 64
 
@@ -15,30 +16,38 @@ def in_fold(folds: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
-def training_sample(examples: DataFrame, label: str, bytes_per_label: int) -> DataFrame:
-    """Distinct whole ``text`` and ``label`` pairs: all of a label's, or ``bytes_per_label`` of them.
+def training_sample(
+    docs: DataFrame, label: str, bytes_per_label: int, labels: DataFrame | None = None
+) -> DataFrame:
+    """Distinct pairs of ``label`` and whole ``text``: all of a label's, or ``bytes_per_label``.
 
-    A hash of the text puts each example in one of at most 4,096 tiers that grow by 1% each. A label
-    takes tiers, smallest first, while they fit, and always its first. So the sample doesn't depend
-    on partitioning, and only the tiers' sizes are ever sorted. Rows with a null are left out.
+    The label is a column of ``docs``, or else of ``labels``, which is joined by ``doc_id`` without
+    moving any text. A hash of the text puts each example in one of at most 4,096 tiers that grow by
+    1% each. A label takes tiers, smallest first, while they fit, and always its first. So the sample
+    doesn't depend on partitioning, and only the tiers' sizes are sorted. Nulls are left out.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("text"), 1) + 1.0) / 2.0**63
-    tiered = examples.select(label, "text").dropna().withColumn(
+    hashed = docs.filter(F.isnotnull("text")).select(
+        label if labels is None else "doc_id",
+        "text",
+        F.xxhash64("text").alias("hash"),
+        (F.octet_length("text") + ROW_BYTES).alias("size"),
+    )
+    labelled = hashed if labels is None else hashed.join(labels.select("doc_id", label), "doc_id")
+    uniform = (F.shiftrightunsigned("hash", 1) + 1.0) / 2.0**63
+    examples = materialize(labelled.select(label, "hash", "size").dropna().distinct()).withColumn(
         "tier", F.floor(F.log2(uniform) * _TIERS_PER_HALVING)
     )
     so_far = Window.partitionBy(label).orderBy("tier")
-    last_tiers = (
-        tiered.groupBy(label, "tier")
-        .agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("size"))
+    tiers = (
+        examples.groupBy(label, "tier")
+        .agg(F.sum("size").alias("size"))
         .withColumns({"total": F.sum("size").over(so_far), "place": F.row_number().over(so_far)})
         .filter((F.col("total") <= bytes_per_label) | (F.col("place") == 1))
-        .groupBy(label)
-        .agg(F.max("tier"))
-        .collect()
     )
-    limits = F.create_map(*(F.lit(value) for row in last_tiers for value in row))
-    chosen = F.col("tier") <= limits[F.col(label)] if last_tiers else F.lit(False)
-    return tiered.filter(chosen).drop("tier").distinct()
+    # Per label, these broadcasts hold 4,096 tiers and bytes_per_label / ROW_BYTES hashes at most.
+    chosen = examples.join(F.broadcast(tiers), [label, "tier"], "left_semi").select(label, "hash")
+    texts = hashed.select("hash", "text").join(F.broadcast(chosen), "hash")
+    return texts.select(label, "text").distinct()
 
 
 def keep_one_each(docs: DataFrame, identity: Column, survivors: DataFrame) -> DataFrame:

@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftloom.llm import exact_dedup, language, packing, warc
+from giftloom.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    lm_scoring,
+    near_dedup,
+    packing,
+    substrings,
+    toxicity,
+    warc,
+)
 from giftloom.llm.documents import in_fold
+from giftloom.llm.odd_sketches import Sketcher
 from giftloom.sources.tables import read_table
 from giftloom.sources.workspace import scratch_folder
 
@@ -36,6 +47,37 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic. The labels of a fifth are held out of training."""
+    docs, held_out = corpus_table(spark, data_dir), in_fold(5, 0)
+    model = toxicity.train_toxicity(docs, corpus_table(spark, data_dir, "labels").filter(~held_out))
+    score = toxicity.toxicity_of(spark, model, "text").alias("score")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by attention, with a fifth held out."""
+    return lm_scoring.score_documents(corpus_table(spark, data_dir), held_out=in_fold(5, 1))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and where."""
+    benchmark = corpus_table(spark, data_dir, "benchmark")
+    return decontamination.mark_contaminated(corpus_table(spark, data_dir), benchmark)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 13 or more, and a digest of the rest."""
+    cleaned = substrings.remove_repeats(corpus_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, linked where 85% of five-word shingles agree."""
+    return near_dedup.mark_near_copies(corpus_table(spark, data_dir), Sketcher(percent=85))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages, storing repeated payloads once, and list what reading them back finds."""
     folder = out_dir or scratch_folder(spark)

@@ -30,20 +30,34 @@ Columns = Iterable[pa.Array | np.ndarray | list]
 _SUPPLIED_CONTEXTS: WeakSet = WeakSet()
 
 
-def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], Columns], fields: str
+def column_function(
+    spark: SparkSession,
+    compute: Callable[[pa.Array], Columns],
+    fields: str,
+    size_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
-    """A column function that returns a struct of ``fields``. It takes a null text as empty."""
+    """A function from a string or binary column to a struct of ``fields``, computed in slices."""
     _supply_library(spark)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[part].cast(pa.string())) for part in _slices(texts, SLICE_BYTES)]
+    def apply(values: pa.Array) -> pa.Array:
+        parts = (compute(values[part]) for part in _slices(values, size_bytes))
         return pa.concat_arrays([_batch(part, schema).to_struct_array() for part in parts])
 
-    return lambda text: apply(readable(text))
+    return apply
+
+
+def text_function(
+    spark: SparkSession,
+    compute: Callable[[pa.Array], Columns],
+    fields: str,
+    size_bytes: int = SLICE_BYTES,
+) -> Callable[[Column | str], Column]:
+    """A :func:`column_function` of :func:`readable` text."""
+    function = column_function(spark, compute, fields, size_bytes)
+    return lambda text: function(readable(text))
 
 
 def readable(text: Column | str) -> Column:
@@ -68,19 +82,26 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch, np.ndarray], Columns], fields: str
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
+    fields: str,
 ) -> DataFrame:
     """Call ``compute(batch, bounds)`` on batches of whole groups, which must be of bounded size.
 
-    Unlike ``applyInArrow`` this costs one call per batch, however many small groups are in it.
+    Unlike ``applyInArrow`` this costs two calls per batch, however many small groups are in it.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in _whole_groups(batches, key):
-            yield compute(batch, run_bounds(batch[key].to_numpy()))
+            yield from compute(batch, run_bounds(batch[key].to_numpy()))
 
     return map_batches(rows.repartition(key).sortWithinPartitions(key), apply, fields)
 
 
+def each_group(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    return (batch[start:end] for start, end in pairwise(bounds.tolist()))
+
+
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str = "text", size_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -99,12 +120,18 @@ def _slices(values: pa.Array, size_bytes: int) -> list[slice]:
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        last_group = int(run_bounds(rows[key].to_numpy())[-2])
-        if last_group:
-            yield rows[:last_group]
-        unfinished = [rows[last_group:]]
-    yield from unfinished
+        if unfinished and unfinished[0][key][0] != batch[key][0]:
+            yield pa.concat_batches(unfinished)
+            unfinished = []
+        bounds = run_bounds(batch[key].to_numpy()).tolist()
+        unfinished.append(batch[: bounds[1]])
+        if len(bounds) > 2:
+            yield pa.concat_batches(unfinished)
+            unfinished = [batch[bounds[-2] :]]
+        if len(bounds) > 3:
+            yield batch[bounds[1] : bounds[-2]]
+    if unfinished:
+        yield pa.concat_batches(unfinished)
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
