@@ -1,6 +1,6 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary documents.
 
-Both are bigram models over word pieces: a word's stem and, if it is longer, its ending, so that an
+Both are bigram models over pieces: a word's first four and six bytes and then all of it, so that an
 unseen form of a known word still tells. Both discount the same pooled counts, and differ in how much
 of each count they own. An expression that is too rare to show a difference between the classes is
 shared out like its last piece, and such a piece is shared out evenly. So rare expressions are
@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.llm.arrays import (
-    GOLDEN,
     Words,
     as_bytes,
     bounds_of,
     find,
     hash_spans,
     owners_of,
+    ranges,
     row_sums,
 )
 from giftloom.llm.documents import training_sample
@@ -32,12 +32,14 @@ from giftloom.llm.tasks import Columns, map_batches, readable, sliced, text_func
 from giftloom.sources.workspace import materialize
 
 TRAINING_BYTES_PER_CLASS = 16 << 20
-STEM_BYTES = 5
+STEM_BYTES = (4, 6)
 DISCOUNT = 0.75
 # An expression in fewer documents gives its whole count to the backoff.
 MIN_DOCUMENTS = 3
-# The G statistic from which a difference between the classes is believed: about p < 0.00001.
-MIN_EVIDENCE = 19.5
+# An expression tells the classes apart if a likelihood-ratio test at p = 0.01 says that it moves
+# their odds by more than this factor.
+MIN_ODDS_RATIO = 3
+MIN_EVIDENCE = 6.6
 
 _START, _ANY_CONTEXT = 0, 1
 
@@ -110,15 +112,13 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str) -
 
 
 def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each word's stems that are shorter than it, and then of the word."""
     words = Words.plain(texts)
     data, edges = as_bytes(words.values)
-    starts, lengths = edges[:-1], np.diff(edges)
-    is_long = lengths > STEM_BYTES
-    places = bounds_of(1 + is_long)
-    pieces = np.empty(places[-1], np.uint64)
-    pieces[places[:-1]] = hash_spans(data, starts, lengths.clip(max=STEM_BYTES))
-    endings = hash_spans(data, starts[is_long] + STEM_BYTES, lengths[is_long] - STEM_BYTES)
-    pieces[places[:-1][is_long] + 1] = endings + GOLDEN
+    places = bounds_of(np.searchsorted(STEM_BYTES, np.diff(edges)) + 1)
+    lengths = np.append(STEM_BYTES, 0)[ranges(0, np.diff(places))]
+    lengths[places[1:] - 1] = np.diff(edges)
+    pieces = hash_spans(data, edges[owners_of(places)], lengths)
     return pieces.view(np.int64), places[words.bounds]
 
 
@@ -199,9 +199,12 @@ def _lifts(counts: dict[str, np.ndarray], toxic_share: float, fallback) -> np.nd
     """How many times its even share of each pooled count a class owns."""
     observed = np.column_stack([counts["documents"] - counts["toxic"], counts["toxic"]])
     shares = np.array([1 - toxic_share, toxic_share])
-    expected = counts["documents"][:, None] * shares
-    evidence = 2 * (observed * np.log(observed.clip(min=1) / expected.clip(min=1e-12))).sum(axis=1)
-    own = (observed + shares) / (expected + shares)
+    documents = counts["documents"].clip(min=1)
+    odds = shares[1] / shares[0] * np.array([1 / MIN_ODDS_RATIO, MIN_ODDS_RATIO])
+    unremarkable = (counts["toxic"] / documents).clip(*odds / (1 + odds))
+    expected = documents[:, None] * np.column_stack([1 - unremarkable, unremarkable])
+    evidence = 2 * (observed * np.log(observed.clip(min=1) / expected)).sum(axis=1)
+    own = (observed / shares + 1) / (documents[:, None] + 1)
     return np.where(evidence[:, None] >= MIN_EVIDENCE, own, fallback)
 
 
