@@ -89,8 +89,9 @@ class CausalAttention:
         random = np.random.default_rng(0)
         size = shape.width * (shape.width + 2 * shape.classes + vocabulary_size) + shape.window
         weights = random.normal(0, 0.3, size).astype(np.float32)
-        usage = random.uniform(0.1, 1, (vocabulary_size, shape.classes)).astype(np.float32)
-        return cls(shape, start_id, weights, usage)
+        # Each id starts out in a few classes. Classes that start alike tend to stay alike.
+        usage = random.dirichlet(np.full(shape.classes, 0.2), vocabulary_size)
+        return cls(shape, start_id, weights, usage.astype(np.float32))
 
     def learner(self) -> CausalAttention:
         """A copy to train, whose class counts are scaled down so that new tokens can move them."""
