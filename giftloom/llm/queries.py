@@ -82,4 +82,4 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Archive all pages, storing repeated payloads once, and list what reading them back finds."""
     folder = out_dir or scratch_folder(spark)
     warc.write_archives(corpus_table(spark, data_dir, "pages"), folder)
-    return warc.page_records(warc.read_archives(spark, folder)).drop("payload")
+    return warc.page_records(warc.read_archives(spark, folder)).drop("url", "payload")
