@@ -122,7 +122,8 @@ class Words(NamedTuple):
     @classmethod
     def plain(cls, texts: pa.Array) -> Words:
         """The runs of letters and digits of any script, in lower case."""
-        data, bounds = as_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SYMBOLS, " "))
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SYMBOLS, " ")
+        data, bounds = as_bytes(spaced)
         return cls.split(from_bytes(_BLANK_ASCII_SYMBOLS.take(data), bounds))
 
     @property

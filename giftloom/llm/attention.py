@@ -1,8 +1,8 @@
 """A small causal self-attention model of subword ids, with its gradients, in NumPy.
 
-One attention head with a learned bias for each distance reads a window of embeddings. Its result and
-the current embedding choose a mixture of latent classes, and each class is a distribution over the
-whole vocabulary. That gives exactly normalised probabilities at a cost per token that does not
+One attention head with a learned bias for each distance reads a window of embeddings. Its result
+and the current embedding choose a mixture of latent classes, and each class is a distribution over
+the whole vocabulary. That gives exactly normalised probabilities at a cost per token that does not
 depend on the vocabulary's size. Weights learn by AdaGrad, and classes by online
 expectation-maximisation.
 """
@@ -141,7 +141,7 @@ class CausalAttention:
         return tokens
 
     def gradients(self, step: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The log-likelihood's gradient by ``dense`` and by each input, and the class posteriors."""
+        """The log-likelihood's gradients by ``dense`` and by each input, and class posteriors."""
         seen, real = self._forward(step.ids), step.is_real.reshape(-1, 1)
         posterior = seen.joint * (real / _row_totals(seen.joint))
         logits = posterior - seen.mixture

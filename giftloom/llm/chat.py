@@ -153,7 +153,9 @@ def format_conversations(
     )
 
 
-def digest_conversations(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+def digest_conversations(
+    formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
+) -> DataFrame:
     """Read formatted conversations back and digest them, to prove that formatting lost nothing.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn; ``loss_chars``
@@ -171,7 +173,8 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = DEFAULT_
         "trained": template.unescape(masked),
         "formatted_chars": F.length(text).cast("long"),
     })
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -6,9 +6,9 @@ Words are runs of letters and digits in lower case, so case, punctuation and spa
    offset gets a 64-bit SimHash of its words.
 2. Documents get fingerprints at each width in use. Their windows advance so little that one lies
    wholly inside any copy of an item, so a verbatim copy is never missed.
-3. Fingerprints are cut into four blocks. Two that differ in ``radius`` bits at most have a block that
-   differs in a quarter of that, so looking up each block's near values finds all of them (Norouzi et
-   al., "Fast search in Hamming space with multi-index hashing", 2012).
+3. Fingerprints are cut into four blocks. Two that differ in ``radius`` bits at most have a block
+   that differs in a quarter of that, so looking up each block's near values finds all of them
+   (Norouzi et al., "Fast search in Hamming space with multi-index hashing", 2012).
 4. Each hit aligns the whole item with a passage, and their shingles are compared exactly.
 """
 
@@ -55,8 +55,9 @@ def benchmark_matches(
     Jaccard index of five-word shingles, each weighing its length times its count; an item of fewer
     words is one shingle. Null or wordless texts match nothing, and a repeated item counts once.
 
-    Documents are never shuffled. A benchmark of up to ``bytes_per_index`` is broadcast as one index.
-    A larger one is cut into parts of that size, which the documents pass one after the other.
+    Documents are never shuffled. A benchmark of up to ``bytes_per_index`` is broadcast as one
+    index. A larger one is cut into parts of that size, which the documents pass one after the
+    other.
     """
     items = benchmark.select("item_id", readable("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
@@ -82,7 +83,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The whole rows that match no item."""
-    return benchmark_matches(docs, benchmark, **options).filter(F.size("matches") == 0).select("doc.*")
+    matched = benchmark_matches(docs, benchmark, **options)
+    return matched.filter(F.size("matches") == 0).select("doc.*")
 
 
 class SimHasher:
@@ -111,7 +113,8 @@ class HammingIndex:
             near = (block[:, None] ^ flips).ravel()
             counts = np.bincount(near, minlength=BLOCK_VALUES)
             entries = near.argsort(kind="stable") // len(flips)
-            self._tables.append([part.astype(np.int32) for part in (counts, bounds_of(counts), entries)])
+            table = counts, bounds_of(counts), entries
+            self._tables.append([part.astype(np.int32) for part in table])
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of query numbers and entry numbers. A pair comes once for each near block."""
@@ -121,7 +124,8 @@ class HammingIndex:
             for start, end in pairwise(run_bounds(np.cumsum(sizes) // _CANDIDATES_AT_ONCE)):
                 asked = np.repeat(probing[start:end], sizes[start:end])
                 found = entries[ranges(starts[block[probing[start:end]]], sizes[start:end])]
-                is_near = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
+                distances = np.bitwise_count(queries[asked] ^ self._fingerprints[found])
+                is_near = distances <= self._radius
                 yield asked[is_near], found[is_near]
 
 
@@ -159,7 +163,8 @@ class ItemIndex:
         for text, item, start in sorted(self._alignments(words)):
             wanted = self.words.values[self.words.bounds[item] : self.words.bounds[item + 1]]
             first, end = np.clip([start, start + len(wanted)], *words.bounds[text : text + 2])
-            similarity = weighted_similarity(wanted.to_pylist(), words.values[first:end].to_pylist())
+            passage = words.values[first:end]
+            similarity = weighted_similarity(wanted.to_pylist(), passage.to_pylist())
             if similarity >= min_similarity and similarity > best[text].get(item, [0])[-1]:
                 place = first - words.bounds[text]
                 best[text][item] = self.item_ids[item], place, end - first, similarity

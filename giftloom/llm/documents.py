@@ -23,8 +23,8 @@ def training_sample(
 
     The label is a column of ``docs``, or else of ``labels``, which is joined by ``doc_id`` without
     moving any text. A hash of the text puts each example in one of at most 4,096 tiers that grow by
-    1% each. A label takes tiers, smallest first, while they fit, and always its first. So the sample
-    doesn't depend on partitioning, and only the tiers' sizes are sorted. Nulls are left out.
+    1% each. A label takes tiers, smallest first, while they fit, and always its first. So the
+    sample doesn't depend on partitioning, and only the tiers' sizes are sorted. Nulls are left out.
     """
     hashed = docs.filter(F.isnotnull("text")).select(
         label if labels is None else "doc_id",

@@ -1,9 +1,9 @@
 """Language identification through prediction by partial matching (PPM).
 
-Each language has a tree of byte contexts up to a fixed order. A byte is coded in the longest context
-that has seen it, after paying for an escape from each longer one (method C with exclusions: Moffat,
-"Implementing the PPM data compression scheme", 1990). The statistics are frozen after training. A
-text belongs to the language that codes all of it, in lower case, in the fewest bits.
+Each language has a tree of byte contexts up to a fixed order. A byte is coded in the longest
+context that has seen it, after paying for an escape from each longer one (method C with exclusions:
+Moffat, "Implementing the PPM data compression scheme", 1990). The statistics are frozen after
+training. A text belongs to the language that codes all of it, in lower case, in the fewest bits.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ class ContextTree:
             contexts, parent, kinds = np.unique(grams >> 8, return_inverse=True, return_counts=True)
             totals = np.bincount(parent, counts) + kinds
             # An escape rules out this context's bytes, so the shorter one shares out the rest.
-            ruled_out = np.bincount(parent, shorter_shares[find(shorter_grams, _last(grams, length))])
+            in_shorter = shorter_shares[find(shorter_grams, _last(grams, length))]
+            ruled_out = np.bincount(parent, in_shorter)
             shares, escapes = counts / totals[parent], kinds / totals / (1 - ruled_out)
             levels.append(Level(grams, -np.log2(shares), contexts, -np.log2(escapes)))
             shorter_grams, shorter_shares = grams, shares
@@ -139,7 +140,9 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str) -
     return text_function(spark, lambda texts: shared.value.predict(texts), fields)(text)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The whole rows whose text is in a learned language with a score of at least ``min_score``."""
     found = language_of(docs.sparkSession, model, "text")
     return docs.filter((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

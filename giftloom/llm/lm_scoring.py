@@ -1,9 +1,10 @@
 """Scoring documents with an attention model that is trained on the corpus itself.
 
 Training is data-parallel and sees every training document once. The documents are dealt into rounds
-of growing size. In a round each task trains a copy of the model on its own partition, and Spark adds
-up the changes (McMahan et al., "Communication-efficient learning of deep networks from decentralized
-data", 2017). The early, small rounds bring the copies close enough for their mean to be good.
+of growing size. In a round each task trains a copy of the model on its own partition, and Spark
+adds up the changes (McMahan et al., "Communication-efficient learning of deep networks from
+decentralized data", 2017). The early, small rounds bring the copies close enough for their mean to
+be good.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ def score_documents(
     Returns ``doc_id``, ``held_out``, the columns of :func:`unigram_scores`, the model's log10
     probability ``score``, and the ``n_subwords`` that it covers. The model reads the words with A-Z
     in lower case, each after one space, and then an end id; a null or empty text is that id alone.
-    A repeated row counts, and is scored, each time. Without training rows the model stays untrained.
+    A repeated row counts, and is scored, each time. Without training rows the model stays
+    untrained.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
@@ -79,7 +81,8 @@ def score_documents(
         return trained.value.log10_probabilities(ids, bounds), np.diff(bounds)
 
     scores = column_function(spark, score, "score double, n_subwords long")("ids")
-    scored = encoded.select("row", "doc_id", (~F.col("trains")).alias("held_out"), scores.alias("lm"))
+    marked = encoded.withColumns({"held_out": ~F.col("trains"), "lm": scores})
+    scored = marked.select("row", "doc_id", "held_out", "lm")
     return scored.join(unigram_scores(encoded), "row").select("*", "lm.*").drop("row", "lm")
 
 

@@ -39,9 +39,9 @@ def mark_near_copies(
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id that a chain of similar texts reaches, and ``kept`` says that
-    it is the row's own. A null or wordless text has no shingles and is linked with nothing. A null id
-    is kept only in a class without any other id, and repeats of a row are all marked alike.
+    ``component_id`` is the smallest id that a chain of similar texts reaches, and ``kept`` says
+    that it is the row's own. A null or wordless text has no shingles and is linked with nothing. A
+    null id is kept only in a class without any other id, and repeats of a row are all marked alike.
     """
     rows = _classified(docs, sketcher, block_weight)
     return rows.select("doc_id", "n_shingles", "component_id", "kept")
@@ -61,6 +61,11 @@ def _node() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32)).alias("node")
 
 
+def _component() -> Column:
+    """A text without links is a component of its own."""
+    return F.coalesce("component", "node")
+
+
 def _classified(docs: DataFrame, sketcher: Sketcher, block_weight: int) -> DataFrame:
     def sketch(texts: pa.Array) -> Columns:
         sizes, keys, sketches = sketcher.sketch(texts)
@@ -71,13 +76,13 @@ def _classified(docs: DataFrame, sketcher: Sketcher, block_weight: int) -> DataF
     fields = "n_shingles long, buckets array<long>, sketch binary"
     sketched = text_function(docs.sparkSession, sketch, fields)("text").alias("sketched")
     distinct = docs.select(_node(), readable("text").alias("text")).groupBy("node", "text").count()
-    texts = materialize(distinct.select("*", sketched).select("node", "text", "count", "sketched.*"))
+    texts = materialize(distinct.select("*", sketched).select(*distinct.columns, "sketched.*"))
     classes = _text_classes(texts, sketcher, block_weight)
 
     labelled = texts.select("node", "n_shingles").join(classes, "node", "left")
     rows = materialize(
         join_skewed(docs.select("doc_id", _node()), labelled, ["node"], key_counts=texts)
-        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("component", _component())
     )
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node"))
     leaders = materialize(
@@ -104,17 +109,19 @@ def _text_classes(texts: DataFrame, sketcher: Sketcher, block_weight: int) -> Da
         .agg(F.count("*").alias("count"), F.ceil(F.sum("weight") / block_weight).alias("blocks"))
         .filter("count > 1")
     )
-    members = materialize(join_skewed(entries, buckets.drop("count"), ["bucket"], key_counts=buckets))
+    members = materialize(join_skewed(entries, buckets, ["bucket"], key_counts=buckets))
 
     block = _one_of("blocks")
-    alone = members.withColumns({"block": block, "against": F.array(block), "component": F.col("node")})
+    alone = members.withColumns(
+        {"block": block, "against": F.array(block), "component": F.col("node")}
+    )
     links = _links(alone, texts, sketcher)
     classes = materialize(connected_components(links))
     crowded = members.filter("blocks > 1")
     if crowded.isEmpty():
         return classes
 
-    crowded = crowded.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    crowded = crowded.join(classes, "node", "left").withColumn("component", _component())
     links = _links(_across_blocks(materialize(crowded), block_weight), texts, sketcher)
     merges = materialize(connected_components(links))
     moved = join_skewed(classes, merges.toDF("component", "merged"), ["component"], "left")
@@ -142,7 +149,7 @@ def _across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _links(members: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Compare each member's ``block`` with the blocks it is set ``against``; link their components."""
+    """Link components by comparing each member's ``block`` with those it is set ``against``."""
     def screen(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         yield _screen(batch, bounds, sketcher)
 
@@ -153,7 +160,7 @@ def _links(members: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFram
 
     sketched = members.join(texts.select("node", "buckets", "sketch"), "node")
     tiled = sketched.withColumn("against", F.explode("against")).select(
-        F.xxhash64("bucket", F.least("block", "against"), F.greatest("block", "against")).alias("tile"),
+        F.xxhash64("bucket", F.sort_array(F.array("block", "against"))).alias("tile"),
         F.signum(F.col("block") - F.col("against")).cast("byte").alias("side"),
         *("node", "component", "band", "buckets", "sketch"),
     )
@@ -178,15 +185,18 @@ def _screen(batch: pa.RecordBatch, bounds: np.ndarray, sketcher: Sketcher) -> Co
     pairs, rows = [np.zeros(0, np.int64)], np.arange(count)
     for gap in range(1, np.diff(bounds).max()):
         rows = rows[rows + gap < bounds[tiles[rows] + 1]]
-        left = rows[(components[rows] != components[rows + gap]) & (sides[rows] == -sides[rows + gap])]
-        left = left[estimate_similarity(sketches[left], sketches[left + gap]) >= sketcher.min_estimate]
+        is_due = (components[rows] != components[rows + gap]) & (sides[rows] == -sides[rows + gap])
+        left = rows[is_due]
+        estimates = estimate_similarity(sketches[left], sketches[left + gap])
+        left = left[estimates >= sketcher.min_estimate]
         left = left[(buckets[left] == buckets[left + gap]).argmax(axis=1) == bands[left]]
         pairs.append(left * count + left + gap)
     left, right = np.divmod(np.sort(np.concatenate(pairs)), count)
     involved = np.flatnonzero(np.bincount(np.concatenate([left, right])))
     seats = np.arange(count) - bounds[tiles]
     partners = as_lists(seats[right], np.searchsorted(left, np.append(involved, count)))
-    return *batch.select(["tile", "node", "component"]).take(involved).columns, seats[involved], partners
+    members = batch.select(["tile", "node", "component"]).take(involved)
+    return *members.columns, seats[involved], partners
 
 
 def _confirm(tile: pa.RecordBatch, sketcher: Sketcher) -> np.ndarray:

@@ -31,8 +31,8 @@ _SHINGLES_AT_ONCE = 1 << 15
 class Sketcher:
     """Sets are similar if their Jaccard index is at least ``percent`` / 100.
 
-    A text's set holds its distinct runs of ``shingle_words`` words, or its whole run if it has fewer.
-    Words are split at ASCII white space, with A-Z in lower case.
+    A text's set holds its distinct runs of ``shingle_words`` words, or its whole run if it has
+    fewer. Words are split at ASCII white space, with A-Z in lower case.
     """
 
     percent: int = 80
@@ -52,7 +52,7 @@ class Sketcher:
 
     @cached_property
     def min_estimate(self) -> float:
-        """The estimate that similar pairs reach, even if all their differing samples leave a bit."""
+        """The estimate that similar pairs reach, even if every differing sample leaves a bit."""
         same, chance, differing = self.percent / 100, 0.0, -1
         while chance < 1 - SKETCH_MISS:
             differing += 1

@@ -42,10 +42,10 @@ def pack_documents(
     """Cut each row's ids, closed by ``end_id``, into pieces of sequences: :data:`PIECE_FIELDS`.
 
     A piece holds ``length`` little-endian 32-bit ``ids``. They begin at ``start`` in their document
-    and at ``offset`` in their sequence. Sequence ids rise along the curve, with gaps between ranges.
-    A null or empty text is the end id alone, every repeated row is packed, and equal keys are
-    ordered by ``doc_id``, which also spreads a mass of copies over ranges. Spark samples the ranges
-    anew for every action, so store the pieces before using them twice.
+    and at ``offset`` in their sequence. Sequence ids rise along the curve, with gaps between
+    ranges. A null or empty text is the end id alone, every repeated row is packed, and equal keys
+    are ordered by ``doc_id``, which also spreads a mass of copies over ranges. Spark samples the
+    ranges anew for every action, so store the pieces before using them twice.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
@@ -55,7 +55,8 @@ def pack_documents(
         first_sequence, packed = TaskContext.get().partitionId() << 32, 0
         for batch in sliced(batches, size_bytes=2 << 20):
             ids, bounds = encoder.encode(batch["text"], end_id)
-            cuts = np.union1d(bounds, np.arange(-packed % sequence_length, len(ids), sequence_length))
+            sequence_starts = np.arange(-packed % sequence_length, len(ids), sequence_length)
+            cuts = np.union1d(bounds, sequence_starts)
             rows = np.searchsorted(bounds, cuts[:-1], side="right") - 1
             sequences, offsets = np.divmod(packed + cuts[:-1], sequence_length)
             packed += len(ids)
@@ -71,8 +72,9 @@ def pack_documents(
             )
 
     locate = text_function(spark, lambda texts: [curve_keys(texts)], "key long")
-    keyed = docs.select("doc_id", readable("text").alias("text"), locate("text")["key"].alias("key"))
-    along_curve = keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id", "text")
+    key, order = locate("text")["key"].alias("key"), ("key", "doc_id")
+    ranged = docs.select("doc_id", readable("text").alias("text"), key).repartitionByRange(*order)
+    along_curve = ranged.sortWithinPartitions(*order, "text")
     return map_batches(along_curve, pack, PIECE_FIELDS)
 
 
@@ -91,7 +93,10 @@ def assemble_sequences(
     length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_length)
     padded = F.rpad(ids, (4 * length).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
     return sequences.select(
-        "sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("piece_offsets")
+        "sequence_id",
+        padded.alias("ids"),
+        "n_tokens",
+        F.col("pieces.offset").alias("piece_offsets"),
     )
 
 
@@ -112,7 +117,7 @@ def curve_keys(texts: pa.Array) -> np.ndarray:
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The distance of grid cells along the curve (Skilling, "Programming the Hilbert curve", 2004)."""
+    """How far along the curve each cell lies (Skilling, "Programming the Hilbert curve", 2004)."""
     axes = cells.T.copy()
     for level in range(bits - 1, 0, -1):
         below = (1 << level) - 1

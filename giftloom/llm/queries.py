@@ -42,7 +42,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 ids, with a checksum of its ids."""
+    """Where each piece of each document lies in sequences of 1,024 ids, with its checksum."""
     pieces = packing.pack_documents(corpus_table(spark, data_dir))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
@@ -70,7 +70,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 13 or more, and a digest of the rest."""
     cleaned = substrings.remove_repeats(corpus_table(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

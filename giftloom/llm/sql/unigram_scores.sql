@@ -5,7 +5,8 @@ WITH tokens AS (
         list_contains($held_out_ids, doc_id) AS held_out,
         -- No word is empty, so the empty string can stand for the end.
         unnest(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            coalesce(text, '')
+                .translate('ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
                 .regexp_extract_all('[^\x20\x09-\x0D]+').list_append('')
         ) AS token
     FROM documents

@@ -2,9 +2,10 @@
 
 The corpus's suffix tree over words is never built whole. Prefixes are lengthened until the suffixes
 below each fit in memory, and each group of prefixes becomes a subtree in one task (Mansour et al.,
-"ERA: efficient serial and parallel suffix tree construction for very long strings", 2011). A subtree
-grows top down. An internal node at the depth of the shortest repeat is a repeated window, and the
-leaves of all but its earliest document are removed. Overlapping windows join into maximal repeats.
+"ERA: efficient serial and parallel suffix tree construction for very long strings", 2011). A
+subtree grows top down. An internal node at the depth of the shortest repeat is a repeated window,
+and the leaves of all but its earliest document are removed. Overlapping windows join into maximal
+repeats.
 
 Two exact reductions come first: :mod:`giftloom.llm.suffix_sieve` sets aside suffixes that cannot
 reach a deep node, and equal stretches of the remaining text enter the trees only once.
@@ -49,9 +50,9 @@ def remove_repeats(
     """Remove each word in a window of ``min_words`` that a smaller ``doc_id`` also has.
 
     Words are runs of anything but ASCII white space, and windows are judged on the input. Returns a
-    row of :data:`RESULT_FIELDS` per input row: the kept words joined by single spaces, and the maximal
-    spans removed. A null text has no words. Repeats within a document, or between rows with the same
-    id, stay. A row with a null id neither loses words nor takes them from others.
+    row of :data:`RESULT_FIELDS` per input row: the kept words joined by single spaces, and the
+    maximal spans removed. A null text has no words. Repeats within a document, or between rows with
+    the same id, stay. A row with a null id neither loses words nor takes them from others.
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text"))
@@ -122,7 +123,8 @@ def _late_windows(passages: DataFrame, width: int, capacity: int, groups: int) -
 
     fields = "group long, passage long, word long, doc_id long, suffix string"
     suffixes = map_batches(passages.select("passage", "first_doc", "text"), deal_out, fields)
-    late = map_groups(suffixes.filter("group >= 0"), "group", grow_subtrees, "passage long, word long")
+    grouped = suffixes.filter("group >= 0")
+    late = map_groups(grouped, "group", grow_subtrees, "passage long, word long")
     if not len(crowded.get(width, ())):
         return late
     # A crowded prefix of full depth is a deep node itself. Its leaves need only a minimum.
@@ -153,14 +155,15 @@ def _prefix_sizes(passages: DataFrame, width: int, crowded: Crowded, length: int
             words = Words.split(batch["text"])
             _, starts = words.windows(width)
             unsettled = starts[_descend(words, starts, crowded)[1]]
-            yield np.unique(words.window_hashes(unsettled, length).view(np.int64), return_counts=True)
+            prefixes = words.window_hashes(unsettled, length)
+            yield np.unique(prefixes.view(np.int64), return_counts=True)
 
     partial = map_batches(passages.select("text"), count, "prefix long, count long")
     return partial.groupBy("prefix").agg(F.sum("count").alias("count"))
 
 
 def _descend(words: Words, starts: np.ndarray, crowded: Crowded) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each suffix's shortest prefix that is not crowded, and the suffixes without one."""
+    """The hash of each suffix's shortest uncrowded prefix, and the suffixes without one."""
     prefixes, unsettled = np.zeros(len(starts), np.uint64), np.arange(len(starts))
     for length, hashes in crowded.items():
         prefixes[unsettled] = words.window_hashes(starts[unsettled], length)
@@ -196,6 +199,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         runs = run_bounds(2 * owners + is_kept)
         firsts, ends = (edges[~is_kept[runs[:-1]]] for edges in (runs[:-1], runs[1:]))
         origins = words.bounds[owners[firsts]]
-        spans = pa.StructArray.from_arrays([firsts - origins, ends - origins], ["first_word", "end_word"])
+        edges = {"first_word": firsts - origins, "end_word": ends - origins}
+        spans = pa.record_batch(edges).to_struct_array()
         removed = as_lists(spans, np.searchsorted(firsts, words.bounds))
         yield batch["doc_id"], words.counts, words.counts - np.diff(kept_bounds), text, removed

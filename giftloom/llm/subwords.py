@@ -101,7 +101,7 @@ def _is_never_cut(token: dict) -> bool:
 
 
 def _safe_cuts(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Where white space surely begins, where its last space leads a word, or a word meets a stop."""
+    """Where white space surely begins, its last space leads a word, or a word meets a stop."""
     def is_visible(data: np.ndarray) -> np.ndarray:
         return (data > 0x20) & (data < 0x7F)
 

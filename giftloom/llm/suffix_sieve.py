@@ -1,8 +1,9 @@
 """Setting aside the suffixes that cannot repeat, before any of their words are shuffled.
 
 A suffix can lie below a deep node with two documents only if another document has a window with the
-same fingerprint. The sieve finds those for about six shuffled bytes a suffix. It never loses one, and
-it decides nothing: a chance collision only hands the suffix trees one more suffix to tell apart.
+same fingerprint. The sieve finds those for about six shuffled bytes a suffix. It never loses one,
+and it decides nothing: a chance collision only hands the suffix trees one more suffix to tell
+apart.
 """
 
 from __future__ import annotations
@@ -71,8 +72,8 @@ def _entries(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]
     """An entry for each window, and the hash that routes it.
 
     Windows that two documents of this batch share vouch for each other wherever they go. So they
-    take a route of their own, and only a copy of the earliest joins the other batches' entries. That
-    spreads a passage which is in a third of all documents over all shards.
+    take a route of their own, and only a copy of the earliest joins the other batches' entries.
+    That spreads a passage which is in a third of all documents over all shards.
     """
     words = Words.split(batch["text"])
     texts, starts = words.windows(width)
@@ -114,7 +115,8 @@ def _stretches(texts: pa.RecordBatch, marks: np.ndarray, width: int) -> Columns:
     starts, lengths = windows[runs[:-1]], np.diff(runs) + width - 1
     rows = np.searchsorted(words.bounds, starts, side="right") - 1
     first_words = starts - words.bounds[rows]
-    return ids[rows], texts["version"].take(rows), first_words, lengths, words.joined(starts, lengths)
+    origin = ids[rows], texts["version"].take(rows), first_words
+    return *origin, lengths, words.joined(starts, lengths)
 
 
 def _pack(entries: np.ndarray, shards: np.ndarray) -> Columns:

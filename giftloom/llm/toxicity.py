@@ -1,9 +1,9 @@
 """Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary documents.
 
 Both are bigram models over pieces: a word's first four and six bytes and then all of it, so that an
-unseen form of a known word still tells. Both discount the same pooled counts, and differ in how much
-of each count they own. An expression that is too rare to show a difference between the classes is
-shared out like its last piece, and such a piece is shared out evenly. So rare expressions are
+unseen form of a known word still tells. Both discount the same pooled counts, and differ in how
+much of each count they own. An expression that is too rare to show a difference between the classes
+is shared out like its last piece, and such a piece is shared out evenly. So rare expressions are
 smoothed alike in both models and add no noise to the ratio of their likelihoods.
 """
 
@@ -209,7 +209,7 @@ def _lifts(counts: dict[str, np.ndarray], toxic_share: float, fallback) -> np.nd
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """Fit a sigmoid from log ratios to labels, with Platt's softened targets, by Newton's method."""
+    """Fit a sigmoid from log ratios to Platt's softened labels, by Newton's method."""
     spark = sample.sparkSession
     shared = spark.sparkContext.broadcast(model)
     measure = text_function(spark, lambda texts: [shared.value.mean_log_ratios(texts)], "r double")

@@ -25,9 +25,9 @@ def unigram_scores(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFra
     """Per unique ``row``: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     Tokens are the words of ``text`` with A-Z in lower case, and then one end. They are counted over
-    all rows where ``trains`` holds: ``c`` times this one, ``N`` in all and ``V`` distinct. The score
-    sums log10((c + 0.5) / (N + 0.5 (V + 1))). The commonest short words are broadcast, which takes
-    the hot keys out of the join that looks up all the others. ``docs`` is read three times.
+    all rows where ``trains`` holds: ``c`` times this one, ``N`` in all and ``V`` distinct. The
+    score sums log10((c + 0.5) / (N + 0.5 (V + 1))). The commonest short words are broadcast, which
+    takes the hot keys out of the join that looks up all the others. ``docs`` is read three times.
     """
     training = docs.filter("trains").select(readable("text").alias("text"))
     partial = map_batches(training, _count_words, "word string, count long")

@@ -112,7 +112,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
 
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz").filter("length > 0")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
-    parts = listing.select(F.col("_metadata.file_path").alias("path"), F.explode(starts).alias("start"))
+    parts = listing.select("_metadata.file_path", F.explode(starts)).toDF("path", "start")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return map_batches(parts.repartition(tasks, "path", "start"), read, RECORD_FIELDS)
 

@@ -32,7 +32,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:
-    """Rows of ``doc_id``, ``text`` and ``more`` in three partitions, with clashing extra columns."""
+    """Rows of ``doc_id``, ``text`` and ``more`` in three partitions, with clashing columns."""
     table = small_table(spark, list(rows), f"doc_id long, text string{more}")
     return with_clashes(table.repartition(3))
 

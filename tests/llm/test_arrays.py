@@ -41,7 +41,7 @@ def test_plain_words_ignore_case_and_symbols(batch):
 
 
 def test_every_byte_and_the_length_enter_a_hash():
-    strings = ["\0" * size for size in range(40)] + ["a" * n + "b" + "a" * (39 - n) for n in range(40)]
+    strings = [text for n in range(40) for text in ("\0" * n, "a" * n + "b" + "a" * (39 - n))]
     assert len(np.unique(hash_strings(pa.array(strings * 2)))) == len(strings)
 
 
@@ -53,7 +53,8 @@ def test_groups_stay_whole_across_batches(spark):
     def sizes(batch, bounds):
         yield batch["key"].take(bounds[:-1]), np.diff(bounds)
 
-    assert_same_rows(map_groups(rows, "key", sizes, "key long, n long"), rows.groupBy("key").count())
+    counted = map_groups(rows, "key", sizes, "key long, n long")
+    assert_same_rows(counted, rows.groupBy("key").count())
 
 
 def test_invalid_bytes_and_nulls_reach_tasks_as_text(spark):
@@ -64,7 +65,8 @@ def test_invalid_bytes_and_nulls_reach_tasks_as_text(spark):
 
 def test_a_sample_is_bounded_for_each_label_whatever_the_partitions(spark):
     rows = [(n, f"text {n}", "common") for n in range(900)] + [(0, "hot", "common")] * 400
-    docs = documents(spark, [*rows, (1, "x", "rare"), (2, None, "rare"), (3, "y", None)], ", lang string")
+    rows += [(1, "x", "rare"), (2, None, "rare"), (3, "y", None)]
+    docs = documents(spark, rows, ", lang string")
     budget = 100 * (ROW_BYTES + 8)
     sample = training_sample(docs, "lang", budget).collect()
     assert [row.text for row in sample if row.lang != "common"] == ["x"]

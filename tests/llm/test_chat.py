@@ -23,7 +23,8 @@ from tests.llm.corpus import with_clashes
 
 
 def turns(spark, rows):
-    return with_clashes(small_table(spark, rows, "conv_id long, turn long, role string, text string"))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashes(small_table(spark, rows, schema))
 
 
 def digests(conv_id, spoken):
@@ -34,7 +35,8 @@ def digests(conv_id, spoken):
 
 
 def hostile_texts(count):
-    pieces = [*DEFAULT_TEMPLATE.controls, "&", "&#60;", "&#38;", "#91;", "<", "/s>", "s>", "\n", "💛"]
+    fragments = ["&", "&#60;", "&#38;", "#91;", "<", "/s>", "s>", "\n", "💛"]
+    pieces = [*DEFAULT_TEMPLATE.controls, *fragments]
     random = Random(0)
     return ["".join(random.choices(pieces, k=n % 7)) for n in range(count)]
 
@@ -65,7 +67,7 @@ def test_markers_that_could_be_forged_are_refused(marker):
 def test_turn_order_in_blocks_agrees_with_a_pattern(cluster_like):
     roles = ("system", "user", "assistant", "tool")
     orders = [order for length in range(1, 6) for order in product(roles, repeat=length)]
-    rows = [(n, turn, role, "") for n, order in enumerate(orders) for turn, role in enumerate(order)]
+    rows = [(n, *turn, "") for n, order in enumerate(orders) for turn in enumerate(order)]
     initials = ["".join(role[0] for role in order) for order in orders]
     expected = [
         (n, bool(re.fullmatch("s?(ua)*u?", order)), bool(re.fullmatch("s?(ua)+", order)))

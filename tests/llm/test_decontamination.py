@@ -80,7 +80,8 @@ def test_disguised_and_edited_items_are_caught_and_mere_overlap_is_not(spark, by
         None: " ".join(other),
     }
     docs = documents(spark, [*enumerate(ODD_TEXTS), *texts.items(), (11, texts[11])])
-    items = benchmark(spark, [(1, " ".join(one))] * 2 + [(None, " ".join(other)), (3, None), (4, "?")])
+    odd_items = [(None, " ".join(other)), (3, None), (4, "?")]
+    items = benchmark(spark, [(1, " ".join(one))] * 2 + odd_items)
     marked = mark_contaminated(docs, items, bytes_per_index=bytes_per_index)
     assert_same_rows(
         marked.filter("contaminated").select("doc_id", "matches.item_id"),
@@ -101,7 +102,8 @@ def test_the_sample_agrees_with_a_plain_search(spark, sample_dir):
         return {row[0]: re.sub(r"[\W_]+", " ", f" {row.text} ".lower()) for row in rows}
 
     items = plain_texts("benchmark").values()
-    expected = [(n, any(item in text for item in items)) for n, text in plain_texts("documents").items()]
+    texts = plain_texts("documents").items()
+    expected = [(n, any(item in text for item in items)) for n, text in texts]
     assert any(is_leak for _, is_leak in expected)
     found = benchmark_contamination(spark, sample_dir)
     assert_same_rows(found.select("doc_id", "contaminated"), expected)

@@ -38,7 +38,8 @@ def test_one_whole_row_of_each_text_survives(cluster_like):
 
 def test_content_is_combined_before_each_shuffle_and_without_python(spark):
     plan = physical_plan(copy_groups(documents(spark, ROWS)))
-    assert len(re.findall(r"Exchange hashpartitioning\(digest.*content.*\n.*partial_min", plan)) == 2
+    combined_first = r"Exchange hashpartitioning\(digest.*content.*\n.*partial_min"
+    assert len(re.findall(combined_first, plan)) == 2
     assert not re.search("Python|Arrow", plan)
 
 

@@ -55,10 +55,8 @@ def model(cluster_like):
 
 def test_code_lengths_are_exact(model):
     texts = ["a", "", "ABBA décade", "xyzzy 火 wad", EXAMPLES[0][1]]
-    expected = [
-        [plain_code_length(text, [row[1] for row in EXAMPLES if row[2] == lang]) for lang in LETTERS]
-        for text in texts
-    ]
+    learned = [[row[1] for row in EXAMPLES if row[2] == lang] for lang in LETTERS]
+    expected = [[plain_code_length(text, examples) for examples in learned] for text in texts]
     assert np.allclose(model.code_lengths(pa.array(texts)), expected)
 
 
@@ -70,7 +68,8 @@ def test_each_context_shares_out_all_probability(model, context):
 
 def test_whole_texts_decide_and_letterless_ones_go(spark, model):
     late_in_the_end = "abc " * 5_000 + "wxyz " * 300_000
-    docs = documents(spark, [*enumerate(ODD_TEXTS), (None, late_in_the_end), (9, "abc"), (9, "abc")])
+    rows = [*enumerate(ODD_TEXTS), (None, late_in_the_end), (9, "abc"), (9, "abc")]
+    docs = documents(spark, rows)
     found = dict(docs.select("doc_id", language_of(spark, model, "text")).collect())
     assert [found[n] for n in (0, 1, 2, 5, None)] == [("und", 0)] * 4 + [("late", 1)]
     kept = drop_unidentified(docs, model)

@@ -61,7 +61,8 @@ def test_odd_rows_and_the_exact_threshold(cluster_like):
     rows = [
         (1, None), (2, ""), (3, ""), (3, ""), (4, "A\tb"), (5, "a B "), (5, "a B "), (6, "a b c"),
         (7, "É"), (8, "é"), (9, "x " * 50), (None, "X " * 5), (None, "alone"), (4, "a b"),
-        (10, " ".join(one)), (11, " ".join(one[:84])), (12, " ".join(other)), (13, " ".join(other[:84])),
+        (10, " ".join(one)), (11, " ".join(one[:84])),
+        (12, " ".join(other)), (13, " ".join(other[:84])),
         (14, " ".join(long)), (15, " ".join(long[3000:])), (16, " ".join(long[:30_000] + one)),
     ]
     docs = documents(cluster_like, rows)

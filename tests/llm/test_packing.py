@@ -63,7 +63,8 @@ def test_documents_on_one_subject_are_neighbours():
 
 def test_odd_long_and_copied_documents_are_packed_whole(cluster_like, ids_of):
     texts = [*ODD_TEXTS, " ".join(words(Random(1), 30_000)), *["A hot text."] * 600]
-    pieces = pack_documents(documents(cluster_like, enumerate(texts)), sequence_length=64).toPandas()
+    docs = documents(cluster_like, enumerate(texts))
+    pieces = pack_documents(docs, sequence_length=64).toPandas()
     assert_gapless(pieces, "doc_id", "start")
     lengths = assert_gapless(pieces, "sequence_id", "offset")
     assert lengths.max() == 64 and (lengths < 64).sum() <= 7

@@ -12,7 +12,8 @@ from tests.llm.corpus import documents, words
 def write_corpus(spark, folder, rows, items):
     docs = documents(spark, rows, ", lang string")
     docs.write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
 

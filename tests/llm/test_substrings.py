@@ -25,7 +25,8 @@ def plain_removal(rows, width):
         for start, window in windows(split):
             if doc_id is not None and earliest[window] < doc_id:
                 gone[start : start + width] = [True] * width
-        runs = [list(run) for is_gone, run in groupby(range(len(split)), gone.__getitem__) if is_gone]
+        alike = groupby(range(len(split)), gone.__getitem__)
+        runs = [list(run) for is_gone, run in alike if is_gone]
         kept = b" ".join(word for word, is_gone in zip(split, gone, strict=True) if not is_gone)
         spans = [{"first_word": run[0], "end_word": run[-1] + 1} for run in runs]
         yield doc_id, len(split), sum(gone), kept.decode(), spans
@@ -50,7 +51,7 @@ def test_odd_rows_and_passages_of_every_length(spark):
         (20, " ".join(long)), (20, " ".join(long)), (20, " ".join(source[5:25])),
         (21, " ".join(long[-50:] + source)), (22, " ".join(source).upper()), (23, "la " * 40),
         (24, "la " * 13 + "di " + "la " * 12),
-        *((100 + size, " ".join([*words(random, 3), *source[size : 2 * size]])) for size in range(10, 17)),
+        *((100 + n, " ".join([*words(random, 3), *source[n : 2 * n]])) for n in range(10, 17)),
     ]
     assert_same_rows(remove_repeats(documents(spark, rows)), plain_removal(rows, 13))
 
@@ -61,7 +62,8 @@ def test_crowded_prefixes_and_a_passage_in_a_third_of_the_documents(cluster_like
         (7 * n, " ".join(random.choices("aaabcd", k=n % 30) + ["h o t p a r t"] * (n % 3 == 0)))
         for n in random.sample(range(600), 600)
     ]
-    cleaned = remove_repeats(documents(cluster_like, rows), 6, suffixes_per_group=25, bytes_per_shard=3000)
+    docs = documents(cluster_like, rows)
+    cleaned = remove_repeats(docs, 6, suffixes_per_group=25, bytes_per_shard=3000)
     assert_same_rows(cleaned, plain_removal(rows, 6))
 
 

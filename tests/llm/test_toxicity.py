@@ -44,7 +44,8 @@ def model(cluster_like):
 def test_both_models_are_distributions_in_every_context(model):
     pieces = np.arange(len(model.pieces) + 1)
     for context in pieces:
-        assert np.allclose(model.probabilities(np.full(len(pieces), context), pieces).sum(axis=0), 1)
+        shares = model.probabilities(np.full(len(pieces), context), pieces)
+        assert np.allclose(shares.sum(axis=0), 1)
 
 
 def test_unseen_forms_count_and_length_does_not(spark, model):

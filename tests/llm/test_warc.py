@@ -39,7 +39,7 @@ def test_pages_read_back_and_large_copies_are_revisits(cluster_like, tmp_path):
     ]
     urls = [None, "https://example.org/é\r\nWARC-Type: revisit"] * 4
     folder = str(tmp_path / "with space +%20")
-    table = pages(cluster_like, [(row[0], url, row[1]) for row, url in zip(rows, urls, strict=True)])
+    table = pages(cluster_like, [(row[0], urls[n], row[1]) for n, row in enumerate(rows)])
 
     assert sum(row.records for row in write_archives(table, folder).collect()) == len(rows)
     expected = [
@@ -58,7 +58,8 @@ def test_each_record_has_one_owner_and_archives_in_payloads_are_not_records(
 ):
     random = Random(0)
     inner = b"".join(member(random.randbytes(4000)) for _ in range(40))
-    payloads = [b"", inner, GZIP_MAGIC * 50, *(random.randbytes(n * 40) for n in range(60)), member(b"x")]
+    noise = [random.randbytes(n * 40) for n in range(60)]
+    payloads = [b"", inner, GZIP_MAGIC * 50, *noise, member(b"x")]
     members = [member(payload, level=0) for payload in payloads]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
     (tmp_path / "empty.warc.gz").touch()
