@@ -54,9 +54,10 @@ def parse_double(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """Decimal or exponent text as an exact 64-bit integer, halves going away from zero."""
-    # Values near zero skip the decimal cast, which would expand an exponent like 1e-999999999.
-    near_zero = F.abs(text.try_cast("double")) < 0.1
-    nearest = F.when(near_zero, 0).otherwise(text.try_cast("decimal(38,0)").try_cast("bigint"))
+    # Only values of a sensible size take the decimal cast, which would expand any exponent.
+    size = F.abs(text.try_cast("double"))
+    rounded = text.try_cast("decimal(38,0)").try_cast("bigint")
+    nearest = F.when(size < 0.1, 0).when(size < 1e19, rounded)
     plain = text.rlike(r"\A\d{1,18}\z")
     return F.when(plain, text.try_cast("bigint")).when(_has_shape(text, _DECIMAL), nearest)
 

@@ -48,7 +48,7 @@ REJECTED = {
     cleaning.parse_double: ["$5", "1,000", "1d", "1f", "0x1p3", "1_000", ".", "1e", "١", "5\xa0"],
     cleaning.parse_integer: [
         "nan", "inf", "1.2K", "9223372036854775808", "9223372036854775807.5", "1e999999999",
-        "1e99999999999",
+        "1e99999999999", "1e2147483647", "-1e2147483647", "12e2147483646", "-12e2147483646",
     ],
     cleaning.parse_date_prefix: [
         "nan", "2019-02-30", "2019", "2019-09", "09/01/2019", "2019-09/01", "0000-01-01",
