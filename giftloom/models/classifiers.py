@@ -1,8 +1,8 @@
 """Classifiers for goal success, category and event membership.
 
 Each job learns only from the rows that are not held out, saves its model, scores every row with the
-saved copy and writes the held-out quality beside it. Categories are hashed and vocabularies
-bounded, so unseen values need no special case and a model's size doesn't grow with the data.
+saved copy and writes the held-out quality beside it. Categories and words are hashed, so none is
+left out, unseen ones need no special case, and a model's size doesn't grow with the data.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from giftloom.functions.money import is_finite
 from giftloom.functions.words import words_of
 from giftloom.models.features import (
     PAGE_FEATURES,
+    WORD_SLOTS,
     is_held_out,
-    telling_words,
+    weighted_words,
     with_page_features,
-    word_counter,
 )
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_in_event
@@ -36,6 +36,10 @@ PAGE_FEATURE_SLOTS = 2**12
 
 # The precision of the normal prior on logistic weights. Its pull fades as the data grows.
 WEIGHT_PENALTY = 5.0
+MAX_ITERATIONS = 200
+
+# Naive Bayes spreads this many imagined words of each tag evenly over the slots.
+IMAGINED_WORDS = 1000
 
 
 def _is_training(label: str) -> Column:
@@ -51,9 +55,9 @@ def _store_examples(examples: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 
 def _store_features(examples: DataFrame, featurizer: Transformer, label: str) -> DataFrame:
-    """Compute the ``features`` once, since training and scoring read them several times."""
+    """Compute the featurizer's last column once, since training and scoring read it again."""
     featurized = featurizer.transform(examples)
-    return materialize(featurized.select("fund_id", "held_out", label, "features"))
+    return materialize(featurized.select("fund_id", "held_out", label, featurized.columns[-1]))
 
 
 def _save_and_score(stages: Sequence[Transformer], features: DataFrame, folder: str) -> DataFrame:
@@ -72,6 +76,10 @@ def _with_words(texts: DataFrame, *columns: str) -> DataFrame:
     return texts.select("fund_id", *columns, words.alias("words"))
 
 
+def _naive_bayes() -> NaiveBayes:
+    return NaiveBayes(featuresCol="weighted", smoothing=IMAGINED_WORDS / WORD_SLOTS)
+
+
 def _predict_flag(
     examples: DataFrame, label: str, fit_featurizer: Callable[[DataFrame], Transformer], folder: str
 ) -> DataFrame:
@@ -80,7 +88,7 @@ def _predict_flag(
     ``fit_featurizer`` makes the stage that adds ``features``, given the training rows.
     """
     examples, training_rows = _store_examples(examples, label)
-    probability = F.lit(0.5)
+    probability, iterations = F.lit(0.5), 0
     if training_rows:
         featurizer = fit_featurizer(examples.filter(_is_training(label)))
         features = _store_features(examples, featurizer, label)
@@ -88,17 +96,16 @@ def _predict_flag(
             family="binomial",
             regParam=WEIGHT_PENALTY / training_rows,
             standardization=False,
-            maxIter=40,
-            tol=1e-4,
+            maxIter=MAX_ITERATIONS,
         )
         training = features.filter(_is_training(label))
         fitted = regression.fit(training.withColumn("label", F.col(label).cast("double")))
         examples = _save_and_score([featurizer, fitted], features, folder)
-        probability = vector_to_array("probability")[1]
+        probability, iterations = vector_to_array("probability")[1], fitted.summary.totalIterations
 
     scored = examples.select("fund_id", "held_out", label, probability.alias("probability"))
     scores = publish(scored, folder, "scores")
-    quality = _ranking_quality(scores, label)
+    quality = _ranking_quality(scores, label) | {"converged": iterations < MAX_ITERATIONS}
     _report(scores.sparkSession, folder, training_rows=training_rows, **quality)
     return scores
 
@@ -122,9 +129,15 @@ def predict_goal_success(pages: DataFrame, links: DataFrame, folder: str) -> Dat
 
 
 def predict_listing(texts: DataFrame, links: DataFrame, folder: str) -> DataFrame:
-    """Each fundraiser's chance of being on an event list, from its words alone."""
+    """Each fundraiser's chance of being on an event list, from its words alone.
+
+    Naive Bayes weighs the words in one pass, and the regression calibrates its two log-likelihoods.
+    """
     def fit_featurizer(training: DataFrame) -> Transformer:
-        return word_counter(telling_words(training, "in_event"))
+        words = weighted_words(training, "in_event")
+        labelled = words.transform(training).withColumn("label", F.col("in_event").cast("double"))
+        outputs = {"rawPredictionCol": "features", "probabilityCol": "", "predictionCol": ""}
+        return PipelineModel([words, _naive_bayes().setParams(**outputs).fit(labelled)])
 
     examples = with_in_event(_with_words(texts), links)
     scores = _predict_flag(examples, "in_event", fit_featurizer, folder)
@@ -136,13 +149,13 @@ def predict_tags(pages: DataFrame, folder: str) -> DataFrame:
     examples, training_rows = _store_examples(_with_words(pages, "tag"), "tag")
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if training_rows:
-        counter = word_counter(telling_words(examples.filter(_is_training("tag")), "tag"))
-        features = _store_features(examples, counter, "tag")
+        featurizer = weighted_words(examples.filter(_is_training("tag")), "tag")
+        features = _store_features(examples, featurizer, "tag")
         training = features.filter(_is_training("tag"))
         indexer = StringIndexer(inputCol="tag", outputCol="label").fit(training)
-        bayes = NaiveBayes().fit(indexer.transform(training))
+        bayes = _naive_bayes().fit(indexer.transform(training))
         namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-        examples = _save_and_score([counter, bayes, namer], features, folder)
+        examples = _save_and_score([featurizer, bayes, namer], features, folder)
         predicted, confidence = F.col("predicted"), F.array_max(vector_to_array("probability"))
 
     is_right = F.when(F.col("held_out"), (F.col("tag") == F.col("predicted_tag")).cast("double"))

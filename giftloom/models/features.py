@@ -1,8 +1,11 @@
-"""The features, outcomes and vocabularies that the models share."""
+"""The features, outcomes and word weights that the models share."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +16,9 @@ from giftloom.sources.workspace import materialize
 
 PAGE_FEATURES = ("log_goal", "log_length", "in_event")
 
-# The most words a model may know, which bounds its size whatever the amount of text.
-VOCABULARY_SIZE = 20_000
+# Every word is hashed into one of this many slots, which bounds a model for any amount of text.
+WORD_SLOTS = 2**16
+LEAST_WORD_WEIGHT = 0.02
 
 
 def with_page_features(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -37,25 +41,38 @@ def is_held_out() -> Column:
     return F.right("fund_id", F.lit(1)).isin("0", "1")
 
 
-def telling_words(training: DataFrame, label: str) -> list[str]:
-    """The ``words`` whose use depends most on the label, up to ``VOCABULARY_SIZE``.
+def word_hasher() -> HashingTF:
+    """Turns ``words`` into ``slots``, a vector with a one for each slot that they use."""
+    return HashingTF(numFeatures=WORD_SLOTS, binary=True, inputCol="words", outputCol="slots")
 
-    A word is kept if its likelihood-ratio statistic reaches twice the number of labels (Akaike's
-    criterion). That drops the names and stock phrases that would otherwise drown the signal.
+
+def used_slots() -> Column:
+    """The array of slots that :func:`word_hasher` marked."""
+    return F.unwrap_udt("slots")["indices"]
+
+
+def slot_weigher(weights: np.ndarray) -> ElementwiseProduct:
+    """Turns ``slots`` into the vector ``weighted``. No word's weight falls to nothing."""
+    scales = Vectors.dense(weights.clip(min=LEAST_WORD_WEIGHT))
+    return ElementwiseProduct(scalingVec=scales, inputCol="slots", outputCol="weighted")
+
+
+def weighted_words(training: DataFrame, label: str) -> PipelineModel:
+    """Turns ``words`` into a vector that is ``weighted`` by how far their use depends on the label.
+
+    A slot has half the full weight where its likelihood-ratio statistic is twice the number of
+    labels (Akaike's criterion). So names and stock phrases count for little, and none is thrown
+    away.
     """
     label_sizes = materialize(training.groupBy(label).agg(F.count("*").alias("label_size")))
-    uses = training.select(label, F.explode("words").alias("word")).groupBy("word", label).count()
     row_count, label_count = label_sizes.agg(F.sum("label_size"), F.count("*")).first()
+    hashed = word_hasher().transform(training).select(label, F.explode(used_slots()).alias("slot"))
+    uses = join_skewed(hashed.groupBy("slot", label).count(), label_sizes, [label])
 
     observed, total = F.col("count"), F.sum("count")
     fit_by_label = F.sum(observed * F.log(observed / F.col("label_size")))
-    statistic = 2 * (fit_by_label - total * F.log(total / row_count))
-    sized = join_skewed(uses, label_sizes, [label])
-    rated = sized.groupBy("word").agg(statistic.alias("rating"))
-    telling = rated.filter(F.col("rating") >= 2 * label_count).orderBy(F.desc("rating"), "word")
-    return sorted(row.word for row in telling.limit(VOCABULARY_SIZE).collect())
-
-
-def word_counter(vocabulary: list[str]) -> CountVectorizerModel:
-    """Turns ``words`` into ``features``. Without a vocabulary, the one feature is always zero."""
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features")
+    odds = ((fit_by_label - total * F.log(total / row_count)) / label_count) ** 4
+    rated = uses.groupBy("slot").agg((odds / (1 + odds)).alias("weight")).toArrow()
+    weights = np.zeros(WORD_SLOTS)
+    weights[rated["slot"].to_numpy()] = rated["weight"].to_numpy()
+    return PipelineModel([word_hasher(), slot_weigher(weights)])

@@ -1,16 +1,21 @@
-"""Themes of fundraiser stories, learned with latent Dirichlet allocation."""
+"""Themes of fundraiser stories, learned with latent Dirichlet allocation.
+
+Every word of every story takes part. Words are hashed into a fixed number of slots, which bounds
+the model, and weigh little if they are boilerplate or one-off names, so that neither forms a theme.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.words import words_of
-from giftloom.models.features import VOCABULARY_SIZE, word_counter
+from giftloom.models.features import WORD_SLOTS, slot_weigher, used_slots, word_hasher
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.tables import small_table
@@ -18,84 +23,77 @@ from giftloom.sources.workspace import materialize, materialize_and_count, outpu
 
 TOPIC_COUNT = 12
 WORDS_PER_TOPIC = 8
-
-# Words in a larger share of the stories are boilerplate; those in a smaller one are mostly names.
-MAX_STORY_SHARE = 0.12
-MIN_STORY_SHARE = 0.002
-
-# Online training makes this many updates, which together read the stories about twice.
-TRAINING_STEPS = 20
-TRAINING_EPOCHS = 2
+TRAINING_PASSES = 12
+# A word in this few stories has half the weight that its rarity alone would give it.
+HALF_WEIGHT_STORIES = 20
 
 MIX_SCHEMA = (
     "event_id string, topic_no int, top_words array<string>, story_count long, share double"
 )
 
 
-def choose_vocabulary(stories: DataFrame, story_count: int) -> list[str]:
-    """The most widespread ``words`` that are neither stop words, boilerplate nor one-offs."""
-    uses = stories.select(F.explode(F.array_distinct("words")).alias("word"))
-    spread = uses.groupBy("word").count()
-    fewest = max(2, MIN_STORY_SHARE * story_count)
-    useful = spread.filter(
-        F.col("count").between(fewest, max(fewest, MAX_STORY_SHARE * story_count))
-        & (F.length("word") > 2)
-        & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    )
-    commonest = useful.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return [row.word for row in commonest.collect()]
-
-
-def fit_topics(counted: DataFrame, topic_count: int) -> LDAModel:
-    """A model that turns a story's word counts into its ``topics``, a vector of shares."""
+def fit_topics(weighted: DataFrame, topic_count: int) -> LDAModel:
+    """Fit, on all stories, a model that turns ``weighted`` words into ``topics``."""
     trainer = LDA(
+        featuresCol="weighted",
         k=topic_count,
         optimizer="online",
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=TRAINING_EPOCHS / TRAINING_STEPS,
-        learningOffset=1.0,
+        maxIter=TRAINING_PASSES,
+        subsamplingRate=1.0,
+        learningOffset=0.1,
+        # Most slots are unused. A larger prior on them would starve all but a few topics.
+        topicConcentration=100 / WORD_SLOTS,
+        docConcentration=[0.3],
         optimizeDocConcentration=False,
         topicDistributionCol="topics",
         seed=0,
     )
-    return trainer.fit(counted)
+    return trainer.fit(weighted)
 
 
-def top_words(topics: LDAModel, vocabulary: list[str]) -> list[list[str]]:
-    """Each topic's weightiest words, in topic order."""
-    described = sorted(topics.describeTopics(WORDS_PER_TOPIC).collect())
-    return [[vocabulary[index] for index in topic.termIndices] for topic in described]
+def top_words(topics: LDAModel, stories: DataFrame) -> list[list[str]]:
+    """Each topic's weightiest slots, named after the commonest of the ``words`` hashed there."""
+    spread = stories.select(F.explode("words").alias("word")).groupBy("word").count()
+    hashed = word_hasher().transform(spread.withColumn("words", F.array("word")))
+    commonest = F.max(F.struct("count", "word"))["word"].alias("word")
+    slots = hashed.groupBy(used_slots()[0].alias("slot")).agg(commonest).toArrow()
+    weights = topics.topicsMatrix().toArray()[slots["slot"].to_numpy()]
+    return [slots["word"].take((-own).argsort()[:WORDS_PER_TOPIC]).to_pylist() for own in weights.T]
 
 
 def event_topic_mix(
     texts: DataFrame, links: DataFrame, folder: str, topic_count: int = TOPIC_COUNT
 ) -> DataFrame:
-    """Each event's mean ``share`` of each topic, over its stories that use any known word.
+    """Each event's mean ``share`` of each topic, over all its members that have a story.
 
-    The model and each fundraiser's own shares, for use as features, are stored in ``folder``.
+    A story that says nothing distinctive has even shares. The model and each fundraiser's own
+    shares, for use as features, are stored in ``folder``.
     """
-    described = texts.dropna(subset=["description"])
-    stories, story_count = materialize_and_count(
-        described.select("fund_id", words_of("description").alias("words"))
-    )
-    vocabulary = choose_vocabulary(stories, story_count)
-    if not vocabulary:
+    words = F.array_distinct(words_of("description")).alias("words")
+    described = texts.dropna(subset=["description"]).select("fund_id", words)
+    hasher = word_hasher()
+    stories, story_count = materialize_and_count(hasher.transform(described))
+    if not story_count:
         return small_table(texts.sparkSession, [], MIX_SCHEMA)
-    counter = word_counter(vocabulary)
-    counted = materialize(counter.transform(stories).drop("words"))
-    topics = fit_topics(counted, topic_count)
-    PipelineModel([counter, topics]).write().overwrite().save(f"{folder}/model")
-
-    scored = topics.transform(counted).select("fund_id", vector_to_array("topics").alias("shares"))
-    themed = publish(scored, folder, "fundraiser_topics").filter(F.array_max("shares") > 0)
+    rarity = IDF(inputCol="slots").fit(stories)
+    spread = np.array(rarity.docFreq)
+    weigher = slot_weigher(rarity.idf.toArray() ** 2 * spread / (spread + HALF_WEIGHT_STORIES))
+    weighted = materialize(weigher.transform(stories).select("fund_id", "weighted"))
+    topics = fit_topics(weighted, topic_count)
+    PipelineModel([hasher, weigher, topics]).write().overwrite().save(f"{folder}/model")
+
+    inferred = topics.transform(weighted).withColumn("topics", vector_to_array("topics"))
+    even = F.array_repeat(F.lit(1 / topic_count), topic_count)
+    shares = F.when(F.array_max("topics") > 0, F.col("topics")).otherwise(even).alias("shares")
+    themed = publish(inferred.select("fund_id", shares), folder, "fundraiser_topics")
     mix = (
         join_skewed(links, themed, ["fund_id"])
         .select("event_id", F.posexplode("shares").alias("topic_no", "share"))
         .groupBy("event_id", "topic_no")
         .agg(F.count("*").alias("story_count"), F.avg("share").alias("share"))
     )
-    words = F.lit(top_words(topics, vocabulary))[F.col("topic_no")].alias("top_words")
-    return mix.select("event_id", "topic_no", words, "story_count", "share")
+    names = F.lit(top_words(topics, stories)).cast("array<array<string>>")[F.col("topic_no")]
+    return mix.select("event_id", "topic_no", names.alias("top_words"), "story_count", "share")
 
 
 def description_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

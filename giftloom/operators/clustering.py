@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 
 from giftloom.sources.workspace import materialize_and_count
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
+
 Point = Sequence[float]
 
 
@@ -40,8 +45,10 @@ def fit_centres(rows: DataFrame, column: str, count: int, seed: int = 0) -> list
     if different <= count:
         return sorted(row[column] for row in points.collect())
 
-    trainer = KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=1e-3)
+    trainer = KMeans(k=count, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-3)
     model = trainer.fit(points.withColumn("features", array_to_vector(point)))
+    if model.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("The centres were still moving after %d iterations", MAX_ITERATIONS)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         used, farthest = points.agg(

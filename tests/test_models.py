@@ -138,7 +138,7 @@ def test_held_out_ranking(query, label, floor, spark, sample_dir, tmp_path):
     area = area_under_roc(tested[label], tested["probability"])
     report = json.loads(next(tmp_path.glob("*/quality.json")).read_text())
     assert area >= floor and report["area_under_roc"] == pytest.approx(area)
-    assert list(tmp_path.glob("*/model/stages"))
+    assert report["converged"] and list(tmp_path.glob("*/model/stages"))
 
 
 def test_held_out_tags(spark, sample_dir, tmp_path):
@@ -151,16 +151,24 @@ def test_held_out_tags(spark, sample_dir, tmp_path):
     assert report["accuracy"] == pytest.approx(accuracy)
 
 
-def test_held_out_labels_and_letter_case_do_not_reach_the_model(spark, sample_dir, tmp_path):
-    pages = Dataset(spark, sample_dir).pages
-    altered = pages.withColumns({
+@pytest.mark.parametrize("label", ["tag", "met_goal", "in_event"])
+def test_held_out_labels_and_letter_case_do_not_reach_the_model(label, spark, sample_dir, tmp_path):
+    data = Dataset(spark, sample_dir)
+    altered = data.pages.withColumns({
         "tag": F.when(is_held_out(), "Leaked").otherwise(F.col("tag")),
+        "progress": F.when(is_held_out(), -F.col("progress")).otherwise(F.col("progress")),
         "description": F.translate("description", "aeiou", "AEIOU"),
     })
-    assert_same_rows(
-        classifiers.predict_tags(altered, str(tmp_path / "altered")).drop("tag"),
-        classifiers.predict_tags(pages, str(tmp_path / "plain")).drop("tag"),
-    )
+    predict = {
+        "tag": lambda pages, _, folder: classifiers.predict_tags(pages, folder),
+        "met_goal": classifiers.predict_goal_success,
+        "in_event": classifiers.predict_listing,
+    }[label]
+    plain = predict(data.pages, data.links, str(tmp_path / "plain"))
+    links = data.links.filter(~is_held_out()) if label == "in_event" else data.links
+    changed = predict(altered, links, str(tmp_path / "altered"))
+    assert not changed.select("fund_id", label).subtract(plain.select("fund_id", label)).isEmpty()
+    assert_same_rows(changed.drop(label, "suggested"), plain.drop(label, "suggested"))
 
 
 @pytest.mark.parametrize("query", CLASSIFIERS)
@@ -209,19 +217,22 @@ def test_giving_curves(spark, sample_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "giving_curve_centres.parquet")) == 5
 
 
-def test_topics_recover_planted_themes(spark, tmp_path):
-    random, themes, endings = Random(0), "abcdef", "klmnopqrstuvwxyz"
+@pytest.mark.parametrize(("themes", "draws"), [("abcdef", 12), ("abcd", 200)])
+def test_topics_recover_planted_themes(themes, draws, spark, tmp_path):
+    random, endings = Random(0), "klmnopqrstuvwxyz"
     stories = [
-        (f"{theme}{number}", " ".join(theme * 3 + end for end in random.choices(endings, k=12)))
+        (f"{theme}{number}", " ".join(theme * 3 + end for end in random.choices(endings, k=draws)))
         for theme in themes
         for number in range(120)
     ]
+    stories.append(("a-wordless", "1 2"))
     texts = small_table(spark, stories, "fund_id string, description string")
     links = texts.select(F.substring("fund_id", 1, 1).alias("event_id"), "fund_id")
 
     mix = event_topic_mix(texts, links, str(tmp_path)).toPandas()
 
     assert np.allclose(mix.groupby("event_id").share.sum(), [1] * len(themes))
+    assert mix.groupby("event_id").story_count.max().tolist() == [121] + [120] * (len(themes) - 1)
     on_theme = [
         np.mean([word[0] == event for word in words])
         for event, words in zip(mix.event_id, mix.top_words, strict=True)
