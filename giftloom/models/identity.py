@@ -1,44 +1,80 @@
 """Working out which donations come from the same donor when most have no profile.
 
 Names are reduced to a key that ignores case, accents, order, nicknames and middle names. How far a
-key is trusted depends on how many people may bear it. A rare name identifies a donor everywhere. A
-common one, or one that several profiles bear, does so only within a state, or within a fundraiser
-if its state is unknown. Every step groups or joins on that key, so no two donations are compared.
+key is trusted depends on how many other people are expected to bear it. It identifies a donor in
+the widest scope in which a namesake is unlikely: everywhere, in one state, or in one fundraiser. So
+scopes narrow as the data grows, and false merges stay rare. Every step groups or joins on that key,
+so no two donations are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.names import name_key, name_parts
 from giftloom.functions.repairs import state_code
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
-from giftloom.sources.workspace import materialize, materialize_and_count, publish
+from giftloom.sources.workspace import materialize, publish
 
-# A name is common if the frequencies of its two parts predict more namesakes than this.
-EXPECTED_NAMESAKES_LIMIT = 0.25
+# A name identifies a donor only in a scope where at most this many namesakes are expected.
+EXPECTED_NAMESAKES_LIMIT = 0.05
 
 
-def shared_names(gifts: DataFrame) -> DataFrame:
-    """The ``name_key`` values that are known, or likely, to belong to more than one person."""
-    names, name_count = materialize_and_count(
-        gifts.dropna(subset=["name_key"]).groupBy("name_key").agg(
-            (F.min("profile_url") != F.max("profile_url")).alias("has_namesakes")
-        )
-    )
+def rate_names(named: DataFrame) -> DataFrame:
+    """Each ``name_key`` with its expected ``namesakes``, and whether it ``is_shared`` for certain.
+
+    The expectation comes from how many people bear each of the name's two parts. Every profile
+    after a name's first also stands for the people who give under that name without a profile.
+    """
+    names = materialize(named.groupBy("name_key").agg(
+        F.count_distinct("profile_url").alias("profiles"),
+        F.count("profile_url").alias("profiled_gifts"),
+        F.count("*").alias("gifts"),
+    ))
+    further = F.greatest(F.col("profiles") - 1, F.lit(0))
+    sums = names.agg(F.count("*"), *map(F.sum, (further, "gifts", "profiled_gifts"))).first()
+    name_count, further_count, gifts, profiled_gifts = (total or 0 for total in sums)
+    per_profile = gifts / max(profiled_gifts, 1)
+    people, everyone = 1 + further * per_profile, max(name_count + further_count * per_profile, 1)
+
     parts = {"given": 1, "surname": -1}
-    names = names.withColumns(
+    rated = names = names.withColumns(
         {part: F.substring_index("name_key", " ", side) for part, side in parts.items()}
     )
-    rated = names
     for part in parts:
-        others = names.groupBy(part).agg((F.count("*") - 1).alias(f"same_{part}"))
-        rated = join_skewed(rated, others, [part])
-    expected_namesakes = F.col("same_given") / max(name_count, 1) * F.col("same_surname")
-    is_shared = F.col("has_namesakes") | (expected_namesakes > EXPECTED_NAMESAKES_LIMIT)
-    return rated.filter(is_shared).select("name_key")
+        bearers = names.groupBy(part).agg(F.sum(people).alias(f"same_{part}"))
+        rated = join_skewed(rated, bearers, [part])
+    namesakes = (F.col("same_given") - people) * (F.col("same_surname") - people) / everyone
+    is_shared = F.col("profiles") > 1
+    return rated.select("name_key", namesakes.alias("namesakes"), is_shared.alias("is_shared"))
+
+
+def scope_names(gifts: DataFrame) -> DataFrame:
+    """Add each gift's ``scoped_name``. It is null if a namesake is likely even in its fundraiser."""
+    named = gifts.dropna(subset=["name_key"])
+    funds = materialize(named.groupBy("fund_id", "state").count())
+    share = F.col("count") / funds.agg(F.sum("count")).scalar()
+    states = funds.groupBy("state").agg(F.sum("count").alias("count"))
+    places = join_skewed(
+        funds.select("fund_id", "state", share.alias("fund_share")),
+        states.select("state", share.alias("state_share")),
+        ["state"],
+        "left",
+    )
+    rated = join_skewed(gifts, materialize(rate_names(named)), ["name_key"], "left")
+    placed = join_skewed(rated, materialize(places.drop("state")), ["fund_id"], "left")
+
+    def is_alone(share: Column | int) -> Column:
+        return F.col("namesakes") * share <= EXPECTED_NAMESAKES_LIMIT
+
+    scoped_name = (
+        F.when(is_alone(1) & ~F.col("is_shared"), F.col("name_key"))
+        .when(is_alone(F.col("state_share")), F.concat_ws(" @ ", "name_key", "state"))
+        .when(is_alone(F.col("fund_share")), F.concat_ws(" @ ", "name_key", "fund_id"))
+    )
+    return placed.select(*gifts.columns, scoped_name.alias("scoped_name"))
 
 
 def resolve_donors(donations: DataFrame, fundraisers: DataFrame) -> DataFrame:
@@ -47,7 +83,8 @@ def resolve_donors(donations: DataFrame, fundraisers: DataFrame) -> DataFrame:
     - ``profile``: it has a profile, which is the id.
     - ``matched_profile``: exactly one profile bears its name in the same scope, and is the id.
     - ``name``: the id is its name and scope, shared with other gifts without a profile.
-    - ``ambiguous``: several profiles bear its name in the same scope, so it has no id.
+    - ``ambiguous``: its name is too common for any scope, or several profiles bear it there. It has
+      no id.
     - ``unnamed``: it is anonymous or lacks a full name, so it has no id.
     """
     profile, key = F.col("profile_url"), F.col("name_key")
@@ -59,21 +96,18 @@ def resolve_donors(donations: DataFrame, fundraisers: DataFrame) -> DataFrame:
             "fund_id",
             profile,
             name_key(F.col("parts")).alias("name_key"),
-            F.coalesce(state_code(F.col("state")), "fund_id", "donation_id").alias("place"),
+            state_code(F.col("state")).alias("state"),
         )
     )
 
-    shared = materialize(shared_names(gifts).withColumn("is_shared", F.lit(True)))
-    scoped = join_skewed(gifts, shared, ["name_key"], "left").withColumn(
-        "scoped_name", F.when(F.col("is_shared"), F.concat_ws(" @ ", key, "place")).otherwise(key)
-    )
+    scoped = materialize(scope_names(gifts))
     bearers = scoped.dropna(subset=["scoped_name", "profile_url"]).groupBy("scoped_name").agg(
         F.min(profile).alias("bearer"), (F.min(profile) != F.max(profile)).alias("is_contested")
     )
     basis = (
         F.when(profile.isNotNull(), "profile")
         .when(key.isNull(), "unnamed")
-        .when(F.col("is_contested"), "ambiguous")
+        .when(F.isnull("scoped_name") | F.col("is_contested"), "ambiguous")
         .when(F.isnotnull("bearer"), "matched_profile")
         .otherwise("name")
     )

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import hmac
+from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from giftloom.analysis.sharing import SECRET_VARIABLE, pseudonymize, shareable_donation_extract
 from giftloom.functions.names import name_key, name_parts
-from giftloom.models.identity import donor_identity_resolution, resolve_donors
+from giftloom.models.identity import (
+    EXPECTED_NAMESAKES_LIMIT,
+    donor_identity_resolution,
+    resolve_donors,
+)
 from giftloom.plans.dataset import Dataset
+from giftloom.sources.tables import small_table
 from tests.helpers import as_tuples, assert_same_rows, evaluate, run_spec
 from tests.made_up import write_tables
 
@@ -68,6 +75,26 @@ def test_hidden_profiles_are_found_again(spark, sample_dir):
     assert is_right[is_findable].mean() > 0.95
 
 
+@pytest.mark.parametrize("people", [2_000, 60_000])
+def test_strangers_are_rarely_merged_however_many_share_the_names(people, spark):
+    random, parts = Random(0), ["".join(letters) for letters in product("bdfg", "aeiou", "klmn")]
+    gifts = [
+        (
+            str(person), str(random.randrange(people // 15)), " ".join(random.choices(parts, k=2)),
+            f"u/{person}" if person % 2 else None, False,
+        )
+        for person in range(people)
+    ]
+    columns = "donation_id string, fund_id string, name string, profile_url string"
+    donations = small_table(spark, gifts, f"{columns}, is_anonymous boolean")
+    pages = spark.range(people).selectExpr("string(id) AS fund_id", "concat('S', id % 30) AS state")
+
+    donor_ids = resolve_donors(donations, pages).toPandas().donor_id.dropna()
+
+    assert len(donor_ids) > 0.95 * people
+    assert donor_ids.duplicated(keep=False).mean() < EXPECTED_NAMESAKES_LIMIT / 2
+
+
 def test_every_distinct_donation_gets_one_identity(tables):
     expected = run_spec("unique_donations", tables.folder).select(["donation_id", "fund_id"])
     assert_same_rows(donor_identity_resolution(*tables).select("donation_id", "fund_id"), expected)
