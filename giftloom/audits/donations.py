@@ -47,21 +47,24 @@ def repeated_keys(
 
 
 def double_submits(keyed_donations: DataFrame) -> DataFrame:
-    """The donations that repeat an earlier one's checkout, fundraiser and amount.
+    """The donations that repeat an earlier one's checkout, fundraiser, amount and currency.
 
-    A checkout id of zero is a placeholder that unrelated gifts share, so it links nothing.
+    A checkout id of zero is a placeholder that unrelated gifts share, so it links nothing. A gift
+    without a readable time counts as the latest, and its ``seconds_later`` is null.
     """
-    payment = ["checkout_id", "fund_id", "amount"]
-    columns = ["donation_id", *payment, "currencycode"]
+    columns = ["donation_id", "checkout_id", "fund_id", "amount", "currencycode"]
+    # Structs match in a join even where the currency is null.
     gifts = (
         materialize(keyed_donations.select(*columns, "created_at"))
-        .dropna(subset=["fund_id", "created_at"])
+        .dropna(subset=["fund_id"])
         .filter(F.col("checkout_id").rlike("[^0.]") & is_finite(F.col("amount")))
+        .withColumn("payment", F.struct(*columns[1:]))
     )
-    payments = gifts.groupBy(*payment).agg(
-        F.min(F.struct("created_at", "donation_id")).alias("original"), F.count("*").alias("copies")
+    earliest = F.min(F.struct(F.isnull("created_at"), "created_at", "donation_id"))
+    payments = gifts.groupBy("payment").agg(
+        earliest.alias("original"), F.count("*").alias("copies")
     )
-    repeats = join_skewed(gifts, materialize(payments.filter("copies > 1")), payment)
+    repeats = join_skewed(gifts, materialize(payments.filter("copies > 1")), ["payment"])
     delay = F.unix_seconds("created_at") - F.unix_seconds("original.created_at")
     return repeats.filter("donation_id != original.donation_id").select(
         *columns,
