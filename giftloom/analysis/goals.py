@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,17 +17,29 @@ from giftloom.sources.workspace import materialize
 _FUND_DAY = ["fund_id", "donation_date"]
 
 
+class Giving(NamedTuple):
+    """The donations, cleaned once: each one's time and usable amount, and each day's totals."""
+
+    gifts: DataFrame
+    days: DataFrame
+
+    @classmethod
+    def of(cls, donations: DataFrame) -> Giving:
+        amount = F.when(F.isnotnull("created_at"), finite_amount()).alias("amount")
+        gifts = materialize(donations.select(*_FUND_DAY, "created_at", amount))
+        return cls(gifts, materialize(_totals(gifts, *_FUND_DAY)))
+
+
 def _totals(gifts: DataFrame, *key: str) -> DataFrame:
     """The number of usable ``gifts`` per key, and their sums with (``net``) and without refunds."""
-    totals = gifts.groupBy(*key).agg(
+    return gifts.groupBy(*key).agg(
         F.count("amount").alias("gifts"),
         F.sum("amount").alias("net"),
         F.sum(F.greatest("amount", F.lit(0.0))).alias("gross"),
     )
-    return totals.filter("gifts > 0")
 
 
-def _candidate_days(gifts: DataFrame, goals: DataFrame) -> DataFrame:
+def _candidate_days(days: DataFrame, goals: DataFrame) -> DataFrame:
     """The days on which a goal may first have been met, with the totals at their start.
 
     On such a day the gifts, refunds aside, would suffice, and no earlier day closed at the goal.
@@ -33,7 +47,7 @@ def _candidate_days(gifts: DataFrame, goals: DataFrame) -> DataFrame:
     goal = F.col("goal")
     by_day = Window.partitionBy("fund_id").orderBy("donation_date")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    opened = _totals(gifts, *_FUND_DAY).join(goals, "fund_id").withColumns({
+    opened = days.filter("gifts > 0").join(goals, "fund_id").withColumns({
         "opening_total": F.coalesce(F.sum("net").over(earlier), F.lit(0.0)),
         "opening_gifts": F.coalesce(F.sum("gifts").over(earlier), F.lit(0)),
     })
@@ -45,17 +59,17 @@ def _candidate_days(gifts: DataFrame, goals: DataFrame) -> DataFrame:
     )
 
 
-def goal_moments(donations: DataFrame, fundraisers: DataFrame) -> DataFrame:
+def goal_moments(giving: Giving, fundraisers: DataFrame) -> DataFrame:
     """For each fundraiser with a usable goal, when its running total first reached it, if ever.
 
     Daily totals narrow the search, mostly to one day per fundraiser. Only those days are ordered
     second by second, so no window is longer than a day has seconds.
     """
     goals = fundraisers.filter(is_finite_positive(F.col("goal")))
-    usable_amount = F.when(F.isnotnull("created_at"), finite_amount())
-    gifts = donations.select(*_FUND_DAY, "created_at", usable_amount.alias("amount"))
-    days = materialize(_candidate_days(gifts, goals))
-    instants = _totals(join_skewed(gifts, days, _FUND_DAY), *days.columns, "created_at")
+    days = materialize(_candidate_days(giving.days, goals))
+    counts = giving.days.withColumnRenamed("gifts", "count")
+    gifts = join_skewed(giving.gifts.dropna(), days, _FUND_DAY, key_counts=counts)
+    instants = _totals(gifts, *days.columns, "created_at")
     so_far = Window.partitionBy(*_FUND_DAY).orderBy("created_at")
     running = instants.withColumns({
         "total": F.col("opening_total") + F.sum("net").over(so_far),
@@ -76,10 +90,12 @@ def survival_curves(donations: DataFrame, fundraisers: DataFrame, links: DataFra
 
     A fundraiser that is still short is censored at the latest date in the data.
     """
-    dates = donations.select("donation_date").union(fundraisers.select("date_created"))
+    giving = Giving.of(donations)
+    fundraisers = materialize(fundraisers.select("fund_id", "goal", "date_created"))
+    dates = giving.days.select("donation_date").union(fundraisers.select("date_created"))
     last_date = dates.select(F.max("donation_date")).scalar()
     duration = F.coalesce("days_to_goal", F.datediff(last_date, "date_created"))
-    launched = goal_moments(donations, fundraisers).dropna(subset=["date_created"])
+    launched = goal_moments(giving, fundraisers).dropna(subset=["date_created"])
     exits = (
         with_in_event(launched, links)
         .withColumn("day_no", F.greatest(duration, F.lit(0)))
@@ -99,7 +115,7 @@ def survival_curves(donations: DataFrame, fundraisers: DataFrame, links: DataFra
 def time_to_goal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each fundraiser's donations first reached its goal. Refunds don't undo that."""
     data = Dataset(spark, data_dir)
-    return goal_moments(data.donations, data.fundraisers).drop("date_created")
+    return goal_moments(Giving.of(data.donations), data.fundraisers).drop("date_created")
 
 
 def goal_survival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftloom.functions.money import sum_or_zero, usd_amount
-from giftloom.operators.quantiles import median, rank_values
+from giftloom.operators.quantiles import median, rank_counts
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import per_event
@@ -29,22 +29,52 @@ def enrich_donations(donations: DataFrame, fundraisers: DataFrame, links: DataFr
     )
 
 
+def _reduce_gifts(donations: DataFrame, **measures: Column) -> tuple[DataFrame, DataFrame]:
+    """Each fundraiser's profiles, and its ``copies`` of each dollar ``value``, from one scan.
+
+    The value is null for gifts that are not in dollars. ``measures`` are taken beside the copies.
+    """
+    fund, profile, value = F.col("fund_id"), F.col("profile_url"), F.col("value")
+    reduced = materialize(
+        donations.withColumn("value", usd_amount())
+        .groupingSets([[fund, profile], [fund, value]], fund, profile, value)
+        .agg(
+            F.grouping(profile).cast("boolean").alias("is_amount"),
+            F.count("*").alias("copies"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+    )
+    return reduced.select(fund, profile).dropna(), reduced.filter("is_amount")
+
+
+def _median_dollars(amounts: DataFrame, key: str) -> DataFrame:
+    counted = amounts.select(key, "value", "copies").dropna()
+    return median(rank_counts(counted, [key]), [key], "usd_median")
+
+
 def summarize_fundraisers(
     donations: DataFrame, fundraisers: DataFrame, links: DataFrame
 ) -> DataFrame:
     """One row per fundraiser, with its events, gifts, donors and dollars."""
+    donors, amounts = _reduce_gifts(
+        donations,
+        anonymous=F.count_if("is_anonymous"),
+        offline=F.count_if("is_offline"),
+        first=F.min("created_at"),
+        last=F.max("created_at"),
+    )
     totals = {
-        "donation_count": F.count("*"),
-        "donor_count": F.count_distinct("profile_url"),
-        "anonymous_count": F.count_if("is_anonymous"),
-        "offline_count": F.count_if("is_offline"),
-        "usd_total": F.sum(usd_amount()),
+        "donation_count": F.sum("copies"),
+        "donor_count": F.count("profile_url"),
+        "anonymous_count": F.sum("anonymous"),
+        "offline_count": F.sum("offline"),
+        "usd_total": F.sum(F.col("value") * F.col("copies")),
     }
-    period = {"first_donation_at": F.min("created_at"), "last_donation_at": F.max("created_at")}
-    giving = donations.groupBy("fund_id").agg(
+    period = {"first_donation_at": F.min("first"), "last_donation_at": F.max("last")}
+    giving = amounts.unionByName(donors, allowMissingColumns=True).groupBy("fund_id").agg(
         *(measure.alias(name) for name, measure in (totals | period).items())
     )
-    medians = median(rank_values(donations, ["fund_id"], usd_amount()), ["fund_id"], "usd_median")
+    medians = _median_dollars(amounts, "fund_id")
     events = links.groupBy("fund_id").agg(F.count("*").alias("event_count"))
     return (
         fundraisers.join(events, "fund_id", "left")
@@ -66,16 +96,20 @@ def summarize_events(donations: DataFrame, fundraisers: DataFrame, links: DataFr
     events = members.groupBy("event_id", "event_name").agg(
         F.count("*").alias("fund_count"), F.min("date_created").alias("first_launch")
     )
-    gifts = per_event(donations, links)
-    giving = gifts.groupBy("event_id").agg(
-        F.count("*").alias("donation_count"),
-        F.count_distinct("profile_url").alias("donor_count"),
-        F.sum(usd_amount()).alias("usd_total"),
+    donors, amounts = _reduce_gifts(donations)
+    event_amounts = materialize(
+        per_event(amounts, links).groupBy("event_id", "value").agg(F.sum("copies").alias("copies"))
+    )
+    event_donors = per_event(donors, links).select("event_id", "profile_url").distinct()
+    stacked = event_amounts.unionByName(event_donors, allowMissingColumns=True)
+    giving = stacked.groupBy("event_id").agg(
+        F.sum("copies").alias("donation_count"),
+        F.count("profile_url").alias("donor_count"),
+        F.sum(F.col("value") * F.col("copies")).alias("usd_total"),
     )
-    medians = median(rank_values(gifts, ["event_id"], usd_amount()), ["event_id"], "usd_median")
     return (
         events.join(giving, "event_id", "left")
-        .join(medians, "event_id", "left")
+        .join(_median_dollars(event_amounts, "event_id"), "event_id", "left")
         .fillna(0, ["donation_count", "donor_count", "usd_total"])
     )
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from giftloom.functions.money import is_finite, meets_goal, sum_or_zero
 from giftloom.operators.intervals import fill_quiet_days
-from giftloom.operators.sequences import Sequences
+from giftloom.operators.sequences import Sequences, over_groups
 from giftloom.plans.daily import fund_days
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_in_event
@@ -99,23 +101,25 @@ def _recent_gifts(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def gift_sequences(keyed_donations: DataFrame) -> Sequences:
+def along_gifts(
+    keyed_donations: DataFrame, add_columns: Callable[[Sequences], Sequences]
+) -> DataFrame:
     """The donations with a fundraiser, time and finite amount, in order per fund and currency."""
-    # Stored first, or sampling for the cuts would repeat the deduplication and the cleaning.
+    # Stored first, or looking for hot groups would repeat the deduplication and the cleaning.
     gifts = materialize(keyed_donations.select(*GIFT_COLUMNS)).filter(
         F.isnotnull("fund_id") & F.isnotnull("created_at") & is_finite(F.col("amount"))
     )
-    return Sequences.of(gifts, ["fund_id", "currencycode"], ["created_at", "donation_id"])
+    key, order = ["fund_id", "currencycode"], ["created_at", "donation_id"]
+    return over_groups(gifts, key, order, add_columns)
 
 
 def prior_giving(keyed_donations: DataFrame) -> DataFrame:
     """Each usable donation with what came before it for the same fundraiser and currency."""
-    sequences = (
-        gift_sequences(keyed_donations)
-        .look_back(RECENT_GIFTS, _recent_gifts)
-        .sums(before={"gifts_before": F.lit(1), "raised_before": F.col("amount")})
-    )
-    return sequences.rows.select(
+    def add_history(gifts: Sequences) -> Sequences:
+        totals = {"gifts_before": F.lit(1), "raised_before": F.col("amount")}
+        return gifts.look_back(RECENT_GIFTS, _recent_gifts).sums(before=totals)
+
+    return along_gifts(keyed_donations, add_history).select(
         *GIFT_COLUMNS,
         (F.col("gifts_before") + 1).alias("gift_no"),
         "previous_amount", "seconds_since_previous", "mean_previous_10", "raised_before",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from giftloom.analysis.panels import gift_sequences, week_panel
+from giftloom.analysis.panels import along_gifts, week_panel
 from giftloom.functions.repairs import state_code
 from giftloom.operators.least_squares import clustered_slope
 from giftloom.plans.dataset import Dataset
@@ -52,7 +52,7 @@ def peer_effect(keyed_donations: DataFrame) -> DataFrame:
     between gifts remove its level without that bias (Han and Phillips, "GMM Estimation for Dynamic
     Panels with Fixed Effects and Strong Instruments at Unity", Econometric Theory, 2010).
     """
-    steps = gift_sequences(keyed_donations).look_back(2, _log_steps).rows
+    steps = along_gifts(keyed_donations, lambda gifts: gifts.look_back(2, _log_steps))
     x, y = F.col("previous_step"), 2 * F.col("step") + F.col("previous_step")
     funds = steps.filter(y.isNotNull()).groupBy("fund_id").agg(
         F.count("*").alias("observations"),

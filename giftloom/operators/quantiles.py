@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftloom.operators.sequences import Sequences
+from giftloom.operators.sequences import over_groups
+from giftloom.sources.workspace import materialize
 
 
 def rank_values(rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
@@ -22,8 +23,13 @@ def rank_values(rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame
         .agg(F.count("value").alias("copies"))
         .filter("copies > 0")
     )
-    ordered = Sequences.of(counted, key, ["value"])
-    return ordered.sums(before={"below": F.col("copies")}, overall={"size": F.col("copies")}).rows
+    return rank_counts(materialize(counted), key)
+
+
+def rank_counts(counted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`rank_values` for a stored table of each key's distinct ``value`` and ``copies``."""
+    before, overall = {"below": F.col("copies")}, {"size": F.col("copies")}
+    return over_groups(counted, key, ["value"], lambda groups: groups.sums(before, overall))
 
 
 def _holds_rank(rank: Column) -> Column:

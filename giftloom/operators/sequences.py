@@ -2,7 +2,8 @@
 
 A window partitioned by a key sends the whole group to one task. Here the sorted table is first cut
 into slices of about equal size. Windows run within the slices, and a table with at most two rows
-per slice carries the totals of the few groups that straddle a cut.
+per slice carries the totals of the few groups that straddle a cut. Slicing costs a stored copy and
+a second shuffle, so :func:`over_groups` spends it only on the groups that need it.
 """
 
 from __future__ import annotations
@@ -156,3 +157,37 @@ class Sequences:
 
     def _continue_with(self, rows: DataFrame) -> Sequences:
         return replace(self, sliced=rows, is_distributed=True)
+
+
+@dataclass(frozen=True)
+class _WholeGroups(Sequences):
+    """Groups that are small enough for plain windows."""
+
+    order: Sequence[Column | str] = ()
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(*self.order)
+
+
+def over_groups(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    add_columns: Callable[[Sequences], Sequences],
+) -> DataFrame:
+    """Add columns to stored rows, slicing only the groups with more than a partition's share."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The rollup's row without a group is the total. Fewer groups than partitions can be hot.
+    sizes = rows.select(_group_hash(key).alias("group")).rollup("group").count()
+    largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
+    total = largest.pop(None, 0)
+    hot = [group for group, size in largest.items() if size * partitions > total]
+
+    is_hot = _group_hash(key).isin(hot)
+    ordinary = add_columns(_WholeGroups(rows.filter(~is_hot), key, 0, [], order=order)).rows
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(add_columns(Sequences.of(rows.filter(is_hot), key, order)).rows)

@@ -35,7 +35,8 @@ def join_skewed(
     and only their lookup rows are replicated. Adaptive execution cannot be relied on here, because
     it doesn't split a join whose lookup comes straight from an aggregation on the same key.
 
-    ``key_counts`` saves that pass, if a table of the keys and their ``count`` in ``rows`` is at hand.
+    ``key_counts`` saves that pass, if a table of the keys and their ``count`` in ``rows`` is at
+    hand.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
