@@ -22,7 +22,7 @@ _LAST_FILLED_CELL = rf"\A(?:{_BLANK_CELL}(?:,|\z)|({FIELD_PATTERN})(?:,|\z))*+"
 
 def looks_like_list(name: Column) -> Column:
     """The loose name rule, for files that already lie in the folder of lists."""
-    return name.startswith("all_") & name.contains("fund_ids")
+    return name.startswith("all_") & name.contains("fund_ids") & ~name.contains("/")
 
 
 def is_landable(path: Column) -> Column:

@@ -24,11 +24,16 @@ T = TypeVar("T")
 
 @dataclass(frozen=True)
 class Inputs:
-    """The paths of the two CSV exports and of the delivered ID lists. They are only ever read."""
+    """The paths of the two CSV exports and of the delivered ID lists. They are only ever read.
+
+    With ``lists_in_place`` the lists are not landed first. They are read where they lie, and under
+    the loose name rule, which also admits one that was placed there by hand.
+    """
 
     donations: str
     fundraisers: str
     lists: str
+    lists_in_place: bool = False
 
     @classmethod
     def of(cls, data: Dataset) -> Inputs:

@@ -5,34 +5,91 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.dates import utc_iso_text
+from giftloom.functions.id_lists import looks_like_list
 from giftloom.jobs.build import Build, Inputs
 from giftloom.plans.dataset import Dataset
-from giftloom.plans.membership import lists_in_force
+from giftloom.plans.membership import list_lines, lists_in_force
+from giftloom.sources import folders
 from giftloom.sources.exports import Export
-from giftloom.sources.folders import read_deliveries
+from giftloom.sources.filesystem import require_paths
 from giftloom.sources.json_log import Listing, utc_now
+from giftloom.sources.large_csv import SplitFiles
 from giftloom.sources.workspace import materialize
 
 
+class Lists(NamedTuple):
+    """The ID lists of a build, by ``source_file``, ``path``, ``size_bytes`` and ``content``.
+
+    The content is null for a list that is too large for a row. ``split_files`` reads those.
+    """
+
+    files: DataFrame
+    split_files: SplitFiles | None = None
+
+    @classmethod
+    def of(cls, build: Build, inputs: Inputs) -> Lists:
+        if inputs.lists_in_place:
+            return cls.in_place(build.spark, inputs.lists)
+        return cls(build.landed_lists.read().withColumn("path", landed_path(build)))
+
+    @classmethod
+    def in_place(
+        cls, spark: SparkSession, folder: str, whole_file_bytes: int = folders.WHOLE_FILE_BYTES
+    ) -> Lists:
+        """The lists in a folder, or the latest of each in a ``.parquet`` table of deliveries."""
+        require_paths(spark, "source of ID lists", folder)
+        if folders.is_file_table(folder):
+            lists = lists_in_force(folders.read_deliveries(spark, folder), looks_like_list)
+            return cls(lists.withColumn("path", _path_in(folder)))
+        files = folders.read_files(spark, folder, folders.LIST_NAME_GLOB)
+        named = files.withColumnRenamed("file_name", "source_file")
+        lists = named.withColumn("path", _path_in(folder))
+        is_large = F.col("size_bytes") > whole_file_bytes
+        large = lists.filter(is_large).drop("content")
+        if large.isEmpty():
+            return cls(lists)
+        split_files = SplitFiles.scan(spark, folder, whole_file_bytes, folders.LIST_NAME_GLOB)
+        every_list = lists.filter(~is_large).unionByName(large, allowMissingColumns=True)
+        return cls(every_list, split_files)
+
+    def lines(self) -> DataFrame:
+        lines = list_lines(self.files)
+        return lines.union(self.split_files.numbered_lines()) if self.split_files else lines
+
+
+def _path_in(folder: str) -> Column:
+    return F.concat(F.lit(posixpath.join(folder, "")), "source_file")
+
+
 def landed_path(build: Build) -> Column:
     """Where the list named in ``source_file`` lies: the landing table, then its key."""
     return F.concat(F.lit(f"{build.landed_lists.path}#"), "source_file")
 
 
 def land_lists(build: Build, source: str) -> DataFrame:
-    """Copy properly named lists byte for byte, replacing namesakes. Log and return the copies."""
+    """Copy properly named lists byte for byte, replacing namesakes. Log and return the copies.
+
+    A list that has landed before, with the same time and bytes, is not stored again.
+    """
     version = build.landed_lists.next_version()
-    delivered = read_deliveries(build.spark, source, delivery_id=version)
+    new = lists = lists_in_force(folders.read_deliveries(build.spark, source, delivery_id=version))
+    if version:
+        # A real folder gets a new delivery number every time, so only a table's numbers count.
+        numbers = ["delivery_id"] if folders.is_file_table(source) else []
+        checksum = F.sha2("content", 256)
+        copy = F.struct("source_file", "modified_time", *numbers, checksum).alias("copy")
+        landed = build.landed_lists.read().select(copy)
+        new = lists.select("*", copy).join(landed, "copy", "left_anti")
     with build.progress.stage("land"):
-        copied = build.landed_lists.upsert(lists_in_force(delivered), version).select(
-            F.concat(F.lit(posixpath.join(source, "")), "source_file").alias("source"),
-            landed_path(build).alias("target"),
-            "size_bytes",
+        stored = build.landed_lists.upsert(new, version)
+        copied = (lists if version else stored).select(
+            _path_in(source).alias("source"), landed_path(build).alias("target"), "size_bytes"
         )
         build.write_log("copy_events", copied_at=utc_now(), files=Listing(copied, ("source",)))
     return copied
@@ -55,11 +112,10 @@ def describe_exports(exports: Mapping[str, Export]) -> DataFrame:
 
 
 def record_manifest(build: Build, inputs: Inputs) -> DataFrame:
-    """Log and return the name, size, time and header of every export file and landed list."""
+    """Log and return the name, size, time and header of every export file and ID list."""
     described = describe_exports(inputs.exports(build.spark))
-    lists = build.landed_lists.read().select(
-        F.col("source_file").alias("name"), landed_path(build).alias("path"), "size_bytes"
-    )
+    name = F.col("source_file").alias("name")
+    lists = Lists.of(build, inputs).files.select(name, "path", "size_bytes")
     with build.progress.stage("manifest"):
         files = materialize(described)
         build.write_log(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from giftloom.functions.dates import month_label
 from giftloom.jobs.build import Build
 from giftloom.jobs.raw import load_export
-from giftloom.operators.changes import classify_incoming, without_keys
+from giftloom.operators.changes import classify_incoming
 from giftloom.operators.skew import join_skewed
 from giftloom.plans import curated
 from giftloom.plans.checks import key_counts
@@ -25,35 +25,48 @@ _IS_CHANGE = "change_type != 'unchanged'"
 
 
 def _mentioned(stored: DataFrame, raw: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key an export has. With a small export, the rest is never shuffled."""
+    """The stored rows whose key an export has. The tables' buckets keep the rest in place."""
     return stored.join(raw.select(*curated.cleaned_columns([key])).distinct(), key, "left_semi")
 
 
+def _fingerprint(raw: DataFrame) -> str:
+    """The same text for the same rows in any order."""
+    row_hash = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in raw.columns))
+    rows, total = raw.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return f"{rows}-{int(total or 0) % 2**64:016x}"
+
+
 class DonationStore:
-    """Donations stored once per id. Rows without an id go to a side table."""
+    """Donations stored once per id.
+
+    Rows without an id go to the side table ``keyless``, counted under the ``load_id`` of the export
+    that brought them. An export that is merged again replaces its own and no others.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/unique_donations", FACT_SCHEMA, ["donation_id"])
+        path = f"{folder}/unique_donations"
+        self.table = KeyedTable(spark, path, FACT_SCHEMA, ["donation_id"], bucketed=True)
         self.keyless = KeyedTable(
             spark,
             f"{folder}/keyless_donations",
-            f"{FACT_SCHEMA}, row_count long",
-            StructType.fromDDL(FACT_SCHEMA).names,
+            f"{FACT_SCHEMA}, load_id string, row_count long",
+            [*StructType.fromDDL(FACT_SCHEMA).names, "load_id"],
         )
 
     def rebuild(self, raw: DataFrame) -> DataFrame:
         """Replace the table with the first scrape of each donation, and return it as stored."""
         version = self.table.next_version()
-        self.keyless.replace(self._set_aside(raw), version)
+        self.keyless.replace(self._set_aside(raw, "rebuild"), version)
         return self.table.replace(curated.keyed_donations(raw), version)
 
-    def merge(self, raw: DataFrame) -> DataFrame:
+    def merge(self, raw: DataFrame, load_id: str | None = None) -> DataFrame:
         """Insert or replace the donations of a newer export; return each with its ``change_type``.
 
-        The table is written last, so a stopped merge is rerun under the same version.
+        The table is written last, so a stopped merge is rerun under the same version. Without a
+        ``load_id``, the export is known by a fingerprint of all its rows.
         """
         version = self.table.next_version()
-        self.keyless.upsert(self._set_aside(raw), version)
+        self.keyless.upsert(self._set_aside(raw, load_id or _fingerprint(raw)), version)
         incoming = curated.keyed_donations(raw)
         stored = _mentioned(self.table.read_before(version), raw, "donation_id")
         outcome = materialize(
@@ -62,18 +75,18 @@ class DonationStore:
         self.table.upsert(outcome.filter(_IS_CHANGE), version)
         return outcome
 
-    def _set_aside(self, raw: DataFrame) -> DataFrame:
-        """Rows without an id, keyed by their values and counted, so a repeated merge adds none."""
-        return key_counts(curated.keyless_donations(raw), self.keyless.key)
+    def _set_aside(self, raw: DataFrame, load_id: str) -> DataFrame:
+        rows = curated.keyless_donations(raw).withColumn("load_id", F.lit(load_id))
+        return key_counts(rows, self.keyless.key)
 
 
 class FundraiserStore:
     """The dimension and the text table, updated in step so that they hold the same keys."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        key = ["fund_id"]
-        self.dimension = KeyedTable(spark, f"{folder}/dim_fundraisers", DIMENSION_SCHEMA, key)
-        self.texts = KeyedTable(spark, f"{folder}/fundraiser_text", TEXT_SCHEMA, key)
+        table = partial(KeyedTable, spark, key=["fund_id"], bucketed=True)
+        self.dimension = table(f"{folder}/dim_fundraisers", DIMENSION_SCHEMA)
+        self.texts = table(f"{folder}/fundraiser_text", TEXT_SCHEMA)
 
     def read(self) -> DataFrame:
         """Both tables side by side, as of the last update that reached both."""
@@ -94,7 +107,11 @@ class FundraiserStore:
         """
         version = self.texts.next_version()
         incoming = curated.fundraiser_pages(raw)
-        stored = _mentioned(self.read(), raw, "fund_id")
+        dimension, texts = (
+            _mentioned(table.read_before(version), raw, "fund_id")
+            for table in (self.dimension, self.texts)
+        )
+        stored = dimension.join(texts, "fund_id")
         outcome = materialize(classify_incoming(stored, incoming, ["fund_id"]))
         changed = outcome.filter(_IS_CHANGE)
         self.dimension.upsert(changed, version)
@@ -134,7 +151,7 @@ def upsert_donations(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "incoming": partial(load_export, build, "donations", data.export("donations")),
     })
     outcome = store.merge(loaded["incoming"].rows)
-    kept = without_keys(store.table.read(), outcome, store.table.key)
+    kept = store.table.read().join(outcome, store.table.key, "left_anti")
     return kept.withColumn("change_type", F.lit("kept")).unionByName(outcome)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.jobs.build import Build, Inputs
-from giftloom.jobs.landing import land_lists, landed_path
-from giftloom.operators.skew import LARGE_FILE_BYTES, join_skewed
+from giftloom.jobs.landing import Lists, land_lists
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.loading import ExportReader
 from giftloom.plans.membership import list_lines, listed_ids
 from giftloom.schemas import RAW_COLUMNS
 from giftloom.sources.exports import Export
-from giftloom.sources.filesystem import require_paths
 from giftloom.sources.json_log import Listing, utc_now
 from giftloom.sources.tables import measured, write_table
 
@@ -31,29 +30,29 @@ class Screened(NamedTuple):
     rows: DataFrame
 
 
-def screen_export(reader: ExportReader, verdicts_path: str) -> Screened:
-    """Judge every file and store the verdicts. Refused files are also logged as an error."""
+def screen_export(reader: ExportReader, store: Callable[[DataFrame], DataFrame]) -> Screened:
+    """Judge every file and ``store`` the verdicts. Refused files are also logged as an error."""
     refused_name = F.when(F.col("status") == "refused", F.col("file_name"))
     verdicts, found = measured(
-        reader.verdicts(),
-        refused=F.count(refused_name),
-        example=F.min(refused_name),
-        large_files=F.count_if(F.col("size_bytes") > LARGE_FILE_BYTES),
+        reader.verdicts(), refused=F.count(refused_name), example=F.min(refused_name)
     )
-    verdicts = write_table(verdicts, verdicts_path)
+    verdicts = store(verdicts)
     if found.get["refused"]:
-        logger.error(
-            "Refused %(refused)d damaged file(s), such as %(example)r; each is listed in %(path)s",
-            {**found.get, "path": verdicts_path},
-        )
-    return Screened(verdicts, reader.rows(verdicts, spread=found.get["large_files"] > 0))
+        message = "Refused %(refused)d damaged file(s), such as %(example)r; the verdicts say why"
+        logger.error(message, found.get)
+    return Screened(verdicts, reader.rows(verdicts))
+
+
+def screen_for(build: Build, kind: str, export: Export, by_header: bool = False) -> Screened:
+    """Screen one of a build's exports, storing the verdicts in its ``audit`` folder."""
+    reader = ExportReader(export, RAW_COLUMNS[kind], by_header)
+    return screen_export(reader, partial(write_table, path=build.verdicts_path(kind)))
 
 
 def load_export(build: Build, kind: str, export: Export) -> Screened:
     """Replace a raw table with the export's rows, bound by position, and return them as stored."""
-    columns = RAW_COLUMNS[kind]
-    verdicts, rows = screen_export(ExportReader(export, columns), build.verdicts_path(kind))
-    return Screened(verdicts, write_table(rows.select(*columns), build.raw_path(kind)))
+    verdicts, rows = screen_for(build, kind, export)
+    return Screened(verdicts, write_table(rows.select(*RAW_COLUMNS[kind]), build.raw_path(kind)))
 
 
 def load_exports(build: Build, inputs: Inputs) -> dict[str, DataFrame]:
@@ -67,18 +66,14 @@ def load_exports(build: Build, inputs: Inputs) -> dict[str, DataFrame]:
 
 def read_by_header(build: Build, kind: str, export: Export) -> DataFrame:
     """The export's rows with their ``file_name``, bound by the names in each file's own header."""
-    reader = ExportReader(export, RAW_COLUMNS[kind], by_header=True)
-    return screen_export(reader, build.verdicts_path(kind)).rows.drop("record_no")
+    return screen_for(build, kind, export, by_header=True).rows.drop("record_no")
 
 
 def replace_list_ids(build: Build, lists: DataFrame) -> None:
-    """Replace the stored ids of just these lists, leaving the files of all others untouched.
-
-    A list without ids withdraws its old ones.
-    """
-    ids = build.raw_ids
-    old = join_skewed(ids.read(), lists.select("source_file"), ["source_file"], "left_semi")
-    ids.swap(old, listed_ids(list_lines(lists)), ids.next_version())
+    """Replace the stored ids of just these lists. A list without ids withdraws its old ones."""
+    build.progress.require_not_interrupted("raw")
+    with build.progress.stage("raw"):
+        build.raw_ids.replace(lists, listed_ids(list_lines(lists)))
 
 
 def _load_export_with_log(build: Build, kind: str, export: Export) -> DataFrame:
@@ -92,14 +87,13 @@ def _load_export_with_log(build: Build, kind: str, export: Export) -> DataFrame:
     )
 
 
-def _load_lists_with_log(build: Build) -> DataFrame:
-    lists = build.landed_lists.read()
-    ids = build.raw_ids.replace(listed_ids(list_lines(lists)), build.raw_ids.next_version())
-    mentions = ids.unionByName(lists.select("source_file"), allowMissingColumns=True)
-    return mentions.groupBy("source_file").agg(F.count("line_no").alias("rows")).select(
+def _load_lists_with_log(build: Build, lists: Lists) -> DataFrame:
+    ids = build.raw_ids.replace_all(listed_ids(lists.lines()))
+    counts = ids.groupBy("source_file").agg(F.count("*").alias("rows"))
+    return lists.files.join(counts, "source_file", "left").fillna({"rows": 0}).select(
         F.lit("event_fund_ids_raw").alias("table"),
         F.col("source_file").alias("name"),
-        landed_path(build).alias("source"),
+        F.col("path").alias("source"),
         F.lit(build.raw_ids.path).alias("target"),
         F.lit("loaded").alias("status"),
         "rows",
@@ -117,8 +111,7 @@ def load_raw(build: Build, inputs: Inputs) -> DataFrame:
         kind: partial(_load_export_with_log, build, kind, export)
         for kind, export in inputs.exports(build.spark).items()
     }
-    require_paths(build.spark, "landed lists", build.landed_lists.path)
-    loads["lists"] = partial(_load_lists_with_log, build)
+    loads["lists"] = partial(_load_lists_with_log, build, Lists.of(build, inputs))
     with build.progress.stage("raw"):
         outputs = reduce(DataFrame.unionByName, build.run(loads).values())
         _write_log(build, outputs)
@@ -142,11 +135,11 @@ def load_raw_fundraisers(
 def raw_event_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the ID lists and store every id found in them, with the list it came from.
 
-    The table is keyed by list and line, so :func:`replace_list_ids` can later replace any one list.
+    The table is plain Parquet, in which :func:`replace_list_ids` can later replace any one list.
     """
-    build = Build(spark, out_dir)
-    land_lists(build, Inputs.of(Dataset(spark, data_dir)).lists)
-    _write_log(build, _load_lists_with_log(build))
+    build, inputs = Build(spark, out_dir), Inputs.of(Dataset(spark, data_dir))
+    land_lists(build, inputs.lists)
+    _write_log(build, _load_lists_with_log(build, Lists.of(build, inputs)))
     return build.raw_ids.read().select("source_file", "fund_id")
 
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.curate import ProgressListener, curate
-from giftloom.jobs.landing import land_lists, record_manifest
+from giftloom.jobs.landing import Lists, land_lists, record_manifest
 from giftloom.jobs.raw import load_raw
 from giftloom.jobs.validate import checks_table, validate
 from giftloom.plans.dataset import Dataset
+from giftloom.plans.membership import list_sizes
 from giftloom.schemas import CURATED_TABLES, RAW_COLUMNS
 from giftloom.sources.progress import FINISHED, STAGES, IncompleteStageError
 from giftloom.sources.tables import read_table
@@ -43,6 +45,8 @@ def refresh(
         "curated": lambda: curate(build, zone, on_progress),
         "validate": lambda: validate(build),
     }
+    if inputs.lists_in_place:
+        stages = set(stages) - {"land"}
     ran = []
     for stage in STAGES:
         if stage not in stages or (resume and build.progress.status(stage) == FINISHED):
@@ -81,6 +85,23 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return logged_checks(build)
 
 
+def build_from_list_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild everything from lists that lie in place; count ids by list and links by event."""
+    build = Build(spark, out_dir)
+    inputs = replace(Inputs.of(Dataset(spark, data_dir)), lists_in_place=True)
+    refresh(build, inputs)
+    lists = list_sizes(Lists.of(build, inputs).files, build.raw_ids.read())
+    events = build.tables().links.groupBy("event_id").count()
+    return (
+        lists.select(F.lit("lists"), "*")
+        .union(events.select(F.lit("events"), "*"))
+        .union(logged_checks(build).select(F.lit("validate"), "*"))
+        .toDF("stage", "item", "item_count")
+    )
+
+
 class _PlannedStop(Exception):
     """The interruption that the recovery drill causes."""
 

@@ -15,12 +15,12 @@ from giftloom.schemas import (
     RAW_COLUMNS,
     all_strings,
 )
+from giftloom.sources.buckets import SourcedTable
 from giftloom.sources.exports import Export, read_export
 from giftloom.sources.filesystem import Location
 from giftloom.sources.folders import read_deliveries
 from giftloom.sources.progress import Progress
 from giftloom.sources.tables import read_table
-from giftloom.sources.versioned import KeyedTable
 
 EXPORT_TABLES = {"donations": "donation_exports", "fundraisers": "fundraiser_exports"}
 STAGE_FOLDERS = {"raw": "raw_parquet", "curated": "curated"}
@@ -31,10 +31,9 @@ def stage_table_path(folder: str, stage: str, table: str) -> str:
     return f"{folder}/{STAGE_FOLDERS[stage]}/{table}.parquet"
 
 
-def raw_id_table(spark: SparkSession, folder: str) -> KeyedTable:
+def raw_id_table(spark: SparkSession, folder: str) -> SourcedTable:
     """The table in which a build's raw stage stores the id on each line of each list."""
-    path = f"{folder}/{STAGE_FOLDERS['raw']}/event_fund_ids"
-    return KeyedTable(spark, path, LISTED_ID_SCHEMA, ["source_file", "line_no"])
+    return SourcedTable(spark, stage_table_path(folder, "raw", "event_fund_ids"), LISTED_ID_SCHEMA)
 
 
 class Dataset:

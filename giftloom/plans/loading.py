@@ -2,12 +2,13 @@
 
 A file with a malformed record is refused whole. A file that one task reads is screened in that task
 with a single pattern, so loading needs neither a join nor a shuffle however many files are damaged.
+Each file is read and cut into records once, and both the verdicts and the rows come from those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -40,23 +41,18 @@ class ExportReader:
         """Each file's ``size_bytes``, ``status`` (``loaded`` or ``refused``) and ``row_count``.
 
         ``error`` names a refused file's first malformed record, and ``was_split`` says whether it
-        was too large for one task. Sound files that one task reads are counted, not taken apart.
+        was too large for one task.
         """
-        content, is_sound = F.col("content"), F.col("is_sound")
-        screened = self._export.files.withColumn("is_sound", self._is_sound).withColumns({
-            "sound_records": F.when(is_sound, csv_text.count_records(content) - 1),
-            "content": F.when(~is_sound, content),
-        })
-        return _judge_files(self._export.with_files(screened).records(spread=False), self._width)
-
-    def rows(self, verdicts: DataFrame, spread: bool = True) -> DataFrame:
+        return _judge_files(self._records, self._width)
+
+    def rows(self, verdicts: DataFrame) -> DataFrame:
         """The rows of the files that are not refused, each with ``file_name`` and ``record_no``."""
-        export = self._export
-        refused = verdicts.filter("status = 'refused' AND was_split").select("file_name")
-        sound = export.with_files(export.files.filter(self._is_sound)).with_split_records(
-            lambda records: join_skewed(records, refused, ["file_name"], "left_anti")
-        )
-        return _data_records(sound.records(spread)).select("file_name", "record_no", *self._fields)
+        sound = self._records.filter("is_sound")
+        if self._export.split_files:
+            refused = verdicts.filter("status = 'refused' AND was_split").select("file_name")
+            unscreened = self._records.filter(F.isnull("is_sound"))
+            sound = sound.unionByName(join_skewed(unscreened, refused, ["file_name"], "left_anti"))
+        return _data_records(sound).select("file_name", "record_no", *self._fields)
 
     def salvaged_rows(self) -> DataFrame:
         """The rows of all well-formed records, even in files that are damaged elsewhere."""
@@ -75,6 +71,12 @@ class ExportReader:
         )
         return described.dropna(subset=["reason"])
 
+    @cached_property
+    def _records(self) -> DataFrame:
+        """Every record, and whether its file ``is_sound``. That is null for a split file."""
+        screened = self._export.files.withColumn("is_sound", self._is_sound)
+        return self._export.with_files(screened).stored_records()
+
 
 def _data_records(records: DataFrame) -> DataFrame:
     """The records after each file's header, with their ``fields``."""
@@ -94,12 +96,16 @@ def _defect(width: Column | int) -> Column:
 def _judge_files(records: DataFrame, width: Column) -> DataFrame:
     # A header may have any width, but must not end inside quotes.
     is_open = csv_text.ends_inside_quotes(F.col("record"))
-    is_malformed = F.when(F.col("record_no") > 0, _defect(width).isNotNull()).otherwise(is_open)
+    is_malformed = (
+        F.when(F.col("is_sound"), False)
+        .when(F.col("record_no") > 0, _defect(width).isNotNull())
+        .otherwise(is_open)
+    )
     judged = records.withColumn("malformed_no", F.when(is_malformed, F.col("record_no")))
     files = judged.groupBy("file_name").agg(
         F.max("size_bytes").alias("size_bytes"),
         (F.count("is_sound") == 0).alias("was_split"),
-        F.max(F.greatest("sound_records", "record_no", F.lit(0))).alias("records"),
+        F.max(F.coalesce("record_no", F.lit(0))).alias("records"),
         F.min("malformed_no").alias("first_malformed"),
         F.count("malformed_no").alias("malformed"),
     )

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.functions import id_lists
 from giftloom.operators.filters import filter_computed
-from giftloom.operators.ranking import first_per_key
 from giftloom.operators.skew import explode_files, join_skewed
 from giftloom.schemas import LINK_KEY
 
 
-def lists_in_force(delivered: DataFrame) -> DataFrame:
-    """The latest delivery of each properly named list, whatever the files' own times."""
-    lists = delivered.filter(id_lists.is_landable(F.col("path"))).select(
+def lists_in_force(
+    delivered: DataFrame, is_list: Callable[[Column], Column] = id_lists.is_landable
+) -> DataFrame:
+    """The latest delivery of each properly named list, whatever the files' own times.
+
+    It is chosen by name and number alone, so no bytes are shuffled while those fit a broadcast.
+    """
+    lists = delivered.filter(is_list(F.col("path"))).select(
         F.col("path").alias("source_file"),
         "delivery_id",
         "modified_time",
         F.octet_length("content").cast("long").alias("size_bytes"),
         "content",
     )
-    return first_per_key(lists, ["source_file"], [F.desc("delivery_id")])
+    latest = lists.groupBy("source_file").agg(F.max("delivery_id").alias("delivery_id"))
+    return lists.join(latest, latest.columns, "left_semi")
 
 
 def list_lines(lists: DataFrame) -> DataFrame:
@@ -52,6 +59,12 @@ def listed_ids(lines: DataFrame) -> DataFrame:
     return data_cells(lines).select("source_file", "line_no", F.explode(found).alias("fund_id"))
 
 
+def list_sizes(lists: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``row_count`` of ids for each ``source_file`` that ``lists`` names, zero included."""
+    mentions = ids.unionByName(lists.select("source_file"), allowMissingColumns=True)
+    return mentions.groupBy("source_file").agg(F.count("line_no").alias("row_count"))
+
+
 def with_event_id(rows: DataFrame) -> DataFrame:
     """Add the event that each row's ``source_file`` is named after."""
     return rows.withColumn("event_id", id_lists.event_id_of(F.col("source_file")))

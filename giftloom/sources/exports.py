@@ -15,8 +15,9 @@ from giftloom.operators.skew import explode_files, join_skewed
 from giftloom.schemas import EXPORT_FILE_SCHEMA
 from giftloom.sources.filesystem import Location, require_paths
 from giftloom.sources.folders import WHOLE_FILE_BYTES, is_file_table, read_files
-from giftloom.sources.large_csv import SplitFiles
+from giftloom.sources.large_csv import MARK_BYTES, SplitFiles
 from giftloom.sources.tables import read_table
+from giftloom.sources.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -48,7 +49,7 @@ class Export:
         glob_escaped = F.regexp_replace("split_path", r"[\\*?\[\]{}]", r"\\$0").alias("path")
         # The bytes that a batch may hold bound the number of large files in it.
         paths = [path for (path,) in files.select(glob_escaped).dropna().collect()]
-        split_files = SplitFiles(files.sparkSession, paths) if paths else None
+        split_files = SplitFiles.scan(files.sparkSession, paths) if paths else None
         return cls("", files.drop("split_path"), split_files)
 
     def file_path(self) -> Column:
@@ -66,7 +67,9 @@ class Export:
     def without_byte_order_marks(self) -> Export:
         """The same export with a leading byte-order mark dropped from each file."""
         content = csv_text.drop_byte_order_mark(F.col("content"))
-        return self.with_files(self.files.withColumn("content", content))
+        split_files = self.split_files and replace(self.split_files, keep_marks=False)
+        files = self.files.withColumn("content", content)
+        return replace(self, files=files, split_files=split_files)
 
     def with_layout(self, layout: Callable[[Column], Column]) -> Export:
         """Give each record a ``layout``, derived once per file from the names in its header."""
@@ -81,17 +84,13 @@ class Export:
         header = csv_text.first_record(F.col("content"), skip_empty_lines=True)
         return self.with_files(add_layout(self.files, header)).with_split_records(join_layouts)
 
-    def headers(self, keep_byte_order_mark: bool = True) -> DataFrame:
+    def headers(self) -> DataFrame:
         """Each file's name, size and time, with the names on its first line as ``header``."""
-        def first_record(text: Column) -> Column:
-            bare = text if keep_byte_order_mark else csv_text.drop_byte_order_mark(text)
-            return csv_text.first_record(bare)
-
-        files = self.files.withColumn("first", first_record(F.col("content")))
+        files = self.files.withColumn("first", csv_text.first_record(F.col("content")))
         first = F.col("first")
         if self.split_files:
             files = files.join(self.split_files.opening_records(), "file_name", "left")
-            first = F.coalesce(first, first_record(F.col("record")))
+            first = F.coalesce(first, "record")
         header = csv_text.header_names(first)
         return files.select("file_name", "size_bytes", "modified_time", header.alias("header"))
 
@@ -101,10 +100,19 @@ class Export:
         A file without records has one row in which both are null. Without ``spread``, the records
         of a file that is read whole all stay in the task that read it.
         """
+        return self._with_split_files(self._whole_file_records(spread))
+
+    def stored_records(self) -> DataFrame:
+        """Like :meth:`records`, but no file is read or cut again, however often they are used."""
+        return self._with_split_files(materialize(self._whole_file_records(spread=False)))
+
+    def _whole_file_records(self, spread: bool) -> DataFrame:
         items = csv_text.split_records(F.col("content"))
-        records = explode_files(self.files, "file_name", items, spread).withColumnsRenamed(
+        return explode_files(self.files, "file_name", items, spread).withColumnsRenamed(
             {"position": "record_no", "item": "record"}
         )
+
+    def _with_split_files(self, records: DataFrame) -> DataFrame:
         if not self.split_files:
             return records
         split_records = reduce(DataFrame.transform, self.split_steps, self.split_files.records)
@@ -119,10 +127,12 @@ def read_export(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FI
 
     folder = posixpath.dirname(path) if Location(spark, path).is_file() else path
     files = read_files(spark, path)
+    # A scan by lines finds nothing at all in a file that holds just a byte-order mark.
+    whole_file_bytes = max(whole_file_bytes, MARK_BYTES)
     is_large = F.col("size_bytes") > whole_file_bytes
     whole = files.filter(~is_large).withColumn("content", csv_text.as_text(F.col("content")))
     large = files.filter(is_large).drop("content")
     if large.isEmpty():
         return Export(folder, whole)
     every_file = whole.unionByName(large, allowMissingColumns=True)
-    return Export(folder, every_file, SplitFiles(spark, path, whole_file_bytes))
+    return Export(folder, every_file, SplitFiles.scan(spark, path, whole_file_bytes))

@@ -15,8 +15,12 @@ class Location:
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The whole path, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The absolute address, with its scheme and with special characters escaped."""
+        """Like :meth:`absolute`, with special characters escaped."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
@@ -32,17 +36,8 @@ class Location:
         """The paths below this folder that match a glob pattern."""
         return [status.getPath().toString() for status in self._glob(f"/{pattern}")]
 
-    def empty_files(self, pattern: str) -> list[tuple[str, int]]:
-        """The name and time, in epoch milliseconds, of this file or of matching ones, if empty."""
-        return [
-            (status.getPath().getName(), status.getModificationTime())
-            for status in self._glob("" if self.is_file() else f"/{pattern}")
-            if status.getLen() == 0 and status.isFile()
-        ]
-
-    def read_head(self, size_bytes: int) -> bytes:
-        with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readNBytes(size_bytes))
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:

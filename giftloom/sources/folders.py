@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +42,36 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     Subfolders and hidden files are left out. Bytes are read only if ``content`` is used. Spark's
     scans skip empty files, so those are added from the listing.
     """
-    scanned = spark.read.load(path, "binaryFile", pathGlobFilter=pattern).select(
+    scan = spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
+    scanned = scan.select(
         scanned_file_name().alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_time"),
         "content",
     )
-    listed = Location(spark, path).empty_files(pattern)
-    empty = small_table(spark, listed, "file_name string, millis long").select(
+    skipped = [
+        (posixpath.basename(file), Location(spark, file).modified_millis())
+        for file in _skipped_files(scan)
+    ]
+    return scanned.unionByName(small_table(spark, skipped, "file_name string, millis long").select(
         "file_name",
         F.lit(0).alias("size_bytes"),
         F.timestamp_millis("millis").alias("modified_time"),
         F.lit(b"").alias("content"),
-    )
-    return scanned.unionByName(empty.filter(~F.col("file_name").rlike(r"\A[._]")))
+    ))
+
+
+def _skipped_files(scan: DataFrame) -> list[str]:
+    """The files that Spark listed for a scan, but that give no row. A join finds them."""
+    spark = scan.sparkSession
+    # One call hands over the whole listing, where inputFiles() would make a call for each file.
+    listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ")
+    listed = small_table(spark, [[uri] for uri in listing.split(" ") if uri], "uri string")
+    scanned = scan.select(F.col("_metadata.file_path").alias("uri"))
+    # The listing writes an empty host where the scan leaves it out.
+    plain = F.regexp_replace("uri", r"\A(\w+):///", "$1:/")
+    skipped = listed.select(plain).subtract(scanned.select(plain))
+    return [unquote(uri) for (uri,) in skipped.collect()]
 
 
 def watch_csv_folder(

@@ -7,87 +7,138 @@ al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2
 
 A line or a split is described by two flags: ``opens``, whether it ends inside quotes when it starts
 outside, and ``stays``, whether it does when it starts inside.
+
+The scan hides a byte-order mark, and only the file's byte count gives it away. A first split never
+starts inside quotes, so its second numbering is used for the case that it starts with such a mark.
 """
 
 from __future__ import annotations
 
-import posixpath
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from giftloom.functions.csv_text import as_text, ends_inside_quotes
-from giftloom.sources.filesystem import Location
+from giftloom.functions.csv_text import BYTE_ORDER_MARK, as_text, ends_inside_quotes
 from giftloom.sources.folders import scanned_file_name
-from giftloom.sources.tables import small_table
 from giftloom.sources.workspace import materialize
 
-MAX_PEEKED_FILES = 2000
-PEEK_BYTES = 4096
+MARK_BYTES = len(BYTE_ORDER_MARK.encode())
 
 _SPLIT = ["file_name", "split_start"]
 
 
+@dataclass(frozen=True)
 class SplitFiles:
-    """The CSV files at one or more paths that exceed a size."""
-
-    def __init__(self, spark: SparkSession, path: str | list[str], larger_than: int = 0) -> None:
-        is_large = F.col("_metadata.file_size") > larger_than
-        self._spark = spark
-        self._paths = spark.read.load(path, "binaryFile").filter(is_large).select("path")
-        self.lines = spark.read.text(path, lineSep="\n").filter(is_large).select(
+    """The scanned ``lines`` of large files, whose byte-order marks are kept or dropped."""
+
+    lines: DataFrame
+    keep_marks: bool = True
+
+    @classmethod
+    def scan(
+        cls, spark: SparkSession, path: str | list[str], larger_than: int = 0, pattern: str = "*"
+    ) -> SplitFiles:
+        """The files at one or more paths that exceed a size."""
+        files = spark.read.text(path, lineSep="\n", pathGlobFilter=pattern)
+        return cls(files.filter(F.col("_metadata.file_size") > larger_than).select(
             scanned_file_name().alias("file_name"),
             F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.octet_length("value").alias("line_bytes"),
+            (F.octet_length("value") + 1).alias("line_bytes"),
             as_text(F.col("value")).alias("line"),
-        )
+        ))
 
-    @cached_property
+    @property
     def records(self) -> DataFrame:
         """Each file's ``record`` texts by ``record_no``. The files are scanned only once."""
-        return _assemble_records(self.lines).drop("on_first_line")
+        return self._assembled.drop("on_first_line")
 
     def opening_records(self) -> DataFrame:
         """The ``record`` that starts on each file's first line.
 
-        A scan cannot stop after the first line, so a few files are peeked into instead.
+        The files are taken apart only if one of these runs on past its line.
         """
-        peeked = self._peek_at_first_lines()
-        if peeked is not None and peeked.filter(ends_inside_quotes(F.col("record"))).isEmpty():
-            return peeked
-        opening = _assemble_records(self.lines.filter("split_start = 0"))
-        return opening.filter("on_first_line").select("file_name", "record")
-
-    def _peek_at_first_lines(self) -> DataFrame | None:
-        """Each file's first line, unless there are too many files or one such line is too long."""
-        files = self._paths.take(MAX_PEEKED_FILES + 1)
-        if len(files) > MAX_PEEKED_FILES:
-            return None
-        rows = []
-        for (path,) in files:
-            line, line_feed, _ = Location(self._spark, path).read_head(PEEK_BYTES).partition(b"\n")
-            if not line_feed:
-                return None
-            rows.append((posixpath.basename(path), line.removesuffix(b"\r")))
-        lines = small_table(self._spark, rows, "file_name string, record binary")
-        return lines.withColumn("record", as_text(F.col("record")))
+        position = F.when(F.col("split_start") == 0, F.monotonically_increasing_id())
+        files = self.lines.withColumn("position", position).groupBy("file_name").agg(
+            F.min_by(F.when(F.isnotnull("position"), F.col("line")), "position").alias("line"),
+            (F.sum("line_bytes") - F.max("file_bytes")).alias("overshoot"),
+            F.count("*").alias("lines"),
+        )
+        line, overshoot = F.col("line"), F.col("overshoot")
+        is_whole_file = (F.col("lines") == 1) & _lacks_last_line_feed(overshoot)
+        bare = F.when(is_whole_file, line).otherwise(_without_line_end(line))
+        record = _marked_if(_has_mark(overshoot) & self.keep_marks, bare).alias("record")
+        openings = materialize(files.select("file_name", record))
+        if openings.filter(ends_inside_quotes(F.col("record"))).isEmpty():
+            return openings
+        return self._assembled.filter("on_first_line").select("file_name", "record")
+
+    def numbered_lines(self) -> DataFrame:
+        """Each file's ``line`` texts by ``line_no``, from 1. They may end at LF, CRLF or CR."""
+        pieces = F.split(_without_line_end(F.col("line")), "\r")
+        lines = self.lines.select("*", F.posexplode(pieces).alias("piece", "text")).drop("line")
+        stored = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
+        splits = stored.groupBy(*_SPLIT, "file_bytes").agg(
+            F.max("id").alias("last_id"),
+            F.count("*").alias("lines"),
+            F.sum(F.when(F.col("piece") == 0, F.col("line_bytes"))).alias("line_bytes"),
+        )
+        last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+        shifts = splits.select(
+            *_SPLIT,
+            (last_line_no - F.col("last_id")).alias("shift"),
+            _overshoot().alias("overshoot"),
+        )
+        line_no = F.col("id") + F.col("shift")
+        is_marked = (line_no == 1) & _has_mark(F.col("overshoot")) & self.keep_marks
+        return stored.join(materialize(shifts), _SPLIT).select(
+            "file_name",
+            line_no.alias("line_no"),
+            _marked_if(is_marked, F.col("text")).alias("line"),
+        )
+
+    @cached_property
+    def _assembled(self) -> DataFrame:
+        return _assemble_records(self.lines, self.keep_marks)
+
+
+def _overshoot() -> Column:
+    """By how much a file's lines, counted with a line feed each, exceed its size."""
+    return F.sum("line_bytes").over(Window.partitionBy("file_name")) - F.col("file_bytes")
+
+
+def _has_mark(overshoot: Column) -> Column:
+    return overshoot < 0
+
+
+def _lacks_last_line_feed(overshoot: Column) -> Column:
+    return overshoot.isin(1, 1 - MARK_BYTES)
+
+
+def _marked_if(condition: Column, text: Column) -> Column:
+    return F.when(condition, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
+
+
+def _is_first_line() -> Column:
+    return (F.col("split_start") == 0) & (F.col("line_no") == 1)
 
 
 def _without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
+def _assemble_records(lines: DataFrame, keep_marks: bool) -> DataFrame:
     """Join scanned lines into rows of ``file_name``, ``record_no`` (from 0) and ``record``.
 
     ``on_first_line`` says whether a record starts on its file's very first line.
     """
     numbered = materialize(_number_both_ways(lines))
-    placed = numbered.join(materialize(_settle_splits(numbered)), _SPLIT)
+    placed = numbered.join(materialize(_settle_splits(numbered, keep_marks)), _SPLIT)
 
-    start, line = F.col("starts_inside"), F.col("line")
+    start = F.col("starts_inside")
+    line = _marked_if(_is_first_line() & start, F.col("line"))
     begun = F.when(start, F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
     text = (
         F.when(F.col("line_no") == F.col("unterminated_line_no"), line)
@@ -98,7 +149,7 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
         "file_name",
         (F.col("begun_before") + begun - 1).alias("record_no"),
         F.struct("split_start", "line_no", text.alias("text")).alias("part"),
-        ((F.col("split_start") == 0) & (F.col("line_no") == 1)).alias("on_first_line"),
+        _is_first_line().alias("on_first_line"),
         (_starts_inside(start) | _ends_inside(start)).alias("is_partial"),
     )
     single = parts.filter("NOT is_partial").select(
@@ -124,14 +175,19 @@ def _number_both_ways(lines: DataFrame) -> DataFrame:
     })
     # Each scanning task hands all its lines to one task, which keeps the work as even as the scan.
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _track_quotes(flagged.repartitionById(partitions, "task"), in_split).withColumns({
-        "line_no": F.row_number().over(in_split),
+    opens_after_mark = ends_inside_quotes(F.concat(F.lit(BYTE_ORDER_MARK), line))
+    numbered = (
+        flagged.repartitionById(partitions, "task")
+        .withColumn("line_no", F.row_number().over(in_split))
+        .withColumn("stays", F.when(_is_first_line(), opens_after_mark).otherwise(F.col("stays")))
+    )
+    return _track_quotes(numbered, in_split).withColumns({
         "begun_if_outside": F.count_if(_begins_record(F.lit(False))).over(so_far),
         "begun_if_inside": F.count_if(_begins_record(F.lit(True))).over(so_far),
     }).drop("task", "scan_order")
 
 
-def _settle_splits(numbered: DataFrame) -> DataFrame:
+def _settle_splits(numbered: DataFrame, keep_marks: bool) -> DataFrame:
     """For each split, whether it really starts inside quotes and how many records precede it.
 
     ``unterminated_line_no`` is set in the split that holds a last line without a line feed.
@@ -143,16 +199,14 @@ def _settle_splits(numbered: DataFrame) -> DataFrame:
         F.max("begun_if_inside").alias("begun_if_inside"),
         F.max("line_no").alias("last_line_no"),
         F.max("file_bytes").alias("file_bytes"),
-        F.sum(F.col("line_bytes") + 1).alias("line_bytes"),
+        F.sum("line_bytes").alias("line_bytes"),
     )
     in_file = Window.partitionBy("file_name").orderBy("split_start")
-    starts_inside = _starts_inside(F.lit(False))
+    starts_inside = _starts_inside(_has_mark(F.col("overshoot")) & keep_marks)
     begun = F.when(starts_inside, F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
-    # Counting a line feed for every line overshoots by one if the last has none. The scan hides a
-    # byte-order mark, which takes three bytes off that.
-    overshoot = F.sum("line_bytes").over(in_file) - F.col("file_bytes")
-    is_unterminated = F.lead("split_start").over(in_file).isNull() & overshoot.isin(1, 1 - 3)
-    return _track_quotes(splits, in_file).select(
+    is_last = F.lead("split_start").over(in_file).isNull()
+    is_unterminated = is_last & _lacks_last_line_feed(F.col("overshoot"))
+    return _track_quotes(splits.withColumn("overshoot", _overshoot()), in_file).select(
         *_SPLIT,
         starts_inside.alias("starts_inside"),
         (F.sum(begun).over(in_file) - begun).alias("begun_before"),
@@ -182,4 +236,5 @@ def _ends_inside(initially: Column) -> Column:
 
 
 def _begins_record(initially: Column) -> Column:
-    return ~_starts_inside(initially) & ~F.col("line").isin("", "\r")
+    is_marked = _is_first_line() & initially
+    return is_marked | ~_starts_inside(initially) & ~F.col("line").isin("", "\r")

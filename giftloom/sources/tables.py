@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,14 +29,22 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def portable_timestamps(spark: SparkSession) -> AbstractContextManager:
+    """Other tools read Spark's default INT96 times without a zone. There is no per-write option."""
+    return held_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    **options: str,
 ) -> DataFrame:
     """Store rows as ZSTD Parquet and return the stored table."""
-    spark = rows.sparkSession
-    # Other tools read Spark's default INT96 times without a zone. There is no per-write option.
-    with held_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        rows.write.parquet(path, mode, partitionBy=list(partition_by) or None, compression="zstd")
+    spark, writer = rows.sparkSession, rows.write.options(**options)
+    with portable_timestamps(spark):
+        writer.parquet(path, mode, partitionBy=list(partition_by) or None, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,23 +1,27 @@
 """Parquet tables that change by gaining a numbered folder, so an update costs only its own size.
 
-A folder counts once Spark has marked it with ``_SUCCESS``, so readers never see half an update.
+A folder counts once it has a marker, written after its rows, so readers never see half an update.
 Writing a version again replaces it, which makes a retried job or micro-batch harmless. A table has
 one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from giftloom.operators.changes import compare, without_keys
+from giftloom.operators.changes import without_keys
 from giftloom.operators.ranking import first_per_key
+from giftloom.sources.buckets import read_bucketed, write_bucketed
 from giftloom.sources.filesystem import Location
+from giftloom.sources.rewrites import Change, Rewrite
 from giftloom.sources.tables import small_table, write_table
 
+_MARKER = "_COMMITTED"
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -38,13 +42,13 @@ class AppendTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The completely written versions, oldest first."""
-        markers = self._location.paths(f"{self._prefix}-*/_SUCCESS")
-        found = (int(marker.split("/")[-2].rpartition("-")[2]) for marker in markers)
+        found = self._versions_with(f"/{_MARKER}")
         return sorted(version for version in found if before is None or version < before)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store the declared columns of one batch, and return it as stored."""
-        return write_table(rows.select(self.columns), self.folder(version))
+        self._commit(rows.select(self.columns), self.folder(version))
+        return self.read_versions([version])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a version."""
@@ -55,12 +59,61 @@ class AppendTable:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.load(list(map(self.folder, versions)), "parquet", self._schema)
 
+    def rewrite(self, change: Change) -> None:
+        """Change the rows of every version in place, and empty any that was left half written."""
+        for version in self._versions_with(""):
+            folder = self.folder(version)
+            rewrite = Rewrite(self._spark, folder, self._schema, self._commit)
+            rewrite.finish()
+            if self._marker(folder).exists():
+                rewrite.apply(change)
+            else:
+                write_table(self.read_versions([]), folder)
+
+    def _versions_with(self, suffix: str) -> set[int]:
+        paths = self._location.paths(f"{self._prefix}-*{suffix}")
+        return {int(re.findall(r"-(\d+)", path)[-1]) for path in paths}
+
+    def _commit(self, rows: DataFrame, folder: str) -> None:
+        write_table(rows, folder)
+        self._marker(folder).write_text("")
+
+    def _marker(self, folder: str) -> Location:
+        return Location(self._spark, f"{folder}/{_MARKER}")
+
+
+class _BucketedSnapshots(AppendTable):
+    """Snapshots with a bucket for each shuffle partition of the session that wrote them."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, schema, "snapshot")
+        self._key = key
+
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        if len(versions) != 1:
+            return super().read_versions(versions)
+        folder = self.folder(versions[0])
+        buckets = int(self._bucket_count(folder).read_text())
+        return read_bucketed(self._spark, folder, self._schema, self._key, buckets)
+
+    def _commit(self, rows: DataFrame, folder: str) -> None:
+        buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        write_bucketed(rows, folder, self._key, buckets)
+        self._bucket_count(folder).write_text(str(buckets))
+        self._marker(folder).write_text("")
+
+    def _bucket_count(self, folder: str) -> Location:
+        return Location(self._spark, f"{folder}/_BUCKETS")
+
 
 class KeyedTable:
     """A table with one row per key: its latest snapshot, overlaid with the change sets since.
 
     Every ``compact_after`` change sets are folded into a new snapshot, which bounds the work of
     reading. Folders older than the latest snapshot are left for the owner's retention policy.
+
+    A ``bucketed`` table promises that its key is never null. Neither reading it nor looking up keys
+    in it then shuffles its snapshot.
     """
 
     def __init__(
@@ -70,11 +123,16 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         compact_after: int = 16,
+        bucketed: bool = False,
     ) -> None:
         self.path = path
         self.key = list(key)
         self._compact_after = compact_after
-        self._snapshots = AppendTable(spark, path, schema, "snapshot")
+        self._is_bucketed = bucketed
+        if bucketed:
+            self._snapshots = _BucketedSnapshots(spark, path, schema, key)
+        else:
+            self._snapshots = AppendTable(spark, path, schema, "snapshot")
         change_schema = f"{schema}, {_DELETED} boolean, {_VERSION} long"
         self._changes = AppendTable(spark, path, change_schema, "changes")
 
@@ -108,10 +166,10 @@ class KeyedTable:
             self._snapshots.append(self._overlay(snapshot, [*earlier, version]), version)
         return stored.drop(*marks)
 
-    def swap(self, old: DataFrame, new: DataFrame, version: int) -> None:
-        """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
-        differences = compare(old, new, self.key).filter(~F.col("old").eqNullSafe(F.col("new")))
-        self.upsert(differences.select("*", "new.*"), version, delete_if=F.isnull("new"))
+    def rewrite(self, change: Change) -> None:
+        """Change the rows of every version ever written, superseded ones included."""
+        self._snapshots.rewrite(change)
+        self._changes.rewrite(change)
 
     def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the change sets after it."""
@@ -129,4 +187,6 @@ class KeyedTable:
         if not snapshot:
             return current
         base = self._snapshots.read_versions(snapshot)
+        if self._is_bucketed:
+            return base.join(changes, self.key, "left_anti").unionByName(current)
         return without_keys(base, changes, self.key).unionByName(current)

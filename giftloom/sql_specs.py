@@ -37,7 +37,8 @@ def spec(name: str, inputs: Mapping[str, str] | None = None) -> str:
     tables = []
     for used, swaps, alias in _USE.findall(" ".join(_USES_LINE.findall(text))):
         if used in inputs:
-            tables.append(f"{used} AS ({spec(inputs[used])})")
+            others = {table: swap for table, swap in inputs.items() if table != used}
+            tables.append(f"{used} AS ({spec(inputs[used], others)})")
         elif has_spec(used):
             swapped = {**inputs, **dict(re.findall(r"(\w+) = (\w+)", swaps))}
             tables.append(f"{alias or used} AS ({spec(used, swapped)})")

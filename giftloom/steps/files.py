@@ -8,22 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftloom.functions.dates import utc_iso_text
+from giftloom.functions.id_lists import looks_like_list
 from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.landing import describe_exports, land_lists
-from giftloom.jobs.raw import load_exports, read_by_header, replace_list_ids, screen_export
+from giftloom.jobs.raw import load_exports, read_by_header, replace_list_ids, screen_for
 from giftloom.plans.checks import key_counts
 from giftloom.plans.dataset import Dataset
-from giftloom.plans.loading import ExportReader
-from giftloom.plans.membership import lists_in_force
-from giftloom.schemas import RAW_DONATION_COLUMNS
+from giftloom.plans.membership import list_sizes, lists_in_force
 from giftloom.sources.json_log import Listing, utc_now
 from giftloom.sources.workspace import materialize, publish
 
 
 def csv_scan_declared(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The donation records that a load would accept, each with its file and record number."""
-    reader = ExportReader(Dataset(spark, data_dir).export("donations"), RAW_DONATION_COLUMNS)
-    return screen_export(reader, Build(spark, out_dir).verdicts_path("donations")).rows
+    export = Dataset(spark, data_dir).export("donations")
+    return screen_for(Build(spark, out_dir), "donations", export).rows
 
 
 def csv_scan_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,14 +84,16 @@ def parquet_sink_per_source(
 ) -> DataFrame:
     """Store the loaded lists' ids, then replace those of the lists that were delivered again."""
     build, data = Build(spark, out_dir), Dataset(spark, data_dir)
-    build.raw_ids.replace(data.listed_ids, build.raw_ids.next_version())
+    build.raw_ids.replace_all(data.listed_ids)
     replace_list_ids(build, lists_in_force(data.delivered_lists))
     return build.raw_ids.read()
 
 
 def audit_json_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log the number of ids in each loaded list to ``list_sizes.json``, and return those rows."""
-    sizes = materialize(key_counts(Dataset(spark, data_dir).listed_ids, ["source_file"]))
+    data = Dataset(spark, data_dir)
+    lists = data.list_lines.filter(looks_like_list(F.col("source_file")))
+    sizes = materialize(list_sizes(lists, data.listed_ids))
     listing = Listing(sizes, ("source_file",))
     Build(spark, out_dir).write_log("list_sizes", created_at=utc_now(), lists=listing)
     return sizes

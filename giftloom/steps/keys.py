@@ -13,9 +13,10 @@ from giftloom.schemas import INDEX, PAGE_COLUMNS
 
 def numeric_index_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scrapes in export order: ``9`` before ``10``, and unreadable row numbers last."""
-    scrapes = curated.fundraiser_scrapes(Dataset(spark, data_dir).raw_fundraisers)
-    order = curated.scrape_order([INDEX, "fund_id"])
-    return scrapes.select(INDEX, "source_index", "fund_id").orderBy(*order)
+    scrapes = Dataset(spark, data_dir).raw_fundraisers.select(
+        INDEX, curated.cleaned(INDEX).alias("source_index"), *curated.cleaned_columns(["fund_id"])
+    )
+    return scrapes.orderBy(*curated.scrape_order([INDEX, "fund_id"]))
 
 
 def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,10 @@ def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def survivor_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid fund id, the row number that survives and how many rows are dropped."""
     scrapes = curated.fundraiser_scrapes(Dataset(spark, data_dir).raw_fundraisers)
-    return scrapes.groupBy("fund_id").agg(
-        F.min("source_index").alias("kept_index"), (F.count("*") - 1).alias("dropped_rows")
-    )
+    survivors = first_per_key(scrapes, ["fund_id"], curated.scrape_order([]))
+    losses = scrapes.groupBy("fund_id").agg((F.count("*") - 1).alias("dropped_rows"))
+    kept = survivors.select("fund_id", F.col("source_index").alias("kept_index"))
+    return kept.join(losses, "fund_id")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
 -- The number of ids in each loaded list.
--- uses: listed_ids
-SELECT source_file, count(*) AS row_count FROM listed_ids GROUP BY source_file
+-- uses: list_cells
+SELECT source_file, count(fund_id) AS row_count FROM list_cells GROUP BY source_file

@@ -2,5 +2,4 @@
 -- uses: typed_fundraisers
 SELECT raw.__index_0, source_index, fund_id
 FROM typed_fundraisers
-WHERE fund_id IS NOT NULL
 ORDER BY source_index, raw.__index_0, fund_id

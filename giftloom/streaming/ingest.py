@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -33,7 +35,7 @@ class ExportIngest:
 
     def _load_batch(self, files: DataFrame, batch_id: int) -> None:
         reader = ExportReader(Export.from_batch(files), RAW_DONATION_COLUMNS)
-        raw = screen_export(reader, self.verdicts.folder(batch_id)).rows
+        raw = screen_export(reader, partial(self.verdicts.append, version=batch_id)).rows
         self.facts.append(raw.select("file_name", *fact_columns()), batch_id)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.curated import cleaned_columns
 from giftloom.plans.dataset import Dataset
-from giftloom.sources.versioned import AppendTable
-from giftloom.sources.workspace import output_folder
+from giftloom.sources.tables import read_table, small_table, write_table
+from giftloom.sources.versioned import AppendTable, KeyedTable
+from giftloom.sources.workspace import materialize, output_folder
 from giftloom.streaming.replay import replay
 
 DONATION_COLUMNS = ("donation_id", "fund_id", "amount", "created_at")
@@ -20,16 +21,21 @@ LEDGER_SCHEMA = (
 
 
 class DonationMatcher:
-    """Matches two streams through two append-only tables.
+    """Matches two streams through stored tables.
 
     A stream-to-stream join without a time limit would keep every donation in its state for ever,
     those of the busiest fundraiser in one task. Here ``funds`` holds each scraped id once, and
-    ``ledger`` gains a row when a donation arrives and another if it is released after waiting.
+    ``ledger`` gains a row when a donation is settled; no batch reads it. The donations that still
+    wait pass from batch to batch through two alternating folders, so a retry finds its input
+    intact.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.funds = AppendTable(spark, f"{folder}/scraped_funds", "fund_id string")
+        path = f"{folder}/scraped_funds"
+        self.funds = KeyedTable(spark, path, "fund_id string", ["fund_id"], bucketed=True)
         self.ledger = AppendTable(spark, f"{folder}/donation_ledger", LEDGER_SCHEMA)
+        self._spark = spark
+        self._waiting_paths = [f"{folder}/waiting_donations/{turn}" for turn in ("even", "odd")]
 
     def follow(self, raw_donations: DataFrame, raw_fundraisers: DataFrame) -> DataStreamWriter:
         """Release each donation once, in the first batch by which its fundraiser has arrived."""
@@ -41,27 +47,33 @@ class DonationMatcher:
 
     def statuses(self) -> DataFrame:
         """Every donation so far, once, with its present ``status``."""
-        waiting = join_skewed(self._held(), self.funds.read(), ["fund_id"], "left_anti")
-        return self.ledger.read().filter("status != 'waiting'").unionByName(waiting)
+        last_batch = max(self.ledger.versions(), default=-1)
+        return self.ledger.read().unionByName(self.waiting_after(last_batch))
 
-    def _held(self, before: int | None = None) -> DataFrame:
-        return self.ledger.read(before).filter("status = 'waiting'")
+    def waiting_after(self, batch_id: int) -> DataFrame:
+        """The donations that the latest batch, or the one before it, left waiting."""
+        if batch_id < 0:
+            return small_table(self._spark, [], LEDGER_SCHEMA)
+        return read_table(self._spark, self._waiting_paths[batch_id % 2], LEDGER_SCHEMA)
 
     def _match_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        earlier_funds = self.funds.read(before=batch_id)
-        scraped = arrivals.filter("is_scrape").select("fund_id").distinct().dropna()
-        new_funds = self.funds.append(scraped.join(earlier_funds, "fund_id", "left_anti"), batch_id)
+        named = materialize(arrivals.groupBy("fund_id").agg(F.max("is_scrape").alias("is_scrape")))
+        familiar = self.funds.read_before(batch_id).join(named, "fund_id", "left_semi")
+        scraped = named.filter("is_scrape").select("fund_id").dropna()
+        known = materialize(
+            familiar.withColumn("is_familiar", F.lit(True)).join(scraped, "fund_id", "full")
+        )
+        self.funds.upsert(known.filter(F.isnull("is_familiar")), batch_id)
 
-        known = earlier_funds.unionByName(new_funds).withColumn("status", F.lit("released"))
-        donations = arrivals.filter(F.isnull("is_scrape"))
+        donations = arrivals.filter(F.isnull("is_scrape")).select(*DONATION_COLUMNS)
+        unsettled = donations.union(self.waiting_after(batch_id - 1).select(*DONATION_COLUMNS))
+        releases = known.select("fund_id", F.lit("released").alias("status"))
         unmatched = F.when(F.isnull("fund_id"), "no_key").otherwise("waiting")
-        arrived = join_skewed(donations, known, ["fund_id"], "left").select(
+        judged = join_skewed(unsettled, releases, ["fund_id"], "left").select(
             *DONATION_COLUMNS, F.coalesce("status", unmatched).alias("status")
         )
-        freed = join_skewed(self._held(before=batch_id), new_funds, ["fund_id"], "left_semi")
-        entries = arrived.unionByName(freed.withColumn("status", F.lit("released")))
-        # Sorting lets later batches skip the released rows when they look for held ones.
-        self.ledger.append(entries.sortWithinPartitions("status"), batch_id)
+        write_table(judged.filter("status = 'waiting'"), self._waiting_paths[batch_id % 2])
+        self.ledger.append(judged.filter("status != 'waiting'"), batch_id)
 
 
 def stream_donation_matching(

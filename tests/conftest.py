@@ -18,6 +18,7 @@ CLUSTER_LIKE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "7",
     "spark.sql.session.timeZone": "Pacific/Auckland",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 # On tiny tables the optimizing compiler costs more time than it saves.

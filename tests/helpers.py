@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from giftloom.session import held_setting
 from giftloom.sources.tables import small_table
 from giftloom.sql_specs import spec
 from tests.made_up import TABLE_SCHEMAS
@@ -72,3 +75,22 @@ def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all that is written, collected or searched for hot keys meanwhile."""
+    def recording(action):
+        def record(subject, *arguments, **options):
+            plans.append(physical_plan(subject if isinstance(subject, DataFrame) else subject._df))
+            return action(subject, *arguments, **options)
+
+        return record
+
+    plans, frame = [], type(spark.range(0))
+    actions = [(frame, "collect"), (frame, "freqItems"), (DataFrameWriter, "parquet")]
+    whole_paths = held_setting(spark, "spark.sql.maxMetadataStringLength", "9999")
+    with pytest.MonkeyPatch.context() as patch, whole_paths:
+        for owner, name in actions:
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans

@@ -15,16 +15,17 @@ from giftloom.analysis.marts import fundraiser_mart
 from giftloom.cli import main
 from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.curate import curate, curated_layer, event_membership, fact_donations
-from giftloom.jobs.landing import land_lists
+from giftloom.jobs.landing import Lists, land_lists
 from giftloom.jobs.refresh import refresh
 from giftloom.jobs.validate import validate, validation_before_dedup
 from giftloom.plans.checks import quality_report
 from giftloom.plans.dataset import Dataset
+from giftloom.plans.membership import listed_ids
 from giftloom.schemas import CURATED_TABLES, DONATION_HEADER, FUNDRAISER_HEADER
 from giftloom.sources.progress import FINISHED, PENDING, STAGES, IncompleteStageError
 from giftloom.sources.tables import small_table
 from tests.helpers import as_tuples, assert_same_rows
-from tests.made_up import csv_text
+from tests.made_up import BOM, csv_text
 
 DONATIONS = """\
 0,d1,25.5,False,TRUE,2019-09-01T23:30:00-05:00,Donor A,nan,true,USD,100.0,c1,2019-08-30T22:00:00-05
@@ -147,6 +148,37 @@ def test_tables_are_zstd_parquet_with_utc_times(built):
     assert donations.schema.field("created_at").type.tz == "UTC"
 
 
+def test_any_reader_gets_the_current_ids_and_lists_land_once(spark, built):
+    target = built.read_log("raw_parquet")["outputs"][1]["target"]
+    expected = [[fund_id] for fund_id in ("100", "100", "100", "100", "555", "9")]
+    assert_same_rows(spark.read.parquet(target).select("fund_id"), expected)
+    assert_same_rows(pq.read_table(target, columns=["fund_id"]), expected)
+    copies = Path(built.landed_lists.path).rglob("part-*.parquet")
+    assert sum(pq.read_metadata(copy).num_rows for copy in copies) == 4
+
+
+def test_lists_in_place_are_read_under_the_loose_name_rule(spark, inputs, tmp_path):
+    build = Build(spark, str(tmp_path))
+    assert refresh(build, replace(inputs, lists_in_place=True)) == list(STAGES[1:])
+    assert not Path(build.landed_lists.path).exists()
+    paths = [entry["path"] for entry in build.read_log("input_manifest")["event_files"]]
+    assert paths == [f"{inputs.lists}/{name}" for name in sorted(list(LISTS)[:5])]
+    assert build.tables().links.filter("fund_id = '1'").first().event_id == "Misnamed_fund_ids.txt"
+
+
+def test_a_large_list_is_read_by_several_tasks(spark, tmp_path):
+    lines = "".join(f"{n},{n % 7}" + ("\n", "\r\n", "\r", "\r\r\n")[n % 4] for n in range(400))
+    for name, start in (("marked", f"{BOM}5\n"), ("plain", ""), ("blank", "\r")):
+        (tmp_path / f"all_{name}_fund_ids").write_bytes(f"{start}{lines}9".encode())
+    (tmp_path / "all_small_fund_ids").write_text("1")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+
+    whole, split = (Lists.in_place(session, str(tmp_path), limit) for limit in (10**6, 100))
+    assert split.split_files.lines.rdd.getNumPartitions() > 10
+    assert_same_rows(listed_ids(split.lines()), listed_ids(whole.lines()))
+
+
 def test_queries_run_on_a_build_folder(spark, built):
     mart = fundraiser_mart(spark, built.folder).select("fund_id", "event_count", "usd_total")
     assert_same_rows(mart, [("100", 2, 25.5), ("9", 1, 0.0)])
@@ -236,12 +268,14 @@ def test_links_are_stored_in_key_order(cluster_like, odd_dir, tmp_path):
 
 def test_command_line(spark, inputs, built, tmp_path, capsys):
     arguments = tmp_path / "build.args"
-    arguments.write_text("\n".join(f"--{name}={path}" for name, path in vars(inputs).items()))
+    names = ("donations", "fundraisers", "lists")
+    arguments.write_text("\n".join(f"--{name}={getattr(inputs, name)}" for name in names))
     command = ["build", f"@{arguments}", "--out", str(tmp_path / "build")]
 
     assert main([*command, "--stage", "land"]) == 0
     assert Build(spark, str(tmp_path / "build")).progress.status("land") == FINISHED
     assert main([*command, "--stage", "validate"]) == 1
+    assert main(["analyse", str(tmp_path / "build")]) == 1
     assert main(["query", "orphan_funds", "--data", built.folder, "--out", str(tmp_path)]) == 0
     assert pq.read_table(tmp_path / "result.parquet")["fund_id"].to_pylist() == ["999"]
     assert main(["list"]) == 0

@@ -127,6 +127,9 @@ def test_reading_split_by_split_gives_the_same_records(tiny_splits, tmp_path):
         awkward=csv_text(DONATION_HEADER, awkward_rows(random, 40), lineterminator="\r\n"),
         story='a,b\n1,"' + "many, many lines\n\n" * 100 + '"\n2,' + "x" * 900,
         noise=f"\n{noise}end",
+        marked=f"{BOM},b\n" + "1,2\n" * 40,
+        marked_blank=f"{BOM}\na,b\n" + "1,2\n" * 40 + "3,4",
+        marked_quote=f'{BOM}"' + "long\n" * 90 + 'header",b\n1,2\n',
         small="a\n1\n",
         empty="",
     )
@@ -141,14 +144,24 @@ def test_reading_split_by_split_gives_the_same_records(tiny_splits, tmp_path):
     assert split.split_files.lines.select("split_start").distinct().count() > 10
     assert_same_rows(records(split), records(whole))
     assert_same_rows(split.headers(), whole.headers())
-    assert whole.headers().count() == 5
+    assert whole.headers().count() == 8
+    whole, split = whole.without_byte_order_marks(), split.without_byte_order_marks()
+    assert_same_rows(records(split), records(whole))
+    assert_same_rows(split.headers(), whole.headers())
+
+
+def test_headers_of_split_files_keep_their_byte_order_marks(tiny_splits, tmp_path):
+    contents = [f'{BOM}"a",b\r\n1,2', f"{BOM}\na\n", f"{BOM},{'x' * 5000}\n1", "a,bc\r", BOM]
+    folder = write_files(tmp_path / "export", **dict(zip("abcde", contents, strict=True)))
+    export = read_export(tiny_splits, folder, 0)
 
+    def headers(export):
+        return [row.header for row in export.headers().orderBy("file_name").collect()]
 
-def test_headers_of_split_files_are_read_without_a_scan(spark, tmp_path):
-    export = read_export(spark, write_files(tmp_path / "export", marked=f'{BOM}"a",b\r\n1,2'), 0)
-    export.split_files.lines = None
-    assert export.headers().first().header == [f'{BOM}"a"', "b"]
-    assert export.headers(keep_byte_order_mark=False).first().header == ["a", "b"]
+    long = "x" * 5000
+    assert headers(export) == [[f'{BOM}"a"', "b"], [BOM], [BOM, long], ["a", "bc\r"], [BOM]]
+    unmarked = export.without_byte_order_marks()
+    assert headers(unmarked) == [["a", "b"], [], [INDEX, long], ["a", "bc\r"], []]
 
 
 def test_a_split_file_may_have_a_line_break_in_its_header(tiny_splits, tmp_path):
@@ -168,6 +181,7 @@ def test_screening_whole_files_agrees_with_judging_each_record(by_header, spark,
     random = Random(4)
     pieces = ["a,b\n"] * 4 + ['"x\n,",""\r\n', "\n", "\r\n", '"', '""', ",", "c"]
     contents = {f"f{n}": "".join(random.choices(pieces, k=n % 9)) for n in range(300)}
+    contents |= {f"marked{n}": BOM + contents[f"f{n}"] for n in range(100)}
     folder = write_files(tmp_path / "export", **contents)
     whole, split = (
         ExportReader(read_export(spark, folder, limit), ["a", "b"], by_header)

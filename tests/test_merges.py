@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from giftloom.jobs.bridge import BridgeStore
+from giftloom.jobs.build import Build
 from giftloom.jobs.merges import DonationStore, FundraiserStore, unseen_donations, write_by_month
+from giftloom.jobs.raw import replace_list_ids
 from giftloom.plans.curated import clean_donations
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import list_lines, listed_ids
@@ -30,7 +34,7 @@ def test_keyed_table_overlays_and_compacts(spark, tmp_path):
         table.read()
     table.replace(rows(("a", 1), ("b", 1), (None, 1)), 0)
     table.upsert(rows(("a", 2), (None, 2)), 1)
-    table.swap(rows(("b", 1)), rows(("c", 3)), 2)
+    table.upsert(rows(("b", 1), ("c", 3)), 2, delete_if=F.col("name") == "b")
     assert_same_rows(table.read(), [("a", 2), (None, 2), ("c", 3)])
 
     table.upsert(rows(("a", 0)), 3)
@@ -43,8 +47,7 @@ def test_keyed_table_overlays_and_compacts(spark, tmp_path):
 def test_a_half_written_version_is_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.replace(spark.range(2), 0)
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    spark.range(5).write.options(**unmarked).parquet(str(tmp_path / "snapshot-00000001"))
+    spark.range(5).write.parquet(str(tmp_path / "snapshot-00000001"))
     assert table.read().count() == 2 and table.next_version() == 1
 
 
@@ -54,8 +57,8 @@ def test_merging_donations_twice_changes_nothing(spark, tmp_path):
         return Dataset(spark, write_tables(tmp_path / name, raw_donations=rows)).raw_donations
 
     store = DonationStore(spark, str(tmp_path))
-    store.rebuild(raw("old", ("1", "5"), ("2", "nan"), ("3", "5"), ("nan", "1")))
-    newer = raw("new", ("1", None), ("2", "NaN"), ("4", "6"), ("", "2"))
+    store.rebuild(raw("old", ("1", "5"), ("2", "nan"), ("3", "5"), *[("nan", "1")] * 3))
+    newer = raw("new", ("1", None), ("2", "NaN"), ("4", "6"), ("", "2"), (None, "1"))
 
     def merge():
         return dict(store.merge(newer).select("donation_id", "change_type").collect())
@@ -64,7 +67,29 @@ def test_merging_donations_twice_changes_nothing(spark, tmp_path):
     merged = store.table.read().toArrow()
     assert set(merge().values()) == {"unchanged"}
     assert_same_rows(store.table.read(), merged)
-    assert_same_rows(store.keyless.read().select("amount"), [(1.0,), (2.0,)])
+    assert_same_rows(store.keyless.read().groupBy("amount").sum("row_count"), [(1.0, 4), (2.0, 1)])
+    store.merge(raw("newest", ("5", "7"), ("", "2"), (None, "1")))
+    assert_same_rows(store.keyless.read().groupBy("amount").sum("row_count"), [(1.0, 5), (2.0, 2)])
+
+
+def test_replacing_a_list_leaves_the_other_folders_alone(spark, tmp_path):
+    def lists(contents):
+        rows = [(f"all_{name}_fund_ids", len(data), data) for name, data in contents.items()]
+        return small_table(spark, rows, "source_file string, size_bytes long, content binary")
+
+    def stored_ids():
+        return sorted(map(int, pq.read_table(build.raw_ids.path)["fund_id"].to_pylist()))
+
+    build = Build(spark, str(tmp_path))
+    one_id_each = lists({n: b"%d" % n for n in range(1, 99)})
+    first = build.raw_ids.replace_all(listed_ids(list_lines(one_id_each)))
+    files_before = set(first.inputFiles())
+
+    replace_list_ids(build, lists({1: b"100\n101"}))
+    assert len(files_before - set(build.raw_ids.read().inputFiles())) == 1 < len(files_before)
+    assert stored_ids() == [*range(2, 99), 100, 101]
+    replace_list_ids(build, lists(dict.fromkeys(range(2, 99), b"")))
+    assert stored_ids() == [100, 101]
 
 
 def test_fundraiser_tables_agree_after_a_stopped_merge(spark, tmp_path, monkeypatch):

@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql.types import StructType
 
 from giftloom import schemas
+from giftloom.analysis import goals, marts
 from giftloom.analysis.events import daily_giving
+from giftloom.analysis.panels import prior_giving_panel
+from giftloom.jobs.merges import DonationStore
+from giftloom.jobs.raw import raw_layer
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.checks import quality_report
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.loading import ExportReader
 from giftloom.sources.workspace import materialize, shared_folder
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, recorded_plans
 
 
 @pytest.fixture(scope="module")
@@ -56,12 +60,57 @@ def test_titles_are_found_without_reading_descriptions(data):
     assert "description" not in physical_plan(data.titles)
 
 
-def test_loading_an_export_takes_one_scan_and_no_shuffle(data):
+def test_an_export_s_rows_need_no_shuffle(data):
     reader = ExportReader(data.export("donations"), schemas.RAW_DONATION_COLUMNS)
-    plan = physical_plan(reader.rows(reader.verdicts(), spread=False))
+    plan = physical_plan(reader.rows(reader.verdicts()))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
+def test_each_export_is_read_and_cut_once(cluster_like, odd_dir):
+    with recorded_plans(cluster_like) as plans:
+        raw_layer(cluster_like, odd_dir)
+    assert len(re.findall(r"FileScan parquet \[file_name#\d+,[^\]]*content#", "".join(plans))) == 2
+
+
+@pytest.mark.parametrize(
+    "query", [marts.fundraiser_mart, marts.event_mart, goals.time_to_goal, goals.goal_survival]
+)
+def test_the_raw_donations_are_scanned_once(query, cluster_like, odd_dir):
+    with recorded_plans(cluster_like) as plans:
+        query(cluster_like, odd_dir).collect()
+    assert len(re.findall("FileScan.*raw_donations", "".join(plans))) == 1
+
+
+def test_prior_giving_slices_only_the_hot_fundraiser(cluster_like, odd_dir):
+    with recorded_plans(cluster_like) as plans:
+        prior_giving_panel(cluster_like, odd_dir)
+    shuffles = re.findall(r"Exchange (\w+)\(([a-z_]+)[^\n]*\n(?![^\n]*partial_)", "".join(plans))
+    assert shuffles.count(("hashpartitioning", "donation_id")) == 1
+    (sliced,) = (plan for plan in plans if "rangepartitioning" in plan)
+    assert re.search(r"Filter .*xxhash64\(.*\) = -?\d+", sliced)
+    by_group = r"Exchange hashpartitioning\(fund_id#\d+, currencycode#\d+, 7\)"
+    assert len(re.findall(by_group, plans[-1])) == 1
+
+
+def test_a_merge_does_not_shuffle_the_stored_table(cluster_like, odd_dir, tmp_path):
+    store = DonationStore(cluster_like, str(tmp_path))
+    raw = Dataset(cluster_like, odd_dir).raw_donations
+    store.rebuild(raw)
+    with recorded_plans(cluster_like) as plans:
+        for _ in range(2):
+            store.merge(raw)
+        store.table.read().collect()
+    snapshot_scans = re.findall(r"FileScan parquet spark_catalog.*", "".join(plans))
+    assert len(snapshot_scans) == 3 and all("Bucketed: true" in scan for scan in snapshot_scans)
+
+
+def test_writing_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    materialize(session.range(1))
+    assert session.conf.getAll == before
+
+
 def test_lookups_are_broadcast_only_within_the_size_threshold(spark, cluster_like, sample_dir):
     plans = [
         physical_plan(join_skewed(tables.donations, tables.fundraisers, ["fund_id"], "left"))

@@ -23,7 +23,7 @@ from giftloom.streaming.ingest import ExportIngest
 from giftloom.streaming.matching import DonationMatcher
 from giftloom.streaming.quality import QualityMonitor
 from giftloom.streaming.replay import start
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, recorded_plans
 from tests.made_up import TABLE_SCHEMAS, csv_text, list_file
 
 
@@ -138,7 +138,10 @@ def test_donations_wait_for_their_fundraiser_and_are_released_once(spark, tmp_pa
     rig.feed(raw_donations=[gift(), gift(), gift(fund_id="x")])
     assert statuses() == ["no_key", "waiting", "waiting"]
     rig.feed(raw_fundraisers=[{"fund_id": "7"}, {"fund_id": "7.0"}, {"fund_id": "x"}])
-    rig.feed(raw_fundraisers=[{"fund_id": "7"}], raw_donations=[gift(), gift(fund_id="8")])
+    assert matcher.waiting_after(1).isEmpty()
+    with recorded_plans(spark) as plans:
+        rig.feed(raw_fundraisers=[{"fund_id": "7"}], raw_donations=[gift(), gift(fund_id="8")])
+    assert "waiting_donations" in "".join(plans) and "donation_ledger" not in "".join(plans)
     assert statuses() == ["no_key", "released", "released", "released", "waiting"]
 
 
