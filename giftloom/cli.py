@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from giftloom.catalog import all_queries
+from giftloom.jobs.analyse import analyse
 from giftloom.jobs.build import Build, Inputs
 from giftloom.jobs.refresh import refresh
 from giftloom.session import build_session
@@ -31,11 +32,16 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--donations", required=True, help="CSV file, folder or .parquet file table")
     build.add_argument("--fundraisers", required=True, help="like --donations")
     build.add_argument("--lists", required=True, help="folder of ID lists or .parquet file table")
+    build.add_argument("--in-place", action="store_true", help="read the lists where they lie")
     build.add_argument("--out", required=True, help="the build folder")
     build.add_argument("--stage", choices=STAGES, action="append", help="run only these stages")
     build.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     build.add_argument("--zone", default="UTC", help="the time zone in which donations are dated")
 
+    analysis = commands.add_parser("analyse", help="add marts and panels to a finished build")
+    analysis.set_defaults(run=_analyse)
+    analysis.add_argument("folder", help="the build folder")
+
     query = commands.add_parser("query", help="run one query and show its first rows")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -51,7 +57,7 @@ def _build(arguments: argparse.Namespace) -> None:
     try:
         refresh(
             build,
-            Inputs(arguments.donations, arguments.fundraisers, arguments.lists),
+            Inputs(arguments.donations, arguments.fundraisers, arguments.lists, arguments.in_place),
             arguments.stage or STAGES,
             resume=arguments.resume,
             zone=arguments.zone,
@@ -62,6 +68,11 @@ def _build(arguments: argparse.Namespace) -> None:
         logger.info("Stages of %s: %s", build.folder, ", ".join(statuses))
 
 
+def _analyse(arguments: argparse.Namespace) -> None:
+    for output in analyse(Build(build_session(), arguments.folder)):
+        logger.info("Wrote %d rows to %s", output.row_count, output.path)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
     writes = "out_dir" in inspect.signature(query).parameters

@@ -40,6 +40,7 @@ TABLE_SCHEMAS = {
         "modified_time": _INSTANT,
         "content": pa.binary(),
     }),
+    "erasure_requests": pa.schema({"request_id": pa.int64(), "profile_url": pa.string()}),
 }
 
 HOT_FUND = "7"
@@ -89,7 +90,7 @@ _LIST_NAMES = [
 
 
 def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
-    """Write all six source tables to a folder. Tables and columns left out are empty and null."""
+    """Write all source tables to a folder. Tables and columns left out are empty and null."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, schema in TABLE_SCHEMAS.items():
         stored = pa.Table.from_pylist(list(rows.get(table, ())), schema)
@@ -139,6 +140,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         for name in [*_LIST_NAMES[1:], "all_New_fund_ids", "all_old/Q_fund_ids", "._all_fund_ids"]
         for delivery in random.sample([1, 2, 3], random.randint(1, 3))
     ]
+    profiles = [f"https://example.org/u/{number}" for number in range(0, 720, 4)]
+    requested = [*profiles, profiles[1], None, "", "NaN", f" {profiles[2]}1", profiles[3].upper()]
     return {
         "raw_donations": donations,
         "raw_fundraisers": fundraisers,
@@ -146,6 +149,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "fundraiser_exports": _odd_export(FUNDRAISER_HEADER, new_fundraisers),
         "event_list_lines": lines,
         "event_list_files": [*delivered, list_file("all_Storm_fund_ids", 4, b"")],
+        "erasure_requests": [
+            {"request_id": number, "profile_url": url} for number, url in enumerate(requested)
+        ],
     }
 
 

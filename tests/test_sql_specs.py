@@ -26,6 +26,7 @@ LOCATION_COLUMNS = {
     "input_manifest": ["path"],
     "file_manifest": ["path"],
     "curated_layer": ["path"],
+    "analysis_layer": ["path"],
     "file_ingest": ["source", "target"],
 }
 
