@@ -52,7 +52,7 @@ def rate_names(named: DataFrame) -> DataFrame:
 
 
 def scope_names(gifts: DataFrame) -> DataFrame:
-    """Add each gift's ``scoped_name``. It is null if a namesake is likely even in its fundraiser."""
+    """Add each gift's ``scoped_name``; null if a namesake is likely even in its fundraiser."""
     named = gifts.dropna(subset=["name_key"])
     funds = materialize(named.groupBy("fund_id", "state").count())
     share = F.col("count") / funds.agg(F.sum("count")).scalar()
