@@ -165,10 +165,9 @@ def _links(members: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFram
         *("node", "component", "band", "buckets", "sketch"),
     )
     fields = "tile long, node binary, component binary, seat int, partners array<int>"
-    # Seats depend on the order in which a tile's rows arrive, so they are stored before any use.
-    candidates = materialize(map_groups(tiled, "tile", screen, fields))
+    candidates = materialize(map_groups(tiled, "tile", screen, fields, ["node"]))
     with_texts = candidates.join(texts.select("node", F.col("text").cast("binary")), "node")
-    return map_groups(with_texts, "tile", confirm, "a binary, b binary")
+    return map_groups(with_texts, "tile", confirm, "a binary, b binary", ["seat"])
 
 
 def _screen(batch: pa.RecordBatch, bounds: np.ndarray, sketcher: Sketcher) -> Columns:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -86,16 +86,18 @@ def map_groups(
     key: str,
     compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
     fields: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``compute(batch, bounds)`` on batches of whole groups, which must be of bounded size.
 
     Unlike ``applyInArrow`` this costs two calls per batch, however many small groups are in it.
+    If the result depends on the ``order`` of a group's rows, name it, so that a retry agrees.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in _whole_groups(batches, key):
             yield from compute(batch, run_bounds(batch[key].to_numpy()))
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), apply, fields)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), apply, fields)
 
 
 def each_group(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
