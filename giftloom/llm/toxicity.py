@@ -9,8 +9,9 @@ smoothed alike in both models and add no noise to the ratio of their likelihoods
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ DISCOUNT = 0.75
 # An expression in fewer documents gives its whole count to the backoff.
 MIN_DOCUMENTS = 3
 # An expression tells the classes apart if a likelihood-ratio test at p = 0.01 says that it moves
-# their odds by more than this factor.
+# their odds by more than this factor. Large samples hold near copies, and so need more evidence.
 MIN_ODDS_RATIO = 3
 MIN_EVIDENCE = 6.6
 
@@ -102,7 +103,8 @@ def train_toxicity(
         .groupBy("context", "piece")
         .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     )
-    return _calibrated(_estimate(counts), sample)
+    min_evidence = max(MIN_EVIDENCE, sample.filter("toxic = 1").count() ** 0.5 / 2)
+    return _calibrated(_estimate(counts, min_evidence), sample)
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str) -> Column:
@@ -128,7 +130,7 @@ def _preceding(values: np.ndarray, bounds: np.ndarray, at_start: int) -> np.ndar
     return shifted
 
 
-def _for_distinct(values: np.ndarray, compute) -> np.ndarray:
+def _for_distinct(values: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     encoded = pa.array(values).dictionary_encode()
     distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
     return compute(distinct)[ranks][encoded.indices.to_numpy()]
@@ -153,7 +155,7 @@ def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield [counts[name].to_numpy() for name in names]
 
 
-def _estimate(counts: DataFrame) -> ToxicityModel:
+def _estimate(counts: DataFrame, min_evidence: float) -> ToxicityModel:
     is_single, is_kept = F.col("context") == _ANY_CONTEXT, F.col("documents") >= MIN_DOCUMENTS
     bigrams = counts.filter(~is_single)
     roles = [
@@ -170,13 +172,14 @@ def _estimate(counts: DataFrame) -> ToxicityModel:
 
     # The last row stands for all unknown pieces. As a context it only backs off.
     toxic_share = (totals["toxic"] + 0.5) / (totals["documents"] + 1)
-    piece_lifts = np.vstack([_lifts(singles, toxic_share, 1.0), [1.0, 1.0]])
+    lifts = partial(_lifts, toxic_share, min_evidence)
+    piece_lifts = np.vstack([lifts(singles, 1.0), [1.0, 1.0]])
     unknown = totals["continued"] - singles["continued"].sum()
     continued = (np.append(singles["continued"], unknown) + 0.5)[:, None] * piece_lifts
 
     contexts, pieces = (_rows(singles["piece"], pairs[name]) for name in ("context", "piece"))
     discounted = pairs["documents"] - DISCOUNT
-    owned = discounted[:, None] * _lifts(pairs, toxic_share, piece_lifts[pieces])
+    owned = discounted[:, None] * lifts(pairs, piece_lifts[pieces])
     backoff = np.append(singles["followed"], 0).clip(min=1).astype(float)
     np.subtract.at(backoff, contexts, discounted)
     context_totals = np.column_stack([backoff, backoff])
@@ -195,7 +198,12 @@ def _columns(rows: DataFrame, *order: str) -> dict[str, np.ndarray]:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def _lifts(counts: dict[str, np.ndarray], toxic_share: float, fallback) -> np.ndarray:
+def _lifts(
+    toxic_share: float,
+    min_evidence: float,
+    counts: dict[str, np.ndarray],
+    fallback: np.ndarray | float,
+) -> np.ndarray:
     """How many times its even share of each pooled count a class owns."""
     observed = np.column_stack([counts["documents"] - counts["toxic"], counts["toxic"]])
     shares = np.array([1 - toxic_share, toxic_share])
