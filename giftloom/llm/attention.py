@@ -36,6 +36,8 @@ class Architecture:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
             raise ValueError("The stride must lie between 1 and the window's length")
+        if self.width % 2 or self.classes % 2:
+            raise ValueError("The width and the number of classes must be even")
 
 
 class Windows(NamedTuple):
@@ -51,13 +53,21 @@ class Windows(NamedTuple):
             yield Windows(self.ids.take(chosen, axis=0), self.is_real.take(chosen, axis=0))
 
 
+class Gradients(NamedTuple):
+    """The log-likelihood's gradients, and the class posteriors. The last two are ids with rows."""
+
+    dense: np.ndarray
+    embeddings: tuple[np.ndarray, np.ndarray]
+    usage: tuple[np.ndarray, np.ndarray]
+
+
 class _Activations(NamedTuple):
     inputs: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    attended: np.ndarray
-    mixture: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
     joint: np.ndarray
 
 
@@ -70,13 +80,11 @@ class CausalAttention:
     def __init__(self, shape: Architecture, start_id: int, weights: np.ndarray, usage: np.ndarray):
         self.shape, self.start_id, self.weights, self.usage = shape, start_id, weights, usage
         width, classes = shape.width, shape.classes
-        sizes = [width * width, width * classes, width * classes, shape.window]
+        sizes = [width * width, 2 * width * classes, shape.window]
         self.dense, embeddings = np.split(weights, [sum(sizes)])
         self.embeddings = embeddings.reshape(-1, width)
-        query, direct, output, self._distance_bias = np.split(self.dense, np.cumsum(sizes[:-1]))
-        self._query, self._direct, self._output = (
-            matrix.reshape(width, -1) for matrix in (query, direct, output)
-        )
+        query, output, self._distance_bias = np.split(self.dense, np.cumsum(sizes[:-1]))
+        self._query, self._output = query.reshape(width, width), output.reshape(2 * width, classes)
         self._class_totals = usage.sum(axis=0, dtype=np.float64)
         positions = np.arange(shape.window)
         self._distances = positions[-shape.stride :, None] - positions
@@ -113,69 +121,75 @@ class CausalAttention:
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each text's ids."""
-        windows = self.windows(ids, bounds)
-        chances = [
-            _row_totals(self._forward(step.ids).joint)[step.is_real.ravel(), 0]
-            for step in windows.steps(np.arange(len(windows.ids)))
-        ]
+        windows, chances = self.windows(ids, bounds), []
+        for step in windows.steps(np.arange(len(windows.ids))):
+            seen = self._forward(step.ids)
+            chance = seen.joint @ self._class_scales() / _row_totals(seen.odds)[:, 0]
+            chances.append(chance[step.is_real.ravel()])
         return row_sums(np.log10(np.concatenate(chances)), bounds)
 
     def learn(self, steps: Iterator[Windows]) -> int:
         """Train in place and return the number of tokens seen."""
         tokens = 0
         dense_energy = np.full(len(self.dense), 1.0, np.float32)
-        row_energy = np.full((len(self.embeddings), 1), 0.1, np.float32)
+        row_energy = np.full(len(self.embeddings), 0.1, np.float32)
         for step in steps:
-            dense, per_input, posterior = self.gradients(step)
+            dense, (rows, by_id), (targets, usage) = self.gradients(step)
             dense_energy += dense * dense
             self.dense += LEARNING_RATE * dense / np.sqrt(dense_energy)
-            rows, sums = _sums_by_id(step.ids[:, :-1], per_input)
-            energy = row_energy.take(rows, axis=0) + _row_totals(sums * sums) / self.shape.width
+            energy = row_energy.take(rows) + _row_totals(by_id * by_id)[:, 0] / self.shape.width
             row_energy[rows] = energy
-            sums *= LEARNING_RATE / np.sqrt(energy)
-            self.embeddings[rows] = self.embeddings.take(rows, axis=0) + sums
-            rows, sums = _sums_by_id(step.ids[:, -self.shape.stride :], posterior)
-            self.usage[rows] = self.usage.take(rows, axis=0) + sums
-            self._class_totals += np.ones(len(sums), np.float32) @ sums
+            by_id *= (LEARNING_RATE / np.sqrt(energy))[:, None]
+            _add_to_rows(self.embeddings, rows, by_id)
+            _add_to_rows(self.usage, targets, usage)
+            self._class_totals += np.ones(len(targets), np.float32) @ usage
             tokens += np.count_nonzero(step.is_real)
         return tokens
 
-    def gradients(self, step: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The log-likelihood's gradients by ``dense`` and by each input, and class posteriors."""
-        seen, real = self._forward(step.ids), step.is_real.reshape(-1, 1)
-        posterior = seen.joint * (real / _row_totals(seen.joint))
-        logits = posterior - seen.mixture
-        logits[~real[:, 0]] = 0
-        attended = (logits @ self._output.T).reshape(seen.queries.shape)
-        scores = seen.attention * (attended @ seen.inputs.mT)
+    def gradients(self, step: Windows) -> Gradients:
+        seen, stride, width = self._forward(step.ids), self.shape.stride, self.shape.width
+        real = step.is_real.reshape(-1, 1).astype(self.dense.dtype)
+        posterior = seen.joint.reshape(len(step.ids), -1) * np.tile(self._class_scales(), stride)
+        posterior = posterior.reshape(seen.joint.shape)
+        posterior *= real / _row_totals(posterior)
+        logits = posterior - seen.odds * (real / _row_totals(seen.odds))
+
+        hidden = (logits @ self._output.T).reshape(-1, stride, 2 * width)
+        scores = seen.attention * (hidden[..., width:] @ seen.inputs.mT)
         scores -= seen.attention * _row_totals(scores)
-        queries = (scores @ seen.inputs).reshape(seen.current.shape)
-        inputs = seen.attention.mT @ attended + scores.mT @ seen.queries
-        current = logits @ self._direct.T + queries @ self._query.T
-        inputs[:, -self.shape.stride :] += current.reshape(seen.queries.shape)
+        queries = (scores @ seen.inputs).reshape(-1, width)
+        inputs = seen.attention.mT @ hidden[..., width:] + scores.mT @ seen.queries
+        current = (queries @ self._query.T).reshape(-1, stride, width)
+        inputs[:, -stride:] += current + hidden[..., :width]
+
         visible = self._distances >= 0
-        dense = [
-            seen.current.T @ queries,
-            seen.current.T @ logits,
-            seen.attended.T @ logits,
-            np.bincount(self._distances[visible], scores.sum(axis=0)[visible]),
-        ]
-        return np.concatenate(dense, axis=None, dtype=self.dense.dtype), inputs, posterior
+        by_distance = np.bincount(self._distances[visible], scores.sum(axis=0)[visible])
+        dense = [seen.current.T @ queries, seen.hidden.T @ logits, by_distance]
+        return Gradients(
+            np.concatenate(dense, axis=None, dtype=self.dense.dtype),
+            _sums_by_id(step.ids[:, :-1], inputs),
+            _sums_by_id(step.ids[:, -stride:], posterior),
+        )
 
     def _forward(self, ids: np.ndarray) -> _Activations:
         stride, width = self.shape.stride, self.shape.width
         inputs = self.embeddings.take(ids[:, :-1], axis=0)
         current = inputs[:, -stride:].reshape(-1, width)
         queries = (current @ self._query).reshape(-1, stride, width)
-        scores = queries @ inputs.mT
-        scores += self._distance_bias[self._distances]
-        attention = _softmax(scores, self._distances >= 0)
-        attended = (attention @ inputs).reshape(-1, width)
-        mixture = _softmax(current @ self._direct + attended @ self._output)
+        attention = queries @ inputs.mT
+        attention += self._distance_bias[self._distances]
+        _exponentiate(attention)
+        attention *= (self._distances >= 0).astype(attention.dtype)
+        attention *= 1 / _row_totals(attention)
+        hidden = np.hstack([current, (attention @ inputs).reshape(-1, width)])
+        odds = _exponentiate(hidden @ self._output)
         joint = self.usage.take(ids[:, -stride:].ravel(), axis=0)
-        joint *= mixture
-        joint *= (1 / self._class_totals).astype(joint.dtype)
-        return _Activations(inputs, current, queries, attention, attended, mixture, joint)
+        joint *= odds
+        return _Activations(inputs, current, queries, attention, hidden, odds, joint)
+
+    def _class_scales(self) -> np.ndarray:
+        """What turns each class's ``usage`` into probabilities."""
+        return (1 / self._class_totals).astype(self.usage.dtype)
 
 
 def _row_totals(values: np.ndarray) -> np.ndarray:
@@ -184,26 +198,28 @@ def _row_totals(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _softmax(logits: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """Overwrites the logits. Clipping them keeps the sum finite without a search for the largest.
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    """A softmax's numerators, in place. Clipping spares a search for each row's largest logit.
 
     The exponential is taken as (1 + x / 256) ** 256, which is three times as fast as ``exp`` where
     NumPy has no vector code for that. The shares add up to one either way.
     """
-    shares = logits.clip(-60, 60, out=logits)
-    shares *= 1 / 256
-    shares += 1
+    logits.clip(-60, 60, out=logits)
+    logits *= 1 / 256
+    logits += 1
     for _ in range(8):
-        shares *= shares
-    if mask is not None:
-        shares *= mask.astype(shares.dtype)
-    shares *= 1 / _row_totals(shares)
-    return shares
+        np.square(logits, out=logits)
+    return logits
 
 
 def _sums_by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ids = ids.ravel()
-    order = ids.argsort(kind="stable")
-    starts = run_bounds(ids.take(order))[:-1]
-    ordered = vectors.reshape(len(ids), -1).take(order, axis=0)
-    return ids.take(order.take(starts)).astype(np.intp), np.add.reduceat(ordered, starts)
+    order = ids.argsort(axis=None, kind="stable")
+    ids, ordered = ids.take(order), vectors.reshape(ids.size, -1).take(order, axis=0)
+    starts = run_bounds(ids)[:-1]
+    # Read as complex numbers, the columns are summed two at a time.
+    sums = np.add.reduceat(ordered.view(np.result_type(ordered, 1j)), starts)
+    return ids.take(starts).astype(np.intp), sums.view(ordered.dtype)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    table[rows] = table.take(rows, axis=0) + changes

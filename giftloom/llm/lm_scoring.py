@@ -10,7 +10,6 @@ be good.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,9 @@ from giftloom.llm.attention import Architecture, CausalAttention, Windows
 from giftloom.llm.subwords import SubwordEncoder, read_vocabulary, worker_encoder
 from giftloom.llm.tasks import Columns, column_function, map_batches, sliced, text_function
 from giftloom.llm.unigrams import unigram_scores
-from giftloom.sources.workspace import materialize
+from giftloom.operators.skew import join_skewed
+from giftloom.sources.tables import write_table
+from giftloom.sources.workspace import materialize, scratch_folder
 
 # The share of the training documents that has been seen after each round.
 ROUND_ENDS = (1 / 64, 1 / 16, 1 / 4, 1)
@@ -59,31 +60,18 @@ def score_documents(
         ids, bounds = worker_encoder(vocabulary.value).encode(plain, end_id)
         return [from_bytes(ids.astype(id_type), id_type.itemsize * bounds, pa.binary())]
 
-    encoded = materialize(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            (~held_out.eqNullSafe(True)).alias("trains"),
-            F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)).alias("lot"),
-            "text",
-            text_function(spark, encode, "ids binary", 2 << 20)("text")["ids"].alias("ids"),
-        )
-    )
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    rows = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text", digest)
+    ids = text_function(spark, encode, "ids binary", 2 << 20)("text")["ids"].alias("ids")
+    # A folder for each round lets training read every document only once.
+    folder = f"{scratch_folder(spark)}/ids"
+    encoded = write_table(rows.select("digest", ids, _round()), folder, ["round"])
     model = CausalAttention.untrained(shape, end_id + 1, end_id)
-    for start, end in pairwise((0, *ROUND_ENDS)):
-        in_round = (F.col("lot") >= int(start * _LOTS)) & (F.col("lot") < int(end * _LOTS))
-        model = train_round(model, encoded.filter(F.col("trains") & in_round))
-
-    trained = spark.sparkContext.broadcast(model)
-
-    def score(packed: pa.Array) -> Columns:
-        ids, bounds = _unpack(packed, trained.value)
-        return trained.value.log10_probabilities(ids, bounds), np.diff(bounds)
-
-    scores = column_function(spark, score, "score double, n_subwords long")("ids")
-    marked = encoded.withColumns({"held_out": ~F.col("trains"), "lm": scores})
-    scored = marked.select("row", "doc_id", "held_out", "lm")
-    return scored.join(unigram_scores(encoded), "row").select("*", "lm.*").drop("row", "lm")
+    for number in range(len(ROUND_ENDS)):
+        model = train_round(model, encoded.filter(F.col("round") == number))
+    scores = materialize(_scores_by_digest(model, encoded))
+    both = join_skewed(unigram_scores(rows), scores, ["digest"], "left", key_counts=scores)
+    return both.drop("digest", "count")
 
 
 def train_round(model: CausalAttention, encoded: DataFrame) -> CausalAttention:
@@ -113,6 +101,28 @@ def train_round(model: CausalAttention, encoded: DataFrame) -> CausalAttention:
     return CausalAttention(model.shape, model.start_id, weights.astype("f4"), usage.astype("f4"))
 
 
+def _round() -> Column:
+    """The round of training that a row takes part in; -1 if it is held out."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS
+    rounds_over = sum((lot >= end).cast("int") for end in ROUND_ENDS)
+    return F.when(F.col("held_out"), -1).otherwise(rounds_over).alias("round")
+
+
+def _scores_by_digest(model: CausalAttention, encoded: DataFrame) -> DataFrame:
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+
+    def score(packed: pa.Array) -> Columns:
+        ids, bounds = _unpack(packed, shared.value)
+        return shared.value.log10_probabilities(ids, bounds), np.diff(bounds)
+
+    scored = column_function(encoded.sparkSession, score, "score double, n_subwords long")("ids")
+    return encoded.select("digest", scored.alias("scored")).groupBy("digest").agg(
+        F.max("scored.score").alias("score"),
+        F.max("scored.n_subwords").alias("n_subwords"),
+        F.count("*").alias("count"),
+    )
+
+
 def _shuffled_steps(batches: Iterator[pa.RecordBatch], model: CausalAttention) -> Iterator[Windows]:
     random = np.random.default_rng(0)
     for batch in sliced(batches, "ids"):

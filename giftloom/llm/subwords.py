@@ -4,23 +4,29 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from giftloom.llm.arrays import as_bytes, from_bytes
+from giftloom.llm.arrays import as_bytes, from_bytes, hash_strings
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker remembers this many short chunks. Any other is encoded again when it comes back.
-REMEMBERED_CHUNKS = 600_000
-REMEMBERED_CHUNK_LENGTH = 24
-_CHUNKS_PER_CALL = 4096
+# A worker remembers this many bytes of chunks and ids. Later chunks are encoded whenever they come.
+REMEMBERED_BYTES = 40 << 20
+_SLOTS = 1 << 23
+
+# Unicode's Latin letters. Such a word is a single piece to the tokenizer's splitter.
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# A byte-level vocabulary writes the invisible bytes, in order, as the characters from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_STAND_INS = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
+_BYTE_ALPHABET = [_STAND_INS.get(byte, byte) for byte in range(256)]
 
 _SPACE, _LINE_FEED, _COMMA, _FULL_STOP, _ANGLE = b" \n,.<"
 
@@ -43,7 +49,9 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_at_words(json.loads(vocabulary))
-        self._known: dict[str, bytes] = {}
+        # A slot names the row of the first chunk that was hashed to it, or the empty row 0.
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._chunks, self._ids = pa.array([""]), pa.array([b""])
         self.size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,29 +59,42 @@ class SubwordEncoder:
         data, bounds = as_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            is_cut[1:-2] = _safe_cuts(data[:-2], data[1:-1], data[2:])
+            is_cut[2:-2] = _safe_cuts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_bytes(data, cuts).dictionary_encode()
-        distinct = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False))
+        distinct = self._encode_chunks(chunks.dictionary)
         id_bytes, chunk_bounds = as_bytes(distinct.take(chunks.indices))
         id_bounds = chunk_bounds[np.searchsorted(cuts, bounds)] // 4
         ids = np.insert(id_bytes.view(np.uint32), id_bounds[1:], end_id)
         return ids, id_bounds + np.arange(len(id_bounds))
 
-    def _encode_chunks(self, chunks: np.ndarray) -> pa.Array:
-        encoded = list(map(self._known.get, chunks))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _CHUNKS_PER_CALL):
-            places = unknown[start : start + _CHUNKS_PER_CALL]
-            new = chunks[places].tolist()
-            results = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            has_room = len(self._known) < REMEMBERED_CHUNKS
-            for place, chunk, result in zip(places, new, results, strict=True):
-                encoded[place] = array("I", result.ids).tobytes()
-                if has_room and len(chunk) <= REMEMBERED_CHUNK_LENGTH:
-                    self._known[chunk] = encoded[place]
-        return pa.array(encoded, pa.large_binary())
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        slots = (hash_strings(chunks) % _SLOTS).astype(np.intp)
+        rows = self._slots.take(slots)
+        unknown = np.flatnonzero(pc.not_equal(self._chunks.take(rows), chunks))
+        new, vacant = chunks.take(unknown), unknown[rows[unknown] == 0]
+        ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        rows[unknown] = np.arange(len(self._ids), len(ids))
+        if ids.nbytes + self._chunks.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
+            self._slots[slots[vacant]] = rows[vacant]
+        return ids.take(rows)
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        """A plain word goes straight to the merges, which costs a third as much."""
+        def whole(chunk: str) -> list[int]:
+            return self._tokenizer.encode(chunk, add_special_tokens=False).ids
+
+        def merged(word: str) -> list[int]:
+            spelled = word.encode().decode("latin-1").translate(_BYTE_ALPHABET)
+            return [token.id for token in merges.tokenize(spelled)]
+
+        merges, is_plain = self._tokenizer.model, pc.match_substring_regex(chunks, _LATIN_WORD)
+        ways = (merged if plain and self._may_cut else whole for plain in is_plain.to_pylist())
+        results = [encode(chunk) for encode, chunk in zip(ways, chunks.to_pylist(), strict=True)]
+        ids = pa.array(results, pa.list_(pa.uint32()))
+        return from_bytes(ids.values.to_numpy(), 4 * ids.offsets.to_numpy(), pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -100,14 +121,21 @@ def _is_never_cut(token: dict) -> bool:
     return content.startswith("<") and not strips and not set(content) & set(" \n,.")
 
 
-def _safe_cuts(before: np.ndarray, here: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Where white space surely begins, its last space leads a word, or a word meets a stop."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Where white space surely begins, its last space leads a word, or a word meets a stop.
+
+    The result is for all bytes but the first two and the last.
+    """
     def is_visible(data: np.ndarray) -> np.ndarray:
         return (data > 0x20) & (data < 0x7F)
 
+    earlier, before, here, after = data[:-3], data[1:-2], data[2:-1], data[3:]
     is_space, lowered = here == _SPACE, before | 0x20
+    # In UTF-8, C3 leads the accented letters of Latin-1, and the signs × and ÷ among them.
+    follows_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    follows_letter |= (earlier == 0xC3) & (lowered != 0xB7)
     return (
         (is_space | (here == _LINE_FEED)) & is_visible(before)
-        | is_space & is_visible(after) & (after != _ANGLE)
-        | ((here == _COMMA) | (here == _FULL_STOP)) & (lowered >= ord("a")) & (lowered <= ord("z"))
+        | is_space & (follows_letter | is_visible(after) & (after != _ANGLE))
+        | ((here == _COMMA) | (here == _FULL_STOP)) & follows_letter
     )

@@ -22,14 +22,14 @@ _SLICE_BYTES = 8 << 20
 
 
 def unigram_scores(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
-    """Per unique ``row``: ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+    """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     Tokens are the words of ``text`` with A-Z in lower case, and then one end. They are counted over
-    all rows where ``trains`` holds: ``c`` times this one, ``N`` in all and ``V`` distinct. The
+    all rows that are not ``held_out``: ``c`` times this one, ``N`` in all and ``V`` distinct. The
     score sums log10((c + 0.5) / (N + 0.5 (V + 1))). The commonest short words are broadcast, which
     takes the hot keys out of the join that looks up all the others. ``docs`` is read three times.
     """
-    training = docs.filter("trains").select(readable("text").alias("text"))
+    training = docs.filter("NOT held_out").select(readable("text").alias("text"))
     partial = map_batches(training, _count_words, "word string, count long")
     counted = partial.groupBy("word").agg(F.sum("count").alias("count"))
     counted, totals = measured(counted, words=F.sum("count"), distinct=F.count("*"))
@@ -42,22 +42,26 @@ def unigram_scores(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFra
     look_up = text_function(
         docs.sparkSession,
         lambda texts: _look_up(texts, shared.value),
-        "words long, gain double, others array<string>",
+        "words long, known long, gain double, others array<string>",
         _SLICE_BYTES,
     )
-    parts = materialize(docs.select("row", look_up("text").alias("part")).select("row", "part.*"))
-    found = parts.select("row", F.explode("others").alias("word")).join(vocabulary, "word")
-    gains = parts.select("row", "words", F.col("words") - F.size("others"), "gain").union(
-        found.select("row", F.lit(0), F.lit(1), F.log10(2 * F.col("count") + 1))
+    carried = [name for name in docs.columns if name != "text"]
+    row = F.monotonically_increasing_id().alias("row")
+    parts = materialize(docs.select(*carried, row, look_up("text").alias("part")))
+    others = parts.select("row", F.explode("part.others").alias("word")).join(vocabulary, "word")
+    found = others.groupBy("row").agg(
+        F.count("*").alias("known"), F.sum(F.log10(2 * F.col("count") + 1)).alias("gain")
     )
 
     # Every token scores as an unseen one, and gains log10((c + 0.5) / 0.5) on top of that.
-    n_tokens, unseen = F.sum("words") + 1, math.log10(0.5 / (tokens + 0.5 * (distinct + 1)))
-    return gains.toDF("row", "words", "known", "gain").groupBy("row").agg(
-        n_tokens.alias("n_tokens"),
-        (F.sum("known") + int(ends > 0)).alias("n_known"),
+    words, unseen = F.col("part.words"), math.log10(0.5 / (tokens + 0.5 * (distinct + 1)))
+    gain = F.col("part.gain") + F.col("gain") + math.log10(2 * ends + 1)
+    return parts.join(found, "row", "left").fillna(0, ["known", "gain"]).select(
+        *carried,
+        (words + 1).alias("n_tokens"),
+        (F.col("part.known") + F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (n_tokens * unseen + F.sum("gain") + math.log10(2 * ends + 1)).alias("base_score"),
+        ((words + 1) * unseen + gain).alias("base_score"),
     )
 
 
@@ -80,5 +84,6 @@ def _look_up(texts: pa.Array, common: pa.Table) -> Columns:
     words = Words.split(pc.ascii_lower(texts))
     places = pc.index_in(words.values, common["word"]).fill_null(-1).to_numpy()
     gains = np.append(np.log10(2 * common["count"].to_numpy() + 1), 0)[places]
-    others = as_lists(words.values.filter(places < 0), bounds_of(places < 0)[words.bounds])
-    return words.counts, row_sums(gains, words.bounds), others
+    other_bounds = bounds_of(places < 0)[words.bounds]
+    others = as_lists(words.values.filter(places < 0), other_bounds)
+    return words.counts, words.counts - np.diff(other_bounds), row_sums(gains, words.bounds), others

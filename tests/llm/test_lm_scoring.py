@@ -47,9 +47,9 @@ def test_windows_overlap_and_stay_within_their_text(model):
 def test_gradients_agree_with_differences(model):
     ids = np.random.default_rng(0).integers(0, 10, 30)
     windows = model.windows(ids, np.array([0, 30]))
-    dense, per_input, _ = model.gradients(windows)
+    dense, (rows, by_id), _ = model.gradients(windows)
     by_row = np.zeros_like(model.embeddings)
-    np.add.at(by_row, windows.ids[:, :-1], per_input)
+    by_row[rows] = by_id
     before, differences = log10(model, ids)[0], []
     for place in range(len(model.weights)):
         model.weights[place] += 1e-6
@@ -77,13 +77,13 @@ def test_the_sample_s_baseline_agrees_with_sql_and_the_model_generalises(spark,
 
 
 def test_joined_and_broadcast_words_score_alike(cluster_like):
-    rows = [(0, True, "a A a b b " + "c" * 99), (1, True, None), (2, False, "a b É " + "c" * 99)]
-    docs = small_table(cluster_like, rows, "row long, trains boolean, text string")
+    rows = [(0, False, "a A a b b " + "c" * 99), (1, False, None), (2, True, "a b É " + "c" * 99)]
+    docs = small_table(cluster_like, rows, "doc_id long, held_out boolean, text string")
 
     def score(*counts):
         return sum(math.log10((count + 0.5) / (8 + 0.5 * 5)) for count in counts)
 
-    assert_same_rows(unigram_scores(docs, common_words=1), [
+    assert_same_rows(unigram_scores(docs, common_words=1).drop("held_out"), [
         (0, 7, 7, 8, score(3, 3, 3, 2, 2, 1, 2)),
         (1, 1, 1, 8, score(2)),
         (2, 5, 4, 8, score(3, 2, 0, 1, 2)),

@@ -36,8 +36,9 @@ def assert_gapless(pieces, owner, position):
 def test_reusing_chunks_gives_the_tokenizer_s_own_ids(file):
     vocabulary = read_vocabulary(os.path.join(os.environ[FOLDER_VARIABLE], file))
     pieces = [" ", " ", "\n", "\t", "\xa0", " ", "a", "the", "é", "'s", "'", ".", ",", "7", "💛"]
+    pieces += ["<|endoftext|>", "×", "÷", "ß", "à", "í", "ő", " the"]
     random = Random(0)
-    texts = ["".join(random.choices([*pieces, "<|endoftext|>"], k=n % 12)) for n in range(6000)]
+    texts = ["".join(random.choices(pieces, k=n % 12)) for n in range(6000)]
     whole = Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
     encoder = SubwordEncoder(vocabulary)
     for _ in range(2):
