@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftloom.operators.skew import join_skewed
-from giftloom.sources.workspace import materialize, materialize_and_count
+from giftloom.sources.workspace import materialize, materialize_and_count, release
 
 
 def star_edges(memberships: DataFrame, item: str, shared: str) -> DataFrame:
@@ -36,11 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edge_count:
         elected = materialize(_elect_leaders(edges, seed=len(passes)))
         passes.append(elected.drop("count"))
-        for end in ("a", "b"):
-            leaders = elected.withColumnRenamed("node", end)
-            joined = join_skewed(edges, leaders.drop("count"), [end], key_counts=leaders)
-            edges = joined.withColumn(end, F.col("leader")).drop("leader")
-        edges, edge_count = materialize_and_count(_simplify(edges))
+        superseded = edges
+        edges, edge_count = materialize_and_count(_contract(edges, elected))
+        release(superseded)
 
     labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
@@ -51,6 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _contract(edges: DataFrame, elected: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        leaders = elected.withColumnRenamed("node", end)
+        joined = join_skewed(edges, leaders.drop("count"), [end], key_counts=leaders)
+        edges = joined.withColumn(end, F.col("leader")).drop("leader")
+    return _simplify(edges)
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.filter("a != b").select(*ends).distinct()

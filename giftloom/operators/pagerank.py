@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from giftloom.operators.skew import join_skewed
 from giftloom.sources.tables import measured
-from giftloom.sources.workspace import materialize
+from giftloom.sources.workspace import materialize, release
 
 EDGES_PER_SALT = 20_000
 EDGES_PER_PARTITION = 1_000_000
@@ -87,7 +87,7 @@ def _solve(
     by_member = _arrange(edges, "member", partitions)
     try:
         for momentum, rate in _chebyshev_weights(damping**2):
-            state = state.withColumn("score", score + F.col("step"))
+            superseded, state = state, state.withColumn("score", score + F.col("step"))
             at_members = _send(state, by_item, "item", "member")
             at_items = _send(at_members, by_member, "member", "item")
             inflows = at_items.select("item", score.alias("inflow"))
@@ -96,6 +96,7 @@ def _solve(
             state, check = measured(state.join(inflows, "item"), worst=worst)
             step = momentum * F.col("step") + rate * residual
             state = materialize(state.withColumn("step", step).drop("inflow"))
+            release(superseded)
             if check.get["worst"] <= tolerance:
                 return state.select("item", "item_degree", "score")
     finally:

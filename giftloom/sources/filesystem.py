@@ -68,6 +68,11 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove this folder now, but only if :meth:`make_temporary_folder` made it in this run."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     def _glob(self, suffix: str):
         return self._fs.globStatus(self._path.suffix(suffix)) or ()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from giftloom.sources.tables import measured, write_table
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folder that this run made for each table that `materialize` returned.
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -53,8 +57,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     know the table's real size when they choose a join. Nothing needs the shuffles behind the table
     afterwards, so Spark is told to release them.
     """
+    folder = scratch_folder(rows.sparkSession)
     with held_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
-        return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+        stored = write_table(rows, f"{folder}/rows")
+    _SCRATCH_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing reads any more. Other tables are ignored."""
+    for table in tables:
+        if folder := _SCRATCH_FOLDERS.pop(table, None):
+            Location(table.sparkSession, folder).remove_temporary_folder()
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,7 +19,7 @@ from giftloom.operators.skew import join_skewed
 from giftloom.plans.checks import quality_report
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.loading import ExportReader
-from giftloom.sources.workspace import materialize, shared_folder
+from giftloom.sources.workspace import materialize, publish, release, shared_folder
 from tests.helpers import physical_plan, recorded_plans
 
 
@@ -132,6 +133,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert stored.count() == 3 and all(folder in path for path in stored.inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    tables = materialize(spark.range(1)), publish(spark.range(1), str(tmp_path), "result")
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
