@@ -25,7 +25,7 @@ from giftloom.llm.odd_sketches import Sketcher, estimate_similarity
 from giftloom.llm.tasks import Columns, each_group, map_groups, readable, text_function
 from giftloom.operators.components import connected_components
 from giftloom.operators.skew import join_skewed
-from giftloom.sources.workspace import materialize
+from giftloom.sources.workspace import materialize, release
 
 # A block holds about this many texts. A long text counts once for each thousand shingles.
 BLOCK_WEIGHT = 512
@@ -84,6 +84,7 @@ def _classified(docs: DataFrame, sketcher: Sketcher, block_weight: int) -> DataF
         join_skewed(docs.select("doc_id", _node()), labelled, ["node"], key_counts=texts)
         .withColumn("component", _component())
     )
+    release(texts)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node"))
     leaders = materialize(
         rows.filter("n_shingles > 0")

@@ -27,7 +27,7 @@ from giftloom.llm.suffix_sieve import TEXT_BYTES_PER_SHARD, shared_stretches
 from giftloom.llm.tasks import Columns, each_group, map_batches, map_groups, readable, sliced
 from giftloom.operators.skew import join_skewed
 from giftloom.sources.tables import measured
-from giftloom.sources.workspace import materialize
+from giftloom.sources.workspace import materialize, release
 
 MIN_WORDS = 13
 SUFFIXES_PER_GROUP = 100_000
@@ -57,28 +57,9 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text"))
     stretches = materialize(shared_stretches(texts.dropna(), min_words, bytes_per_shard))
-    distinct = stretches.groupBy("text", "n_words").agg(
-        F.min("doc_id").alias("first_doc"), F.count("*").alias("count")
-    )
-    distinct, total = measured(distinct, suffixes=F.sum(F.col("n_words") - min_words + 1))
-    passages = materialize(distinct.withColumn("passage", F.monotonically_increasing_id()))
-    groups = math.ceil((total.get["suffixes"] or 1) / suffixes_per_group)
-    repeats = _late_windows(passages, min_words, suffixes_per_group, groups).groupBy("passage").agg(
-        F.sort_array(F.collect_list("word")).alias("windows")
-    )
-
-    # A stretch goes whole if an earlier document has all of it. Otherwise the trees say what goes.
-    lookup = passages.select("text", "passage", "first_doc")
-    placed = join_skewed(stretches, lookup, ["text"], key_counts=passages).drop("text")
-    placed = materialize(placed.withColumn("is_late", F.col("doc_id") > F.col("first_doc")))
-    whole = placed.filter("is_late").withColumn("span", _span(F.lit(0), F.col("n_words")))
-    partly = placed.filter("NOT is_late").join(repeats, "passage").withColumn(
-        "span", F.explode(_joined_up(F.col("windows"), min_words))
-    )
-    spans = whole.unionByName(partly, allowMissingColumns=True).groupBy("doc_id", "version").agg(
-        F.collect_set("span").alias("spans")
-    )
-    marked = texts.join(materialize(spans), ["doc_id", "version"], "left")
+    spans = _spans_to_remove(stretches, min_words, suffixes_per_group)
+    release(stretches)
+    marked = texts.join(spans, ["doc_id", "version"], "left")
     return map_batches(marked.drop("version"), _cut_out, RESULT_FIELDS)
 
 
@@ -100,6 +81,31 @@ def deep_node_leaves(suffixes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return leaves[doc_ids[leaves] > earliest[nodes]]
 
 
+def _spans_to_remove(stretches: DataFrame, width: int, capacity: int) -> DataFrame:
+    """A stretch goes whole if an earlier document has all of it. Otherwise the trees decide."""
+    distinct = stretches.groupBy("text", "n_words").agg(
+        F.min("doc_id").alias("first_doc"), F.count("*").alias("count")
+    )
+    distinct, total = measured(distinct, suffixes=F.sum(F.col("n_words") - width + 1))
+    passages = materialize(distinct.withColumn("passage", F.monotonically_increasing_id()))
+    groups = math.ceil((total.get["suffixes"] or 1) / capacity)
+    repeats = _late_windows(passages, width, capacity, groups).groupBy("passage").agg(
+        F.sort_array(F.collect_list("word")).alias("windows")
+    )
+
+    lookup = passages.select("text", "passage", "first_doc")
+    placed = materialize(join_skewed(stretches, lookup, ["text"], key_counts=passages).drop("text"))
+    is_late = F.col("doc_id") > F.col("first_doc")
+    whole = placed.filter(is_late).withColumn("span", _span(F.lit(0), F.col("n_words")))
+    partly = placed.filter(~is_late).join(repeats, "passage").withColumn(
+        "span", F.explode(_joined_up(F.col("windows"), width))
+    )
+    by_text = whole.unionByName(partly, allowMissingColumns=True).groupBy("doc_id", "version")
+    spans = materialize(by_text.agg(F.collect_set("span").alias("spans")))
+    release(passages, placed)
+    return spans
+
+
 def _late_windows(passages: DataFrame, width: int, capacity: int, groups: int) -> DataFrame:
     """The ``passage`` and first ``word`` of each window that an earlier document's passage has."""
     crowded = _crowded_prefixes(passages, width, capacity)
