@@ -107,6 +107,15 @@ class ChatTemplate:
         ]
         return F.coalesce(*moves, F.lit(number(REJECTED)))
 
+    def verdict(self, state: Column) -> list[Column]:
+        """A state's name, and whether the turns that led there are ``valid`` and ``complete``."""
+        name = F.lit(self.states)[state]
+        return [
+            name.alias("end_state"),
+            (name != REJECTED).alias("valid"),
+            name.isin(*self.final_states).alias("complete"),
+        ]
+
 
 DEFAULT_TEMPLATE = ChatTemplate()
 
@@ -119,17 +128,8 @@ def check_turn_order(
     Each block of turns is run from every state at once. The blocks' tables of end states are then
     chained, so no task sees all turns of a long conversation.
     """
-    roles = F.array_sort(F.collect_list(F.struct("unnumbered", "turn", "role")))["role"]
-    states = F.lit(template.states)
-    exits = F.transform(states, lambda _, entry: F.aggregate("roles", entry, template.next_state))
-    blocks = _in_blocks(turns, block_turns).groupBy("conv_id", "block").agg(roles.alias("roles"))
-    chain = F.array_sort(F.collect_list(F.struct("block", "exits")))["exits"]
-    end_state = states[F.aggregate(chain, F.lit(0), lambda state, table: table[state])]
-    ended = blocks.withColumn("exits", exits).groupBy("conv_id").agg(end_state.alias("end_state"))
-    return ended.withColumns({
-        "valid": F.col("end_state") != REJECTED,
-        "complete": F.col("end_state").isin(*template.final_states),
-    })
+    ended = _end_states(turns, template, block_turns)
+    return ended.select("conv_id", *template.verdict(F.col("end")))
 
 
 def format_conversations(
@@ -138,18 +138,20 @@ def format_conversations(
     """Per ``conv_id`` and ``block`` of turn numbers: ``segments``, and the conversation's verdict.
 
     A conversation's training text is its segments' ``text`` end to end, block after block, and its
-    loss mask is their ``loss`` flags. Most conversations are a single block.
+    loss mask is their ``loss`` flags. Most conversations are a single block and are judged in
+    place. Only the others need a join, so texts are shuffled once while those are few.
     """
     ordered = F.array_sort(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
-    segments = F.transform(ordered, lambda turn: template.segments(turn["role"], turn["text"]))
-    verdicts = materialize(check_turn_order(turns, template, block_turns))
-    judged = join_skewed(
-        _in_blocks(turns, block_turns).withColumn("key", F.struct("conv_id")),
-        verdicts.withColumn("key", F.struct("conv_id")).drop("conv_id"),
-        ["key"],
-    )
-    return judged.groupBy("conv_id", "block", "end_state", "valid", "complete").agg(
-        F.flatten(segments).alias("segments")
+    blocks = _in_blocks(turns, block_turns).groupBy("conv_id", "block").agg(ordered.alias("turns"))
+    # Structs match in a join even where the id is null.
+    key = F.struct("conv_id").alias("key")
+    long = _end_states(turns, template, block_turns).filter("blocks > 1").select(key, "end")
+    judged = join_skewed(blocks.select("*", key), materialize(long), ["key"], "left")
+
+    end = F.coalesce("end", F.aggregate("turns.role", F.lit(0), template.next_state))
+    segments = F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"]))
+    return judged.withColumn("end", end).select(
+        "conv_id", "block", *template.verdict(F.col("end")), F.flatten(segments).alias("segments")
     )
 
 
@@ -187,6 +189,20 @@ def digest_conversations(
     )
 
 
+def _end_states(turns: DataFrame, template: ChatTemplate, block_turns: int) -> DataFrame:
+    """Each conversation's ``end`` state by number, and its ``blocks``. No text is read."""
+    roles = F.array_sort(F.collect_list(F.struct("unnumbered", "turn", "role")))["role"]
+    blocks = _in_blocks(turns, block_turns).groupBy("conv_id", "block").agg(roles.alias("roles"))
+    exits = F.transform(
+        F.lit(template.states), lambda _, entry: F.aggregate("roles", entry, template.next_state)
+    )
+    chain = F.array_sort(F.collect_list(F.struct("block", "exits")))["exits"]
+    end = F.aggregate(chain, F.lit(0), lambda state, table: table[state])
+    return blocks.withColumn("exits", exits).groupBy("conv_id").agg(
+        end.alias("end"), F.count("*").alias("blocks")
+    )
+
+
 def _in_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
     last_block = F.lit(2**63 - 1)
     return turns.select(
