@@ -155,7 +155,7 @@ def test_held_out_tags(spark, sample_dir, tmp_path):
 def test_held_out_labels_and_letter_case_do_not_reach_the_model(label, spark, sample_dir, tmp_path):
     data = Dataset(spark, sample_dir)
     altered = data.pages.withColumns({
-        "tag": F.when(is_held_out(), "Leaked").otherwise(F.col("tag")),
+        "tag": F.when(is_held_out() & (label == "tag"), "Leaked").otherwise(F.col("tag")),
         "progress": F.when(is_held_out(), -F.col("progress")).otherwise(F.col("progress")),
         "description": F.translate("description", "aeiou", "AEIOU"),
     })
