@@ -22,28 +22,33 @@ from giftloom.llm.arrays import Words, mix, ranges, run_bounds
 from giftloom.llm.tasks import Columns, each_group, map_batches, map_groups, sliced
 
 TEXT_BYTES_PER_SHARD = 8 << 20
+# A batch of entries is cut into at most this many blocks, so that blocks stay long.
+FAN_OUT = 512
 STRETCH_FIELDS = "doc_id long, version long, first_word long, n_words long, text string"
 
-_ENTRY = np.dtype([("doc_id", "<i8"), ("word", "<u4"), ("fingerprint", "<u4")])
+_ENTRY = np.dtype([("doc_id", "<i8"), ("word", "<u4"), ("fingerprint", "<u4"), ("shard", "<u4")])
 _BLOCK_FIELDS = "shard long, block binary"
 # The modulus and multiplier of the MINSTD generator. NumPy and SQL both scatter ids with them.
 _PRIME, _MULTIPLIER = 2_147_483_647, 48_271
 
 
 def shared_stretches(
-    docs: DataFrame, width: int, bytes_per_shard: int = TEXT_BYTES_PER_SHARD
+    docs: DataFrame, width: int, bytes_per_shard: int = TEXT_BYTES_PER_SHARD, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """The longest runs of words whose every window may also occur under another ``doc_id``.
 
     ``docs`` has ``doc_id``, ``version`` and ``text`` without nulls. Returns :data:`STRETCH_FIELDS`.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shards = math.ceil(size / bytes_per_shard)
+    shards, span = math.ceil(size / bytes_per_shard), 1
+    while span * fan_out < shards:
+        span *= fan_out
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches, size_bytes=2 << 20):
             entries, routes = _entries(batch, width)
-            yield _pack(entries, (routes >> 32) % shards)
+            entries["shard"] = (routes >> 32) % shards
+            yield _pack(entries, span)
 
     def keep_shared(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         for shard in each_group(batch, bounds):
@@ -51,7 +56,8 @@ def shared_stretches(
             marks = entries[_in_two_documents(entries["fingerprint"], entries["doc_id"])[0]]
             marks = marks[np.lexsort((marks["word"], marks["doc_id"]))]
             marks["fingerprint"] = 0
-            yield _pack(marks, marks["doc_id"] % _PRIME * _MULTIPLIER % _PRIME % shards)
+            marks["shard"] = marks["doc_id"] % _PRIME * _MULTIPLIER % _PRIME % shards
+            yield _pack(marks, span)
 
     def cut(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         for shard in each_group(batch, bounds):
@@ -62,12 +68,30 @@ def shared_stretches(
 
     # The sort makes a retried task cut the same slices, and so route its entries as before.
     blocks = map_batches(docs.sortWithinPartitions("doc_id", "version"), fingerprint, _BLOCK_FIELDS)
-    marks = map_groups(blocks, "shard", keep_shared, _BLOCK_FIELDS)
+    marks = map_groups(_refined(blocks, span, fan_out), "shard", keep_shared, _BLOCK_FIELDS)
+    marks = _refined(marks, span, fan_out)
     home = F.pmod("doc_id", F.lit(_PRIME)) * _MULTIPLIER % _PRIME % shards
     together = docs.withColumn("shard", home).unionByName(marks, allowMissingColumns=True)
     return map_groups(together, "shard", cut, STRETCH_FIELDS)
 
 
+def _refined(blocks: DataFrame, span: int, fan_out: int) -> DataFrame:
+    """Turn blocks that cover ``span`` shards each into blocks of one shard.
+
+    With millions of shards, a batch would have less than one entry for each. So, as in a radix
+    sort, every pass gathers blocks with the same destination and cuts them ``fan_out`` times finer.
+    """
+    if span == 1:
+        return blocks
+
+    def cut_finer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches, "block", 4 << 20):
+            yield _pack(_unpack(batch["block"]), span // fan_out)
+
+    gathered = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
+    return _refined(map_batches(gathered, cut_finer, _BLOCK_FIELDS), span // fan_out, fan_out)
+
+
 def _entries(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """An entry for each window, and the hash that routes it.
 
@@ -119,8 +143,9 @@ def _stretches(texts: pa.RecordBatch, marks: np.ndarray, width: int) -> Columns:
     return *origin, lengths, words.joined(starts, lengths)
 
 
-def _pack(entries: np.ndarray, shards: np.ndarray) -> Columns:
-    """One block per shard. Ids become differences, and bytes are stored by significance."""
+def _pack(entries: np.ndarray, span: int) -> Columns:
+    """One block per ``span`` shards. Ids become differences, and bytes go by significance."""
+    shards = entries["shard"] // span
     shards = shards.astype(np.min_scalar_type(int(shards.max(initial=0))))
     order = shards.argsort(kind="stable")
     entries, bounds = entries.take(order), run_bounds(shards[order])

@@ -9,6 +9,7 @@ import numpy as np
 
 from giftloom.llm.queries import repeated_passages
 from giftloom.llm.substrings import deep_node_leaves, remove_repeats
+from giftloom.llm.suffix_sieve import shared_stretches
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, run_sql, words
 
@@ -67,6 +68,13 @@ def test_crowded_prefixes_and_a_passage_in_a_third_of_the_documents(cluster_like
     assert_same_rows(cleaned, plain_removal(rows, 6))
 
 
+def test_the_sieve_reaches_many_shards_in_several_passes(cluster_like):
+    rows = [(n, f"own{n} shared by {n // 2} end{n}") for n in range(301)]
+    docs = documents(cluster_like, rows).selectExpr("doc_id", "0L AS version", "text")
+    stretches = shared_stretches(docs, 3, bytes_per_shard=400, fan_out=3)
+    assert_same_rows(stretches, [(n, 0, 1, 3, f"shared by {n // 2}") for n in range(300)])
+
+
 def test_nothing_to_remove(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     rows = [(1, " ".join(words(Random(2), 20))), (2, None)]
