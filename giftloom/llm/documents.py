@@ -32,7 +32,9 @@ def training_sample(
         F.xxhash64("text").alias("hash"),
         (F.octet_length("text") + ROW_BYTES).alias("size"),
     )
-    labelled = hashed if labels is None else hashed.join(labels.select("doc_id", label), "doc_id")
+    labelled = hashed
+    if labels is not None:
+        labelled = hashed.join(labels.select("doc_id", label).distinct(), "doc_id")
     uniform = (F.shiftrightunsigned("hash", 1) + 1.0) / 2.0**63
     examples = materialize(labelled.select(label, "hash", "size").dropna().distinct()).withColumn(
         "tier", F.floor(F.log2(uniform) * _TIERS_PER_HALVING)

@@ -72,9 +72,15 @@ def pack_documents(
             )
 
     locate = text_function(spark, lambda texts: [curve_keys(texts)], "key long")
-    key, order = locate("text")["key"].alias("key"), ("key", "doc_id")
-    ranged = docs.select("doc_id", readable("text").alias("text"), key).repartitionByRange(*order)
-    along_curve = ranged.sortWithinPartitions(*order, "text")
+    keyed = docs.select(
+        locate("text")["key"].alias("key"),
+        "doc_id",
+        # This separates even identical rows and, unlike rand(), survives a task retry.
+        F.spark_partition_id().alias("origin"),
+        readable("text").alias("text"),
+    )
+    ranged = keyed.repartitionByRange("key", "doc_id", "origin")
+    along_curve = ranged.sortWithinPartitions("key", "doc_id", "text")
     return map_batches(along_curve, pack, PIECE_FIELDS)
 
 

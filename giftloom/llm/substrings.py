@@ -31,6 +31,7 @@ from giftloom.sources.workspace import materialize, release
 
 MIN_WORDS = 13
 SUFFIXES_PER_GROUP = 100_000
+HOT_ID_ROWS = 100
 
 RESULT_FIELDS = (
     "doc_id long, n_words long, n_removed long, text string, "
@@ -56,7 +57,7 @@ def remove_repeats(
     """
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text"))
-    stretches = materialize(shared_stretches(texts.dropna(), min_words, bytes_per_shard))
+    stretches = materialize(shared_stretches(_sources(texts), min_words, bytes_per_shard))
     spans = _spans_to_remove(stretches, min_words, suffixes_per_group)
     release(stretches)
     marked = texts.join(spans, ["doc_id", "version"], "left")
@@ -81,6 +82,13 @@ def deep_node_leaves(suffixes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return leaves[doc_ids[leaves] > earliest[nodes]]
 
 
+def _sources(texts: DataFrame) -> DataFrame:
+    """The rows with an id. Repeats change nothing, so they are merged only if some id is hot."""
+    named = texts.dropna()
+    hot_ids = named.groupBy("doc_id").count().filter(F.col("count") > HOT_ID_ROWS)
+    return named if hot_ids.isEmpty() else materialize(named.distinct())
+
+
 def _spans_to_remove(stretches: DataFrame, width: int, capacity: int) -> DataFrame:
     """A stretch goes whole if an earlier document has all of it. Otherwise the trees decide."""
     distinct = stretches.groupBy("text", "n_words").agg(

@@ -63,6 +63,7 @@ def test_crowded_prefixes_and_a_passage_in_a_third_of_the_documents(cluster_like
         (7 * n, " ".join(random.choices("aaabcd", k=n % 30) + ["h o t p a r t"] * (n % 3 == 0)))
         for n in random.sample(range(600), 600)
     ]
+    rows += [(5, "a b c d h o t p a r t")] * 300
     docs = documents(cluster_like, rows)
     cleaned = remove_repeats(docs, 6, suffixes_per_group=25, bytes_per_shard=3000)
     assert_same_rows(cleaned, plain_removal(rows, 6))
