@@ -32,6 +32,15 @@ def without_identities(rows: DataFrame, profiles: DataFrame, gifts: DataFrame) -
     return marked.withColumns(blanked).select(rows.columns)
 
 
+def _settled_tables(build: Build) -> tuple[Rewrite, Rewrite]:
+    """The raw and the fact table, after any rewrite that was stopped midway is finished."""
+    raw = Rewrite(build.spark, build.raw_path("donations"), all_strings(RAW_DONATION_COLUMNS))
+    facts = Rewrite(build.spark, build.curated_path("fact_donations"), FACT_SCHEMA)
+    raw.finish()
+    facts.finish()
+    return raw, facts
+
+
 def erase_donors(build: Build, requests: DataFrame) -> None:
     """Erase in a build's raw, fact, keyed and keyless donations, older versions included.
 
@@ -39,10 +48,7 @@ def erase_donors(build: Build, requests: DataFrame) -> None:
     those ids, so it is erased last, and a stopped erasure finds the same ones when it is rerun. The
     log lists the requests that matched nothing. Neither it nor any scratch table holds a profile.
     """
-    spark, store = build.spark, DonationStore(build.spark, build.folder)
-    raw = Rewrite(spark, build.raw_path("donations"), all_strings(RAW_DONATION_COLUMNS))
-    facts = Rewrite(spark, build.curated_path("fact_donations"), FACT_SCHEMA)
-    raw.finish()
+    store, (raw, facts) = DonationStore(build.spark, build.folder), _settled_tables(build)
 
     profiles = requests.select(*cleaned_columns(["profile_url"])).dropna().distinct()
     scraped = build.tables().raw_donations.withColumn("gift", cleaned("donation_id"))
@@ -67,6 +73,7 @@ def donor_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None
     build, data = Build(spark, out_dir), Dataset(spark, data_dir)
     requests = read_table(spark, data.path("erasure_requests"), REQUEST_SCHEMA)
     store, raw = DonationStore(spark, build.folder), data.raw_donations
+    _settled_tables(build)
     build.run({
         "raw": partial(write_table, raw, build.raw_path("donations")),
         "facts": partial(write_table, clean_donations(raw), build.curated_path("fact_donations")),

@@ -51,8 +51,11 @@ def screen_for(build: Build, kind: str, export: Export, by_header: bool = False)
 
 def load_export(build: Build, kind: str, export: Export) -> Screened:
     """Replace a raw table with the export's rows, bound by position, and return them as stored."""
-    verdicts, rows = screen_for(build, kind, export)
-    return Screened(verdicts, write_table(rows.select(*RAW_COLUMNS[kind]), build.raw_path(kind)))
+    reader = ExportReader(export, RAW_COLUMNS[kind])
+    verdicts, rows = screen_export(reader, partial(write_table, path=build.verdicts_path(kind)))
+    stored = write_table(rows.select(*RAW_COLUMNS[kind]), build.raw_path(kind))
+    reader.release()
+    return Screened(verdicts, stored)
 
 
 def load_exports(build: Build, inputs: Inputs) -> dict[str, DataFrame]:

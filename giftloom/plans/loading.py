@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from giftloom.functions import csv_text
 from giftloom.operators.skew import join_skewed
 from giftloom.sources.exports import Export
+from giftloom.sources.workspace import materialize, release
 
 VERDICT_SCHEMA = (
     "file_name string, size_bytes long, was_split boolean, status string, row_count long, "
@@ -71,11 +72,19 @@ class ExportReader:
         )
         return described.dropna(subset=["reason"])
 
+    def release(self) -> None:
+        """Free the stored records, once the verdicts and the rows have been written elsewhere."""
+        release(self._screened)
+
+    @cached_property
+    def _screened(self) -> DataFrame:
+        files = self._export.files.withColumn("is_sound", self._is_sound)
+        return materialize(self._export.with_files(files).whole_file_records(spread=False))
+
     @cached_property
     def _records(self) -> DataFrame:
         """Every record, and whether its file ``is_sound``. That is null for a split file."""
-        screened = self._export.files.withColumn("is_sound", self._is_sound)
-        return self._export.with_files(screened).stored_records()
+        return self._export.add_split_records(self._screened)
 
 
 def _data_records(records: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from giftloom.sources.filesystem import Location, require_paths
 from giftloom.sources.folders import WHOLE_FILE_BYTES, is_file_table, read_files
 from giftloom.sources.large_csv import MARK_BYTES, SplitFiles
 from giftloom.sources.tables import read_table
-from giftloom.sources.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -100,19 +99,17 @@ class Export:
         A file without records has one row in which both are null. Without ``spread``, the records
         of a file that is read whole all stay in the task that read it.
         """
-        return self._with_split_files(self._whole_file_records(spread))
+        return self.add_split_records(self.whole_file_records(spread))
 
-    def stored_records(self) -> DataFrame:
-        """Like :meth:`records`, but no file is read or cut again, however often they are used."""
-        return self._with_split_files(materialize(self._whole_file_records(spread=False)))
-
-    def _whole_file_records(self, spread: bool) -> DataFrame:
+    def whole_file_records(self, spread: bool) -> DataFrame:
+        """The :meth:`records` of just the files that are read whole."""
         items = csv_text.split_records(F.col("content"))
         return explode_files(self.files, "file_name", items, spread).withColumnsRenamed(
             {"position": "record_no", "item": "record"}
         )
 
-    def _with_split_files(self, records: DataFrame) -> DataFrame:
+    def add_split_records(self, records: DataFrame) -> DataFrame:
+        """Complete :meth:`whole_file_records` with those of the large files."""
         if not self.split_files:
             return records
         split_records = reduce(DataFrame.transform, self.split_steps, self.split_files.records)
