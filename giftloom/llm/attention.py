@@ -149,18 +149,19 @@ class CausalAttention:
     def gradients(self, step: Windows) -> Gradients:
         seen, stride, width = self._forward(step.ids), self.shape.stride, self.shape.width
         real = step.is_real.reshape(-1, 1).astype(self.dense.dtype)
-        posterior = seen.joint.reshape(len(step.ids), -1) * np.tile(self._class_scales(), stride)
-        posterior = posterior.reshape(seen.joint.shape)
+        posterior = seen.joint * self._class_scales()
         posterior *= real / _row_totals(posterior)
         logits = posterior - seen.odds * (real / _row_totals(seen.odds))
 
-        hidden = (logits @ self._output.T).reshape(-1, stride, 2 * width)
-        scores = seen.attention * (hidden[..., width:] @ seen.inputs.mT)
+        direct, through_attention = self._output[:width], self._output[width:]
+        attended = (logits @ through_attention.T).reshape(seen.queries.shape)
+        scores = attended @ seen.inputs.mT
+        scores *= seen.attention
         scores -= seen.attention * _row_totals(scores)
         queries = (scores @ seen.inputs).reshape(-1, width)
-        inputs = seen.attention.mT @ hidden[..., width:] + scores.mT @ seen.queries
-        current = (queries @ self._query.T).reshape(-1, stride, width)
-        inputs[:, -stride:] += current + hidden[..., :width]
+        inputs = seen.attention.mT @ attended + scores.mT @ seen.queries
+        current = queries @ self._query.T + logits @ direct.T
+        inputs[:, -stride:] += current.reshape(seen.queries.shape)
 
         visible = self._distances >= 0
         by_distance = np.bincount(self._distances[visible], scores.sum(axis=0)[visible])
@@ -177,11 +178,12 @@ class CausalAttention:
         current = inputs[:, -stride:].reshape(-1, width)
         queries = (current @ self._query).reshape(-1, stride, width)
         attention = queries @ inputs.mT
-        attention += self._distance_bias[self._distances]
-        _exponentiate(attention)
+        _exponentiate(attention, self._distance_bias[self._distances])
         attention *= (self._distances >= 0).astype(attention.dtype)
         attention *= 1 / _row_totals(attention)
-        hidden = np.hstack([current, (attention @ inputs).reshape(-1, width)])
+        # Each row of `hidden` is the current embedding, and then what it attends to.
+        hidden = current.repeat(2, axis=0).reshape(-1, 2 * width)
+        np.matmul(attention, inputs, out=hidden.reshape(-1, stride, 2 * width)[..., width:])
         odds = _exponentiate(hidden @ self._output)
         joint = self.usage.take(ids[:, -stride:].ravel(), axis=0)
         joint *= odds
@@ -198,7 +200,7 @@ def _row_totals(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
+def _exponentiate(logits: np.ndarray, bias: np.ndarray | float = 0) -> np.ndarray:
     """A softmax's numerators, in place. Clipping spares a search for each row's largest logit.
 
     The exponential is taken as (1 + x / 256) ** 256, which is three times as fast as ``exp`` where
@@ -206,7 +208,7 @@ def _exponentiate(logits: np.ndarray) -> np.ndarray:
     """
     logits.clip(-60, 60, out=logits)
     logits *= 1 / 256
-    logits += 1
+    logits += 1 + bias / 256
     for _ in range(8):
         np.square(logits, out=logits)
     return logits
