@@ -92,8 +92,9 @@ def _load_export_with_log(build: Build, kind: str, export: Export) -> DataFrame:
 
 def _load_lists_with_log(build: Build, lists: Lists) -> DataFrame:
     ids = build.raw_ids.replace_all(listed_ids(lists.lines()))
-    counts = ids.groupBy("source_file").agg(F.count("*").alias("rows"))
-    return lists.files.join(counts, "source_file", "left").fillna({"rows": 0}).select(
+    mentions = ids.unionByName(lists.files.select("source_file", "path"), allowMissingColumns=True)
+    counts = F.max("path").alias("path"), F.count("line_no").alias("rows")
+    return mentions.groupBy("source_file").agg(*counts).select(
         F.lit("event_fund_ids_raw").alias("table"),
         F.col("source_file").alias("name"),
         F.col("path").alias("source"),

@@ -14,7 +14,7 @@ from giftloom.sources.filesystem import Location
 from giftloom.sources.tables import portable_timestamps, read_table, small_table, write_table
 from giftloom.sources.workspace import materialize
 
-FOLDER_COUNT = 32
+FOLDER_COUNT = 16
 
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
