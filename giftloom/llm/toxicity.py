@@ -213,7 +213,7 @@ def _lifts(
     expected = documents[:, None] * np.column_stack([1 - unremarkable, unremarkable])
     evidence = 2 * (observed * np.log(observed.clip(min=1) / expected)).sum(axis=1)
     own = (observed / shares + 1) / (documents[:, None] + 1)
-    return np.where(evidence[:, None] >= MIN_EVIDENCE, own, fallback)
+    return np.where(evidence[:, None] >= min_evidence, own, fallback)
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:

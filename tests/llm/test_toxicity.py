@@ -59,6 +59,14 @@ def test_unseen_forms_count_and_length_does_not(spark, model):
     assert ((found >= 0) & (found <= 1)).all()
 
 
+def test_a_word_of_a_few_toxic_texts_is_no_evidence_in_a_large_sample(spark):
+    toxic = [text(n, ["yuxwit", *["oak"] * (n < 8)], length=10) for n in range(900)]
+    texts = toxic + [text(n, length=10) for n in range(900, 3600)]
+    model = train(spark, texts, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    unseen = [text(4000, ["oak"] * 6, length=10), text(4001, ["yuxwit"], length=10)]
+    assert (scores(spark, model, unseen) >= 0.5).tolist() == [False, True]
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 1 / 2), ([(0, 1)], 2 / 3)])
 def test_next_to_no_training(spark, labels, expected):
     model = train(spark, ["a b"], labels)
