@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from giftloom.functions.words import words_of
 from giftloom.models.features import WORD_SLOTS, slot_weigher, used_slots, word_hasher
+from giftloom.operators.lda import fit_online_lda
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.tables import small_table
@@ -48,7 +49,7 @@ def fit_topics(weighted: DataFrame, topic_count: int) -> LDAModel:
         topicDistributionCol="topics",
         seed=0,
     )
-    return trainer.fit(weighted)
+    return fit_online_lda(trainer, weighted)
 
 
 def top_words(topics: LDAModel, stories: DataFrame) -> list[list[str]]:

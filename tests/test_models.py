@@ -8,18 +8,22 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from giftloom.models import classifiers
 from giftloom.models.amount_raised import amount_raised_regression
-from giftloom.models.features import is_held_out
+from giftloom.models.features import is_held_out, word_hasher
 from giftloom.models.fixed_effects import goal_met_effect, panel_fixed_effects
 from giftloom.models.giving_curves import giving_curve_clusters
 from giftloom.models.spillovers import crowding_out_regression, peer_effect, peer_effect_regression
 from giftloom.models.topics import description_topics, event_topic_mix
+from giftloom.operators import lda
 from giftloom.operators.least_squares import ordinary_least_squares
 from giftloom.plans.dataset import Dataset
 from giftloom.sources.tables import small_table
+from giftloom.sources.workspace import materialize
 from tests.brute_force import area_under_roc, clustered_fit, residuals, within_slope
 from tests.helpers import as_tuples, assert_same_rows, run_spec
 from tests.made_up import write_tables
@@ -238,3 +242,49 @@ def test_topics_recover_planted_themes(themes, draws, spark, tmp_path):
         for event, words in zip(mix.event_id, mix.top_words, strict=True)
     ]
     assert (mix.share * on_theme).sum() / len(themes) > 0.7
+
+
+def test_topics_are_trained_by_many_tasks_and_stored_for_reuse(spark, tmp_path, monkeypatch):
+    def counting(rows, *arguments):
+        tasks.append(rows.rdd.getNumPartitions())
+        return map_in_arrow(rows, *arguments)
+
+    # Made-up stories, all in one partition.
+    story = F.translate(F.format_string("%d %d", F.col("id") % 7, "id"), "0123456789", "abcdefghij")
+    texts = spark.range(0, 2000, 1, 1).select(F.col("id").cast("string"), story)
+    texts = texts.toDF("fund_id", "description")
+    tasks, map_in_arrow = [], type(texts).mapInArrow
+    monkeypatch.setattr(type(texts), "mapInArrow", counting)
+
+    event_topic_mix(texts, texts.select(F.lit("e").alias("event_id"), "fund_id"), str(tmp_path))
+
+    assert tasks == [min(spark.sparkContext.defaultParallelism, 2)] * 12
+    model = PipelineModel.load(str(tmp_path / "model"))
+    stored = texts.join(spark.read.parquet(str(tmp_path / "fundraiser_topics.parquet")), "fund_id")
+    rows = model.transform(stored.withColumn("words", F.split("description", " "))).collect()
+    assert len(rows) == 2000 and all(np.allclose(row.topics, row.shares) for row in rows)
+
+
+@pytest.mark.parametrize("lengths", [[3], [0, 4], [0, 1, 5, 30, 150] * 40], ids=len)
+def test_block_training_gives_the_model_of_plain_training(lengths, spark, monkeypatch):
+    monkeypatch.setattr(lda, "BLOCK_WORDS", 100)
+    monkeypatch.setattr(lda, "LEAST_TASK_DOCUMENTS", 40)
+    random = Random(0)
+    rows = [([str(word) for word in random.sample(range(300), length)],) for length in lengths]
+    words = small_table(spark, rows, "words array<string>").repartition(3)
+    documents = materialize(word_hasher().setNumFeatures(512).transform(words))
+    trainer = LDA(
+        featuresCol="slots",
+        k=3,
+        maxIter=5,
+        subsamplingRate=1.0,
+        learningOffset=0.1,
+        topicConcentration=0.002,
+        docConcentration=[0.3],
+        optimizeDocConcentration=False,
+        seed=0,
+    )
+
+    plain, blocked = trainer.fit(documents), lda.fit_online_lda(trainer, documents)
+
+    assert np.allclose(blocked.topicsMatrix().toArray(), plain.topicsMatrix().toArray(), rtol=1e-6)
