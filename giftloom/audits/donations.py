@@ -14,6 +14,7 @@ from giftloom.operators.skew import join_skewed
 from giftloom.plans.checks import without_fundraiser
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_in_event
+from giftloom.session import small_tasks
 from giftloom.sources.workspace import materialize
 
 COMPARED_ZONES = ("UTC", "America/New_York", "America/Chicago", "America/Los_Angeles")
@@ -34,7 +35,7 @@ def repeated_keys(
 ) -> DataFrame:
     """Each value of a key column that several rows share. One version means exact copies."""
     versions = donations.groupBy(*donations.columns).agg(F.count("*").alias("copies"))
-    return (
+    repeated = (
         versions.unpivot(["fund_id", "copies"], list(keys), "key_name", "key_value")
         .groupBy("key_name", "key_value")
         .agg(
@@ -44,6 +45,8 @@ def repeated_keys(
         )
         .filter("row_count > 1")
     )
+    with small_tasks(donations.sparkSession, donations.count() * len(keys)):
+        return materialize(repeated)
 
 
 def double_submits(keyed_donations: DataFrame) -> DataFrame:

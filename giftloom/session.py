@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from threading import Lock
 from typing import TypeVar
 
@@ -26,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+GROUPS_PER_TASK = 300_000
+
 _SETTINGS_LOCK = Lock()
 _HOLDERS: Counter[tuple[str, str]] = Counter()
 _CALLERS_VALUES: dict[tuple[str, str], str | None] = {}
@@ -59,6 +62,23 @@ def held_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
                     spark.conf.set(name, previous)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, group_count: int) -> Iterator[None]:
+    """Bound the memory of each task of an aggregation that has nearly as many groups as rows.
+
+    Its hash tables take over ten times the compressed bytes by which Spark sizes tasks. Unlike a
+    ``repartition``, these settings still let a dominant key be summed up before each shuffle.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, ceil(group_count / GROUPS_PER_TASK))
+    with (
+        held_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+        held_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"),
+        held_setting(spark, "spark.sql.files.maxPartitionBytes", "16m"),
+    ):
+        yield
+
+
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

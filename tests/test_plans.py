@@ -13,6 +13,7 @@ from giftloom import schemas
 from giftloom.analysis import goals, marts
 from giftloom.analysis.events import daily_giving
 from giftloom.analysis.panels import prior_giving_panel
+from giftloom.audits.donations import repeated_keys
 from giftloom.jobs.merges import DonationStore
 from giftloom.jobs.raw import raw_layer
 from giftloom.operators.skew import join_skewed
@@ -20,7 +21,7 @@ from giftloom.plans.checks import quality_report
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.loading import ExportReader
 from giftloom.sources.workspace import materialize, publish, release, shared_folder
-from tests.helpers import physical_plan, recorded_plans
+from tests.helpers import assert_same_rows, physical_plan, recorded_plans
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +106,24 @@ def test_a_merge_does_not_shuffle_the_stored_table(cluster_like, odd_dir, tmp_pa
     assert len(snapshot_scans) == 3 and all("Bucketed: true" in scan for scan in snapshot_scans)
 
 
+@pytest.mark.parametrize(("row_count", "tasks"), [(500, 10), (2000, 40)])
+def test_repeated_keys_get_more_tasks_for_more_rows(row_count, tasks, spark, monkeypatch):
+    monkeypatch.setattr("giftloom.session.GROUPS_PER_TASK", 100)
+    donations = spark.range(row_count).selectExpr(
+        "string(greatest(id, 1)) donation_id", "string(null) checkout_id", "id div 2 fund_id"
+    )
+    before = spark.conf.getAll
+    with recorded_plans(spark) as plans:
+        rows = repeated_keys(donations).collect()
+    expected = [
+        ("donation_id", "1", 2, 1, 1),
+        ("checkout_id", None, row_count, row_count - 1, row_count // 2),
+    ]
+    assert_same_rows(rows, expected)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plans[0]) == [str(tasks)] * 3
+    assert spark.conf.getAll == before
+
+
 def test_writing_leaves_the_session_as_it_was(spark):
     session = spark.newSession()
     before = session.conf.getAll
