@@ -76,6 +76,7 @@ def _solve(
     """Iterate until no residual exceeds ``tolerance`` times its ``base``.
 
     The system's inverse has no negative entry, so that bounds every score's relative error too.
+    All joins are merges, because a broadcast would take every score through the driver each pass.
     """
     base, gain, score = F.col("base"), F.col("gain"), F.col("score")
     # The first guess is exact if neighbouring items have the same score per edge.
@@ -93,7 +94,7 @@ def _solve(
             inflows = at_items.select("item", score.alias("inflow"))
             residual = base + gain * F.col("inflow") - score
             worst = F.max(F.abs(residual) / base)
-            state, check = measured(state.join(inflows, "item"), worst=worst)
+            state, check = measured(state.join(inflows.hint("merge"), "item"), worst=worst)
             step = momentum * F.col("step") + rate * residual
             state = materialize(state.withColumn("step", step).drop("inflow"))
             release(superseded)
@@ -132,5 +133,5 @@ def _send(scores: DataFrame, edges: DataFrame, sender: str, receiver: str) -> Da
         F.explode(F.sequence(F.lit(0), _salt_count(sender) - 1)).alias("salt"),
         (F.col("score") / F.col(f"{sender}_degree")).alias("portion"),
     )
-    delivered = edges.join(messages, [sender, "salt"])
+    delivered = edges.join(messages.hint("merge"), [sender, "salt"])
     return delivered.groupBy(receiver, f"{receiver}_degree").agg(F.sum("portion").alias("score"))

@@ -16,6 +16,7 @@ from giftloom.analysis.panels import prior_giving_panel
 from giftloom.audits.donations import repeated_keys
 from giftloom.jobs.merges import DonationStore
 from giftloom.jobs.raw import raw_layer
+from giftloom.operators.pagerank import bipartite_pagerank
 from giftloom.operators.skew import join_skewed
 from giftloom.plans.checks import quality_report
 from giftloom.plans.dataset import Dataset
@@ -163,3 +164,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_pagerank_s_passes_broadcast_no_scores(spark):
+    edges = spark.range(40).selectExpr("id % 7 item", "id div 3 member")
+    with recorded_plans(spark) as plans:
+        bipartite_pagerank(edges, "item", "member")
+    passes = [plan for plan in plans if "inflow" in plan]
+    assert len(passes) > 1 and not any("Broadcast" in plan for plan in passes)
