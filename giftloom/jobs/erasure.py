@@ -7,31 +7,63 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftloom.functions.cleaning import is_absent
 from giftloom.jobs.build import Build
 from giftloom.jobs.merges import DonationStore
-from giftloom.operators.skew import join_skewed
+from giftloom.operators.skew import HotKeys, join_skewed
 from giftloom.plans.curated import clean_donations, cleaned, cleaned_columns
 from giftloom.plans.dataset import Dataset
 from giftloom.schemas import FACT_SCHEMA, RAW_DONATION_COLUMNS, all_strings
 from giftloom.sources.json_log import Listing, utc_now
 from giftloom.sources.rewrites import Rewrite
 from giftloom.sources.tables import read_table, write_table
-from giftloom.sources.workspace import materialize
+from giftloom.sources.workspace import materialize, release
 
 REQUEST_SCHEMA = "request_id long, profile_url string"
 PERSONAL_COLUMNS = ("name", "profile_url")
 
 
-def without_identities(rows: DataFrame, profiles: DataFrame, gifts: DataFrame) -> DataFrame:
-    """Blank the personal columns where the ``profile_url``, or the cleaned id, is a listed one."""
+def without_identities(
+    rows: DataFrame,
+    profiles: DataFrame,
+    gifts: DataFrame,
+    profile_counts: DataFrame | None = None,
+    gift_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Blank the personal columns where the ``profile_url``, or the cleaned id, is a listed one.
+
+    The counts name the hot values of either key. Without them, each join searches ``rows`` itself.
+    """
     marked = rows.withColumn("gift", cleaned("donation_id"))
-    for listed, key in ((profiles, "profile_url"), (gifts, "gift")):
-        marked = join_skewed(marked, listed.withColumn(f"by_{key}", F.lit(True)), [key], "left")
+    lookups = (profiles, "profile_url", profile_counts), (gifts, "gift", gift_counts)
+    for listed, key, counts in lookups:
+        flagged = listed.withColumn(f"by_{key}", F.lit(True))
+        marked = join_skewed(marked, flagged, [key], "left", counts)
     is_spared = F.isnull("by_profile_url") & F.isnull("by_gift")
     blanked = {name: F.when(is_spared, F.col(name)) for name in PERSONAL_COLUMNS}
     return marked.withColumns(blanked).select(rows.columns)
 
 
+def _gifts_and_unmatched(matched: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids of the matched gifts, and of the requests that match nothing, from a single pass.
+
+    In between, the matched profiles are stored only as digests, and apart from their gifts.
+    """
+    digest = F.sha2("profile_url", 256).alias("digest")
+    keys = matched.select("gift", digest).unpivot([], None, "kind", "key")
+    found = materialize(keys.dropna().distinct())
+    try:
+        gifts, digests = (
+            found.filter(F.col("kind") == kind).select(F.col("key").alias(kind))
+            for kind in ("gift", "digest")
+        )
+        asked = requests.select("request_id", digest)
+        unmatched = join_skewed(asked, digests, ["digest"], "left_anti").select("request_id")
+        return materialize(gifts), materialize(unmatched)
+    finally:
+        release(found)
+
+
 def _settled_tables(build: Build) -> tuple[Rewrite, Rewrite]:
     """The raw and the fact table, after any rewrite that was stopped midway is finished."""
     raw = Rewrite(build.spark, build.raw_path("donations"), all_strings(RAW_DONATION_COLUMNS))
@@ -52,14 +84,21 @@ def erase_donors(build: Build, requests: DataFrame) -> None:
 
     profiles = requests.select(*cleaned_columns(["profile_url"])).dropna().distinct()
     scraped = build.tables().raw_donations.withColumn("gift", cleaned("donation_id"))
-    matched = join_skewed(scraped.dropna(subset="profile_url"), profiles, ["profile_url"])
-    gifts = materialize(matched.select("gift").dropna().distinct())
-    found = matched.select("profile_url").distinct()
-    unmatched = join_skewed(requests, found, ["profile_url"], "left_anti").select("request_id")
-    listing = Listing(materialize(unmatched), ("request_id",))
+    hot = HotKeys(scraped.select("profile_url", "gift"))
+    profile_counts = hot.key_counts(profiles)
+    with_profile = scraped.filter(~is_absent(F.col("profile_url")))
+    matched = join_skewed(with_profile, profiles, ["profile_url"], key_counts=profile_counts)
+    gifts, unmatched = _gifts_and_unmatched(matched, requests)
+    listing = Listing(unmatched, ("request_id",))
     build.write_log("erasure", created_at=utc_now(), unmatched_requests=listing)
 
-    erase = partial(without_identities, profiles=profiles, gifts=gifts)
+    erase = partial(
+        without_identities,
+        profiles=profiles,
+        gifts=gifts,
+        profile_counts=profile_counts,
+        gift_counts=hot.key_counts(gifts),
+    )
     build.run({
         "facts": partial(facts.apply, erase),
         "keyed": partial(store.table.rewrite, erase),

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from giftloom.sources.tables import small_table
+
 # A hot key is spread over as many tasks as there are shuffle partitions, within these limits.
 MIN_SALTS = 32
 MAX_SALTS = 4096
@@ -59,6 +62,33 @@ def join_skewed(
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
+class HotKeys:
+    """The hot values of several text columns, found in one pass when a join first needs them.
+
+    They also serve for tables made from these rows, where no other value can fill a task either.
+    Null always counts as hot, because cleaning turns several values into it.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+
+    def key_counts(self, lookup: DataFrame) -> DataFrame | None:
+        """What spares :func:`join_skewed` its own pass, for a lookup of one of the columns."""
+        if fits_broadcast(lookup):
+            return None
+        (key,) = lookup.columns
+        values = [(value, 1) for value in {None, *self._values[key]}]
+        return small_table(lookup.sparkSession, values, f"{key} string, count long").coalesce(1)
+
+    @cached_property
+    def _values(self) -> dict[str, list[str | None]]:
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # With null there are at most as many values as salts, so a join takes them all.
+        most = min(max(partitions, MIN_SALTS), MAX_SALTS) - 1
+        found = self._rows.freqItems(self._rows.columns, 1 / most).first()
+        return dict(zip(self._rows.columns, found, strict=True))
+
+
 def explode_files(
     files: DataFrame,
     name: str,

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from giftloom.jobs.build import Build
 from giftloom.jobs.erasure import REQUEST_SCHEMA, donor_erasure, erase_donors
 from giftloom.jobs.merges import DonationStore
 from giftloom.sources.rewrites import Rewrite
 from giftloom.sources.tables import small_table, write_table
-from tests.helpers import assert_same_rows
+from giftloom.sources.workspace import shared_folder
+from tests.conftest import cluster_like_session
+from tests.helpers import assert_same_rows, evaluate, recorded_plans, run_spec
 from tests.made_up import write_tables
 
 
+def write_inputs(folder, gifts, requests):
+    raw = [{"donation_id": key, "name": "Jo", "profile_url": url} for key, url in gifts]
+    asked = [{"request_id": key, "profile_url": url} for key, url in requests]
+    return write_tables(folder, raw_donations=raw, erasure_requests=asked)
+
+
 def test_no_file_of_any_version_keeps_an_erased_donor(spark, tmp_path):
     gifts = [("1", "Ida", "u/ida"), ("1", "Ida", None), ("nan", "Ida", "u/ida"), ("2", "Jo", "nan")]
     rows = [dict(zip(("donation_id", "name", "profile_url"), gift, strict=True)) for gift in gifts]
@@ -33,6 +45,51 @@ def test_no_file_of_any_version_keeps_an_erased_donor(spark, tmp_path):
     assert build.tables().raw_donations.count() == len(gifts)
 
 
+@pytest.mark.parametrize(("session", "scans"), [("spark", 2), ("cluster_like", 3)])
+def test_the_raw_table_is_searched_once_before_its_rewrite(session, scans, request, odd_dir):
+    session = request.getfixturevalue(session)
+    with recorded_plans(session) as plans:
+        donor_erasure(session, odd_dir)
+    # A search for hot keys is recorded twice: when it is planned, and when it is collected.
+    passes = "".join(plan for plan in plans if "collect_frequent_items" not in plan)
+    assert len(re.findall(r"FileScan.*raw_parquet/donations\.parquet\]", passes)) == scans
+
+
+def test_one_pass_finds_a_dominant_donor_for_every_table(cluster_like, tmp_path):
+    gifts = [(str(n), "u/ida" if n % 5 == 0 else f"u/{n}") for n in range(500)]
+    with recorded_plans(cluster_like) as plans:
+        donor_erasure(cluster_like, write_inputs(tmp_path, gifts, [(1, "u/1")]))
+
+    (donor_hash,) = evaluate(cluster_like, F.xxhash64, ["u/ida"])
+    for table in (r"fact_donations\.parquet", r"unique_donations/snapshot-\d+"):
+        (rewrite,) = (plan for plan in plans if re.search(rf"FileScan.*{table}\]", plan))
+        assert str(donor_hash) in rewrite
+    assert "u/ida" not in "".join(plans)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_odd_requests_are_judged_one_by_one_and_leave_no_trace(threshold, spark, tmp_path):
+    gifts = [("1", "u/ida"), ("1", "u/jo"), ("1", "nan"), (None, "u/al"), ("", "u/jo"), ("2", "")]
+    requests = [
+        (1, "u/ida"), (1, "u/nobody"), (2, "u/ida"), (None, "u/al"), (None, "u/al "),
+        (3, None), (3, None), (4, "nan"), (5, ""),
+    ]
+    folder = write_inputs(tmp_path / "data", [*gifts, *gifts, (None, None)], requests)
+    session = cluster_like_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    build = Build(session, str(tmp_path / "build"))
+    shared = Path(shared_folder(session).removeprefix("file:"))
+    earlier = set(shared.glob("**/part-*.parquet"))
+
+    result = donor_erasure(session, folder, build.folder)
+
+    assert_same_rows(result, run_spec("donor_erasure", folder))
+    unmatched = build.read_log("erasure")["unmatched_requests"]
+    assert [entry.get("request_id") for entry in unmatched] == [None, 1, 3, 3, 4, 5]
+    left = set(shared.glob("**/part-*.parquet")) - earlier
+    assert {name for path in left for name in pq.read_schema(path).names} == {"gift", "request_id"}
+
+
 def test_a_rewrite_that_stops_while_overwriting_loses_no_row(spark, tmp_path):
     def write_a_little(rows, path):
         write_table(rows.limit(1), path)
