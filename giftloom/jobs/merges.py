@@ -8,32 +8,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from giftloom.functions.cleaning import is_absent
 from giftloom.functions.dates import month_label
 from giftloom.jobs.build import Build
 from giftloom.jobs.raw import load_export
 from giftloom.operators.changes import classify_incoming
-from giftloom.operators.skew import join_skewed
+from giftloom.operators.skew import fits_broadcast, join_skewed
 from giftloom.plans import curated
 from giftloom.plans.checks import key_counts
 from giftloom.plans.dataset import Dataset
 from giftloom.schemas import DIMENSION_SCHEMA, FACT_SCHEMA, TEXT_SCHEMA
-from giftloom.sources.tables import write_table
+from giftloom.sources.tables import measured, write_table
 from giftloom.sources.versioned import KeyedTable
-from giftloom.sources.workspace import materialize
+from giftloom.sources.workspace import materialize, release
 
 _IS_CHANGE = "change_type != 'unchanged'"
 
 
-def _mentioned(stored: DataFrame, raw: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key an export has. The tables' buckets keep the rest in place."""
-    return stored.join(raw.select(*curated.cleaned_columns([key])).distinct(), key, "left_semi")
+def _mentioned(stored: DataFrame, raw: DataFrame, key: str, is_compact: bool = False) -> DataFrame:
+    """At least the stored rows whose key an export has. The tables' buckets keep the rest in place.
 
+    A compact table is joined in place anyway, so only keys that can be broadcast are worth a scan.
+    """
+    keys = raw.select(*curated.cleaned_columns([key])).distinct()
+    if is_compact and not fits_broadcast(keys):
+        return stored
+    return stored.join(keys, key, "left_semi")
+
+
+def _fingerprint(raw: DataFrame) -> tuple[str, DataFrame]:
+    """The same text for the same rows in any order, and a scratch table of those without an id.
 
-def _fingerprint(raw: DataFrame) -> str:
-    """The same text for the same rows in any order."""
+    One pass gives both. It ends in a write and not in a shuffle, so a retried task counts once.
+    """
     row_hash = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in raw.columns))
-    rows, total = raw.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    return f"{rows}-{int(total or 0) % 2**64:016x}"
+    rows, sums = measured(raw, count=F.count("*"), total=F.sum(row_hash.cast("decimal(38,0)")))
+    keyless = materialize(rows.filter(is_absent(F.col("donation_id"))))
+    return f"{sums.get['count']}-{int(sums.get['total'] or 0) % 2**64:016x}", keyless
 
 
 class DonationStore:
@@ -66,15 +77,25 @@ class DonationStore:
         ``load_id``, the export is known by a fingerprint of all its rows.
         """
         version = self.table.next_version()
-        self.keyless.upsert(self._set_aside(raw, load_id or _fingerprint(raw)), version)
-        incoming = curated.keyed_donations(raw)
-        stored = _mentioned(self.table.read_before(version), raw, "donation_id")
+        self._merge_keyless(raw, load_id, version)
+        incoming, is_compact = curated.keyed_donations(raw), self.table.is_compact_before(version)
+        stored = _mentioned(self.table.read_before(version), raw, "donation_id", is_compact)
         outcome = materialize(
             classify_incoming(stored, incoming, self.table.key).drop("changed_columns")
         )
         self.table.upsert(outcome.filter(_IS_CHANGE), version)
         return outcome
 
+    def _merge_keyless(self, raw: DataFrame, load_id: str | None, version: int) -> None:
+        if load_id:
+            self.keyless.upsert(self._set_aside(raw, load_id), version)
+            return
+        fingerprint, keyless = _fingerprint(raw)
+        try:
+            self.keyless.upsert(self._set_aside(keyless, fingerprint), version)
+        finally:
+            release(keyless)
+
     def _set_aside(self, raw: DataFrame, load_id: str) -> DataFrame:
         rows = curated.keyless_donations(raw).withColumn("load_id", F.lit(load_id))
         return key_counts(rows, self.keyless.key)

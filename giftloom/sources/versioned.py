@@ -150,6 +150,11 @@ class KeyedTable:
         """The rows that a version starts from, even if an attempt to write it has been made."""
         return self._overlay(*self._live_versions(before=version))
 
+    def is_compact_before(self, version: int) -> bool:
+        """Whether a version starts from a snapshot alone, with no change sets to overlay."""
+        _, pending = self._live_versions(before=version)
+        return not pending
+
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         return self._snapshots.append(rows, version)

@@ -72,6 +72,30 @@ def test_merging_donations_twice_changes_nothing(spark, tmp_path):
     assert_same_rows(store.keyless.read().groupBy("amount").sum("row_count"), [(1.0, 5), (2.0, 2)])
 
 
+def test_keyless_rows_are_filed_under_a_fingerprint_of_the_whole_export(cluster_like, tmp_path):
+    def raw(name, *pairs):
+        rows = [{"donation_id": key, "amount": amount} for key, amount in pairs]
+        folder = write_tables(tmp_path / name, raw_donations=rows)
+        return Dataset(cluster_like, folder).raw_donations
+
+    store = DonationStore(cluster_like, str(tmp_path))
+    store.rebuild(raw("old", ("1", "5"), ("2", "5")))
+    newer = raw("new", *[("1", "6"), ("3", None), (None, "1")] * 2, ("NaN", "1"), (None, None))
+    hashes = newer.fillna("").select(F.xxhash64(*newer.columns)).collect()
+    fingerprint = f"8-{sum(value for (value,) in hashes) % 2**64:016x}"
+
+    changes = store.merge(newer).select("donation_id", "change_type")
+    assert_same_rows(changes, [("1", "updated"), ("3", "inserted")])
+    assert store.merge(raw("empty")).isEmpty()
+    store.merge(raw("named", ("", "1")), load_id="named")
+    assert_same_rows(
+        store.keyless.read().select("load_id", "amount", "row_count"),
+        [(fingerprint, 1.0, 3), (fingerprint, None, 1), ("named", 1.0, 1)],
+    )
+    stored = store.table.read().select("donation_id", "amount")
+    assert_same_rows(stored, [("1", 6.0), ("2", 5.0), ("3", None)])
+
+
 def test_replacing_a_list_leaves_the_other_folders_alone(spark, tmp_path):
     def lists(contents):
         rows = [(f"all_{name}_fund_ids", len(data), data) for name, data in contents.items()]

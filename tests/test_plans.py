@@ -107,6 +107,15 @@ def test_a_merge_does_not_shuffle_the_stored_table(cluster_like, odd_dir, tmp_pa
     assert len(snapshot_scans) == 3 and all("Bucketed: true" in scan for scan in snapshot_scans)
 
 
+def test_a_merge_into_a_compact_table_scans_its_export_twice(cluster_like, odd_dir, tmp_path):
+    store = DonationStore(cluster_like, str(tmp_path))
+    raw = Dataset(cluster_like, odd_dir).raw_donations
+    store.rebuild(raw)
+    with recorded_plans(cluster_like) as plans:
+        store.merge(raw)
+    assert len(re.findall("FileScan.*raw_donations", "".join(plans))) == 2
+
+
 @pytest.mark.parametrize(("row_count", "tasks"), [(500, 10), (2000, 40)])
 def test_repeated_keys_get_more_tasks_for_more_rows(row_count, tasks, spark, monkeypatch):
     monkeypatch.setattr("giftloom.session.GROUPS_PER_TASK", 100)
