duplicate_donation_keys: drop unrepeated keys after one shuffle each

Symptom: The audit shuffled 186 MB for 45 MB of input.
Evidence: After whole rows were grouped (97 MB), both keys of every row went through two more shuffles (54 and 36 MB) only to count funds, although nearly all of them occur once.
Fix: Whole rows are shuffled by donation id, which settles versions and single ids together; the next shuffle settles checkout ids. Common values, estimated while the rows are counted, are still spread over tasks, and a dominant donation id is summed before its shuffle at the price of one more scan. Merged partitions are 4 MB instead of 8 to keep the sorts small. Counts stay exact and no table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 501 -> 510 s, shuffle 2.22 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.95 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 117 -> 73 MB; at 6 GB of input CPU 1880 -> 1725 s, shuffle 13.82 -> 9.04 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 5.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 226 -> 113 MB; with hot keys, at 1 GB of input CPU 499 -> 471 s, shuffle 2.23 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.95 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 117 -> 73 MB.

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftloom.functions.dates import date_in_zone
 from giftloom.functions.money import is_finite, is_finite_positive
 from giftloom.operators.quantiles import permille, rank_values
-from giftloom.operators.skew import join_skewed
+from giftloom.operators.skew import MAX_SALTS, join_skewed
 from giftloom.plans.checks import without_fundraiser
 from giftloom.plans.dataset import Dataset
 from giftloom.plans.membership import with_in_event
-from giftloom.session import small_tasks
+from giftloom.session import held_setting, small_tasks
 from giftloom.sources.workspace import materialize
 
 COMPARED_ZONES = ("UTC", "America/New_York", "America/Chicago", "America/Los_Angeles")
 
+# The shares of one task's rows above which a key's value counts as common, and as hot.
+_COMMON_SHARE = 1 / 32
+_HOT_SHARE = 1 / 2
+
 
 def unscraped_funds(donations: DataFrame, fundraisers: DataFrame, links: DataFrame) -> DataFrame:
     """The funded ids that the dimension lacks, their activity and whether an event lists them."""
@@ -30,23 +35,78 @@ def unscraped_funds(donations: DataFrame, fundraisers: DataFrame, links: DataFra
     return with_in_event(without_fundraiser(activity, fundraisers), links)
 
 
+def _key_census(donations: DataFrame, keys: Sequence[str]) -> tuple[int, dict[str, list[dict]]]:
+    """The number of rows, and each key's commonest hashes as an ``item`` with a rough ``count``."""
+    commonest = [
+        F.call_function("approx_top_k", F.xxhash64(key), F.lit(MAX_SALTS), F.lit(MAX_SALTS))
+        for key in keys
+    ]
+    totals = donations.agg(F.count("*"), *commonest).toDF("row_count", *keys)
+    (census,) = totals.toArrow().to_pylist()
+    return census.pop("row_count"), census
+
+
+def _hashes_above(commonest: Iterable[dict], row_count: float) -> list[int]:
+    return [value["item"] for value in commonest if value["count"] > max(row_count, 1)]
+
+
+def _count_versions(donations: DataFrame, key: str, common: list[int], hot: list[int]) -> DataFrame:
+    """Add ``copies`` and ``versions``, whose sums count all rows and the distinct ones.
+
+    Copies share their key, so one shuffle by it finds them, and also shows which row ``is_alone``
+    with its key. The rows of a common key are spread by their content. Those of a hot key could be
+    a mass of copies, so they are read apart and summed up before their shuffle.
+    """
+    is_common, is_hot = F.xxhash64(key).isin(common), F.xxhash64(key).isin(hot)
+    part = F.when(is_common, F.xxhash64(*donations.columns))
+    by_content = Window.partitionBy(key, part).orderBy(*donations.columns)
+    whole_part = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first_copy = F.rank().over(by_content) == F.row_number().over(by_content)
+    ordinary = donations.filter(~is_hot).withColumns({
+        "copies": F.lit(1),
+        "versions": is_first_copy.cast("int"),
+        "is_alone": ~is_common & (F.count("*").over(whole_part) == 1),
+    })
+    if not hot:
+        return ordinary
+    summed = donations.filter(is_hot).groupBy(*donations.columns).agg(F.count("*").alias("copies"))
+    marks = {"versions": F.lit(1), "is_alone": F.lit(False)}
+    return ordinary.unionByName(summed.withColumns(marks))
+
+
+def _sum_repeats(mentions: DataFrame, common: list[int]) -> DataFrame:
+    """Total each repeated key. Only common ones are split by fund, so single rows go early."""
+    key, is_common = ["key_name", "key_value"], F.xxhash64("key_value").isin(common)
+    parts = mentions.groupBy(*key, F.when(is_common, F.col("fund_id")).alias("part")).agg(
+        F.sum("copies").alias("row_count"),
+        F.sum("versions").alias("version_count"),
+        F.size(F.collect_set("fund_id")).alias("fund_count"),
+    )
+    is_repeated = F.col("row_count") > 1
+    totals = [F.sum(name).alias(name) for name in ("row_count", "version_count", "fund_count")]
+    return parts.filter(is_common | is_repeated).groupBy(*key).agg(*totals).filter(is_repeated)
+
+
 def repeated_keys(
     donations: DataFrame, keys: Sequence[str] = ("donation_id", "checkout_id")
 ) -> DataFrame:
-    """Each value of a key column that several rows share. One version means exact copies."""
-    versions = donations.groupBy(*donations.columns).agg(F.count("*").alias("copies"))
-    repeated = (
-        versions.unpivot(["fund_id", "copies"], list(keys), "key_name", "key_value")
-        .groupBy("key_name", "key_value")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("version_count"),
-            F.count_distinct("fund_id").alias("fund_count"),
+    """Each value of a key column that several rows share. One version means exact copies.
+
+    Which values are common or hot is estimated. That only steers the shuffles; counts are exact.
+    """
+    spark, first = donations.sparkSession, keys[0]
+    row_count, commonest = _key_census(donations, keys)
+    # With a set for nearly every row, hashing falls back to a sort that takes twice the memory.
+    plain_sort = held_setting(spark, "spark.sql.execution.useObjectHashAggregateExec", "false")
+    with small_tasks(spark, row_count * len(keys)), plain_sort:
+        task_rows = row_count / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        common = _hashes_above(chain(*commonest.values()), _COMMON_SHARE * task_rows)
+        hot = _hashes_above(commonest[first], _HOT_SHARE * task_rows)
+        mentions = _count_versions(donations, first, common, hot).unpivot(
+            ["fund_id", "copies", "versions", "is_alone"], list(keys), "key_name", "key_value"
         )
-        .filter("row_count > 1")
-    )
-    with small_tasks(donations.sparkSession, donations.count() * len(keys)):
-        return materialize(repeated)
+        unsettled = mentions.filter(~F.col("is_alone") | (F.col("key_name") != first))
+        return materialize(_sum_repeats(unsettled, common))
 
 
 def double_submits(keyed_donations: DataFrame) -> DataFrame:

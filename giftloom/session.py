@@ -66,14 +66,14 @@ def held_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 def small_tasks(spark: SparkSession, group_count: int) -> Iterator[None]:
     """Bound the memory of each task of an aggregation that has nearly as many groups as rows.
 
-    Its hash tables take over ten times the compressed bytes by which Spark sizes tasks. Unlike a
+    In memory its groups take many times the compressed bytes by which Spark sizes tasks. Unlike a
     ``repartition``, these settings still let a dominant key be summed up before each shuffle.
     """
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(usual, ceil(group_count / GROUPS_PER_TASK))
     with (
         held_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
-        held_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"),
+        held_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m"),
         held_setting(spark, "spark.sql.files.maxPartitionBytes", "16m"),
     ):
         yield
